@@ -9,30 +9,17 @@ from pyspark.sql import functions as F
 
 
 def key_hash(key: Column) -> Column:
-    """Java's `String.hashCode` of a text key, as a bigint. Null hashes to 0.
+    """Java's `String.hashCode` of a text key. Null hashes to 0.
 
     That is h = 31h + unit over the UTF-16 units, wrapped to a signed 32-bit number. Any client
     can compute it to find a key's shard, which is not true of Spark's own `hash`.
     """
-
-    def absorb(state: Column, character: Column) -> Column:
-        point = F.ascii(character)
-        high_surrogate = F.shiftright(point - 0x10000, 10) + 0xD800
-        low_surrogate = point.bitwiseAND(0x3FF) + 0xDC00
-        return (
-            F.when(F.octet_length(character) < 4, state * 31 + point)
-            .otherwise((state * 31 + high_surrogate) * 31 + low_surrogate)
-            .bitwiseAND(0xFFFFFFFF)
-        )
-
-    characters = F.split(F.coalesce(key, F.lit("")), "")
-    unsigned = F.aggregate(characters, F.lit(0).cast("bigint"), absorb)
-    return F.shiftright(F.shiftleft(unsigned, 32), 32)
+    return F.java_method(F.lit("java.util.Objects"), F.lit("hashCode"), key).cast("int")
 
 
 def shard_of(key: Column, shard_count: int) -> Column:
     """The shard, from 0 to `shard_count` - 1, that holds a text key."""
-    return F.pmod(key_hash(key), F.lit(shard_count)).cast("int")
+    return F.pmod(key_hash(key), F.lit(shard_count))
 
 
 def content_id(texts: Iterable[Column]) -> Column:

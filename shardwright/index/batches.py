@@ -100,6 +100,6 @@ def build_monthly(request: BuildRequest, month_field: str, repository: Repositor
     snapshots = []
     if indices:
         sound = rows.where(F.col(INDEX).isin([index.name for index in indices]))
-        with index_contents(latest_documents(sound, request), request.index) as contents:
+        with index_contents(latest_documents(sound, request), indices) as contents:
             snapshots = stage_contents(contents, repository, indices, request.schema)
     return MonthlyBuild(local_table(repository.spark, months, screened.schema), snapshots)

@@ -105,8 +105,9 @@ def save_documents(
     if shard_column is None or sequence_column is None:
         # Recomputing the caller's plan could move or reorder rows, so their places are fixed now.
         placed = materialize(placed)
-    origin = F.struct(F.lit(uuid.uuid4().hex).alias("call"), F.col(VERSION).alias("sequence"))
-    placed = placed.withColumns({ORIGIN: origin, VERSION: _version(F.lit(0), VERSION)})
+    # These documents come from no file, so each call stands for one with a name of its own.
+    origin = f"struct(0 AS delivery, '{uuid.uuid4().hex}' AS file_path, {VERSION} AS row_index)"
+    placed = placed.withColumns({ORIGIN: F.expr(origin), VERSION: _version(F.lit(0), VERSION)})
     checked = typed(auto_id(extract_id(placed, id_field)), index.mapping)
     return write_snapshot(checked if id_field is None else upsert_by_id(checked), repository, index)
 

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,42 +20,41 @@ SHARDS_NAMED_IN_ERRORS = 5
 
 
 def intake(documents: DataFrame) -> DataFrame:
-    """Per shard, the input rows behind `documents`, the rejected rows, and the documents left."""
+    """What each document adds to its shard's input rows, rejected rows and kept documents."""
     rows = F.col(ROWS) if ROWS in documents.columns else F.lit(1)
     accepted = is_accepted(documents)
-    return _per_shard(
-        documents, n_rows=F.sum(rows), n_docs=F.count_if(accepted), n_rejected=F.sum(F.when(~accepted, rows))
-    )
+    rejected = F.when(~accepted, rows)
+    return _tally(documents, n_rows=rows, n_docs=F.when(accepted, 1), n_rejected=rejected)
 
 
-def shard_manifest(shards: DataFrame, expected: DataFrame, written: dict[str, DataFrame]) -> DataFrame:
+def shard_manifest(
+    shards: DataFrame, expected: DataFrame, written: dict[str, DataFrame]
+) -> DataFrame:
     """Set the `intake` of a build against the tables read back from what it wrote.
 
-    `shards` lists every shard that should exist, with its `index_id` and `snapshot_uuid`, so that
-    empty shards show zeros. A shard is `complete` if it is on that list, holds all its documents,
-    and has postings for exactly the tokens that these documents recorded.
+    `shards` lists every shard that should exist, so that empty ones show zeros. A shard is
+    `complete` if it is on that list, holds all its documents, and has postings for exactly the
+    tokens that these documents recorded.
     """
-    docs = written["docs"]
-    counts = [
-        shards.selectExpr("*", *[f"0L AS {name}" for name in WRITTEN_COUNTS]),
+    docs, one = written["docs"], F.lit(1)
+    tallies = [
+        _tally(shards, listed=one, **dict.fromkeys(WRITTEN_COUNTS, F.lit(0))),
         expected,
-        _per_shard(docs, docs_found=F.count("*"), tokens_recorded=F.sum(recorded_tokens(docs))),
+        _tally(docs, docs_found=one, tokens_recorded=recorded_tokens(docs)),
     ]
     if "terms" in written:
-        sums = {"n_postings": F.sum("doc_freq"), "n_tokens": F.sum("total_tf")}
-        counts.append(_per_shard(written["terms"], n_terms=F.count("*"), **sums))
+        frequencies = {"n_postings": F.col("doc_freq"), "n_tokens": F.col("total_tf")}
+        tallies.append(_tally(written["terms"], n_terms=one, **frequencies))
     if "values" in written:
-        counts.append(_per_shard(written["values"], n_values=F.count("*")))
-    return _add_up(counts, labels=("index_id", "snapshot_uuid")).selectExpr(
+        tallies.append(_tally(written["values"], n_values=one))
+    return _add_up(tallies).selectExpr(
         *placement(shards),
         "n_rows",
         "n_docs",
         "n_rejected",
         "n_rows - n_docs - n_rejected AS n_replaced",
         *WRITTEN_COUNTS,
-        "index_id",
-        "snapshot_uuid",
-        "index_id IS NOT NULL AND docs_found = n_docs AND tokens_recorded = n_tokens AS complete",
+        "listed = 1 AND docs_found = n_docs AND tokens_recorded = n_tokens AS complete",
     )
 
 
@@ -63,7 +62,7 @@ def require_complete(shards: DataFrame) -> None:
     """Raise `IncompleteSnapshot` unless every row of `shards` is `complete`."""
     faulty = shards.where("NOT complete").select(placement(shards)).take(SHARDS_NAMED_IN_ERRORS)
     if faulty:
-        named = ", ".join("/".join(map(str, shard)) for shard in sorted(faulty))
+        named = ", ".join(sorted("/".join(map(str, shard)) for shard in faulty))
         raise IncompleteSnapshot(f"shards are missing, unexpected or miscounted, such as {named}")
 
 
@@ -73,25 +72,22 @@ def recount(snapshots: Sequence[Snapshot]) -> None:
     Counting rows reads only Parquet footers, so this is cheap enough to do on every restore.
     """
     tables = [table for table in COUNTED_TABLES if any(each.has(table) for each in snapshots)]
-    recorded = read_together(snapshots, "shards")
-    counts = [recorded.select(*placement(recorded), *[f"n_{table}" for table in tables])]
+    recorded = {f"{table}_missing": F.col(f"n_{table}") for table in tables}
+    tallies = [_tally(read_together(snapshots, "shards"), **recorded)]
     for table in tables:
-        counts.append(_per_shard(read_together(snapshots, table), **{f"{table}_found": F.count("*")}))
-    agree = " AND ".join(f"n_{table} = {table}_found" for table in tables)
-    require_complete(_add_up(counts).withColumn("complete", F.expr(agree)))
+        found = read_together(snapshots, table, columns=())
+        tallies.append(_tally(found, **{f"{table}_missing": F.lit(-1)}))
+    agree = " AND ".join(f"{name} = 0" for name in recorded)
+    require_complete(_add_up(tallies).withColumn("complete", F.expr(agree)))
 
 
-def _per_shard(table: DataFrame, **measures: Column) -> DataFrame:
-    return table.groupBy(placement(table)).agg(*[m.alias(name) for name, m in measures.items()])
+def _tally(table: DataFrame, **amounts: Column) -> DataFrame:
+    return table.select(*placement(table), *[value.alias(name) for name, value in amounts.items()])
 
 
-def _add_up(counts: Sequence[DataFrame], labels: Sequence[str] = ()) -> DataFrame:
-    """Bring per-shard counts side by side, with 0 where a table has no row for a shard."""
-    rows = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), counts)
+def _add_up(tallies: Sequence[DataFrame]) -> DataFrame:
+    """Sum all tallies per shard in one aggregation, with 0 where none has an amount."""
+    rows = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), tallies)
     keys = placement(rows)
-    totals = [
-        F.expr(f"max({name}) AS {name}" if name in labels else f"coalesce(sum({name}), 0) AS {name}")
-        for name in rows.columns
-        if name not in keys
-    ]
-    return rows.groupBy(keys).agg(*totals)
+    amounts = [name for name in rows.columns if name not in keys]
+    return rows.groupBy(keys).agg(*[F.expr(f"coalesce(sum({n}), 0) AS {n}") for n in amounts])

@@ -66,10 +66,14 @@ class Snapshot:
         return retrievable_fields(self.table("docs"))
 
 
-def read_together(snapshots: Sequence[Snapshot], table: str) -> DataFrame:
+def read_together(
+    snapshots: Sequence[Snapshot], table: str, columns: Sequence[str] | None = None
+) -> DataFrame:
     """One table of several snapshots, with the index name in `_index`.
 
-    Indices that were built in one pass share a folder, and are read in one scan.
+    `columns`, if given, are all that is kept beside the index and the shard, so that snapshots
+    with different fields can be read together. Indices that were built in one pass share a
+    folder, and are read in one scan.
     """
     by_folder = defaultdict(list)
     for snapshot in snapshots:
@@ -78,16 +82,18 @@ def read_together(snapshots: Sequence[Snapshot], table: str) -> DataFrame:
     for siblings in by_folder.values():
         rows, names = _whole_folder(siblings[0], table), [each.index.name for each in siblings]
         if INDEX in rows.columns:
-            parts.append(rows.where(F.col(INDEX).isin(names)))
+            rows = rows.where(F.col(INDEX).isin(names))
         else:
-            parts.append(rows.withColumn(INDEX, F.lit(names[0])))
+            rows = rows.withColumn(INDEX, F.lit(names[0]))
+        parts.append(rows if columns is None else rows.select(INDEX, SHARD, *columns))
     return reduce(DataFrame.unionByName, parts)
 
 
 def _whole_folder(snapshot: Snapshot, table: str) -> DataFrame:
     if not snapshot.has(table):
         return local_table(snapshot.spark, [], OPTIONAL_TABLES[table])
+    path = snapshot.path(table)
     try:
-        return snapshot.spark.read.schema(snapshot.manifest.tables[table]).parquet(snapshot.path(table))
+        return snapshot.spark.read.schema(snapshot.manifest.tables[table]).parquet(path)
     except AnalysisException as error:
-        raise IncompleteSnapshot(f"cannot read {snapshot.path(table)}") from error
+        raise IncompleteSnapshot(f"cannot read {path}") from error

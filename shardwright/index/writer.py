@@ -23,13 +23,13 @@ from shardwright.operators.sharding import cluster_by_shard
 from shardwright.operators.validation import reject_invalid
 from shardwright.plans.request import IndexSpec
 from shardwright.runtime import in_parallel, scratch_path
-from shardwright.sources.literals import local_table
+from shardwright.sources.literals import literal_map
 from shardwright.sources.parquet import write_table
 
 # The order of the rows within each file, by which lookups skip most of it.
 FILE_ORDER = {
-    "postings": ("field", "term"),
-    "terms": ("field", "term"),
+    "postings": ("term", "field"),
+    "terms": ("term", "field"),
     "values": ("field", *inversion.VALUE_COLUMNS),
     "docs": (ID,),
     "rejects": (),
@@ -57,21 +57,22 @@ def write_snapshot(
     input_schema: StructType | None = None,
 ) -> Snapshot:
     """Index documents that have their shard, id and types, and stage them as a snapshot."""
-    with index_contents(documents, index) as contents:
+    with index_contents(documents, [index]) as contents:
         return stage_contents(contents, repository, [index], input_schema)[0]
 
 
 @contextmanager
-def index_contents(documents: DataFrame, index: IndexSpec) -> Iterator[Contents]:
-    """The index tables of `documents`, usable until the block ends.
+def index_contents(documents: DataFrame, indices: Sequence[IndexSpec]) -> Iterator[Contents]:
+    """The tables of `documents` in one index or in several alike, usable until the block ends.
 
     The documents are written once to a scratch table, clustered by shard. So the source is read
     once, all tables agree even if executors are lost, and each table is then derived without a
     shuffle from only the columns that it needs.
     """
-    mapping = index.mapping
+    mapping = indices[0].mapping
     with scratch_path(documents.sparkSession) as scratch:
-        staged = write_table(cluster_by_shard(documents, index.shard_count), f"{scratch}/documents")
+        clustered = cluster_by_shard(documents, total_shards(indices))
+        staged = write_table(clustered, f"{scratch}/documents")
         accepted, rejects = reject_invalid(staged)
         tables = {}
         if inversion.analyzed_fields(accepted, mapping):
@@ -84,20 +85,6 @@ def index_contents(documents: DataFrame, index: IndexSpec) -> Iterator[Contents]
         yield Contents(tables, ledger.intake(staged))
 
 
-def write_tables(tables: dict[str, DataFrame], folder: str, shard_count: int) -> dict[str, DataFrame]:
-    """Write index tables side by side, add the term dictionary, and return all as read back."""
-    written = {}
-
-    def write(name: str, rows: DataFrame) -> None:
-        written[name] = write_table(rows, f"{folder}/{name}", FILE_ORDER[name])
-        if name == "postings":
-            terms = inversion.term_dictionary(written[name])
-            write("terms", cluster_by_shard(terms, shard_count, split_by="term"))
-
-    in_parallel(tables["docs"].sparkSession, [partial(write, *table) for table in tables.items()])
-    return written
-
-
 def stage_contents(
     contents: Contents,
     repository: Repository,
@@ -109,25 +96,56 @@ def stage_contents(
     Several indices, which must have the same shard count, are written in the same pass. The
     column `_index` then says which of them a row belongs to.
     """
-    spark, shard_count = repository.spark, indices[0].shard_count
     folder = repository.new_build_folder()
-    written = write_tables(contents.tables, f"{repository.root}/{folder}", shard_count)
-
-    identities = [(index.name, uuid.uuid4().hex, uuid.uuid4().hex) for index in indices]
-    shards = (
-        local_table(spark, identities, f"{INDEX} string, index_id string, snapshot_uuid string")
-        .withColumn(SHARD, F.explode(F.sequence(F.lit(0), F.lit(shard_count - 1))))
-        .select(*placement(written["docs"]), "index_id", "snapshot_uuid")
+    path = f"{repository.root}/{folder}"
+    index_ids = {index.name: uuid.uuid4().hex for index in indices}
+    snapshot_uuids = {index.name: uuid.uuid4().hex for index in indices}
+
+    written = _write_tables(contents.tables, path, total_shards(indices))
+    accounts = ledger.shard_manifest(_all_shards(written["docs"], indices), contents.intake, written)
+    name = F.col(INDEX) if INDEX in accounts.columns else F.lit(indices[0].name)
+    shards = accounts.select(
+        "*",
+        literal_map(index_ids)[name].alias("index_id"),
+        literal_map(snapshot_uuids)[name].alias("snapshot_uuid"),
     )
-    shard_table = ledger.shard_manifest(shards, contents.intake, written)
-    path = f"{repository.root}/{folder}/shards"
-    shard_table.write.parquet(path)
-    written["shards"] = spark.read.schema(shard_table.schema).parquet(path)
+    written["shards"] = write_table(shards, f"{path}/shards", by_shard=False)
     ledger.require_complete(written["shards"])
 
-    schemas = {name: table.schema for name, table in sorted(written.items())}
-    now = time.time_ns() // 1000
+    describe = partial(
+        Manifest,
+        folder=folder,
+        tables={table: rows.schema for table, rows in sorted(written.items())},
+        input_schema=input_schema,
+        created_micros=time.time_ns() // 1000,
+    )
     return [
-        repository.stage(Manifest(index, index_id, snapshot_uuid, folder, schemas, input_schema, now))
-        for index, (_, index_id, snapshot_uuid) in zip(indices, identities)
+        repository.stage(describe(index, index_ids[index.name], snapshot_uuids[index.name]))
+        for index in indices
     ]
+
+
+def total_shards(indices: Sequence[IndexSpec]) -> int:
+    """How many shard folders each table of these indices has."""
+    return sum(index.shard_count for index in indices)
+
+
+def _write_tables(tables: dict[str, DataFrame], path: str, shards: int) -> dict[str, DataFrame]:
+    """Write index tables side by side, add the term dictionary, and return all as read back."""
+    written = {}
+
+    def write(name: str, rows: DataFrame) -> None:
+        written[name] = write_table(rows, f"{path}/{name}", FILE_ORDER[name])
+        if name == "postings":
+            terms = inversion.term_dictionary(written[name])
+            write("terms", cluster_by_shard(terms, shards, split_by="term"))
+
+    in_parallel(tables["docs"].sparkSession, [partial(write, *table) for table in tables.items()])
+    return written
+
+
+def _all_shards(docs: DataFrame, indices: Sequence[IndexSpec]) -> DataFrame:
+    """Every shard that `docs` may have rows in, under the same columns."""
+    numbers = docs.sparkSession.range(0, indices[0].shard_count, numPartitions=1)
+    names = F.explode(F.lit([index.name for index in indices])).alias(INDEX)
+    return numbers.select(F.expr(f"int(id) AS {SHARD}"), names).select(placement(docs))

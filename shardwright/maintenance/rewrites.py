@@ -18,7 +18,13 @@ from shardwright.index.build import latest_documents, typed
 from shardwright.index.ledger import intake
 from shardwright.index.repository import Repository
 from shardwright.index.snapshot import Snapshot, read_together
-from shardwright.index.writer import Contents, index_contents, stage_contents, write_snapshot
+from shardwright.index.writer import (
+    Contents,
+    index_contents,
+    stage_contents,
+    total_shards,
+    write_snapshot,
+)
 from shardwright.names import (
     BODY,
     GENERATED_ID,
@@ -39,6 +45,7 @@ from shardwright.operators.sharding import cluster_by_shard
 from shardwright.plans.mapping import Mapping
 from shardwright.plans.request import BuildRequest
 from shardwright.runtime import materialize
+from shardwright.sources.literals import literal_map
 from shardwright.sources.parquet import parquet_scan
 
 # The tables whose rows belong to one document. Terms are counted anew from the postings.
@@ -66,7 +73,7 @@ def apply_delivery(snapshot: Snapshot, request: BuildRequest, repository: Reposi
     rows = parquet_scan(snapshot.spark, request.paths, request.schema).withColumn(
         ORIGIN, origin.withField("delivery", origin["delivery"] + (last + 1))
     )
-    with index_contents(latest_documents(rows, request), request.index) as delivery:
+    with index_contents(latest_documents(rows, request), [request.index]) as delivery:
         kept = _without(snapshot, delivery.tables["docs"])
         tables = {
             name: kept[name].unionByName(added) if name in kept else added
@@ -129,10 +136,9 @@ def consolidate(groups: dict[str, Sequence[Snapshot]], repository: Repository) -
         raise InvalidRequest("the indices to merge must have the same shard count and mapping")
 
     tables = {name: read_together(sources, name) for name in DOCUMENT_TABLES if first.has(name)}
-    new_name = F.create_map(*[F.lit(name) for pair in targets.items() for name in pair])[F.col(INDEX)]
-    moves = _plan_moves(tables["docs"], INDEX, new_name)
-    contents = _carry_out(moves, tables, INDEX, first.index.shard_count)
     indices = [replace(first.index, name=name, snapshot_name=name) for name in groups]
+    moves = _plan_moves(tables["docs"], INDEX, literal_map(targets)[F.col(INDEX)])
+    contents = _carry_out(moves, tables, INDEX, total_shards(indices))
     return stage_contents(contents, repository, indices, first.manifest.input_schema)
 
 

@@ -69,11 +69,12 @@ def extract_id(documents: DataFrame, id_field: str | None) -> DataFrame:
 def auto_id(documents: DataFrame) -> DataFrame:
     """Give each document without an id one of its own, so that identical rows all survive.
 
-    The id is a hash of `_origin`, which it replaces. Unlike a random id, it comes out the same
-    when a lost task is run again.
+    The id is made from `_origin`, which it replaces: a hash of the file, and the row's number in
+    it. Unlike a random id, it comes out the same when a lost task is run again. It also compresses
+    well, which matters because every posting and value repeats it.
     """
-    parts = [F.col(ORIGIN)[name] for name in documents.schema[ORIGIN].dataType.names]
-    fresh = F.sha1(F.concat_ws(":", *[part.cast("string") for part in parts]))
+    file_hash = f"hex(xxhash64({ORIGIN}.delivery, {ORIGIN}.file_path))"
+    fresh = F.expr(f"concat({file_hash}, '-', {ORIGIN}.row_index)")
     ids = {ID: F.coalesce(ID, fresh), GENERATED_ID: F.isnull(ID)}
     return documents.withColumns(ids).drop(ORIGIN)
 

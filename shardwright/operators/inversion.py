@@ -74,38 +74,21 @@ def text_postings(documents: DataFrame, mapping: Mapping, keep: Sequence[str] =
     Carrying the length lets a search score a posting without looking up its document.
     The document's columns in `keep` are repeated on each of its postings.
     """
-    keys = [*document_key(documents), *keep, "field"]
-    pairs, edges = F.col("pairs"), F.col("edges")
-    numbers = F.sequence(F.lit(0), F.size("tokens") - 1).alias("position")
-    in_term_order = F.sort_array(F.arrays_zip(F.col("tokens").alias("term"), numbers))
-
-    def term_at(place: Column) -> Column:
-        return F.get(pairs, place)["term"]
-
-    def is_edge(place: Column) -> Column:
-        return ~term_at(place).eqNullSafe(term_at(place - 1))
-
-    def run(end: Column, number: Column) -> Column:
-        start = F.get(edges, number)
-        return F.slice(pairs, start + 1, end - start)
-
-    runs = F.transform(F.slice(edges, 2, F.array_size(edges)), run)
+    keys = [*document_key(documents), *map(column, keep), "field"]
+    in_term_order = "sort_array(arrays_zip(tokens, sequence(0, size(tokens) - 1) AS position))"
+    is_edge = "place -> get(pairs, place).tokens IS DISTINCT FROM get(pairs, place - 1).tokens"
+    posting = (
+        "pairs[edges[run]].tokens AS term",
+        "bigint(stop - edges[run]) AS tf",
+        "slice(pairs, edges[run] + 1, stop - edges[run]).position AS positions",
+    )
     return (
         field_tokens(documents, mapping, keep)
-        .select(
-            *keys,
-            F.size("tokens").alias("length"),
-            F.when(F.size("tokens") > 0, in_term_order).alias("pairs"),
-        )
-        .withColumn("edges", F.filter(F.sequence(F.lit(0), "length"), is_edge))
-        .select(*keys, "length", F.explode(runs).alias("run"))
-        .select(
-            *keys,
-            F.get("run", 0)["term"].alias("term"),
-            F.size("run").cast("bigint").alias("tf"),
-            F.col("run.position").alias("positions"),
-            "length",
-        )
+        .selectExpr("*", "size(tokens) AS length")
+        .selectExpr("*", f"if(length > 0, {in_term_order}, NULL) AS pairs")
+        .selectExpr("*", f"filter(sequence(0, length), {is_edge}) AS edges")
+        .selectExpr("*", "posexplode(slice(edges, 2, size(edges))) AS (run, stop)")
+        .select(*keys, *map(F.expr, posting), "length")
     )
 
 

@@ -1,11 +1,12 @@
-"""Tiny tables made from configuration or from totals."""
+"""Tiny tables and maps made from configuration or from totals."""
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -20,3 +21,8 @@ def local_table(
     if not records:
         return spark.createDataFrame([], schema).limit(0)
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
+
+
+def literal_map(entries: dict[str, str]) -> Column:
+    """A map column that holds `entries` in every row."""
+    return F.create_map(*[F.lit(part) for entry in entries.items() for part in entry])

@@ -43,8 +43,8 @@ def parquet_scan(spark: SparkSession, paths: Sequence[str], schema: T.StructType
 
 def with_origin(scan: DataFrame, delivery: int) -> DataFrame:
     """Add `_origin` to rows that come straight from Parquet files."""
-    origin = F.struct(F.lit(delivery).alias("delivery"), "_metadata.file_path", "_metadata.row_index")
-    return scan.withColumn(ORIGIN, origin)
+    origin = f"struct({delivery} AS delivery, _metadata.file_path, _metadata.row_index)"
+    return scan.withColumn(ORIGIN, F.expr(origin))
 
 
 def _scan(spark: SparkSession, path: str, schema: T.StructType, delivery: int) -> DataFrame:
@@ -77,14 +77,19 @@ def _readable_as(stored: T.DataType, declared: T.DataType) -> bool:
 
 
 def write_table(
-    table: DataFrame, path: str, order: Sequence[str] = (), max_rows_per_file: int = 0
+    table: DataFrame,
+    path: str,
+    order: Sequence[str] = (),
+    max_rows_per_file: int = 0,
+    by_shard: bool = True,
 ) -> DataFrame:
     """Write a table to a new path and return it as read back from there.
 
-    A sharded table gets one folder per shard. Within each file the rows follow `order`, which
-    lets readers skip most of a file when they filter on those columns. Nothing is shuffled.
+    With `by_shard`, a sharded table gets one folder per shard. Within each file the rows follow
+    `order`, which lets readers skip most of a file when they filter on those columns. Nothing is
+    shuffled.
     """
-    folders = placement(table)
+    folders = placement(table) if by_shard else []
     if order:
         table = table.sortWithinPartitions(*folders, *order)
     table.write.option("maxRecordsPerFile", max_rows_per_file).partitionBy(folders).parquet(path)
