@@ -38,13 +38,18 @@ GROUP BY search_id, article_id, needed HAVING count(DISTINCT term) = needed
 
 PHRASE_HITS = f"""
 WITH {_WORDS},
+tokens AS MATERIALIZED (
+    SELECT article_id, unnest(words) AS term, unnest(range(len(words))) AS place FROM bodies),
 phrases AS (SELECT search_id, {tokens_sql("query_text")} AS phrase FROM saved_searches),
+expected AS (
+    SELECT search_id, article_id, place AS start, len(phrase) AS needed, unnest(phrase) AS term,
+           unnest(range(place, place + len(phrase))) AS place
+    FROM phrases JOIN tokens ON term = phrase[1]),
 found AS (
-    SELECT search_id, article_id,
-           list_filter(range(len(words)), lambda i: words[i + 1:i + len(phrase)] = phrase) AS starts
-    FROM hits JOIN phrases USING (search_id) JOIN bodies USING (article_id))
-SELECT search_id, article_id, len(starts) AS occurrences, starts[1]::INT AS first_position
-FROM found WHERE len(starts) > 0
+    SELECT search_id, article_id, start FROM expected JOIN tokens USING (article_id, place, term)
+    GROUP BY search_id, article_id, start, needed HAVING count(*) = needed)
+SELECT search_id, article_id, count(*) AS occurrences, min(start)::INT AS first_position
+FROM found GROUP BY search_id, article_id
 """
 
 BEST_HITS = f"""

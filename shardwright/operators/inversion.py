@@ -75,7 +75,7 @@ def text_postings(documents: DataFrame, mapping: Mapping, keep: Sequence[str] =
     The document's columns in `keep` are repeated on each of its postings.
     """
     keys = [*document_key(documents), *map(column, keep), "field"]
-    in_term_order = "sort_array(arrays_zip(tokens, sequence(0, size(tokens) - 1) AS position))"
+    in_term_order = "sort_array(arrays_zip(tokens, position))"
     is_edge = "place -> get(pairs, place).tokens IS DISTINCT FROM get(pairs, place - 1).tokens"
     posting = (
         "pairs[edges[run]].tokens AS term",
@@ -84,7 +84,7 @@ def text_postings(documents: DataFrame, mapping: Mapping, keep: Sequence[str] =
     )
     return (
         field_tokens(documents, mapping, keep)
-        .selectExpr("*", "size(tokens) AS length")
+        .selectExpr("*", "size(tokens) AS length", "sequence(0, size(tokens) - 1) AS position")
         .selectExpr("*", f"if(length > 0, {in_term_order}, NULL) AS pairs")
         .selectExpr("*", f"filter(sequence(0, length), {is_edge}) AS edges")
         .selectExpr("*", "posexplode(slice(edges, 2, size(edges))) AS (run, stop)")
