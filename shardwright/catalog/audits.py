@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from shardwright.catalog.model import Catalogs, parse_bodies
 from shardwright.operators.components import connected_components
-from shardwright.operators.ordering import previous_value
+from shardwright.operators.ordering import previous_value, with_group_totals
 from shardwright.runtime import materialize
 
 
@@ -76,25 +76,22 @@ def snapshot_groups(catalogs: Catalogs) -> DataFrame:
     A group is named after its smallest index name. The indices of one snapshot are each linked
     to the smallest of them, not to one another, so the links grow no faster than the catalog.
     """
-    members = _memberships(catalogs)
-    hubs = members.groupBy("repo_id", "snapshot_uuid").agg(F.min("index_name").alias("hub"))
-    edges = members.join(hubs, ["repo_id", "snapshot_uuid"]).selectExpr(
-        "struct(repo_id, index_name) AS member", "struct(repo_id, hub AS index_name) AS hub"
+    keys = ["repo_id", "index_name"]
+    members = materialize(
+        with_group_totals(_memberships(catalogs), ["repo_id", "snapshot_uuid"], "index_name", F.min, hub="index_name")
     )
+    edges = members.selectExpr("struct(repo_id, index_name) AS member", "struct(repo_id, hub AS index_name) AS hub")
     roots = connected_components(edges).selectExpr("node.*", "root.index_name AS root")
     # A snapshot is counted at its hub, and so once in its group.
-    counted = hubs.groupBy("repo_id", F.col("hub").alias("index_name")).count()
+    counted = members.where("index_name = hub").groupBy(keys).count()
     labelled = (
-        catalogs.indices.join(roots, ["repo_id", "index_name"], "left")
-        .join(counted, ["repo_id", "index_name"], "left")
-        .selectExpr("repo_id", "index_name", "coalesce(root, index_name) AS group_name", "count")
-    )
-    totals = labelled.groupBy("repo_id", "group_name").agg(
-        F.count("*").alias("group_indices"), F.expr("coalesce(sum(count), 0) AS group_snapshots")
-    )
-    return labelled.join(totals, ["repo_id", "group_name"]).select(
-        "repo_id", "index_name", "group_name", "group_indices", "group_snapshots"
+        catalogs.indices.join(roots, keys, "left")
+        .join(counted, keys, "left")
+        .selectExpr(*keys, "coalesce(root, index_name) AS group_name", "coalesce(count, 0) AS hub_of")
     )
+    totals = {"group_indices": F.lit(1), "group_snapshots": "hub_of"}
+    groups = with_group_totals(labelled, ["repo_id", "group_name"], "index_name", F.sum, **totals)
+    return groups.select(*keys, "group_name", *totals)
 
 
 def _memberships(catalogs: Catalogs) -> DataFrame:

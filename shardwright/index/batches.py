@@ -6,6 +6,7 @@ import logging
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from functools import partial
+from itertools import batched
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -25,7 +26,7 @@ from shardwright.sources.parquet import parquet_scan
 
 logger = logging.getLogger(__name__)
 
-MAX_REQUESTS = 10_000
+REQUESTS_AT_A_TIME = 100
 OUTCOMES = (
     "job_id bigint, status string, reason string, "
     "rows_read bigint, rows_rejected bigint, distinct_ids bigint"
@@ -36,13 +37,14 @@ def run_requests(requests: DataFrame, sources: dict[str, Sequence[str]], reposit
     """Build every valid request, and return for each whether it was 'built' or why it is 'invalid'.
 
     `requests` is configuration: one row per build, with a `job_id`, the options of
-    `BuildRequest.from_options`, and a `source_table` whose paths `sources` gives.
+    `BuildRequest.from_options`, and a `source_table` whose paths `sources` gives. Each row starts
+    Spark jobs of its own, so the rows are fetched a few at a time as the builds go on.
     """
-    rows = requests.take(MAX_REQUESTS + 1)
-    if len(rows) > MAX_REQUESTS:
-        raise InvalidRequest(f"one run takes at most {MAX_REQUESTS} requests; submit them in parts")
-    tasks = [partial(_run_request, row.asDict(), sources, repository) for row in rows]
-    return local_table(repository.spark, in_parallel(repository.spark, tasks), OUTCOMES)
+    outcomes = []
+    for rows in batched(requests.toLocalIterator(), REQUESTS_AT_A_TIME):
+        builds = [partial(_run_request, row.asDict(), sources, repository) for row in rows]
+        outcomes += in_parallel(repository.spark, builds)
+    return local_table(repository.spark, outcomes, OUTCOMES)
 
 
 def _run_request(options: dict, sources: dict[str, Sequence[str]], repository: Repository) -> tuple:

@@ -21,7 +21,7 @@ from shardwright.operators.documents import (
     upsert_by_id,
 )
 from shardwright.operators.inversion import keep_source
-from shardwright.operators.sharding import shard_by_key, shard_evenly
+from shardwright.operators.sharding import shard_by_key, shard_evenly, spread_if_small
 from shardwright.operators.validation import apply_mapping, convert_local_times
 from shardwright.plans.mapping import Mapping
 from shardwright.plans.request import BuildRequest, IndexSpec
@@ -41,8 +41,9 @@ def build_index(request: BuildRequest, repository: Repository) -> Snapshot:
 
 def latest_documents(rows: DataFrame, request: BuildRequest) -> DataFrame:
     """`to_documents`, without the versions that later ones replace."""
-    documents = to_documents(rows, request)
-    return upsert_by_id(documents) if request.has_versions else documents
+    if request.has_versions:
+        return upsert_by_id(to_documents(rows, request))
+    return to_documents(spread_if_small(rows, ORIGIN), request)
 
 
 def to_documents(rows: DataFrame, request: BuildRequest) -> DataFrame:

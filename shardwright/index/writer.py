@@ -72,7 +72,7 @@ def index_contents(documents: DataFrame, indices: Sequence[IndexSpec]) -> Iterat
     mapping = indices[0].mapping
     with scratch_path(documents.sparkSession) as scratch:
         clustered = cluster_by_shard(documents, total_shards(indices))
-        staged = write_table(clustered, f"{scratch}/documents")
+        staged = write_table(clustered, f"{scratch}/documents", by_shard=False)
         accepted, rejects = reject_invalid(staged)
         tables = {}
         if inversion.analyzed_fields(accepted, mapping):
@@ -81,7 +81,8 @@ def index_contents(documents: DataFrame, indices: Sequence[IndexSpec]) -> Iterat
             tables["values"] = inversion.exact_value_index(accepted, mapping)
         tables["docs"] = inversion.stored_fields(accepted, mapping)
         if ERRORS in staged.columns:
-            tables["rejects"] = rejects
+            # Rejects are few and scattered, and would otherwise make a tiny file in every task.
+            tables["rejects"] = rejects.hint("rebalance", *placement(rejects))
         yield Contents(tables, ledger.intake(staged))
 
 

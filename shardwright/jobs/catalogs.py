@@ -9,12 +9,13 @@ from shardwright.catalog import audits, listings, model, publishing, retention
 from shardwright.catalog.model import Catalogs, first_snapshot
 from shardwright.catalog.store import CatalogStore
 from shardwright.jobs import tables
+from shardwright.operators.lookup import Lookup
 from shardwright.runtime import new_work_path
 
 
 def current_catalogs(spark: SparkSession, data_dir: str) -> Catalogs:
     """The catalog that each repository's pointer names."""
-    return Catalogs.from_json(tables.read(spark, data_dir, "repositories"), tables.read(spark, data_dir, "catalog_files"))
+    return Catalogs.from_json(_repositories(spark, data_dir), tables.read(spark, data_dir, "catalog_files"))
 
 
 def new_store(spark: SparkSession, data_dir: str) -> CatalogStore:
@@ -26,37 +27,43 @@ def new_store(spark: SparkSession, data_dir: str) -> CatalogStore:
 
 def catalog_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check every staged manifest, and resolve the id and first snapshot of its indices."""
-    return model.catalog_scan(tables.read(spark, data_dir, "staged_manifests"))
+    return model.catalog_scan(_manifests(spark, data_dir))
 
 
 def stitch_staged_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unite separately built shards under their build, unless one of them lacks its snapshot."""
-    manifests, files = tables.read(spark, data_dir, "staged_manifests"), tables.read(spark, data_dir, "snapshot_files")
-    return listings.stitch_staged_shards(manifests, files, new_work_path(spark, "stitched"))
+    output = new_work_path(spark, "stitched")
+    return listings.stitch_staged_shards(_manifests(spark, data_dir), _files(spark, data_dir), output)
 
 
 def merge_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ordered snapshot list that publishing would give each repository."""
-    merged = publishing.preview(current_catalogs(spark, data_dir), tables.read(spark, data_dir, "staged_manifests"))
+    merged = publishing.preview(current_catalogs(spark, data_dir), _manifests(spark, data_dir))
     entries = publishing.numbered(merged.snapshots)
     return entries.select("repo_id", "ordinal", "snapshot_name", "snapshot_uuid", publishing.origin())
 
 
 def merge_indices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which entry publishing would keep for each index name, and the manifest that it comes from."""
-    merged = publishing.preview(current_catalogs(spark, data_dir), tables.read(spark, data_dir, "staged_manifests"))
+    merged = publishing.preview(current_catalogs(spark, data_dir), _manifests(spark, data_dir))
     return merged.indices.select("repo_id", "index_name", "index_id", "manifest_id")
 
 
 def publish_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish everything that is staged, and return the indices of the new generations."""
-    store = new_store(spark, data_dir)
-    decisions = publishing.publish(store, tables.read(spark, data_dir, "staged_manifests"), skip_published=False)
-    keys = ["repo_id", "generation"]
+    store, keys = new_store(spark, data_dir), ["repo_id", "generation"]
+    decisions = publishing.publish(store, _manifests(spark, data_dir), skip_published=False)
     moved = decisions.where("status = 'published'").selectExpr("repo_id", "latest_generation AS generation")
     lengths = store.history("snapshots").groupBy(keys).agg(F.count("*").alias("catalog_snapshots"))
-    return store.history("indices").join(lengths.join(moved, keys), keys).select(
-        "repo_id", "index_name", "generation", "index_id", first_snapshot("uuid"), publishing.origin(), "catalog_snapshots"
+    published = Lookup(lengths.join(moved, keys)).join(store.history("indices"), keys, salt_by="index_name")
+    return published.select(
+        "repo_id",
+        "index_name",
+        "generation",
+        "index_id",
+        first_snapshot("uuid"),
+        publishing.origin(),
+        "catalog_snapshots",
     )
 
 
@@ -65,7 +72,7 @@ def resume_catalog_publish(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The restart writes those generations anew and commits them. The run after it finds nothing to do.
     """
-    store, manifests = new_store(spark, data_dir), tables.read(spark, data_dir, "staged_manifests")
+    store, manifests = new_store(spark, data_dir), _manifests(spark, data_dir)
     publishing.prepare(store, publishing.read_staged(store, manifests))
     decisions = publishing.publish(CatalogStore(spark, store.root), manifests)
     publishing.publish(CatalogStore(spark, store.root), manifests)
@@ -92,13 +99,12 @@ def resume_catalog_publish(spark: SparkSession, data_dir: str) -> DataFrame:
 def expire_indices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Drop all but the three latest indices of each dated series, and return the space they hold."""
     expired = retention.expire_indices(new_store(spark, data_dir), keep=3)
-    return retention.with_sizes(expired, tables.read(spark, data_dir, "snapshot_files"))
+    return retention.with_sizes(expired, _files(spark, data_dir))
 
 
 def catalog_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The indices that each generation of each repository added, removed or replaced."""
-    catalog_files = tables.read_spread(spark, data_dir, "catalog_files", "repo_id", "generation")
-    return audits.catalog_history(tables.read(spark, data_dir, "repositories"), catalog_files)
+    return audits.catalog_history(_repositories(spark, data_dir), _all_generations(spark, data_dir))
 
 
 def dangling_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -114,18 +120,34 @@ def snapshot_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def orphan_index_folders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The index folders that no current catalog names, and whether anything still needs them."""
     return listings.orphan_index_folders(
-        tables.read(spark, data_dir, "repositories"),
-        tables.read_spread(spark, data_dir, "catalog_files", "repo_id", "generation"),
-        tables.read(spark, data_dir, "staged_manifests"),
-        tables.read(spark, data_dir, "snapshot_files"),
+        _repositories(spark, data_dir),
+        _all_generations(spark, data_dir),
+        _manifests(spark, data_dir),
+        _files(spark, data_dir),
     )
 
 
 def check_restorable(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether a restore would find all the files of each published index."""
-    return listings.check_restorable(current_catalogs(spark, data_dir), tables.read(spark, data_dir, "snapshot_files"))
+    return listings.check_restorable(current_catalogs(spark, data_dir), _files(spark, data_dir))
 
 
 def forecast_repository_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each repository's growth per day, and its expected size 30 days after it last grew."""
-    return retention.forecast_growth(tables.read(spark, data_dir, "snapshot_files"), days_ahead=30)
+    return retention.forecast_growth(_files(spark, data_dir), days_ahead=30)
+
+
+def _repositories(spark: SparkSession, data_dir: str) -> DataFrame:
+    return tables.read(spark, data_dir, "repositories")
+
+
+def _all_generations(spark: SparkSession, data_dir: str) -> DataFrame:
+    return tables.read_spread(spark, data_dir, "catalog_files", "repo_id", "generation")
+
+
+def _manifests(spark: SparkSession, data_dir: str) -> DataFrame:
+    return tables.read(spark, data_dir, "staged_manifests")
+
+
+def _files(spark: SparkSession, data_dir: str) -> DataFrame:
+    return tables.read(spark, data_dir, "snapshot_files")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from shardwright.sources.files import Folder
+from shardwright.operators.sharding import spread_if_small
 from shardwright.sources.parquet import with_origin
 
 # The text columns of a file report, in the order in which they are hashed into a missing id.
@@ -55,9 +55,6 @@ SCHEMAS = {
     "relevance_labels": "search_id bigint, article_id bigint, relevant boolean",
 }
 
-# Parquet is split only between row groups, which are commonly this large.
-ROW_GROUP_BYTES = 128 * 1024 * 1024
-
 
 def path(data_dir: str, table: str) -> str:
     return f"{str(data_dir).rstrip('/')}/{table}.parquet"
@@ -76,12 +73,5 @@ def read_with_origin(spark: SparkSession, data_dir: str, table: str) -> DataFram
 
 
 def read_spread(spark: SparkSession, data_dir: str, table: str, *key: str) -> DataFrame:
-    """Read a table whose rows are costly to process, such as long texts.
-
-    If it is too small to give every core a row group, it is spread over the cores by its unique
-    `key`. A larger table is not shuffled.
-    """
-    rows, cores = read(spark, data_dir, table), spark.sparkContext.defaultParallelism
-    if Folder(spark, path(data_dir, table)).size() < cores * ROW_GROUP_BYTES:
-        return rows.repartition(cores, *key)
-    return rows
+    """Read a table whose rows are costly to process, such as long texts. `key` is unique in it."""
+    return spread_if_small(read(spark, data_dir, table), *key)

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shardwright.operators.ordering import with_group_totals
 from shardwright.runtime import materialize
 
 
@@ -32,7 +33,7 @@ def _both_ways(links: DataFrame) -> DataFrame:
 
 
 def _with_smallest_neighbour(links: DataFrame) -> DataFrame:
-    return links.join(links.groupBy("node").agg(F.min("root").alias("smallest")), "node")
+    return with_group_totals(links, ["node"], "root", F.min, smallest="root")
 
 
 def _large_star(links: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Ranks and running totals within groups that may be too large for one task."""
+"""Ranks, totals and running totals within groups that may be too large for one task."""
 
 from __future__ import annotations
 
@@ -9,6 +9,11 @@ from pyspark.sql import functions as F
 
 from shardwright.runtime import materialize
 
+Aggregate = Callable[[Column | str], Column]
+
+# The most parts into which one group is cut.
+GROUP_SALTS = 1024
+
 
 def top_k(
     table: DataFrame, groups: Sequence[str], order: Sequence[Column | str], k: int, rank: str
@@ -22,6 +27,25 @@ def top_k(
     return table.withColumn(rank, place).where(F.col(rank) <= k)
 
 
+def with_group_totals(
+    table: DataFrame, groups: Sequence[str], salt_by: str, aggregate: Aggregate, **values: Column | str
+) -> DataFrame:
+    """Add to each row, for each of `values`, the `aggregate` over the row's whole group.
+
+    Each group is cut into parts by `salt_by`. Only the parts' results meet in one task, and the rows
+    are joined to them part by part. So `aggregate` must be one that can be applied again to its own
+    results, like `min` or `sum`. `groups` must hold no nulls.
+    """
+    keys, whole = [*groups, "_salt"], Window.partitionBy(*groups)
+    salted = table.withColumn("_salt", F.pmod(F.xxhash64(salt_by), F.lit(GROUP_SALTS)))
+    totals = (
+        salted.groupBy(keys)
+        .agg(*[aggregate(value).alias(name) for name, value in values.items()])
+        .withColumns({name: aggregate(name).over(whole) for name in values})
+    )
+    return salted.join(totals, keys).drop("_salt")
+
+
 def running_sums(
     table: DataFrame, groups: Sequence[str], order: Sequence[Column | str], sums: dict[str, Column]
 ) -> DataFrame:
@@ -46,7 +70,7 @@ def _running(
     groups: Sequence[str],
     order: Sequence[Column | str],
     values: dict[str, Column],
-    aggregate: Callable[[str], Column],
+    aggregate: Aggregate,
     combine: Callable[[Column, Column], Column],
     last_row: int,
 ) -> DataFrame:

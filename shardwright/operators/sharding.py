@@ -14,6 +14,13 @@ from pyspark.sql import functions as F
 from shardwright.functions.hashing import shard_of
 from shardwright.names import ID, ORIGIN, SHARD, placement
 from shardwright.operators.documents import text_of
+from shardwright.runtime import estimated_bytes
+
+# A task writes one file for each shard that it has rows of. Up to this many are still large files.
+FEW_SHARDS = 8
+
+# Parquet is split only between row groups, which are commonly this large.
+ROW_GROUP_BYTES = 128 * 1024 * 1024
 
 
 def shard_by_key(rows: DataFrame, key: str, shard_count: int) -> DataFrame:
@@ -32,11 +39,14 @@ def shard_evenly(rows: DataFrame, shard_count: int) -> DataFrame:
 
 
 def cluster_by_shard(table: DataFrame, shard_count: int, split_by: str = ID) -> DataFrame:
-    """Shuffle so that a task holds rows of few shards, and so writes few, large files.
+    """Make sure that a task holds rows of few shards, and so writes few, large files.
 
-    Shards are salted by `split_by` until there is work for every core. Adaptive execution then
-    cuts up what is still too large, such as the shard of a hot key, and joins what is too small.
+    That takes a shuffle only if there are more than `FEW_SHARDS`. Shards are then salted by
+    `split_by` until there is work for every core. Adaptive execution cuts up what is still too
+    large, such as the shard of a hot key, and joins what is too small.
     """
+    if shard_count <= FEW_SHARDS:
+        return table
     spark = table.sparkSession
     salts = math.ceil(2 * spark.sparkContext.defaultParallelism / shard_count)
     partitions = max(salts * shard_count, int(spark.conf.get("spark.sql.shuffle.partitions")))
@@ -45,3 +55,12 @@ def cluster_by_shard(table: DataFrame, shard_count: int, split_by: str = ID) ->
         .hint("rebalance", partitions, *placement(table), "_salt")
         .drop("_salt")
     )
+
+
+def spread_if_small(scan: DataFrame, *key: str) -> DataFrame:
+    """Share out rows that are costly to process, if their files cannot keep every core busy.
+
+    `key` must have few repeats. An input with a row group or more for each core is not shuffled.
+    """
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores, *key) if estimated_bytes(scan) < cores * ROW_GROUP_BYTES else scan

@@ -67,6 +67,11 @@ def materialize(table: DataFrame) -> DataFrame:
     return table.checkpoint()
 
 
+def estimated_bytes(table: DataFrame) -> int:
+    """The optimizer's estimate of a table's size. For a scan it comes from the sizes of the files."""
+    return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 def in_parallel(spark: SparkSession, tasks: Iterable[Callable[[], T]]) -> list[T]:
     """Run tasks that start Spark jobs, so that one job's tail overlaps with the others' work.
 

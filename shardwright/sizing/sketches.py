@@ -16,6 +16,9 @@ from shardwright.operators.documents import text_of
 # 2^14 registers give distinct counts with a standard error of 0.8%.
 HLL_PRECISION = 14
 
+# A quantile sketch of this size misplaces a boundary by less than 0.2% of the values.
+QUANTILE_SKETCH_SIZE = 2048
+
 # Sketches are merged in this many groups first, so that no task merges those of all other tasks.
 MERGE_GROUPS = 256
 
@@ -70,19 +73,25 @@ def field_cardinality(rows: DataFrame, columns: Sequence[str], period: Column) -
 def value_splits(rows: DataFrame, columns: Sequence[str], parts: int) -> DataFrame:
     """Boundaries that cut each numeric column's finite values into `parts` near-equal ranges.
 
-    Each boundary is a value that occurs, and its rank is off by at most a thousandth.
+    Each boundary is a value that occurs. A column without finite values gives no rows.
     """
     numbers = [finite(column(name).cast("double")).alias(name) for name in columns]
-    quantiles = [number / parts for number in range(1, parts)]
-    return (
+    quantiles = ", ".join(f"{number / parts}D" for number in range(1, parts))
+    sketches = (
         rows.select(*numbers)
         .unpivot([], None, "field", "value")
-        .groupBy("field")
-        .agg(
-            F.count("value").alias("value_count"),
-            F.percentile_approx("value", quantiles, 1000).alias("boundaries"),
+        .where("value IS NOT NULL")
+        .groupBy("field", _merge_group())
+        .agg(F.expr(f"kll_sketch_agg_double(value, {QUANTILE_SKETCH_SIZE}) AS sketch"))
+    )
+    return (
+        sketches.groupBy("field")
+        .agg(F.expr(f"kll_merge_agg_double(sketch, {QUANTILE_SKETCH_SIZE}) AS sketch"))
+        .selectExpr(
+            "field",
+            "kll_sketch_get_n_double(sketch) AS value_count",
+            f"posexplode(kll_sketch_get_quantile_double(sketch, array({quantiles}))) AS (place, boundary)",
         )
-        .selectExpr("*", "posexplode(boundaries) AS (place, boundary)")
         .selectExpr("field", "place + 1 AS split_no", "value_count", "boundary")
     )
 

@@ -25,10 +25,6 @@ class Folder:
     def exists(self, name: str = "") -> bool:
         return self._files.exists(self._at(name))
 
-    def size(self) -> int:
-        """The bytes of all files at or below this path."""
-        return self._files.getContentSummary(self._at("")).getLength()
-
     def read(self, name: str) -> str:
         stream = self._files.open(self._at(name))
         try:
