@@ -1,4 +1,4 @@
-"""The command line: build an index, publish what is staged, and verify what is published."""
+"""Build and publish search-index snapshots, and verify, optimize or export published ones."""
 
 from __future__ import annotations
 
@@ -6,7 +6,7 @@ import argparse
 import json
 import logging
 import sys
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from pathlib import Path
 
 from pyspark.sql import functions as F
@@ -17,6 +17,7 @@ from shardwright.index.build import build_index
 from shardwright.index.repository import Repository
 from shardwright.index.snapshot import Snapshot
 from shardwright.maintenance.inspection import damaged_documents
+from shardwright.maintenance.rewrites import optimize
 from shardwright.plans.request import BuildRequest
 from shardwright.runtime import session_builder
 
@@ -54,6 +55,16 @@ def _verify(options: argparse.Namespace, repository: Repository) -> dict:
     return _describe(snapshot)
 
 
+def _optimize(options: argparse.Namespace, repository: Repository) -> dict:
+    return _describe(optimize(repository.restore(options.index_name, options.generation), repository))
+
+
+def _export(options: argparse.Namespace, repository: Repository) -> dict:
+    snapshot = repository.restore(options.index_name, options.generation)
+    snapshot.export(options.output)
+    return _describe(snapshot)
+
+
 def _describe(snapshot: Snapshot) -> dict:
     counts = {"rows_read": "n_rows", "rejected": "n_rejected", "replaced": "n_replaced", "documents": "n_docs"}
     totals = snapshot.table("shards").agg(*[F.sum(column).alias(name) for name, column in counts.items()])
@@ -76,11 +87,28 @@ def _parser() -> argparse.ArgumentParser:
     locations = argparse.ArgumentParser(add_help=False)
     locations.add_argument("--repository", required=True, help="root folder of the snapshot repository")
     locations.add_argument("--staging", help="folder of staged manifests (default: REPOSITORY/staging)")
+    published = argparse.ArgumentParser(add_help=False, parents=[locations])
+    published.add_argument("--index-name", required=True)
+    published.add_argument("--generation", type=int, help="catalog generation (default: the latest)")
+
     parser = argparse.ArgumentParser(prog="shardwright", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
 
-    build = commands.add_parser("build", parents=[locations], help="build an index and stage it")
-    build.set_defaults(run=_build)
+    def command(name: str, run: Callable, shared: argparse.ArgumentParser, summary: str) -> argparse.ArgumentParser:
+        subparser = commands.add_parser(name, parents=[shared], help=summary)
+        subparser.set_defaults(run=run)
+        return subparser
+
+    _add_build_options(command("build", _build, locations, "build an index and stage it"))
+    command("publish", _publish, locations, "publish all staged builds")
+    command("verify", _verify, published, "check a published index")
+    command("optimize", _optimize, published, "stage a copy of an index with its files merged")
+    export = command("export", _export, published, "write an index's documents as JSON lines")
+    export.add_argument("--output", required=True, help="a folder that does not exist yet")
+    return parser
+
+
+def _add_build_options(build: argparse.ArgumentParser) -> None:
     option = build.add_argument
     option("paths", nargs="+", help="Parquet files or folders, the oldest first")
     option("--index-name", required=True)
@@ -99,12 +127,3 @@ def _parser() -> argparse.ArgumentParser:
     option("--date-fields", metavar="FIELD,...", help="fields that hold yyyy-M-d H:m:s local times")
     option("--time-zone", help=f"zone of those times (default: {DEFAULT_ZONE})")
     option("--strict-times", action="store_true", help="fail the build on a malformed time")
-
-    publish = commands.add_parser("publish", parents=[locations], help="publish all staged builds")
-    publish.set_defaults(run=_publish)
-
-    verify = commands.add_parser("verify", parents=[locations], help="check a published index")
-    verify.set_defaults(run=_verify)
-    verify.add_argument("--index-name", required=True)
-    verify.add_argument("--generation", type=int, help="catalog generation (default: the latest)")
-    return parser

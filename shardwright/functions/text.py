@@ -1,4 +1,4 @@
-"""The white-space analyzer."""
+"""The white-space analyzer, and text as a key."""
 
 from __future__ import annotations
 
@@ -16,6 +16,16 @@ TOKEN = r"\P{javaWhitespace}{1,255}"
 IRREGULAR_CAPITALS = {"İ": "i", "Σ": "σ"}
 
 
+def never_null(text: Column) -> Column:
+    """`text` as a key for joins and sketches, which skip nulls: '' for null, else '=' and the text."""
+    return F.coalesce(F.concat(F.lit("="), text), F.lit(""))
+
+
+def nullable_again(key: Column) -> Column:
+    """The text that `never_null` made this key from."""
+    return F.when(key != "", F.substr(key, F.lit(2)))
+
+
 def lower_each(text: Column) -> Column:
     """Lower-case every code point on its own, so that neither neighbours nor length matter."""
     for capital, small in IRREGULAR_CAPITALS.items():

@@ -10,12 +10,15 @@ from functools import reduce
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from shardwright.errors import IncompleteSnapshot
+from shardwright.errors import IncompleteSnapshot, InvalidRequest
 from shardwright.index.manifest import Manifest
-from shardwright.names import ID, INDEX, SHARD
+from shardwright.names import BODY, GENERATED_ID, ID, INDEX, SHARD, SOURCE, VERSION
+from shardwright.operators.documents import document_json
 from shardwright.operators.inversion import retrievable_fields
 from shardwright.plans.request import IndexSpec
+from shardwright.sources.json_lines import write_records
 from shardwright.sources.literals import local_table
 
 # Tables that are not written when the mapping leaves nothing to put in them.
@@ -65,6 +68,20 @@ class Snapshot:
         """Each document's id, shard and version, and the fields that a reader can get back."""
         return retrievable_fields(self.table("docs"))
 
+    def sources(self) -> DataFrame:
+        """The documents as they were sent, before the mapping typed them, with their ids and versions."""
+        if not self.index.mapping.keeps_source:
+            raise InvalidRequest(f"index {self.index.name!r} was built with its source disabled")
+        docs = self.table("docs")
+        has_schema = isinstance(docs.schema[SOURCE].dataType, StructType)
+        body = F.col(f"{SOURCE}.*") if has_schema else F.col(SOURCE).alias(BODY)
+        return docs.select(ID, SHARD, VERSION, GENERATED_ID, body)
+
+    def export(self, path: str) -> DataFrame:
+        """Write the sources as JSON lines, for loading into a search cluster, and return them as read back."""
+        records = document_json(self.sources().drop(VERSION), self.index.name, self.index.document_type)
+        return write_records(records, path)
+
 
 def read_together(
     snapshots: Sequence[Snapshot], table: str, columns: Sequence[str] | None = None

@@ -14,9 +14,11 @@ from shardwright.jobs import indices, tables
 from shardwright.jobs.indices import doc_id, exact, new_repository, sequence, shard, text, unindexed
 from shardwright.names import GENERATED_ID, ID, INDEX, SHARD, SOURCE
 from shardwright.operators.documents import body_from_entries
-from shardwright.operators.sharding import shard_by_key
+from shardwright.operators.sharding import shard_by_key, shard_by_routing
 from shardwright.plans.request import BuildRequest, IndexSpec
-from shardwright.runtime import in_parallel
+from shardwright.runtime import in_parallel, new_work_path
+from shardwright.sizing.routing import balanced_routing
+from shardwright.sources.parquet import write_table
 
 BOTH_DELIVERIES = ("file_records", "late_records")
 REQUESTABLE_TABLES = ("cars", "articles", *BOTH_DELIVERIES)
@@ -123,6 +125,26 @@ def save_article_headers(spark: SparkSession, data_dir: str) -> DataFrame:
     return snapshot.table("shards").select(shard(), "n_docs", "n_postings", "n_terms", "n_values")
 
 
+def build_routed_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Index the reports in 8 shards chosen by a balanced routing table instead of the tenant's hash.
+
+    Returns each shard's documents beside the number that hashing would have put there.
+    """
+    reports = tables.read(spark, data_dir, "file_records").selectExpr("seq", "seq AS serial", "tenant", "kind")
+    routing = write_table(balanced_routing(reports, "tenant", 8), new_work_path(spark, "routing"))
+    snapshot = save_documents(
+        shard_by_routing(reports, "tenant", routing, 8, salt_by="seq"),
+        new_repository(spark),
+        IndexSpec("arrivals", "report", "arrivals", 8, indices.mapping({"tenant": exact("string", store=True)})),
+        id_field="seq",
+        shard_column=SHARD,
+        sequence_column="serial",
+    )
+    hashed = shard_by_key(routing, "key", 8).groupBy(SHARD).agg(F.sum("row_count").alias("if_hashed"))
+    compared = snapshot.table("shards").join(hashed, SHARD, "left").fillna({"if_hashed": 0})
+    return compared.select(shard(), F.col("n_docs").alias("documents"), "if_hashed")
+
+
 def save_prepared_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save documents without a fixed schema, in the shards that their producer chose."""
     prepared = tables.read(spark, data_dir, "prepared_docs")

@@ -17,7 +17,7 @@ from shardwright.index.writer import write_snapshot
 from shardwright.jobs import indices, tables
 from shardwright.jobs.indices import doc_id, exact, new_repository, numeric_id, sequence, shard, text, unindexed
 from shardwright.maintenance import compaction, inspection, rewrites
-from shardwright.names import ID, INDEX, SHARD
+from shardwright.names import ID, INDEX, SHARD, SOURCE
 from shardwright.operators.sharding import shard_by_key
 from shardwright.runtime import in_parallel, new_work_path
 from shardwright.search.matching import with_term
@@ -128,6 +128,33 @@ def rebuild_text_from_postings(spark: SparkSession, data_dir: str) -> DataFrame:
     return recovered.select(numeric_id("article_id"), "token_count", "recovered_text")
 
 
+def export_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export an index of the articles as JSON lines for a search cluster, and parse the lines back."""
+    fields = {"title": text(), "published_on": exact("date"), "view_count": exact("long")}
+    request = indices.articles(data_dir, indices.mapping(fields, source=True))
+    exported = build_index(request, new_repository(spark)).export(new_work_path(spark, "export"))
+    bodies = exported.withColumn("body", F.from_json(SOURCE, "title string, published_on date, view_count bigint"))
+    return bodies.select(F.col(INDEX).alias("index_name"), numeric_id("article_id"), "body.*")
+
+
+def optimize_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the files of an index of the reports' paths, and compare its shards before and after."""
+    repository = new_repository(spark)
+    old = build_index(indices.arrivals(data_dir, indices.mapping({"path": text()}), 4), repository)
+    new = rewrites.optimize(old, repository)
+
+    def posting_files(snapshot: Snapshot, name: str) -> DataFrame:
+        return snapshot.table("postings").groupBy(SHARD).agg(F.count_distinct("_metadata.file_path").alias(name))
+
+    return (
+        new.table("shards")
+        .join(posting_files(old, "files_before"), SHARD, "left")
+        .join(posting_files(new, "files_after"), SHARD, "left")
+        .select(shard(), "n_docs", "n_postings", "n_terms", "files_before", "files_after")
+        .fillna(0)
+    )
+
+
 def compact_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the reports in one piece per shard and month, compact each shard, and describe its files."""
     root = new_work_path(spark, "compaction")

@@ -80,6 +80,16 @@ SELECT article_id, len(words) AS token_count,
 FROM (SELECT article_id, {tokens_sql("body")} AS words FROM articles)
 """
 
+EXPORTED_ARTICLES = "SELECT 'articles' AS index_name, article_id, title, published_on, view_count FROM articles"
+
+# Everything but the numbers of files, which depend on the cluster.
+OPTIMIZED_CONTENTS = f"""
+WITH docs AS (SELECT {shard_sql("tenant", 4)} AS shard, {terms_sql("file_path")} AS words FROM file_records)
+SELECT s.shard::INT AS shard, count(words) AS n_docs, coalesce(sum(len(words)), 0)::BIGINT AS n_postings,
+       len(list_distinct(flatten(list(words)))) AS n_terms
+FROM range(4) s(shard) LEFT JOIN docs ON docs.shard = s.shard GROUP BY s.shard
+"""
+
 # Everything but the number of files, which is fixed only within bounds.
 COMPACTED_CONTENTS = f"""
 WITH {REPORTS}

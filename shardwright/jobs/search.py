@@ -63,7 +63,8 @@ def search_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy(F.col("site").alias("label"), F.col("view_count").alias("amount"))
         .agg(F.count("*").alias("articles"), F.max("published_on").alias("newest"))
     )
-    filters = _searches(spark, data_dir).selectExpr("search_id", "site AS label", "min_views AS low", "max_views AS high")
+    searches = _searches(spark, data_dir)
+    filters = searches.selectExpr("search_id", "site AS label", "min_views AS low", "max_views AS high")
     found = values.match_filters(cells, filters).groupBy("search_id").agg(
         F.sum("articles").alias("hits"),
         F.min("amount").alias("lowest_views"),

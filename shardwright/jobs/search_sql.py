@@ -100,6 +100,25 @@ SELECT prefix,
 FROM prefixes QUALIFY term_rank <= 5
 """
 
+# DuckDB measures edits in bytes, so the code points of each pair are first renamed to single bytes.
+SPELLING_SUGGESTIONS = f"""
+WITH {_WORDS},
+pairs AS (
+    SELECT query_term, term, doc_freq,
+           list_distinct(string_split(query_term || term, '')) AS letters,
+           array_to_string(letters, '') AS wide,
+           array_to_string(list_transform(range(len(letters)), lambda n: chr(n::INT + 1)), '') AS narrow
+    FROM (SELECT DISTINCT term AS query_term FROM wanted) JOIN dictionary
+      ON left(query_term, 1) = left(term, 1) AND abs(length(query_term) - length(term)) <= 2),
+measured AS (
+    SELECT *, levenshtein(translate(query_term, wide, narrow), translate(term, wide, narrow))::INT AS distance
+    FROM pairs)
+SELECT query_term,
+       row_number() OVER (PARTITION BY query_term ORDER BY distance, doc_freq DESC, term)::INT AS suggestion_rank,
+       term AS suggestion, distance, doc_freq
+FROM measured WHERE distance BETWEEN 1 AND 2 QUALIFY suggestion_rank <= 5
+"""
+
 RANKING_QUALITY = f"""
 WITH {_SCORES},
 pairs AS (

@@ -24,7 +24,8 @@ def plan_shard_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def split_oversized_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Starting from 4 shards by tenant, halve those with over 5% of the reports while that helps."""
-    shards = routing.split_oversized(_reports(spark, data_dir), "tenant", first_modulus=4, last_modulus=65536, max_percent=5)
+    reports = _reports(spark, data_dir)
+    shards = routing.split_oversized(reports, "tenant", first_modulus=4, last_modulus=65536, max_percent=5)
     return shards.withColumnRenamed("keys", "tenants")
 
 

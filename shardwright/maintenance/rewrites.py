@@ -10,7 +10,6 @@ from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from shardwright.errors import InvalidRequest
 from shardwright.functions.hashing import shard_of
@@ -18,28 +17,9 @@ from shardwright.index.build import latest_documents, typed
 from shardwright.index.ledger import intake
 from shardwright.index.repository import Repository
 from shardwright.index.snapshot import Snapshot, read_together
-from shardwright.index.writer import (
-    Contents,
-    index_contents,
-    stage_contents,
-    total_shards,
-    write_snapshot,
-)
-from shardwright.names import (
-    BODY,
-    GENERATED_ID,
-    ID,
-    INDEX,
-    ORIGIN,
-    ROWS,
-    SHARD,
-    SOURCE,
-    VERSION,
-    document_key,
-    placement,
-)
+from shardwright.index.writer import FILE_ORDER, Contents, index_contents, stage_contents, total_shards, write_snapshot
+from shardwright.names import ID, INDEX, ORIGIN, ROWS, SHARD, VERSION, document_key, placement
 from shardwright.operators.documents import text_of
-from shardwright.operators.inversion import retrievable_fields
 from shardwright.operators.lookup import Lookup
 from shardwright.operators.sharding import cluster_by_shard
 from shardwright.plans.mapping import Mapping
@@ -55,8 +35,7 @@ DOCUMENT_TABLES = ("postings", "values", "docs")
 def delete_documents(snapshot: Snapshot, doomed: DataFrame, repository: Repository) -> Snapshot:
     """Stage a version of `snapshot` without the documents whose `_shard` and `_id` are given."""
     tables = _without(snapshot, doomed)
-    contents = Contents(tables, intake(tables["docs"]))
-    return stage_contents(contents, repository, [snapshot.index], snapshot.manifest.input_schema)[0]
+    return _restage(snapshot, Contents(tables, intake(tables["docs"])), repository)
 
 
 def apply_delivery(snapshot: Snapshot, request: BuildRequest, repository: Repository) -> Snapshot:
@@ -88,14 +67,20 @@ def reindex(snapshot: Snapshot, mapping: Mapping, repository: Repository) -> Sna
 
     Ids, shards and versions stay. Documents that do not fit the new mapping become rejects.
     """
-    if not snapshot.index.mapping.keeps_source:
-        raise InvalidRequest(f"index {snapshot.index.name!r} was built with its source disabled")
-    docs = snapshot.table("docs")
-    has_schema = isinstance(docs.schema[SOURCE].dataType, StructType)
-    body = F.col(f"{SOURCE}.*") if has_schema else F.col(SOURCE).alias(BODY)
-    documents = typed(docs.select(ID, SHARD, VERSION, GENERATED_ID, body), mapping)
     index = replace(snapshot.index, mapping=mapping)
-    return write_snapshot(documents, repository, index, snapshot.manifest.input_schema)
+    return write_snapshot(typed(snapshot.sources(), mapping), repository, index, snapshot.manifest.input_schema)
+
+
+def optimize(snapshot: Snapshot, repository: Repository) -> Snapshot:
+    """Stage the same index with each shard's sorted files merged into one sorted run.
+
+    After a build every file of a shard spans the whole alphabet. Afterwards the files cover separate
+    ranges, so looking up a term, a value or an id reads one of them. The id is the last part of the
+    order, which lets the postings of a very common term fill several files.
+    """
+    tables = _document_tables(snapshot)
+    merged = {name: rows.repartitionByRange(SHARD, *FILE_ORDER[name], ID) for name, rows in tables.items()}
+    return _restage(snapshot, Contents(merged, intake(tables["docs"])), repository)
 
 
 def reshard(
@@ -106,12 +91,11 @@ def reshard(
     Where copies of an id now meet in one shard, the newest survives. Also returns the moves: each
     survivor's `_id`, new `_shard`, `old_shard` and `copies_dropped`.
     """
-    documents = retrievable_fields(snapshot.table("docs"))
+    documents = snapshot.documents()
     if key not in documents.columns:
         raise InvalidRequest(f"field {key!r} is neither stored nor kept in the source")
     moves = _plan_moves(documents, SHARD, shard_of(text_of(documents, key), shard_count))
-    tables = {name: snapshot.table(name) for name in DOCUMENT_TABLES if snapshot.has(name)}
-    contents = _carry_out(moves, tables, SHARD, shard_count)
+    contents = _carry_out(moves, _document_tables(snapshot), SHARD, shard_count)
     index = replace(snapshot.index, shard_count=shard_count)
     (resharded,) = stage_contents(contents, repository, [index], snapshot.manifest.input_schema)
     return resharded, moves.selectExpr(
@@ -142,6 +126,14 @@ def consolidate(groups: dict[str, Sequence[Snapshot]], repository: Repository) -
     return stage_contents(contents, repository, indices, first.manifest.input_schema)
 
 
+def _document_tables(snapshot: Snapshot) -> dict[str, DataFrame]:
+    return {name: snapshot.table(name) for name in DOCUMENT_TABLES if snapshot.has(name)}
+
+
+def _restage(snapshot: Snapshot, contents: Contents, repository: Repository) -> Snapshot:
+    return stage_contents(contents, repository, [snapshot.index], snapshot.manifest.input_schema)[0]
+
+
 def _without(snapshot: Snapshot, documents: DataFrame) -> dict[str, DataFrame]:
     """The snapshot's tables without the given documents.
 
@@ -153,7 +145,7 @@ def _without(snapshot: Snapshot, documents: DataFrame) -> dict[str, DataFrame]:
         kept = ids.join(table, [ID, SHARD], how="left_anti")
         return kept if ids.is_small else cluster_by_shard(kept, snapshot.index.shard_count)
 
-    return {name: remove(snapshot.table(name)) for name in DOCUMENT_TABLES if snapshot.has(name)}
+    return {name: remove(rows) for name, rows in _document_tables(snapshot).items()}
 
 
 def _plan_moves(docs: DataFrame, moved: str, target: Column) -> DataFrame:

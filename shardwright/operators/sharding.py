@@ -12,8 +12,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shardwright.functions.hashing import shard_of
-from shardwright.names import ID, ORIGIN, SHARD, placement
+from shardwright.functions.text import never_null
+from shardwright.names import ID, ORIGIN, SHARD, column, placement
 from shardwright.operators.documents import text_of
+from shardwright.operators.lookup import Lookup
 from shardwright.runtime import estimated_bytes
 
 # A task writes one file for each shard that it has rows of. Up to this many are still large files.
@@ -38,6 +40,19 @@ def shard_evenly(rows: DataFrame, shard_count: int) -> DataFrame:
     return rows.withColumn(SHARD, F.pmod(turn, F.lit(shard_count)).cast("int"))
 
 
+def shard_by_routing(rows: DataFrame, key: str, routing: DataFrame, shard_count: int, salt_by: str) -> DataFrame:
+    """Send each row to the shard that a table of (`key`, `shard`) names. Other keys are hashed.
+
+    Null is a key like any other. `salt_by` names a column that varies among the rows of one key,
+    such as their id.
+    """
+    text = text_of(rows, key)
+    routes = Lookup(routing.select(never_null(F.col("key")).alias("_route"), F.col("shard").alias("_routed")))
+    routed = routes.join(rows.withColumn("_route", never_null(text)), ["_route"], salt_by, "left")
+    shard = F.coalesce("_routed", shard_of(text, shard_count))
+    return routed.select(*map(column, rows.columns), shard.alias(SHARD))
+
+
 def cluster_by_shard(table: DataFrame, shard_count: int, split_by: str = ID) -> DataFrame:
     """Make sure that a task holds rows of few shards, and so writes few, large files.
 

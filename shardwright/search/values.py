@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shardwright.functions.text import never_null
 from shardwright.index.snapshot import Snapshot
 from shardwright.names import ID, SHARD
 from shardwright.operators.lookup import Lookup
@@ -47,16 +48,17 @@ def match_filters(rows: DataFrame, filters: DataFrame) -> DataFrame:
     unbounded = F.isnull("low") & F.isnull("high")
     first = F.coalesce(_band(F.col("low")), F.lit(LOWEST_BAND))
     last = F.coalesce(_band(F.col("high")), F.when(unbounded, NO_VALUE_BAND).otherwise(HIGHEST_BAND))
-    # The '=' keeps a label that is the empty text apart from no label.
-    scope = F.concat(F.lit("="), "label")
+    own_label, any_label = never_null(F.col("label")), never_null(F.lit(None))
     listed = (
         filters.where("coalesce(low <= high, true)")
-        .withColumn("_scope", F.coalesce(scope, F.lit("")))
+        .withColumn("_scope", own_label)
         .withColumn("_band", F.explode(F.sequence(first, last)))
         .drop("label")
     )
-    keyed = rows.withColumn("_band", F.coalesce(_band(F.col("amount")), F.lit(NO_VALUE_BAND))).withColumn(
-        "_scope", F.explode(F.array(F.lit(""), scope))
+    keyed = rows.select(
+        "*",
+        F.coalesce(_band(F.col("amount")), F.lit(NO_VALUE_BAND)).alias("_band"),
+        F.explode(F.array_distinct(F.array(any_label, own_label))).alias("_scope"),
     )
     return (
         Lookup(listed)

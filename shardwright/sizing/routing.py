@@ -8,10 +8,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shardwright.functions.hashing import key_hash, shard_of
-from shardwright.names import SHARD, column
+from shardwright.functions.hashing import key_hash
 from shardwright.operators.documents import text_of
-from shardwright.operators.lookup import Lookup
 from shardwright.runtime import materialize
 from shardwright.sources.literals import local_table
 
@@ -92,7 +90,7 @@ def split_oversized(
 
 
 def balanced_routing(rows: DataFrame, key: str, shard_count: int) -> DataFrame:
-    """A routing table that keeps equal keys together and makes shards as even as hot keys allow.
+    """A table for `shard_by_routing` that makes shards as even as hot keys allow.
 
     One row per `key`, with its `row_count`, its `shard` and that shard's `shard_rows`. However many
     keys there are, they form fewer than `BUNDLES` + 1 / `HEAVY_SHARE` loads, and only these are
@@ -123,21 +121,5 @@ def fill_evenly(loads: dict[int, int], shard_count: int) -> tuple[dict[int, int]
     return placed, {shard: filled for filled, shard in shards}
 
 
-def shard_by_routing(rows: DataFrame, key: str, routing: DataFrame, shard_count: int, salt_by: str) -> DataFrame:
-    """Add `_shard` from a `balanced_routing` table. Keys that it does not know are hashed.
-
-    `salt_by` names a column that varies among the rows of one key, such as their id.
-    """
-
-    def comparable(text: Column) -> Column:
-        return F.coalesce(F.concat(F.lit("="), text), F.lit("")).alias("_route")
-
-    text = text_of(rows, key)
-    routes = Lookup(routing.select(comparable(F.col("key")), F.col("shard").alias("_routed")))
-    routed = routes.join(rows.select("*", comparable(text)), ["_route"], salt_by, "left")
-    shard = F.coalesce("_routed", shard_of(text, shard_count))
-    return routed.select(*map(column, rows.columns), shard.alias(SHARD))
-
-
 def _key_sizes(rows: DataFrame, key: str) -> DataFrame:
     return rows.groupBy(text_of(rows, key).alias("key")).agg(F.count("*").alias("row_count"))

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shardwright.functions.numbers import finite
-from shardwright.functions.text import Analyzer
+from shardwright.functions.text import Analyzer, never_null, nullable_again
 from shardwright.names import SHARD, column
 from shardwright.operators.documents import text_of
 
@@ -30,8 +30,7 @@ def hot_keys(rows: DataFrame, columns: Sequence[str], share: float) -> DataFrame
     sketch is sized so that counts are off by less than an eighth of `share`, in the worst case.
     """
     tracked, reported = math.ceil(32 / share), math.ceil(2 / share)
-    # The '=' keeps the empty text apart from null.
-    values = _stacked(rows, columns).withColumn("value", F.expr("coalesce('=' || value, '')"))
+    values = _stacked(rows, columns).withColumn("value", never_null(F.col("value")))
     sketches = values.groupBy("name", _merge_group()).agg(
         F.count("*").alias("row_count"), F.expr(f"approx_top_k_accumulate(value, {tracked}) AS sketch")
     )
@@ -43,11 +42,8 @@ def hot_keys(rows: DataFrame, columns: Sequence[str], share: float) -> DataFrame
         )
         .selectExpr("name", "row_count", f"inline(approx_top_k_estimate(sketch, {reported}))")
         .where(F.col("count") >= 0.75 * share * F.col("row_count"))
-        .selectExpr(
-            "name AS key_column",
-            "if(item = '', NULL, substr(item, 2)) AS key_value",
-            "count AS estimated_rows",
-        )
+        .select("name", nullable_again(F.col("item")), "count")
+        .toDF("key_column", "key_value", "estimated_rows")
     )
 
 
