@@ -1,7 +1,9 @@
-"""Comparing a job's result with SQL that DuckDB runs over the same Parquet tables."""
+"""Looking at results and plans, and comparing a result with SQL that DuckDB runs over the same tables."""
 
 from __future__ import annotations
 
+import contextlib
+import io
 from pathlib import Path
 
 import duckdb
@@ -10,6 +12,23 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 
+def rows(table: DataFrame, *columns: str) -> list[tuple]:
+    """The table, or the given SQL expressions over it, as tuples in the order of `ordered`."""
+    arrow = (table.selectExpr(*columns) if columns else table).toArrow()
+    return ordered(zip(*[column.to_pylist() for column in arrow.columns]))
+
+
+def ordered(tuples) -> list[tuple]:
+    """Ascending, with nulls first."""
+    return sorted(tuples, key=lambda row: [(value is not None, value) for value in row])
+
+
+def plan(table: DataFrame, mode: str = "simple") -> str:
+    with contextlib.redirect_stdout(io.StringIO()) as printed:
+        table.explain(mode=mode)
+    return printed.getvalue()
+
+
 def database(data_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-memory database with one view for each table in `data_dir`."""
     connection = duckdb.connect()
@@ -20,6 +39,10 @@ def database(data_dir: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def sql_rows(sql: str, data_dir: str) -> list[tuple]:
+    return ordered(database(data_dir).execute(sql).fetchall())
+
+
 def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
     """Both must have the same columns and rows, in any order. Doubles may differ by rounding."""
     connection = database(data_dir)
@@ -30,12 +53,16 @@ def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
 
     doubles = [field.name for field in actual.schema if pa.types.is_float64(field.type)]
     others = [name for name in actual.column_names if name not in doubles]
-    left, right = (connection.from_arrow(table.select(others + doubles)) for table in (actual, expected))
+    connection.register("actual", actual.select(others + doubles))
+    connection.register("expected", expected.select(others + doubles))
     exact = ", ".join(f'"{name}"' for name in others)
-    assert left.select(exact).except_(right.select(exact)).limit(5).fetchall() == []
-    if doubles:
-        actual, expected = (side.order("ALL").to_arrow_table() for side in (left, right))
-        for name in doubles:
-            assert actual[name].is_null().equals(expected[name].is_null())
-            wanted = expected[name].cast(pa.float64()).to_numpy()
-            np.testing.assert_allclose(actual[name].to_numpy(), wanted, rtol=1e-9, atol=1e-9)
+    unexpected = connection.sql(f"SELECT {exact} FROM actual EXCEPT ALL SELECT {exact} FROM expected LIMIT 5")
+    assert unexpected.fetchall() == []
+
+    for name in doubles:
+        found, wanted = (
+            connection.table(side).order("ALL").to_arrow_table()[name].cast(pa.float64())
+            for side in ("actual", "expected")
+        )
+        assert found.is_null().equals(wanted.is_null())
+        np.testing.assert_allclose(found.to_numpy(), wanted.to_numpy(), rtol=1e-9, atol=1e-9)
