@@ -19,7 +19,7 @@ from shardwright.index.repository import Repository
 from shardwright.index.snapshot import Snapshot
 from shardwright.names import BODY, ERRORS, ID, INDEX, SHARD, placement
 from shardwright.operators import inversion
-from shardwright.operators.sharding import cluster_by_shard
+from shardwright.operators.sharding import cluster_by_shard, gather_by_shard
 from shardwright.operators.validation import reject_invalid
 from shardwright.plans.request import IndexSpec
 from shardwright.runtime import in_parallel, scratch_path
@@ -81,8 +81,7 @@ def index_contents(documents: DataFrame, indices: Sequence[IndexSpec]) -> Iterat
             tables["values"] = inversion.exact_value_index(accepted, mapping)
         tables["docs"] = inversion.stored_fields(accepted, mapping)
         if ERRORS in staged.columns:
-            # Rejects are few and scattered, and would otherwise make a tiny file in every task.
-            tables["rejects"] = rejects.hint("rebalance", *placement(rejects))
+            tables["rejects"] = gather_by_shard(rejects)
         yield Contents(tables, ledger.intake(staged))
 
 

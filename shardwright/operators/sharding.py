@@ -72,6 +72,11 @@ def cluster_by_shard(table: DataFrame, shard_count: int, split_by: str = ID) ->
     )
 
 
+def gather_by_shard(table: DataFrame) -> DataFrame:
+    """Bring together rows that are few and scattered, which would make tiny files in every task."""
+    return table.hint("rebalance", *placement(table))
+
+
 def spread_if_small(scan: DataFrame, *key: str) -> DataFrame:
     """Share out rows that are costly to process, if their files cannot keep every core busy.
 

@@ -10,11 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shardwright.index.build import to_documents
+from shardwright.index.writer import FILE_ORDER
 from shardwright.names import ID, ROWS, SHARD, column
 from shardwright.operators.documents import upsert_by_id
 from shardwright.operators.inversion import text_postings
 from shardwright.operators.lookup import Lookup
-from shardwright.operators.sharding import cluster_by_shard
+from shardwright.operators.sharding import cluster_by_shard, gather_by_shard
 from shardwright.operators.validation import reject_invalid
 from shardwright.plans.request import BuildRequest
 from shardwright.runtime import in_parallel
@@ -35,7 +36,7 @@ class DocumentUpserts(StreamingJob):
         self._request = request
         by_shard = partial(cluster_by_shard, shard_count=request.index.shard_count)
         self.documents = RollingTable(spark, f"{root}/documents", upsert_by_id, by_shard, [ID])
-        self.rejects = RollingTable(spark, f"{root}/rejects", cluster=by_shard)
+        self.rejects = _rejects_table(spark, root)
 
     def transform(self, arrivals: DataFrame) -> DataFrame:
         return to_documents(arrivals, self._request).withColumn(ROWS, F.lit(1).cast("bigint"))
@@ -50,11 +51,12 @@ class TermDictionary(StreamingJob):
     """Indexes documents that never change but may be delivered more than once.
 
     A redelivery can come after any delay, so the ids seen so far are kept in a table instead of
-    in streaming state, which would grow in the executors' memory without end. The request's
-    fields must be ones that reject nothing, and `time_field` is one of them.
+    in streaming state, which would grow in the executors' memory without end. `time_field` is
+    one of the request's fields.
 
     Attributes:
-        seen: The id and shard of every indexed document.
+        seen: The id and shard of every document that has arrived.
+        rejects: One row per rejected document and failing field.
         postings: One row per document, field and term.
         terms: One row per shard, field and term, with the earliest time in `first_received`.
     """
@@ -64,8 +66,9 @@ class TermDictionary(StreamingJob):
         self._request = request
         self._time_field = time_field
         by_shard = partial(cluster_by_shard, shard_count=request.index.shard_count)
-        by_term = ["field", "term"]
+        by_term = FILE_ORDER["terms"]
         self.seen = RollingTable(spark, f"{root}/seen", cluster=by_shard, order=[ID])
+        self.rejects = _rejects_table(spark, root)
         self.postings = RollingTable(spark, f"{root}/postings", cluster=by_shard, order=by_term)
         self.terms = RollingTable(
             spark, f"{root}/terms", _add_up_terms, partial(by_shard, split_by="term"), by_term
@@ -77,7 +80,8 @@ class TermDictionary(StreamingJob):
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         fresh = self._unseen(batch.dropDuplicates([ID, SHARD]), batch_id)
         with _cached(fresh):
-            postings = text_postings(fresh, self._request.index.mapping, keep=[self._time_field])
+            accepted, rejects = reject_invalid(fresh)
+            postings = text_postings(accepted, self._request.index.mapping, keep=[self._time_field])
             terms = postings.select(
                 SHARD,
                 "field",
@@ -90,6 +94,7 @@ class TermDictionary(StreamingJob):
                 self.postings: postings.drop(self._time_field),
                 self.terms: terms,
                 self.seen: fresh.select(ID, SHARD),
+                self.rejects: rejects,
             }
             _add_all(self.spark, batch_id, additions)
 
@@ -105,6 +110,10 @@ class TermDictionary(StreamingJob):
         return documents.join(repeats, [ID, SHARD], "left_anti")
 
 
+def _rejects_table(spark: SparkSession, root: str) -> RollingTable:
+    return RollingTable(spark, f"{root}/rejects", cluster=gather_by_shard)
+
+
 def _add_up_terms(terms: DataFrame) -> DataFrame:
     return terms.groupBy(SHARD, "field", "term").agg(
         F.sum("doc_freq").alias("doc_freq"),
