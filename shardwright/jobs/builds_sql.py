@@ -2,6 +2,7 @@
 
 from shardwright.jobs.shared_sql import (
     DELIVERIES,
+    DOC_ID,
     REPORTS,
     remainder_sql,
     shard_sql,
@@ -10,6 +11,15 @@ from shardwright.jobs.shared_sql import (
     whole_number_sql,
 )
 
+# The documents without their generated ids and their shards.
+SOUND_CARS = "SELECT name AS carmake, mpg, cyl, disp, carb, qsec FROM cars WHERE coalesce(isfinite(qsec), true)"
+
+# Each id's newest row, and how many rows could have left a copy of it.
+NEWEST_COPIES = f"""
+SELECT {DOC_ID} AS doc_id, max(seq) AS seq, arg_max_null(file_path, seq) AS path, count(*) AS versions
+FROM file_records GROUP BY doc_id
+"""
+
 LATEST_SOUND_REPORTS = f"""
 WITH {REPORTS}
 SELECT shard, doc_id, seq, file_path AS path, seen_at, size_kb, score, message FROM reports
@@ -67,6 +77,31 @@ FROM picked WHERE raw IS NULL OR retries IS NOT NULL
 QUALIFY given_id IS NULL OR doc_seq = max(doc_seq) OVER (PARTITION BY shard, given_id)
 """
 
+# SQL cannot run requests, so this spells out the four valid ones among the sample requests.
+SAMPLE_REQUEST_OUTCOMES = f"""
+WITH {REPORTS},
+checked AS (
+    SELECT 1 AS job_id, coalesce(isfinite(qsec), true) AS accepted, NULL AS doc_id FROM cars
+    UNION ALL
+    SELECT 2, outcome != 'malformed'
+              AND (size_text IS NULL OR {whole_number_sql("size_text", "BIGINT")} IS NOT NULL), doc_id
+    FROM reports
+    UNION ALL
+    SELECT 3, coalesce(isfinite(rating), true)
+              AND coalesce(view_count BETWEEN -2147483648 AND 2147483647, true), article_id::VARCHAR
+    FROM articles
+    UNION ALL
+    SELECT 4, size_text IS NULL OR {whole_number_sql("size_text", "INT")} IS NOT NULL, NULL
+    FROM late_records),
+built AS (
+    SELECT job_id, 'built' AS status, count(*) AS rows_read, count(*) FILTER (NOT accepted) AS rows_rejected,
+           count(DISTINCT doc_id) FILTER (accepted) + count(*) FILTER (accepted AND doc_id IS NULL)
+               AS distinct_ids
+    FROM checked GROUP BY job_id)
+SELECT job_id, coalesce(status, 'invalid') AS status, rows_read, rows_rejected, distinct_ids
+FROM index_jobs LEFT JOIN built USING (job_id)
+"""
+
 MONTHLY_OUTCOMES = f"""
 WITH {REPORTS},
 months AS (

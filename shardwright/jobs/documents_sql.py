@@ -37,6 +37,14 @@ UNION ALL
 SELECT seq, 'seen_at', doc_id, seen_local, 'malformed_time' FROM reports WHERE outcome = 'malformed'
 """
 
+# Everything but the body's own text, whose key order and escapes are free.
+EXPORTED_RECORDS = f"""
+SELECT seq, 'records' AS index_name, 'report' AS document_type, {DOC_ID} AS doc_id,
+       file_path AS path, message,
+       (5 - list_count([tenant, kind, file_path, file_path, message]))::INT AS null_fields
+FROM file_records
+"""
+
 RETRIEVABLE_ARTICLES = """
 SELECT true AS source_enabled, article_id, title, view_count, topic, body FROM articles
 UNION ALL SELECT false, article_id, title, view_count, NULL, NULL FROM articles

@@ -136,3 +136,13 @@ SELECT search_id, count(*) AS judged, count(*) FILTER (good) AS relevant_count,
        coalesce(max(1 / place) FILTER (good), 0) AS reciprocal_rank
 FROM ranked GROUP BY search_id
 """
+
+# The examples from which field weights are learned: each verdict, and the query's share in each field.
+MATCH_SHARES = f"""
+SELECT relevant,
+       len(list_intersect(wanted, {terms_sql("title")})) / greatest(len(wanted), 1) AS title_share,
+       len(list_intersect(wanted, {terms_sql("body")})) / greatest(len(wanted), 1) AS body_share
+FROM relevance_labels JOIN articles USING (article_id)
+JOIN (SELECT search_id, {terms_sql("query_text")} AS wanted FROM saved_searches) USING (search_id)
+WHERE relevant IS NOT NULL
+"""

@@ -1,6 +1,6 @@
-"""The results of the exact sizing jobs, in DuckDB's SQL."""
+"""The exact answers to the sizing jobs, in DuckDB's SQL."""
 
-from shardwright.jobs.shared_sql import DECIMAL, RECORD_TEXTS, REPORTS, hash_sql, remainder_sql
+from shardwright.jobs.shared_sql import DECIMAL, RECORD_TEXTS, REPORTS, hash_sql, remainder_sql, shard_sql, tokens_sql
 
 SHARD_SKEW = f"""
 WITH keyed AS (
@@ -56,6 +56,14 @@ SELECT doc_id, count(*) AS variants, sum(n)::BIGINT AS row_count, min(low) AS fi
 FROM variants GROUP BY doc_id HAVING count(*) > 1
 """
 
+EXACT_INDEX_SIZES = f"""
+SELECT shard, count(*) AS documents, sum(len(words)) AS tokens,
+       len(list_distinct(flatten(list(words)))) AS terms, sum(len(list_distinct(words))) AS postings
+FROM (SELECT unnest([-1, {shard_sql("tenant", 8)}]) AS shard, {tokens_sql("message")} AS words
+      FROM file_records)
+GROUP BY shard
+"""
+
 NARROWEST_TYPES = f"""
 WITH cells AS (
     SELECT doc_seq, e.field, e.content, regexp_full_match(e.content, '[+-]?[0-9]+') AS is_whole

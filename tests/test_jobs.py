@@ -1,0 +1,249 @@
+"""The ready-made jobs on the sample tables: against SQL, or against the laws that their results must obey."""
+
+import json
+import math
+from collections import Counter, defaultdict
+
+import numpy as np
+import pytest
+
+from shardwright.jobs import (
+    analysis,
+    analysis_sql,
+    builds,
+    builds_sql,
+    catalogs,
+    catalogs_sql,
+    documents,
+    documents_sql,
+    maintenance,
+    maintenance_sql,
+    search,
+    search_sql,
+    sizing,
+    sizing_sql,
+    streams,
+    streams_sql,
+    tables,
+)
+from tests import by_hand
+from tests.comparison import assert_matches_sql, plan, rows, sql_rows
+
+FIXED_RESULTS = {
+    documents.parquet_scan: documents_sql.BOTH_DELIVERIES,
+    documents.field_mapping: documents_sql.RENAMED_CARS,
+    documents.fill_missing_id: documents_sql.FILLED_IDS,
+    documents.extract_id: documents_sql.LIFTED_IDS,
+    documents.shard_by_key: documents_sql.TENANT_SHARDS,
+    documents.upsert_by_id: documents_sql.LATEST_VERSIONS,
+    documents.parse_local_time: documents_sql.LOCAL_TIMES,
+    documents.apply_mapping: documents_sql.TYPED_REPORTS,
+    documents.reject_invalid: documents_sql.REJECTED_FIELDS,
+    documents.stored_fields: documents_sql.RETRIEVABLE_ARTICLES,
+    analysis.analyze_text: analysis_sql.ARTICLE_TOKENS,
+    analysis.text_postings: analysis_sql.REPORT_POSTINGS,
+    analysis.term_dictionary: analysis_sql.ARTICLE_TERMS,
+    analysis.catch_all_field: analysis_sql.CATCH_ALL_TERMS,
+    analysis.exact_value_index: analysis_sql.ARTICLE_VALUES,
+    analysis.field_statistics: analysis_sql.FIELD_STATISTICS,
+    builds.build_index_keyed: builds_sql.LATEST_SOUND_REPORTS,
+    builds.build_index_multi_path: builds_sql.LATEST_OF_BOTH_DELIVERIES,
+    builds.build_text_index: builds_sql.DOCUMENT_TERMS,
+    builds.build_value_index: builds_sql.ORDER_LINE_RANGES,
+    builds.save_article_headers: builds_sql.HEADER_SHARD_SIZES,
+    builds.save_prepared_documents: builds_sql.SURVIVING_PREPARED_DOCUMENTS,
+    builds.build_monthly_indices: builds_sql.MONTHLY_OUTCOMES,
+    builds.snapshot_restore: builds_sql.RESTORED_GENERATIONS,
+    maintenance.update_index_incremental: maintenance_sql.REBUILT_DICTIONARY,
+    maintenance.diff_snapshots: maintenance_sql.CHANGED_REPORTS,
+    maintenance.reshard_index: maintenance_sql.RESHARDED_REPORTS,
+    maintenance.reindex_from_source: maintenance_sql.RETYPED_REPORTS,
+    maintenance.merge_monthly_indices: maintenance_sql.QUARTERLY_SIZES,
+    maintenance.delete_by_query: maintenance_sql.SHARDS_AFTER_DELETION,
+    maintenance.rebuild_text_from_postings: maintenance_sql.SEARCHABLE_BODIES,
+    maintenance.export_snapshot: maintenance_sql.EXPORTED_ARTICLES,
+    catalogs.catalog_scan: catalogs_sql.MANIFEST_ENTRIES,
+    catalogs.stitch_staged_shards: catalogs_sql.STAGED_SHARDS,
+    catalogs.merge_snapshots: catalogs_sql.MERGED_SNAPSHOT_LISTS,
+    catalogs.merge_indices: catalogs_sql.WINNING_INDEX_ENTRIES,
+    catalogs.publish_catalog: catalogs_sql.PUBLISHED_INDICES,
+    catalogs.resume_catalog_publish: catalogs_sql.REPOSITORIES_AFTER_RESTART,
+    catalogs.expire_indices: catalogs_sql.EXPIRED_INDICES,
+    catalogs.catalog_history: catalogs_sql.INDEX_CHANGES,
+    catalogs.dangling_snapshots: catalogs_sql.DANGLING_SNAPSHOTS,
+    catalogs.snapshot_groups: catalogs_sql.TIED_INDICES,
+    catalogs.orphan_index_folders: catalogs_sql.UNNAMED_FOLDERS,
+    catalogs.check_restorable: catalogs_sql.RESTORABLE_INDICES,
+    catalogs.forecast_repository_growth: catalogs_sql.GROWTH_FORECASTS,
+    search.search_boolean: search_sql.BOOLEAN_HITS,
+    search.search_phrase: search_sql.PHRASE_HITS,
+    search.search_ranked: search_sql.BEST_HITS,
+    search.search_routed: search_sql.NEWEST_HITS_OF_SITE,
+    search.search_ranges: search_sql.FILTER_TOTALS,
+    search.search_facets: search_sql.FACET_COUNTS,
+    search.complete_prefixes: search_sql.COMPLETIONS,
+    search.suggest_terms: search_sql.SPELLING_SUGGESTIONS,
+    search.evaluate_ranking: search_sql.RANKING_QUALITY,
+    sizing.plan_shard_counts: sizing_sql.SHARD_SKEW,
+    sizing.split_oversized_shards: sizing_sql.SPLIT_SHARDS,
+    sizing.audit_cross_shard_ids: sizing_sql.CROSS_SHARD_IDS,
+    sizing.audit_hashed_id_collisions: sizing_sql.COLLIDING_IDS,
+    sizing.infer_field_types: sizing_sql.NARROWEST_TYPES,
+    streams.stream_index_upserts: streams_sql.FINAL_DOCUMENTS,
+    streams.stream_term_dictionary: streams_sql.FINAL_DICTIONARY,
+    streams.stream_ingest_monitor: streams_sql.DAILY_COUNTS,
+    streams.stream_publish_catalog: streams_sql.FINAL_CATALOGS,
+}
+
+SLOW_OPERATORS = ("CartesianProduct", "NestedLoopJoin", "EvalPython")
+
+
+@pytest.mark.parametrize("job", FIXED_RESULTS, ids=lambda job: job.__name__)
+def test_job_matches_its_sql(spark, data_dir, job):
+    result = job(spark, data_dir)
+    assert not any(operator in plan(result) for operator in SLOW_OPERATORS)
+    assert_matches_sql(result, FIXED_RESULTS[job], data_dir)
+
+
+def test_every_car_gets_its_own_id(spark, data_dir):
+    result = documents.auto_id(spark, data_dir)
+    assert rows(result.drop("doc_id")) == sql_rows("SELECT name, hp FROM cars", data_dir)
+    assert len(set(rows(result, "doc_id")) - {(None,)}) == result.count()
+
+
+def test_reports_are_dealt_out_evenly(spark, data_dir):
+    dealt = rows(documents.shard_evenly(spark, data_dir))
+    assert [(seq,) for seq, _ in dealt] == sql_rows("SELECT seq FROM file_records", data_dir)
+    assert Counter(shard for _, shard in dealt) == pytest.approx(dict.fromkeys(range(4), len(dealt) / 4), abs=1)
+
+
+def test_exported_records_parse_back_to_their_source(spark, data_dir):
+    result = documents.document_json(spark, data_dir)
+    assert_matches_sql(result.drop("body"), documents_sql.EXPORTED_RECORDS, data_dir)
+    keys = ("tenant", "kind", "path", "path_exact", "message")
+    sent = sql_rows("SELECT seq, tenant, kind, file_path, file_path, message FROM file_records", data_dir)
+    assert [json.loads(body) for _, body in rows(result, "seq", "body")] == [dict(zip(keys, row[1:])) for row in sent]
+
+
+def test_an_even_build_keeps_every_sound_car(spark, data_dir):
+    result = builds.build_index_even(spark, data_dir)
+    assert_matches_sql(result.drop("shard", "doc_id"), builds_sql.SOUND_CARS, data_dir)
+    ids, shards = zip(*rows(result, "doc_id", "shard"))
+    assert len(set(ids) - {None}) == len(ids)
+    assert set(shards) == {0, 1} and abs(shards.count(0) - shards.count(1)) <= math.sqrt(len(shards))
+
+
+def test_without_a_shard_key_an_id_survives_in_several_shards(spark, data_dir):
+    found = rows(builds.build_index_even_with_ids(spark, data_dir))
+    expected = sql_rows(builds_sql.NEWEST_COPIES, data_dir)
+    assert [row[:-1] for row in found] == [row[:-1] for row in expected]
+    assert all(1 <= copies <= min(4, versions) for (*_, copies), (*_, versions) in zip(found, expected))
+    assert any(copies > 1 for *_, copies in found)
+
+
+def test_the_shard_table_accounts_for_every_row(spark, data_dir):
+    result = builds.shard_manifest(spark, data_dir)
+    assert_matches_sql(result.drop("index_id", "snapshot_uuid"), builds_sql.SHARD_ACCOUNTS, data_dir)
+    (identifiers,) = set(rows(result, "index_id", "snapshot_uuid"))
+    assert all(identifiers)
+
+
+def test_the_four_valid_sample_requests_are_built(spark, data_dir):
+    assert_matches_sql(builds.build_configured_indices(spark, data_dir), builds_sql.SAMPLE_REQUEST_OUTCOMES, data_dir)
+
+
+def test_routing_by_table_evens_out_what_hashing_leaves_skewed(spark, data_dir):
+    shards, routed, hashed = zip(*rows(builds.build_routed_index(spark, data_dir)))
+    tenants = Counter(tenant for (tenant,) in sql_rows("SELECT tenant FROM file_records", data_dir))
+    assert dict(zip(shards, hashed)) == Counter(by_hand.shard(tenant, 8) for tenant in tenants.elements())
+    assert sum(routed) == tenants.total()
+    assert max(routed) <= max(1.02 * tenants.total() / 8, *tenants.values()) < max(hashed)
+
+
+def test_compaction_leaves_one_file_per_small_shard(spark, data_dir):
+    result = maintenance.compact_shards(spark, data_dir)
+    assert_matches_sql(result.drop("files_after"), maintenance_sql.COMPACTED_CONTENTS, data_dir)
+    assert set(rows(result, "files_after")) == {(1,)}
+
+
+def test_optimizing_keeps_the_contents_in_fewer_files(spark, data_dir):
+    result = maintenance.optimize_snapshot(spark, data_dir)
+    assert_matches_sql(result.drop("files_before", "files_after"), maintenance_sql.OPTIMIZED_CONTENTS, data_dir)
+    assert all(before >= after == 1 for before, after in rows(result, "files_before", "files_after"))
+
+
+def test_field_boosts_equal_a_fit_by_newtons_method(spark, data_dir):
+    examples = np.array(sql_rows(search_sql.MATCH_SHARES, data_dir), dtype=float)
+    verdicts, features = examples[:, 0], np.column_stack([np.ones(len(examples)), examples[:, 1:]])
+    weights, penalty = np.zeros(3), np.diag([0, 0.01, 0.01]) * len(examples)
+    for _ in range(25):
+        chances = 1 / (1 + np.exp(-features @ weights))
+        curvature = (features.T * chances * (1 - chances)) @ features + penalty
+        weights -= np.linalg.solve(curvature, features.T @ (chances - verdicts) + penalty @ weights)
+
+    learned = search.learn_field_boosts(spark, data_dir)
+    expected = dict(zip(("intercept", "title", "body"), weights))
+    assert dict(rows(learned, "feature", "weight")) == pytest.approx(expected, abs=1e-4)
+    assert set(rows(learned, "examples")) == {(len(examples),)}
+
+
+def test_no_tenant_could_move_to_make_the_shards_much_more_even(spark, data_dir):
+    routes = rows(sizing.balance_key_routing(spark, data_dir), "tenant", "row_count", "shard", "shard_rows")
+    assert [route[:2] for route in routes] == sql_rows("SELECT tenant, count(*) FROM file_records GROUP BY 1", data_dir)
+    sizes = [sum(size for _, size, shard, _ in routes if shard == number) for number in range(8)]
+    for _, size, shard, shard_rows in routes:
+        assert shard_rows == sizes[shard] and shard_rows - size - min(sizes) <= 0.02 * sum(sizes)
+
+
+def test_hot_keys_are_all_found(spark, data_dir):
+    found = rows(sizing.approx_hot_keys(spark, data_dir))
+    for name in ("tenant", "record_id"):
+        exact = Counter(value for (value,) in sql_rows(f"SELECT {name} FROM file_records", data_dir))
+        estimates, slack = {value: size for column, value, size in found if column == name}, 0.005 * exact.total()
+        assert {value for value, size in exact.items() if size >= 2 * slack} <= set(estimates)
+        assert all(exact[value] >= slack >= abs(size - exact[value]) for value, size in estimates.items())
+
+
+def test_cardinalities_are_near_the_exact_ones(spark, data_dir):
+    values = defaultdict(list)
+    for name in tables.RECORD_TEXTS:
+        for month, value in sql_rows(f"SELECT strftime(received_at, '%Y-%m'), {name} FROM file_records", data_dir):
+            values[name, month].append(value)
+            values[name, "all"].append(value)
+    assert rows(sizing.approx_field_cardinality(spark, data_dir)) == [
+        (*cell, len(held), held.count(None), pytest.approx(len(set(held) - {None}), rel=0.03))
+        for cell, held in sorted(values.items())
+    ]
+
+
+def test_value_splits_are_values_near_their_quantiles(spark, data_dir):
+    splits = rows(sizing.approx_value_splits(spark, data_dir))
+    fields = ("rating", "view_count")
+    assert [split[:2] for split in splits] == [(field, number) for field in fields for number in range(1, 16)]
+    values = {f: np.array(sql_rows(f"SELECT {f} FROM articles WHERE isfinite({f})", data_dir)) for f in fields}
+    for field, number, count, boundary in splits:
+        assert count == len(values[field]) and boundary in values[field]
+        assert (values[field] < boundary).mean() - 0.01 <= number / 16 <= (values[field] <= boundary).mean() + 0.01
+
+
+def test_index_sizes_are_near_the_exact_ones(spark, data_dir):
+    exact = sql_rows(sizing_sql.EXACT_INDEX_SIZES, data_dir)
+    expected = [(*counts, pytest.approx(terms, rel=0.03), postings) for *counts, terms, postings in exact]
+    assert rows(sizing.approx_index_size(spark, data_dir)) == expected
+
+
+def test_topical_shards_gather_a_term_in_fewer_shards_than_hashing(spark, data_dir):
+    assigned = rows(sizing.topical_shards(spark, data_dir), "article_id", "shard")
+    articles = sql_rows("SELECT article_id, body FROM articles", data_dir)
+    assert [article for article, _ in assigned] == [article for article, _ in articles]
+    sizes = Counter(shard for _, shard in assigned)
+    assert set(sizes) == set(range(8)) and max(sizes.values()) < len(articles) / 3
+
+    holders = defaultdict(list)
+    for article, body in articles:
+        for term in set(by_hand.tokens(body)):
+            holders[term].append(article)
+    telling = [held for held in holders.values() if 3 <= len(held) <= len(articles) / 8]
+    topical, hashed = dict(assigned), {article: by_hand.shard(str(article), 8) for article, _ in articles}
+    touched = [sum(len({shards[article] for article in held}) for held in telling) for shards in (topical, hashed)]
+    assert touched[0] < 0.9 * touched[1]
