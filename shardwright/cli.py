@@ -127,3 +127,4 @@ def _add_build_options(build: argparse.ArgumentParser) -> None:
     option("--date-fields", metavar="FIELD,...", help="fields that hold yyyy-M-d H:m:s local times")
     option("--time-zone", help=f"zone of those times (default: {DEFAULT_ZONE})")
     option("--strict-times", action="store_true", help="fail the build on a malformed time")
+    option("--shards-per-step", type=int, metavar="N", help="save progress every N shards, for a restart to reuse")

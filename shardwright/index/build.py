@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
+import hashlib
 import logging
 import uuid
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shardwright.index.manifest import Manifest
 from shardwright.index.repository import Repository
 from shardwright.index.snapshot import Snapshot
-from shardwright.index.writer import write_snapshot
+from shardwright.index.writer import index_contents, write_shards, write_snapshot
 from shardwright.names import BODY, ORIGIN, SHARD, VERSION, column
 from shardwright.operators.documents import (
     auto_id,
@@ -26,17 +28,24 @@ from shardwright.operators.validation import apply_mapping, convert_local_times
 from shardwright.plans.mapping import Mapping
 from shardwright.plans.request import BuildRequest, IndexSpec
 from shardwright.runtime import materialize
-from shardwright.sources.parquet import parquet_scan
+from shardwright.sources.parquet import files_fingerprint, parquet_scan
 
 logger = logging.getLogger(__name__)
 
 
 def build_index(request: BuildRequest, repository: Repository) -> Snapshot:
-    """Run a whole build, from Parquet to a snapshot staged in `repository`."""
+    """Run a whole build, from Parquet to a snapshot staged in `repository`.
+
+    With `request.shards_per_step`, progress is saved after each step. The same request on unchanged
+    input files then carries on after the last saved step, and skips the rows of finished shards.
+    """
     for warning in request.warnings():
         logger.warning("%s: %s", request.index.name, warning)
     rows = parquet_scan(repository.spark, request.paths, request.schema)
-    return write_snapshot(latest_documents(rows, request), repository, request.index, request.schema)
+    documents = latest_documents(rows, request)
+    if request.shards_per_step is None:
+        return write_snapshot(documents, repository, request.index, request.schema)
+    return _build_in_steps(documents, request, repository)
 
 
 def latest_documents(rows: DataFrame, request: BuildRequest) -> DataFrame:
@@ -97,12 +106,13 @@ def save_documents(
         shard_column: The column with each document's shard. By default it is the number of the
             document's partition.
         sequence_column: A column that is unique per row and greater for later versions. By
-            default the order of the partitions and of their rows decides.
+            default the order of the partitions and of their rows decides. Like `shard_column`, it
+            does not become a field.
     """
     shard = F.spark_partition_id() if shard_column is None else column(shard_column)
     sequence = F.monotonically_increasing_id() if sequence_column is None else column(sequence_column)
     placed = documents.withColumns({SHARD: shard.cast("int"), VERSION: sequence})
-    placed = placed.drop(*({shard_column, sequence_column} - {None, SHARD, VERSION}))
+    placed = placed.drop(*({shard_column, sequence_column} - {None, id_field, SHARD, VERSION}))
     if shard_column is None or sequence_column is None:
         # Recomputing the caller's plan could move or reorder rows, so their places are fixed now.
         placed = materialize(placed)
@@ -113,5 +123,25 @@ def save_documents(
     return write_snapshot(checked if id_field is None else upsert_by_id(checked), repository, index)
 
 
+def _build_in_steps(documents: DataFrame, request: BuildRequest, repository: Repository) -> Snapshot:
+    index, shards = request.index, range(request.index.shard_count)
+    steps = [shards[first : first + request.shards_per_step] for first in shards[:: request.shards_per_step]]
+    identity = f"{request!r} {files_fingerprint(repository.spark, request.paths)}"
+    progress = repository.progress(hashlib.sha256(identity.encode()).hexdigest())
+    folders = [progress.read(number)["folder"] for number in range(progress.count())]
+    if folders:
+        logger.info("%s: %d of %d steps are finished already", index.name, len(folders), len(steps))
+
+    remaining = steps[len(folders) :]
+    with index_contents(documents.where(F.col(SHARD) >= remaining[0].start), [index]) as contents:
+        for step in remaining:
+            folder, schemas = write_shards(contents.of_shards(step), repository, [index], step)
+            # The record of the last step is the manifest.
+            if step != steps[-1]:
+                progress.add(len(folders), {"folder": folder})
+            folders.append(folder)
+    return repository.stage(Manifest.new(index, folders, schemas, request.schema))
+
+
 def _version(delivery: Column, sequence_column: str) -> Column:
     return F.struct(delivery.alias("delivery"), column(sequence_column).alias("sequence"))

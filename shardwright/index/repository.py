@@ -1,12 +1,13 @@
 """A snapshot repository: where builds are staged, published and restored.
 
-    builds/<id>/<table>/_shard=K/    the tables of one attempt to build
+    builds/<id>/<table>/_shard=K/    the tables of one attempt to build an index or some of its shards
+    progress/<fingerprint>/          the finished steps of a build that works in steps
     indices/<index id>.json          a finished build's manifest, for restores
     staging/<snapshot uuid>.json     the same, for the publisher; written last
     catalog/                         the published generations
 
-Each attempt writes to a folder of its own, which only its manifest names. An attempt that stops
-early is therefore never published, and cannot leak into a later one.
+Each attempt writes to a folder of its own, which nothing names until its tables are checked. An
+attempt that stops early is therefore never published, and cannot leak into a later one.
 """
 
 from __future__ import annotations
@@ -23,6 +24,7 @@ from shardwright.errors import IncompleteSnapshot, NotPublished
 from shardwright.index.ledger import recount
 from shardwright.index.manifest import Manifest
 from shardwright.index.snapshot import Snapshot
+from shardwright.sources.commits import CommitLog
 from shardwright.sources.files import Folder
 
 # A catalog store can serve many repositories. The one inside a repository serves only this one.
@@ -49,9 +51,13 @@ class Repository:
         """An unused folder for one attempt's tables, relative to the root."""
         return f"builds/{uuid.uuid4().hex}"
 
+    def progress(self, fingerprint: str) -> CommitLog:
+        """The records of the finished steps of the build with this fingerprint."""
+        return CommitLog(self.spark, self._files.path(f"progress/{fingerprint}"))
+
     def stage(self, manifest: Manifest) -> Snapshot:
         """Declare a build finished. Its tables must be written and checked by now."""
-        body = manifest.to_json()
+        body = manifest.to_dict()
         self._files.create(f"indices/{manifest.index_id}.json", body)
         self._staging.create(f"{manifest.snapshot_uuid}.json", body)
         return Snapshot(self.spark, self.root, manifest)
@@ -95,7 +101,7 @@ class Repository:
         name = f"indices/{index_id}.json"
         if not self._files.exists(name):
             raise IncompleteSnapshot(f"the manifest {self._files.path(name)} is missing")
-        return Snapshot(self.spark, self.root, Manifest.from_json(self._files.read(name)))
+        return Snapshot(self.spark, self.root, Manifest.from_dict(self._files.read(name)))
 
     def _staged_manifests(self) -> DataFrame:
         return self.spark.read.text(self._staging.root, wholetext=True).selectExpr(

@@ -55,11 +55,11 @@ class Snapshot:
     def has(self, table: str) -> bool:
         return table in self.manifest.tables
 
-    def path(self, table: str) -> str:
-        return f"{self.root}/{self.manifest.folder}/{table}"
+    def paths(self, table: str) -> tuple[str, ...]:
+        return tuple(f"{self.root}/{folder}/{table}" for folder in self.manifest.folders)
 
     def table(self, table: str) -> DataFrame:
-        rows = _whole_folder(self, table)
+        rows = _read_folders(self, table)
         if INDEX in rows.columns:
             return rows.where(F.col(INDEX) == self.index.name).drop(INDEX)
         return rows
@@ -94,10 +94,10 @@ def read_together(
     """
     by_folder = defaultdict(list)
     for snapshot in snapshots:
-        by_folder[snapshot.path(table)].append(snapshot)
+        by_folder[snapshot.paths(table)].append(snapshot)
     parts = []
     for siblings in by_folder.values():
-        rows, names = _whole_folder(siblings[0], table), [each.index.name for each in siblings]
+        rows, names = _read_folders(siblings[0], table), [each.index.name for each in siblings]
         if INDEX in rows.columns:
             rows = rows.where(F.col(INDEX).isin(names))
         else:
@@ -106,11 +106,11 @@ def read_together(
     return reduce(DataFrame.unionByName, parts)
 
 
-def _whole_folder(snapshot: Snapshot, table: str) -> DataFrame:
+def _read_folders(snapshot: Snapshot, table: str) -> DataFrame:
     if not snapshot.has(table):
         return local_table(snapshot.spark, [], OPTIONAL_TABLES[table])
-    path = snapshot.path(table)
+    reader = snapshot.spark.read.schema(snapshot.manifest.tables[table])
     try:
-        return snapshot.spark.read.schema(snapshot.manifest.tables[table]).parquet(path)
+        return reduce(DataFrame.unionByName, map(reader.parquet, snapshot.paths(table)))
     except AnalysisException as error:
-        raise IncompleteSnapshot(f"cannot read {path}") from error
+        raise IncompleteSnapshot(f"cannot read the table {table!r}: {error.getMessage()}") from error

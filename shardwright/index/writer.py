@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import time
-import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -23,7 +21,6 @@ from shardwright.operators.sharding import cluster_by_shard, gather_by_shard
 from shardwright.operators.validation import reject_invalid
 from shardwright.plans.request import IndexSpec
 from shardwright.runtime import in_parallel, scratch_path
-from shardwright.sources.literals import literal_map
 from shardwright.sources.parquet import write_table
 
 # The order of the rows within each file, by which lookups skip most of it.
@@ -49,6 +46,10 @@ class Contents:
     tables: dict[str, DataFrame]
     intake: DataFrame
 
+    def of_shards(self, shards: range) -> Contents:
+        wanted = F.col(SHARD).between(shards[0], shards[-1])
+        return Contents({name: rows.where(wanted) for name, rows in self.tables.items()}, self.intake.where(wanted))
+
 
 def write_snapshot(
     documents: DataFrame,
@@ -96,33 +97,24 @@ def stage_contents(
     Several indices, which must have the same shard count, are written in the same pass. The
     column `_index` then says which of them a row belongs to.
     """
+    folder, schemas = write_shards(contents, repository, indices, range(indices[0].shard_count))
+    return [repository.stage(Manifest.new(index, [folder], schemas, input_schema)) for index in indices]
+
+
+def write_shards(
+    contents: Contents, repository: Repository, indices: Sequence[IndexSpec], shards: range
+) -> tuple[str, dict[str, StructType]]:
+    """Write `contents` to a new folder, and check that it holds exactly `shards`, each complete.
+
+    Returns the folder and the schemas of the tables in it.
+    """
     folder = repository.new_build_folder()
     path = f"{repository.root}/{folder}"
-    index_ids = {index.name: uuid.uuid4().hex for index in indices}
-    snapshot_uuids = {index.name: uuid.uuid4().hex for index in indices}
-
-    written = _write_tables(contents.tables, path, total_shards(indices))
-    accounts = ledger.shard_manifest(_all_shards(written["docs"], indices), contents.intake, written)
-    name = F.col(INDEX) if INDEX in accounts.columns else F.lit(indices[0].name)
-    shards = accounts.select(
-        "*",
-        literal_map(index_ids)[name].alias("index_id"),
-        literal_map(snapshot_uuids)[name].alias("snapshot_uuid"),
-    )
-    written["shards"] = write_table(shards, f"{path}/shards", by_shard=False)
+    written = _write_tables(contents.tables, path, len(indices) * len(shards))
+    accounts = ledger.shard_manifest(_listed(written["docs"], indices, shards), contents.intake, written)
+    written["shards"] = write_table(accounts, f"{path}/shards", by_shard=False)
     ledger.require_complete(written["shards"])
-
-    describe = partial(
-        Manifest,
-        folder=folder,
-        tables={table: rows.schema for table, rows in sorted(written.items())},
-        input_schema=input_schema,
-        created_micros=time.time_ns() // 1000,
-    )
-    return [
-        repository.stage(describe(index, index_ids[index.name], snapshot_uuids[index.name]))
-        for index in indices
-    ]
+    return folder, {name: rows.schema for name, rows in sorted(written.items())}
 
 
 def total_shards(indices: Sequence[IndexSpec]) -> int:
@@ -144,8 +136,8 @@ def _write_tables(tables: dict[str, DataFrame], path: str, shards: int) -> dict[
     return written
 
 
-def _all_shards(docs: DataFrame, indices: Sequence[IndexSpec]) -> DataFrame:
+def _listed(docs: DataFrame, indices: Sequence[IndexSpec], shards: range) -> DataFrame:
     """Every shard that `docs` may have rows in, under the same columns."""
-    numbers = docs.sparkSession.range(0, indices[0].shard_count, numPartitions=1)
+    numbers = docs.sparkSession.range(shards.start, shards.stop, numPartitions=1)
     names = F.explode(F.lit([index.name for index in indices])).alias(INDEX)
     return numbers.select(F.expr(f"int(id) AS {SHARD}"), names).select(placement(docs))

@@ -110,9 +110,7 @@ def build_value_index(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def save_article_headers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shard article headers by topic, save them as they are, and return each shard's table sizes."""
-    headers = tables.read(spark, data_dir, "articles").selectExpr(
-        "article_id", "article_id AS serial", "topic", "title", "view_count"
-    )
+    headers = tables.read(spark, data_dir, "articles").select("article_id", "topic", "title", "view_count")
     index = IndexSpec("headers", "article", "headers", 6, indices.mapping({"title": text(store=True)}))
     snapshot = save_documents(
         shard_by_key(headers, "topic", index.shard_count),
@@ -120,7 +118,7 @@ def save_article_headers(spark: SparkSession, data_dir: str) -> DataFrame:
         index,
         id_field="article_id",
         shard_column=SHARD,
-        sequence_column="serial",
+        sequence_column="article_id",
     )
     return snapshot.table("shards").select(shard(), "n_docs", "n_postings", "n_terms", "n_values")
 
@@ -130,7 +128,7 @@ def build_routed_index(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Returns each shard's documents beside the number that hashing would have put there.
     """
-    reports = tables.read(spark, data_dir, "file_records").selectExpr("seq", "seq AS serial", "tenant", "kind")
+    reports = tables.read(spark, data_dir, "file_records").select("seq", "tenant", "kind")
     routing = write_table(balanced_routing(reports, "tenant", 8), new_work_path(spark, "routing"))
     snapshot = save_documents(
         shard_by_routing(reports, "tenant", routing, 8, salt_by="seq"),
@@ -138,7 +136,7 @@ def build_routed_index(spark: SparkSession, data_dir: str) -> DataFrame:
         IndexSpec("arrivals", "report", "arrivals", 8, indices.mapping({"tenant": exact("string", store=True)})),
         id_field="seq",
         shard_column=SHARD,
-        sequence_column="serial",
+        sequence_column="seq",
     )
     hashed = shard_by_key(routing, "key", 8).groupBy(SHARD).agg(F.sum("row_count").alias("if_hashed"))
     compared = snapshot.table("shards").join(hashed, SHARD, "left").fillna({"if_hashed": 0})
@@ -208,5 +206,7 @@ def snapshot_restore(spark: SparkSession, data_dir: str) -> DataFrame:
 def shard_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Index the reports in 64 shards by tenant, and return the account of each shard's rows."""
     request = indices.records(data_dir, {"size_kb": exact("integer", store=True)}, 64, "tenant")
-    shards = build_index(request, new_repository(spark)).table("shards")
-    return shards.select(shard(), "n_rows", "n_docs", "n_rejected", "n_replaced", "index_id", "snapshot_uuid")
+    snapshot = build_index(request, new_repository(spark))
+    identity = {"index_id": F.lit(snapshot.manifest.index_id), "snapshot_uuid": F.lit(snapshot.manifest.snapshot_uuid)}
+    accounts = snapshot.table("shards").select(shard(), "n_rows", "n_docs", "n_rejected", "n_replaced")
+    return accounts.withColumns(identity)

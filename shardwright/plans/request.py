@@ -61,6 +61,7 @@ class BuildRequest:
             within a path. Without one, the order of files and rows decides.
         hashed_columns: The source columns that make a missing id, if not all of them.
         unique_ids: A promise that no id repeats, which saves the shuffle that finds versions.
+        shards_per_step: After how many shards a long build saves its progress, if at all.
     """
 
     index: IndexSpec
@@ -75,6 +76,7 @@ class BuildRequest:
     version_field: str | None = None
     hashed_columns: Sequence[str] = ()
     unique_ids: bool = False
+    shards_per_step: int | None = None
 
     def __post_init__(self) -> None:
         _check_names(self.schema.names, CARRIED, "column")
@@ -83,6 +85,8 @@ class BuildRequest:
         for name in (*self.field_map.values(), *self.hashed_columns, *single):
             if name is not None and name not in self.schema.names:
                 raise InvalidRequest(f"column {name!r} is not in the declared schema")
+        if self.shards_per_step is not None and self.shards_per_step < 1:
+            raise InvalidRequest(f"a step needs at least one shard, not {self.shards_per_step}")
         try:
             ZoneInfo(self.time_zone)
         except (ZoneInfoNotFoundError, ValueError) as error:
@@ -118,6 +122,7 @@ class BuildRequest:
             version_field=options.get("version_field"),
             hashed_columns=_items(options.get("hashed_columns")),
             unique_ids=bool(options.get("unique_ids")),
+            shards_per_step=options.get("shards_per_step"),
         )
 
     @property

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import json
 from bisect import bisect_left
 
 from pyspark.sql import SparkSession
@@ -32,11 +31,11 @@ class CommitLog:
         return self._folder.exists(_file_name(number))
 
     def read(self, number: int) -> dict:
-        return json.loads(self._folder.read(_file_name(number)))
+        return self._folder.read(_file_name(number))
 
     def add(self, number: int, record: dict) -> None:
         """Add record `number`. Raises `CommitConflict` if another writer already has."""
-        self._folder.create(_file_name(number), json.dumps(record))
+        self._folder.create(_file_name(number), record)
 
 
 def _file_name(number: int) -> str:

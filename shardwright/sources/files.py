@@ -1,7 +1,8 @@
-"""Small metadata files, on whichever Hadoop file system a path names."""
+"""Small JSON files, on whichever Hadoop file system a path names."""
 
 from __future__ import annotations
 
+import json
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -25,19 +26,19 @@ class Folder:
     def exists(self, name: str = "") -> bool:
         return self._files.exists(self._at(name))
 
-    def read(self, name: str) -> str:
+    def read(self, name: str) -> dict:
         stream = self._files.open(self._at(name))
         try:
-            return bytes(stream.readAllBytes()).decode()
+            return json.loads(stream.readAllBytes())
         finally:
             stream.close()
 
-    def create(self, name: str, text: str) -> None:
+    def create(self, name: str, content: dict) -> None:
         """Make a file appear whole or not at all. An existing file is never replaced."""
         draft = self._hadoop_path(self._at(name).getParent(), f".{uuid.uuid4().hex}.draft")
         stream = self._files.create(draft, False)
         try:
-            stream.write(bytearray(text.encode()))
+            stream.write(bytearray(json.dumps(content).encode()))
         finally:
             stream.close()
         if self.exists(name) or not self._files.rename(draft, self._at(name)):

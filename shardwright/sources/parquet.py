@@ -47,6 +47,13 @@ def with_origin(scan: DataFrame, delivery: int) -> DataFrame:
     return scan.withColumn(ORIGIN, F.expr(origin))
 
 
+def files_fingerprint(spark: SparkSession, paths: Sequence[str]) -> str:
+    """Text that changes when a file below `paths` is added, removed or rewritten. No file is opened."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load([str(path) for path in paths])
+    total = F.sum(F.xxhash64("path", "length", "modificationTime").cast("decimal(20)"))
+    return str(files.agg(total).collect()[0][0])
+
+
 def _scan(spark: SparkSession, path: str, schema: T.StructType, delivery: int) -> DataFrame:
     try:
         stored = {field.name: field.dataType for field in spark.read.parquet(path).schema}

@@ -14,6 +14,7 @@ from shardwright.sources.files import Folder
 from shardwright.sources.parquet import with_origin
 
 FILES_PER_BATCH = 10_000
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 
 def arriving_files(
@@ -29,9 +30,14 @@ class StreamingJob(ABC):
 
     Spark hands a batch over again if the job stopped before its progress was saved. `apply` must
     therefore skip whatever it has already committed for that batch.
+
+    Attributes:
+        output_mode: Which rows of `transform`'s result a batch holds.
+        state_partitions: Into how many parts any state is split, if not as many as a shuffle has.
     """
 
     output_mode = "append"
+    state_partitions: int | None = None
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -53,7 +59,13 @@ class StreamingJob(ABC):
             .option("checkpointLocation", f"{self.root}/progress")
             .foreachBatch(self.apply)
         )
-        return (writer.trigger(**trigger) if trigger else writer).start()
+        # A stream copies the session's settings as it starts, so this change need not last.
+        usual = self.spark.conf.get(SHUFFLE_PARTITIONS)
+        self.spark.conf.set(SHUFFLE_PARTITIONS, self.state_partitions or usual)
+        try:
+            return (writer.trigger(**trigger) if trigger else writer).start()
+        finally:
+            self.spark.conf.set(SHUFFLE_PARTITIONS, usual)
 
     def catch_up(self, arrivals: DataFrame) -> None:
         """Process what has arrived since the last run, and stop."""

@@ -25,6 +25,7 @@ class IngestMonitor(StreamingJob):
     """
 
     output_mode = "update"
+    state_partitions = 4
 
     def __init__(
         self,

@@ -27,6 +27,22 @@ def request_(parquet_file):
     return notes.request(parquet_file(notes.NOTES, notes.SCHEMA))
 
 
+@pytest.fixture
+def stopped_build(repository, monkeypatch):
+    """Runs a build up to just before its manifest, and returns the folders that it leaves."""
+
+    def stop(*_):
+        raise InterruptedError
+
+    def run(request):
+        with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+            patch.setattr(Repository, "stage", stop)
+            build_index(request, repository)
+        return {f"builds/{folder.name}" for folder in Path(repository.root, "builds").iterdir()}
+
+    return run
+
+
 def test_a_build_writes_every_table_and_accounts_for_every_row(request_, repository):
     snapshot = build_index(request_, repository)
     assert notes.contents(snapshot) == {
@@ -62,12 +78,13 @@ def test_a_build_writes_every_table_and_accounts_for_every_row(request_, reposit
             (2, "n2", "owner", None, "b"),
         ],
     }
-    assert rows(snapshot.table("rejects"), "_shard", "_id", "raw_value", "reason") == [(1, "n1", "many", "not_a_number")]
+    rejects = rows(snapshot.table("rejects"), "_shard", "_id", "raw_value", "reason")
+    assert rejects == [(1, "n1", "many", "not_a_number")]
     accounts = rows(snapshot.table("shards"), "_shard", "n_rows", "n_docs", "n_rejected", "n_replaced")
     assert accounts == [(0, 2, 2, 0, 0), (1, 3, 1, 1, 1), (2, 2, 2, 0, 0)]
 
     (staged,) = Path(repository.root).glob("staging/*.json")
-    assert Manifest.from_json(staged.read_text()) == snapshot.manifest
+    assert Manifest.from_dict(json.loads(staged.read_text())) == snapshot.manifest
     assert (snapshot.index, snapshot.manifest.input_schema) == (request_.index, request_.schema)
 
 
@@ -80,7 +97,7 @@ def test_many_shards_get_one_sorted_file_each(parquet_file, repository):
     used = {by_hand.shard(row[2], 512) for row in source}
     assert len(sizes) == 512 and {shard for shard, size in sizes.items() if size} == used
     for shard in used:
-        (file,) = Path(snapshot.path("postings")).glob(f"_shard={shard}/*.parquet")
+        (file,) = Path(*snapshot.paths("postings")).glob(f"_shard={shard}/*.parquet")
         terms = pq.ParquetFile(file).read()["term"].to_pylist()
         assert terms == sorted(terms)
 
@@ -144,19 +161,14 @@ def test_republishing_keeps_earlier_generations(request_, parquet_file, reposito
 def test_a_restore_notices_a_lost_shard(request_, repository):
     snapshot = build_index(request_, repository)
     repository.publish()
-    for file in Path(snapshot.path("postings")).glob("_shard=1/*.parquet"):
+    for file in Path(*snapshot.paths("postings")).glob("_shard=1/*.parquet"):
         file.unlink()
     with pytest.raises(IncompleteSnapshot, match="notes/1"):
         repository.restore("notes")
 
 
-def test_a_build_that_stops_before_its_manifest_leaves_no_trace_in_the_next(request_, repository, monkeypatch):
-    def stop(*_):
-        raise InterruptedError
-
-    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(Repository, "stage", stop)
-        build_index(request_, repository)
+def test_a_build_that_stops_before_its_manifest_leaves_no_trace_in_the_next(request_, repository, stopped_build):
+    stopped_build(request_)
     assert list(Path(repository.root).glob("builds/*/postings/_shard=1"))
     assert repository.publish() is None
 
@@ -165,6 +177,27 @@ def test_a_build_that_stops_before_its_manifest_leaves_no_trace_in_the_next(requ
     assert repository.restore("notes").table("postings").count() == 5
 
 
+def test_a_restart_reuses_finished_steps_and_equals_an_undisturbed_build(request_, repository, stopped_build):
+    in_steps = replace(request_, shards_per_step=2)
+    leftovers = stopped_build(in_steps)
+    assert repository.publish() is None
+
+    build_index(in_steps, repository)
+    repository.publish()
+    resumed, undisturbed = repository.restore("notes"), build_index(request_, repository)
+    assert [folder in leftovers for folder in resumed.manifest.folders] == [True, False]
+    assert notes.contents(resumed) == notes.contents(undisturbed)
+    for name in ("rejects", "shards"):
+        assert rows(resumed.table(name)) == rows(undisturbed.table(name))
+
+
+def test_a_restart_begins_anew_if_the_input_has_changed(request_, parquet_file, repository, stopped_build):
+    in_steps = replace(request_, shards_per_step=2)
+    stopped_build(in_steps)
+    parquet_file(notes.NOTES[:1], notes.SCHEMA, *request_.paths)
+    assert rows(build_index(in_steps, repository).documents(), "_version.sequence") == [(1,)]
+
+
 def test_a_build_that_loses_postings_is_not_staged(request_, repository, monkeypatch):
     invert = inversion.text_postings
     monkeypatch.setattr(inversion, "text_postings", lambda *given: invert(*given).where("term != 'moved'"))

@@ -102,7 +102,7 @@ def test_optimizing_leaves_files_with_separate_ranges_of_terms(build, repository
     configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
     merged = rewrites.optimize(scattered, repository)
     assert notes.contents(merged) == notes.contents(scattered)
-    files = Path(merged.path("postings")).rglob("*.parquet")
+    files = Path(*merged.paths("postings")).rglob("*.parquet")
     terms = sorted(pq.ParquetFile(file).read()["term"].to_pylist() for file in files)
     assert all(earlier[-1] <= later[0] for earlier, later in pairwise(terms))
     assert sum("common" in held for held in terms) > 1
@@ -127,8 +127,8 @@ def test_text_is_recovered_from_postings(base):
 def test_each_kind_of_damage_is_found(base, repository):
     assert rows(inspection.damaged_documents(base)) == []
     docs, copy = base.table("docs"), replace(base, root=repository.root)
-    write_table(docs.where("_id != 'N1'").union(docs.where("_id = 'n2'")), copy.path("docs"))
-    write_table(base.table("postings").where("term != 'new'"), copy.path("postings"))
+    write_table(docs.where("_id != 'N1'").union(docs.where("_id = 'n2'")), *copy.paths("docs"))
+    write_table(base.table("postings").where("term != 'new'"), *copy.paths("postings"))
     assert rows(inspection.damaged_documents(copy)) == [
         ("N1", 0, "missing_document", 0, 2),
         ("n1", 1, "token_mismatch", 1, 1),

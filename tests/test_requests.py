@@ -43,7 +43,8 @@ def test_options_are_parsed():
     ("change", "complaint"),
     [
         ({"snapshot_name": None}, "missing option: snapshot_name"),
-        ({"shard_count": 0}, "at least one shard"),
+        ({"shard_count": 0}, "an index needs at least one shard"),
+        ({"shards_per_step": 0}, "a step needs at least one shard"),
         ({"table_schema": "isbn=string,name"}, "unknown type"),
         ({"table_schema": "isbn=string,name=prose"}, "unknown type"),
         ({"table_schema": "isbn=string,name=string,NAME=int"}, "used twice"),

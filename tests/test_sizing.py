@@ -111,7 +111,8 @@ def test_ids_in_several_shards(table):
 def test_colliding_rows_are_told_from_resent_ones(table):
     texts = [("ab", "c"), ("a", "bc"), ("a", "bc"), ("x", None), ("x", ""), ("resent", "row"), ("resent", "row")]
     source = [(seq, None, *pair) for seq, pair in enumerate(texts)] + [(9, "", "abc", "")]
-    found = audits.hashed_id_collisions(table(source, "seq int, id string, a string, b string"), "id", ["a", "b"], "seq")
+    reports = table(source, "seq int, id string, a string, b string")
+    found = audits.hashed_id_collisions(reports, "id", ["a", "b"], "seq")
     assert rows(found.drop("_id")) == [(2, 2, 3, 4), (2, 3, 0, 2)]
 
 

@@ -61,7 +61,8 @@ def test_redelivered_documents_are_indexed_once(spark, feed, tmp_path):
     request = notes.request(field_map={"id": "id", "size": "size", "note": "note", "received": "seq"})
     job = TermDictionary(spark, str(tmp_path / "job"), request, "received")
     feed(job, notes.SCHEMA, [first, first], [second, first, rejected], [second, blank])
-    assert rows(job.terms.read(), "term", "doc_freq", "total_tf", "first_received") == [("one", 1, 1, 5), ("two", 2, 3, 3)]
+    terms = rows(job.terms.read(), "term", "doc_freq", "total_tf", "first_received")
+    assert terms == [("one", 1, 1, 5), ("two", 2, 3, 3)]
     assert rows(job.postings.read(), "_id", "positions") == [("x", [0]), ("x", [1, 2]), ("y", [0])]
     assert rows(job.rejects.read(), "_id", "raw_value") == [("z", "bad")]
 
@@ -78,6 +79,8 @@ def test_daily_counts_take_in_rows_for_days_long_past(spark, feed, tmp_path):
         [("a", "2024-13-01 00:00:00", winter)],
     )
     assert rows(job.days.read()) == [(date(2024, 1, 2), 4, 1, 1, 1, 1), (date(2024, 7, 1), 1, 1, 0, 0, 0)]
+    assert len(list(tmp_path.glob("job/progress/state/0/[0-9]*"))) == job.state_partitions
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
 
 
 def test_manifests_are_published_once_and_broken_ones_set_aside(spark, table, feed, tmp_path):
