@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shardwright.catalog.model import Catalogs, parse_bodies
+from shardwright.catalog.model import Catalogs, parse_bodies, with_pointers
 from shardwright.operators.components import connected_components
 from shardwright.operators.ordering import previous_value, with_group_totals
 from shardwright.runtime import materialize
@@ -17,7 +17,7 @@ def catalog_history(repositories: DataFrame, catalog_files: DataFrame) -> DataFr
     A generation is compared with the nearest usable one before it. The two are joined as one row
     each and compared there, so the entries that stayed the same never become rows.
     """
-    published = catalog_files.join(repositories, "repo_id").where("generation <= latest_generation")
+    published = with_pointers(catalog_files, repositories).where("generation <= latest_generation")
     versions = materialize(
         parse_bodies(published.select("repo_id", "generation", "body"))
         .where("usable")

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shardwright.functions.arrays import last_per_key
+from shardwright.operators.lookup import Lookup
 from shardwright.runtime import materialize
 
 SNAPSHOT_ENTRY = "struct<name: string, uuid: string>"
@@ -68,6 +69,12 @@ class Catalogs:
         )
 
 
+def with_pointers(catalog_files: DataFrame, repositories: DataFrame) -> DataFrame:
+    """Each generation of the known repositories, beside its repository's `latest_generation`."""
+    pointers = Lookup(repositories.select("repo_id", "latest_generation"))
+    return pointers.join(catalog_files, ["repo_id"], salt_by="generation")
+
+
 def parse_bodies(table: DataFrame) -> DataFrame:
     """Replace the JSON column `body` by `usable` and the lists `snapshots` and `indices`.
 

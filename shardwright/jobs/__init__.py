@@ -2,5 +2,5 @@
 
 Each job is a function of `(spark, data_dir)` that returns a DataFrame. What it writes goes to a new
 folder below `spark.checkpoint.dir`. Beside each module lies one ending in `_sql`, which states the
-same results independently in DuckDB's SQL, for the tests.
+same results independently in DuckDB's SQL, for the tests. `python -m shardwright.jobs` runs a job.
 """

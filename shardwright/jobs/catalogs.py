@@ -6,25 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shardwright.catalog import audits, listings, model, publishing, retention
-from shardwright.catalog.model import Catalogs, first_snapshot
+from shardwright.catalog.model import first_snapshot
 from shardwright.catalog.store import CatalogStore
 from shardwright.jobs import tables
+from shardwright.jobs.tables import current_catalogs, new_store
 from shardwright.operators.lookup import Lookup
 from shardwright.runtime import new_work_path
 
 
-def current_catalogs(spark: SparkSession, data_dir: str) -> Catalogs:
-    """The catalog that each repository's pointer names."""
-    return Catalogs.from_json(_repositories(spark, data_dir), tables.read(spark, data_dir, "catalog_files"))
-
-
-def new_store(spark: SparkSession, data_dir: str) -> CatalogStore:
-    """A writable store that starts from the current catalogs."""
-    store = CatalogStore(spark, new_work_path(spark, "catalogs"))
-    store.put(current_catalogs(spark, data_dir))
-    return store
-
-
 def catalog_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check every staged manifest, and resolve the id and first snapshot of its indices."""
     return model.catalog_scan(_manifests(spark, data_dir))

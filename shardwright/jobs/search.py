@@ -12,6 +12,7 @@ from shardwright.index.snapshot import Snapshot
 from shardwright.jobs import indices, tables
 from shardwright.jobs.indices import exact, mapping, numeric_id, shard, text, unindexed
 from shardwright.names import CATCH_ALL, ID, SHARD
+from shardwright.operators.lookup import Lookup
 from shardwright.operators.ordering import top_k
 from shardwright.plans.mapping import Mapping
 from shardwright.runtime import new_work_path
@@ -101,12 +102,11 @@ def suggest_terms(spark: SparkSession, data_dir: str) -> DataFrame:
 def evaluate_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well BM25 orders the judged articles of each search."""
     index, searches = _body_index(spark, data_dir), _searches(spark, data_dir)
-    pairs = (
-        _votes(spark, data_dir)
-        .withColumn(ID, F.col(ID).cast("string"))
-        .join(index.table("docs").select(ID), ID)
-        .join(bm25_scores(index, "body", searches), ["search_id", ID], "left")
-        .select("search_id", numeric_id("article_id"), "yes", "no", F.expr("coalesce(score, 0) AS score"))
+    votes = _votes(spark, data_dir).withColumn(ID, F.col(ID).cast("string"))
+    judged = Lookup(votes.join(index.table("docs"), ID, "left_semi"))
+    scores = bm25_scores(index, "body", searches, among=judged)
+    pairs = judged.table.join(scores, ["search_id", ID], "left").select(
+        "search_id", numeric_id("article_id"), "yes", "no", F.expr("coalesce(score, 0) AS score")
     )
     quality = relevance.ranking_quality(pairs, _best_first(), cutoff=PAGE_SIZE)
     return quality.join(searches, "search_id", "left_semi")

@@ -5,7 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from shardwright.catalog.model import Catalogs
+from shardwright.catalog.store import CatalogStore
 from shardwright.operators.sharding import spread_if_small
+from shardwright.runtime import new_work_path
 from shardwright.sources.parquet import with_origin
 
 # The text columns of a file report, in the order in which they are hashed into a missing id.
@@ -75,3 +78,15 @@ def read_with_origin(spark: SparkSession, data_dir: str, table: str) -> DataFram
 def read_spread(spark: SparkSession, data_dir: str, table: str, *key: str) -> DataFrame:
     """Read a table whose rows are costly to process, such as long texts. `key` is unique in it."""
     return spread_if_small(read(spark, data_dir, table), *key)
+
+
+def current_catalogs(spark: SparkSession, data_dir: str) -> Catalogs:
+    """The catalog that each repository's pointer names."""
+    return Catalogs.from_json(read(spark, data_dir, "repositories"), read(spark, data_dir, "catalog_files"))
+
+
+def new_store(spark: SparkSession, data_dir: str) -> CatalogStore:
+    """A writable store that starts from the current catalogs."""
+    store = CatalogStore(spark, new_work_path(spark, "catalogs"))
+    store.put(current_catalogs(spark, data_dir))
+    return store

@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shardwright.errors import InvalidRequest
+
 INDEX = "_index"  # Index name. Present only while several indices are handled in one pass.
 SHARD = "_shard"  # Shard number, from 0.
 ORIGIN = "_origin"  # Where the row came from. Unique per input row and stable across retries.
@@ -28,6 +32,15 @@ def column(name: str) -> Column:
     return F.col("`" + name.replace("`", "``") + "`")
 
 
+def require_distinct(names: Iterable[str], reserved: Iterable[str], what: str) -> None:
+    """Spark resolves columns without regard to case, so their names must differ by more than that."""
+    taken = set(reserved)
+    for name in names:
+        if name.lower() in taken:
+            raise InvalidRequest(f"the {what} name {name!r} is reserved or used twice")
+        taken.add(name.lower())
+
+
 def present(table: DataFrame, *names: str) -> list[str]:
     """Those of `names` that are columns of `table`."""
     columns = table.columns

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,13 +18,16 @@ from shardwright.names import (
     ID,
     INDEX,
     ORIGIN,
+    RESERVED,
     ROWS,
+    SHARD,
     SOURCE,
     VERSION,
     body_fields,
     column,
     document_key,
     present,
+    require_distinct,
 )
 
 JSON_OPTIONS = {
@@ -91,8 +94,9 @@ def body_from_entries(rows: DataFrame, entries: str) -> DataFrame:
     return named.drop(entries).withColumn(BODY, F.map_from_entries(last_per_key(F.col(BODY), name)))
 
 
-def lift_fields(documents: DataFrame, names: Iterable[str]) -> DataFrame:
+def lift_fields(documents: DataFrame, names: Collection[str]) -> DataFrame:
     """Copy fields from the map `_body` into columns, where they can be typed."""
+    require_distinct(names, RESERVED, "mapped field")
     return documents.select("*", *[F.try_element_at(BODY, F.lit(n)).alias(n) for n in names])
 
 
@@ -105,11 +109,14 @@ def whole_body(documents: DataFrame) -> Column:
 
 
 def document_json(documents: DataFrame, index_name: str, document_type: str) -> DataFrame:
-    """One index record per document: index name, type, id, and the body as JSON with its nulls."""
+    """One index record per document: index name, type, id, and the body as JSON with its nulls.
+
+    Any shard and version stay beside the id, as they tell copies of one id apart.
+    """
     return documents.select(
         F.lit(index_name).alias(INDEX),
         F.lit(document_type).alias("_type"),
-        *present(documents, ID, VERSION),
+        *present(documents, ID, SHARD, VERSION),
         F.to_json(whole_body(documents), JSON_OPTIONS).alias(SOURCE),
     )
 

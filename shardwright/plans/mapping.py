@@ -17,6 +17,8 @@ from shardwright.functions.coercion import MAPPING_TYPES
 from shardwright.functions.text import Analyzer
 from shardwright.names import CATCH_ALL, RESERVED
 
+SECTIONS = ("_all", "_source", "properties")
+FIELD_OPTIONS = ("type", "analyzer", "index", "store", "ignore_malformed")
 INDEX_MODES = ("analyzed", "not_analyzed", "no")
 
 
@@ -68,6 +70,13 @@ class Mapping:
             raise InvalidRequest(f"field {name!r} is not analyzed")
         return analyzer
 
+    def unknown_options(self) -> list[str]:
+        """The keys of the definition that have no effect here."""
+        unknown = [key for key in self.definition if key not in SECTIONS]
+        for name, options in self.definition.get("properties", {}).items():
+            unknown += [f"{name}.{key}" for key in options if key not in FIELD_OPTIONS]
+        return unknown
+
 
 def _document(given: str | dict, what: str) -> dict:
     try:

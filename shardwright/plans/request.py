@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from zoneinfo import ZoneInfo, ZoneInfoNotFoundError
 
@@ -12,7 +12,7 @@ from pyspark.sql.types import DataType, StructField, StructType
 
 from shardwright.errors import InvalidRequest
 from shardwright.functions.times import DEFAULT_ZONE
-from shardwright.names import CARRIED, ID, RESERVED
+from shardwright.names import CARRIED, ID, RESERVED, require_distinct
 from shardwright.plans.mapping import Mapping
 
 REQUIRED_OPTIONS = (
@@ -79,8 +79,8 @@ class BuildRequest:
     shards_per_step: int | None = None
 
     def __post_init__(self) -> None:
-        _check_names(self.schema.names, CARRIED, "column")
-        _check_names(self.field_map, RESERVED - {ID} if self.id_field == ID else RESERVED, "field")
+        require_distinct(self.schema.names, CARRIED, "column")
+        require_distinct(self.field_map, RESERVED - {ID} if self.id_field == ID else RESERVED, "field")
         single = (self.id_field, self.partition_field, self.version_field)
         for name in (*self.field_map.values(), *self.hashed_columns, *single):
             if name is not None and name not in self.schema.names:
@@ -137,6 +137,7 @@ class BuildRequest:
             for name in self.date_fields
             if name not in self.field_map
         ]
+        found += [f"mapping option {name!r} is unknown and is ignored" for name in self.index.mapping.unknown_options()]
         if self.id_field is not None and self.id_field not in self.field_map:
             found.append(f"id field {self.id_field!r} is not extracted, so ids are generated")
         if self.has_versions and self.partition_field is None:
@@ -165,12 +166,3 @@ def _pairs(text: str, option: str) -> list[tuple[str, str]]:
 
 def _items(text: str | None) -> tuple[str, ...]:
     return tuple(text.split(",")) if text else ()
-
-
-def _check_names(names: Iterable[str], reserved: Iterable[str], what: str) -> None:
-    """Spark resolves columns without regard to case, so names must differ by more than that."""
-    taken = set(reserved)
-    for name in names:
-        if name.lower() in taken:
-            raise InvalidRequest(f"the {what} name {name!r} is reserved or used twice")
-        taken.add(name.lower())

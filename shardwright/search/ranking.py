@@ -12,12 +12,13 @@ from shardwright.search.matching import look_up, query_terms
 
 
 def bm25_scores(
-    snapshot: Snapshot, field: str, searches: DataFrame, k1: float = 1.2, b: float = 0.75
+    snapshot: Snapshot, field: str, searches: DataFrame, among: Lookup | None = None, k1: float = 1.2, b: float = 0.75
 ) -> DataFrame:
     """The `score` of every document that holds a term of a search's `query_text`.
 
     Statistics are summed over all shards, so the sharding does not affect the scores. Documents
     whose field is empty count neither toward the number of documents nor their mean length.
+    With `among`, only its pairs of `search_id` and `_id` are scored, by those same statistics.
     """
     terms = Lookup(query_terms(snapshot, field, searches))
     length = F.col(LENGTHS)[field]
@@ -32,8 +33,8 @@ def bm25_scores(
     )
     tf = F.col("tf")
     damping = k1 * (1 - b + b * F.col("length") / F.lit(mean_length))
-    return (
-        look_up(snapshot, "postings", field, Lookup(weights))
-        .groupBy("search_id", ID, SHARD)
-        .agg(F.sum(F.col("idf") * (k1 + 1) * tf / (tf + damping)).alias("score"))
-    )
+    score = F.sum(F.col("idf") * (k1 + 1) * tf / (tf + damping))
+    postings = look_up(snapshot, "postings", field, Lookup(weights))
+    if among is not None:
+        postings = among.join(postings, ["search_id", ID], how="left_semi")
+    return postings.groupBy("search_id", ID, SHARD).agg(score.alias("score"))

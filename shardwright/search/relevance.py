@@ -61,8 +61,9 @@ def match_shares(
         F.size(F.array_intersect(analyzer.tokens(column(name)), "wanted")) / F.expr("greatest(size(wanted), 1)")
         for name in fields
     ]
-    asked = Lookup(queries).join(pairs, ["search_id"], salt_by=ID)
-    return asked.join(documents, ID).select(*pairs.columns, F.array(*shares).alias("shares"))
+    # Judgments are usually few, and then go to the documents so that no text is shuffled.
+    asked = Lookup(Lookup(queries).join(pairs, ["search_id"], salt_by=ID))
+    return asked.join(documents, [ID]).select(*pairs.columns, F.array(*shares).alias("shares"))
 
 
 def fit_field_weights(examples: DataFrame, fields: Sequence[str], penalty: float) -> DataFrame:

@@ -57,6 +57,7 @@ def files_fingerprint(spark: SparkSession, paths: Sequence[str]) -> str:
 def _scan(spark: SparkSession, path: str, schema: T.StructType, delivery: int) -> DataFrame:
     try:
         stored = {field.name: field.dataType for field in spark.read.parquet(path).schema}
+        declared = spark.read.schema(schema).parquet(path)
     except AnalysisException as error:
         raise InvalidRequest(f"cannot read {path}: {error.getMessage()}") from error
     for field in schema:
@@ -74,7 +75,7 @@ def _scan(spark: SparkSession, path: str, schema: T.StructType, delivery: int) -
         else column(field.name)
         for field in schema
     ]
-    return with_origin(spark.read.schema(schema).parquet(path), delivery).select(*columns, ORIGIN)
+    return with_origin(declared, delivery).select(*columns, ORIGIN)
 
 
 def _readable_as(stored: T.DataType, declared: T.DataType) -> bool:

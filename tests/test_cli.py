@@ -1,4 +1,4 @@
-"""The command line, from a build to its export."""
+"""The two command lines: one for indices, from a build to its export, and one for ready-made jobs."""
 
 import json
 from pathlib import Path
@@ -6,6 +6,7 @@ from pathlib import Path
 import pytest
 
 from shardwright import cli
+from shardwright.jobs import __main__ as job_runner
 from shardwright.jobs.indices import SETTINGS
 from tests import notes
 
@@ -57,3 +58,12 @@ def test_invalid_options_write_nothing(run, build, repository):
     with pytest.raises(SystemExit):
         run(*build, "--mapping", "no-such-file.json")
     assert not Path(repository.root).exists()
+
+
+def test_a_job_is_listed_and_run_by_name(spark, data_dir, configure, tmp_path, capsys):
+    configure("spark.sql.session.timeZone", "UTC")
+    with pytest.raises(SystemExit):
+        job_runner.main(["--help"])
+    assert "Cars as documents" in capsys.readouterr().out
+    job_runner.main(["field_mapping", data_dir, "--output", str(tmp_path / "result")])
+    assert spark.read.parquet(str(tmp_path / "result")).columns == ["label", "label_exact", "power", "mpg"]

@@ -8,6 +8,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql.types import StructType
 
+from shardwright import InvalidRequest
 from shardwright.jobs.indices import exact, mapping
 from shardwright.operators import documents, sharding, validation
 from shardwright.sources.parquet import parquet_scan
@@ -70,6 +71,12 @@ def test_of_repeated_entries_the_last_counts(table):
     assert [dict(body) for _, body in bodies] == [{"A": "3", "a": None}, {}, {}]
 
 
+def test_mapped_fields_of_a_body_must_differ_by_more_than_case(table):
+    bodies = table([({"state": "low"},)], "_body map<string, string>")
+    with pytest.raises(InvalidRequest, match="'State' is reserved or used twice"):
+        documents.lift_fields(bodies, ["state", "State"])
+
+
 def test_the_newest_sound_version_wins_whole_within_its_shard(table):
     versions = [("a", 0, 1, "1"), ("a", 0, 2, None), ("a", 0, 3, "bad"), ("a", 1, 4, "4"), ("A", 0, 5, "5")]
     source = table(versions, "_id string, _shard int, _version int, size string")

@@ -72,7 +72,9 @@ def test_invalid_options_say_what_is_wrong(change, complaint):
     [
         ({"id_field": "name", "partition_field": "name"}, "ids are generated"),
         ({"id_field": "isbn"}, "unique per shard only"),
-        ({"date_fields": "printed"}, "is ignored"),
+        ({"date_fields": "printed"}, "'printed' is not extracted"),
+        ({"mapping_json": one_field(type="string", null_value="none")}, "'title.null_value' is unknown"),
+        ({"mapping_json": '{"book": {"properties": {}}}'}, "'book' is unknown"),
     ],
 )
 def test_doubtful_options_give_a_warning(change, warning):
