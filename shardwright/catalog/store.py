@@ -51,6 +51,10 @@ class CatalogStore:
         """The last stream batch that was committed, or -1."""
         return self._head["batch_id"]
 
+    def reopened(self) -> CatalogStore:
+        """The same store as it is now."""
+        return CatalogStore(self.spark, self.root, self._founders)
+
     def current(self) -> Catalogs:
         """The generation that each repository's pointer names."""
         pointers, live = self._pointers().drop("publication"), self._head["live"]

@@ -9,7 +9,7 @@ import uuid
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shardwright.index.manifest import Manifest
+from shardwright.index.manifest import Manifest, Part
 from shardwright.index.repository import Repository
 from shardwright.index.snapshot import Snapshot
 from shardwright.index.writer import index_contents, write_shards, write_snapshot
@@ -128,19 +128,18 @@ def _build_in_steps(documents: DataFrame, request: BuildRequest, repository: Rep
     steps = [shards[first : first + request.shards_per_step] for first in shards[:: request.shards_per_step]]
     identity = f"{request!r} {files_fingerprint(repository.spark, request.paths)}"
     progress = repository.progress(hashlib.sha256(identity.encode()).hexdigest())
-    folders = [progress.read(number)["folder"] for number in range(progress.count())]
-    if folders:
-        logger.info("%s: %d of %d steps are finished already", index.name, len(folders), len(steps))
+    parts = [Part.from_dict(progress.read(number)) for number in range(progress.count())]
+    if parts:
+        logger.info("%s: %d of %d steps are finished already", index.name, len(parts), len(steps))
 
-    remaining = steps[len(folders) :]
+    remaining = steps[len(parts) :]
     with index_contents(documents.where(F.col(SHARD) >= remaining[0].start), [index]) as contents:
-        for step in remaining:
-            folder, schemas = write_shards(contents.of_shards(step), repository, [index], step)
+        for number, step in enumerate(remaining, len(parts)):
+            parts.append(write_shards(contents.of_shards(step), repository, [index], step))
             # The record of the last step is the manifest.
             if step != steps[-1]:
-                progress.add(len(folders), {"folder": folder})
-            folders.append(folder)
-    return repository.stage(Manifest.new(index, folders, schemas, request.schema))
+                progress.add(number, parts[number].to_dict())
+    return repository.stage(Manifest.new(index, parts, request.schema))
 
 
 def _version(delivery: Column, sequence_column: str) -> Column:

@@ -15,8 +15,9 @@ from __future__ import annotations
 import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from shardwright.catalog import publishing
 from shardwright.catalog.store import CatalogStore
@@ -70,11 +71,16 @@ class Repository:
         """
         if not self._staging.exists():
             return None
-        (decision,) = publishing.publish(self.catalog(), self._staged_manifests()).collect()
+        (decision,) = publishing.publish(self.catalog(), self._manifests(self.spark.read)).collect()
         if decision.status == "failed":
             raise IncompleteSnapshot(f"cannot publish from {self._staging.root}: {decision.reason}")
         return decision.latest_generation if decision.status == "published" else None
 
+    def arriving_manifests(self) -> DataFrame:
+        """The manifests as they are staged, as a stream for a `ContinuousPublisher`."""
+        self._staging.make()
+        return self._manifests(self.spark.readStream)
+
     def restore(self, index_name: str, generation: int | None = None) -> Snapshot:
         """Open a published index, at the latest generation unless one is given."""
         return self.restore_all([index_name], generation)[0]
@@ -103,8 +109,8 @@ class Repository:
             raise IncompleteSnapshot(f"the manifest {self._files.path(name)} is missing")
         return Snapshot(self.spark, self.root, Manifest.from_dict(self._files.read(name)))
 
-    def _staged_manifests(self) -> DataFrame:
-        return self.spark.read.text(self._staging.root, wholetext=True).selectExpr(
+    def _manifests(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
+        return reader.text(self._staging.root, wholetext=True).selectExpr(
             """coalesce(try_cast(get_json_object(value, '$.build.created_micros') AS bigint),
                         unix_micros(_metadata.file_modification_time)) AS manifest_id""",
             f"bigint({OWN_REPO_ID}) AS repo_id",

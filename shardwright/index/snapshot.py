@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shardwright.errors import IncompleteSnapshot, InvalidRequest
-from shardwright.index.manifest import Manifest
-from shardwright.names import BODY, GENERATED_ID, ID, INDEX, SHARD, SOURCE, VERSION
+from shardwright.index.manifest import Manifest, Part
+from shardwright.names import BODY, GENERATED_ID, ID, INDEX, SHARD, SOURCE, VERSION, in_shards
 from shardwright.operators.documents import document_json
 from shardwright.operators.inversion import retrievable_fields
 from shardwright.plans.request import IndexSpec
@@ -53,16 +53,10 @@ class Snapshot:
         return self.manifest.index
 
     def has(self, table: str) -> bool:
-        return table in self.manifest.tables
-
-    def paths(self, table: str) -> tuple[str, ...]:
-        return tuple(f"{self.root}/{folder}/{table}" for folder in self.manifest.folders)
+        return any(table in part.tables for part in self.manifest.parts)
 
     def table(self, table: str) -> DataFrame:
-        rows = _read_folders(self, table)
-        if INDEX in rows.columns:
-            return rows.where(F.col(INDEX) == self.index.name).drop(INDEX)
-        return rows
+        return read_together([self], table).drop(INDEX)
 
     def documents(self) -> DataFrame:
         """Each document's id, shard and version, and the fields that a reader can get back."""
@@ -92,25 +86,27 @@ def read_together(
     with different fields can be read together. Indices that were built in one pass share a
     folder, and are read in one scan.
     """
-    by_folder = defaultdict(list)
+    owners = defaultdict(list)
     for snapshot in snapshots:
-        by_folder[snapshot.paths(table)].append(snapshot)
-    parts = []
-    for siblings in by_folder.values():
-        rows, names = _read_folders(siblings[0], table), [each.index.name for each in siblings]
-        if INDEX in rows.columns:
-            rows = rows.where(F.col(INDEX).isin(names))
-        else:
-            rows = rows.withColumn(INDEX, F.lit(names[0]))
-        parts.append(rows if columns is None else rows.select(INDEX, SHARD, *columns))
-    return reduce(DataFrame.unionByName, parts)
-
-
-def _read_folders(snapshot: Snapshot, table: str) -> DataFrame:
-    if not snapshot.has(table):
-        return local_table(snapshot.spark, [], OPTIONAL_TABLES[table])
-    reader = snapshot.spark.read.schema(snapshot.manifest.tables[table])
+        for part in snapshot.manifest.parts:
+            owners[snapshot.root, part].append(snapshot)
+    scans = (_read_part(part, siblings, table) for (_, part), siblings in owners.items())
+    if columns is not None:
+        scans = (rows.select(INDEX, SHARD, *columns) for rows in scans)
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), scans)
+
+
+def _read_part(part: Part, owners: Sequence[Snapshot], table: str) -> DataFrame:
+    first = owners[0]
+    if table not in part.tables:
+        return local_table(first.spark, [], f"{INDEX} string, {OPTIONAL_TABLES[table]}")
+    path = f"{first.root}/{part.folder}/{table}"
     try:
-        return reduce(DataFrame.unionByName, map(reader.parquet, snapshot.paths(table)))
+        rows = first.spark.read.schema(part.tables[table]).parquet(path)
     except AnalysisException as error:
-        raise IncompleteSnapshot(f"cannot read the table {table!r}: {error.getMessage()}") from error
+        raise IncompleteSnapshot(f"cannot read {path}") from error
+    if len(part.shards) < first.index.shard_count:
+        rows = rows.where(in_shards(part.shards))
+    if INDEX in part.tables[table].names:
+        return rows.where(F.col(INDEX).isin([owner.index.name for owner in owners]))
+    return rows.withColumn(INDEX, F.lit(first.index.name))

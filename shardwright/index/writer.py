@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Collection, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial
@@ -12,10 +12,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shardwright.index import ledger
-from shardwright.index.manifest import Manifest
+from shardwright.index.manifest import Manifest, Part
 from shardwright.index.repository import Repository
 from shardwright.index.snapshot import Snapshot
-from shardwright.names import BODY, ERRORS, ID, INDEX, SHARD, placement
+from shardwright.names import BODY, ERRORS, ID, INDEX, SHARD, in_shards, placement
 from shardwright.operators import inversion
 from shardwright.operators.sharding import cluster_by_shard, gather_by_shard
 from shardwright.operators.validation import reject_invalid
@@ -46,8 +46,8 @@ class Contents:
     tables: dict[str, DataFrame]
     intake: DataFrame
 
-    def of_shards(self, shards: range) -> Contents:
-        wanted = F.col(SHARD).between(shards[0], shards[-1])
+    def of_shards(self, shards: Collection[int]) -> Contents:
+        wanted = in_shards(shards)
         return Contents({name: rows.where(wanted) for name, rows in self.tables.items()}, self.intake.where(wanted))
 
 
@@ -97,24 +97,21 @@ def stage_contents(
     Several indices, which must have the same shard count, are written in the same pass. The
     column `_index` then says which of them a row belongs to.
     """
-    folder, schemas = write_shards(contents, repository, indices, range(indices[0].shard_count))
-    return [repository.stage(Manifest.new(index, [folder], schemas, input_schema)) for index in indices]
+    part = write_shards(contents, repository, indices, range(indices[0].shard_count))
+    return [repository.stage(Manifest.new(index, [part], input_schema)) for index in indices]
 
 
 def write_shards(
-    contents: Contents, repository: Repository, indices: Sequence[IndexSpec], shards: range
-) -> tuple[str, dict[str, StructType]]:
-    """Write `contents` to a new folder, and check that it holds exactly `shards`, each complete.
-
-    Returns the folder and the schemas of the tables in it.
-    """
+    contents: Contents, repository: Repository, indices: Sequence[IndexSpec], shards: Collection[int]
+) -> Part:
+    """Write `contents` to a new folder, and check that it holds exactly `shards`, each complete."""
     folder = repository.new_build_folder()
     path = f"{repository.root}/{folder}"
     written = _write_tables(contents.tables, path, len(indices) * len(shards))
     accounts = ledger.shard_manifest(_listed(written["docs"], indices, shards), contents.intake, written)
     written["shards"] = write_table(accounts, f"{path}/shards", by_shard=False)
     ledger.require_complete(written["shards"])
-    return folder, {name: rows.schema for name, rows in sorted(written.items())}
+    return Part(folder, frozenset(shards), {name: rows.schema for name, rows in sorted(written.items())})
 
 
 def total_shards(indices: Sequence[IndexSpec]) -> int:
@@ -136,8 +133,8 @@ def _write_tables(tables: dict[str, DataFrame], path: str, shards: int) -> dict[
     return written
 
 
-def _listed(docs: DataFrame, indices: Sequence[IndexSpec], shards: range) -> DataFrame:
+def _listed(docs: DataFrame, indices: Sequence[IndexSpec], shards: Collection[int]) -> DataFrame:
     """Every shard that `docs` may have rows in, under the same columns."""
-    numbers = docs.sparkSession.range(shards.start, shards.stop, numPartitions=1)
+    numbers = docs.sparkSession.range(0, indices[0].shard_count, numPartitions=1)
     names = F.explode(F.lit([index.name for index in indices])).alias(INDEX)
-    return numbers.select(F.expr(f"int(id) AS {SHARD}"), names).select(placement(docs))
+    return numbers.select(F.expr(f"int(id) AS {SHARD}"), names).where(in_shards(shards)).select(placement(docs))

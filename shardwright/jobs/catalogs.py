@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from shardwright.catalog import audits, listings, model, publishing, retention
 from shardwright.catalog.model import first_snapshot
-from shardwright.catalog.store import CatalogStore
 from shardwright.jobs import tables
 from shardwright.jobs.tables import current_catalogs, new_store
 from shardwright.operators.lookup import Lookup
@@ -63,10 +62,10 @@ def resume_catalog_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     store, manifests = new_store(spark, data_dir), _manifests(spark, data_dir)
     publishing.prepare(store, publishing.read_staged(store, manifests))
-    decisions = publishing.publish(CatalogStore(spark, store.root), manifests)
-    publishing.publish(CatalogStore(spark, store.root), manifests)
+    decisions = publishing.publish(store.reopened(), manifests)
+    publishing.publish(store.reopened(), manifests)
 
-    final = CatalogStore(spark, store.root).current()
+    final = store.reopened().current()
     sizes = [
         entries.groupBy("repo_id").agg(F.count("*").alias(name))
         for name, entries in (("indices", final.indices), ("snapshots", final.snapshots))

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shardwright.catalog.model import first_snapshot
-from shardwright.catalog.store import CatalogStore
 from shardwright.jobs import indices, tables
 from shardwright.jobs.indices import doc_id, sequence, shard, text, unindexed
 from shardwright.names import ROWS
@@ -52,9 +51,9 @@ def stream_ingest_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_publish_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish manifests as they arrive, and return the indices of every repository's final catalog."""
-    root = tables.new_store(spark, data_dir).root
-    _replay(ContinuousPublisher(spark, new_work_path(spark, "publisher"), root), data_dir, "staged_manifests")
-    final = CatalogStore(spark, root).current().indices
+    store = tables.new_store(spark, data_dir)
+    _replay(ContinuousPublisher(spark, new_work_path(spark, "publisher"), store), data_dir, "staged_manifests")
+    final = store.reopened().current().indices
     return final.select("repo_id", "index_name", "index_id", first_snapshot("uuid"), "manifest_id")
 
 

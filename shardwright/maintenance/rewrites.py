@@ -1,6 +1,8 @@
 """Deriving a new snapshot from existing ones, which stay as they are.
 
 Except in `reindex`, no existing text is analyzed again: postings and values follow their documents.
+Deletions and deliveries write only the shards that they change, and share the others with the old
+snapshot, unless the new one goes to another repository.
 """
 
 from __future__ import annotations
@@ -15,9 +17,18 @@ from shardwright.errors import InvalidRequest
 from shardwright.functions.hashing import shard_of
 from shardwright.index.build import latest_documents, typed
 from shardwright.index.ledger import intake
+from shardwright.index.manifest import Manifest, Part
 from shardwright.index.repository import Repository
 from shardwright.index.snapshot import Snapshot, read_together
-from shardwright.index.writer import FILE_ORDER, Contents, index_contents, stage_contents, total_shards, write_snapshot
+from shardwright.index.writer import (
+    FILE_ORDER,
+    Contents,
+    index_contents,
+    stage_contents,
+    total_shards,
+    write_shards,
+    write_snapshot,
+)
 from shardwright.names import ID, INDEX, ORIGIN, ROWS, SHARD, VERSION, document_key, placement
 from shardwright.operators.documents import text_of
 from shardwright.operators.lookup import Lookup
@@ -34,8 +45,10 @@ DOCUMENT_TABLES = ("postings", "values", "docs")
 
 def delete_documents(snapshot: Snapshot, doomed: DataFrame, repository: Repository) -> Snapshot:
     """Stage a version of `snapshot` without the documents whose `_shard` and `_id` are given."""
-    tables = _without(snapshot, doomed)
-    return _restage(snapshot, Contents(tables, intake(tables["docs"])), repository)
+    ids = Lookup(doomed.select(ID, SHARD))
+    kept = _without(snapshot, ids)
+    parts = _replace_shards(snapshot, ids.table, Contents(kept, intake(kept["docs"])), repository)
+    return repository.stage(Manifest.new(snapshot.index, parts, snapshot.manifest.input_schema))
 
 
 def apply_delivery(snapshot: Snapshot, request: BuildRequest, repository: Repository) -> Snapshot:
@@ -43,7 +56,7 @@ def apply_delivery(snapshot: Snapshot, request: BuildRequest, repository: Reposi
 
     `request` is the snapshot's own request with the delivery as its paths. An accepted document
     of the delivery replaces the one with its id in its shard, so the result equals a rebuild
-    from all paths. Only the delivery is analyzed, and the new rejects table holds only its rows.
+    from all paths. In the shards that it changes, the new rejects table holds only its rows.
     """
     if replace(request.index, snapshot_name=snapshot.index.snapshot_name) != snapshot.index:
         raise InvalidRequest("a delivery must keep the index's name, type, shard count and mapping")
@@ -53,13 +66,14 @@ def apply_delivery(snapshot: Snapshot, request: BuildRequest, repository: Reposi
         ORIGIN, origin.withField("delivery", origin["delivery"] + (last + 1))
     )
     with index_contents(latest_documents(rows, request), [request.index]) as delivery:
-        kept = _without(snapshot, delivery.tables["docs"])
+        kept = _without(snapshot, Lookup(delivery.tables["docs"].select(ID, SHARD)))
         tables = {
             name: kept[name].unionByName(added) if name in kept else added
             for name, added in delivery.tables.items()
         }
         contents = Contents(kept | tables, intake(kept["docs"]).unionByName(delivery.intake))
-        return stage_contents(contents, repository, [request.index], request.schema)[0]
+        parts = _replace_shards(snapshot, delivery.intake, contents, repository)
+    return repository.stage(Manifest.new(request.index, parts, request.schema))
 
 
 def reindex(snapshot: Snapshot, mapping: Mapping, repository: Repository) -> Snapshot:
@@ -80,7 +94,8 @@ def optimize(snapshot: Snapshot, repository: Repository) -> Snapshot:
     """
     tables = _document_tables(snapshot)
     merged = {name: rows.repartitionByRange(SHARD, *FILE_ORDER[name], ID) for name, rows in tables.items()}
-    return _restage(snapshot, Contents(merged, intake(tables["docs"])), repository)
+    contents = Contents(merged, intake(tables["docs"]))
+    return stage_contents(contents, repository, [snapshot.index], snapshot.manifest.input_schema)[0]
 
 
 def reshard(
@@ -130,16 +145,22 @@ def _document_tables(snapshot: Snapshot) -> dict[str, DataFrame]:
     return {name: snapshot.table(name) for name in DOCUMENT_TABLES if snapshot.has(name)}
 
 
-def _restage(snapshot: Snapshot, contents: Contents, repository: Repository) -> Snapshot:
-    return stage_contents(contents, repository, [snapshot.index], snapshot.manifest.input_schema)[0]
+def _replace_shards(snapshot: Snapshot, changes: DataFrame, contents: Contents, repository: Repository) -> list[Part]:
+    """Write the `contents` of the shards in which `changes` has rows, and return the parts of all shards."""
+    changed = set(range(snapshot.index.shard_count))
+    if repository.root == snapshot.root:
+        changed &= {shard for (shard,) in changes.select(SHARD).distinct().collect()}
+    parts = [replace(part, shards=part.shards - changed) for part in snapshot.manifest.parts if part.shards - changed]
+    if changed:
+        parts.append(write_shards(contents.of_shards(changed), repository, [snapshot.index], changed))
+    return parts
 
 
-def _without(snapshot: Snapshot, documents: DataFrame) -> dict[str, DataFrame]:
+def _without(snapshot: Snapshot, ids: Lookup) -> dict[str, DataFrame]:
     """The snapshot's tables without the given documents.
 
     If their ids are few enough to broadcast, each table is copied through without a shuffle.
     """
-    ids = Lookup(documents.select(ID, SHARD))
 
     def remove(table: DataFrame) -> DataFrame:
         kept = ids.join(table, [ID, SHARD], how="left_anti")

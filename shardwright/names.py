@@ -57,6 +57,11 @@ def placement(table: DataFrame) -> list[str]:
     return present(table, INDEX, SHARD)
 
 
+def in_shards(shards: Iterable[int]) -> Column:
+    """Whether a row belongs to one of `shards`, of which there must be at least one."""
+    return F.expr(f"{SHARD} IN ({', '.join(map(str, sorted(shards)))})")
+
+
 def document_key(table: DataFrame) -> list[str]:
     """The columns that identify a document. An id is unique only within its shard."""
     return [ID, *placement(table)]

@@ -26,6 +26,9 @@ class Folder:
     def exists(self, name: str = "") -> bool:
         return self._files.exists(self._at(name))
 
+    def make(self) -> None:
+        self._files.mkdirs(self._at(""))
+
     def read(self, name: str) -> dict:
         stream = self._files.open(self._at(name))
         try:

@@ -27,7 +27,8 @@ class DocumentUpserts(StreamingJob):
     """Keeps the newest accepted version of each document, in whatever order versions arrive.
 
     Attributes:
-        documents: One row per shard and id. `_rows` counts its accepted versions.
+        documents: One row per shard and id. `_rows` counts its accepted versions. At any time,
+            `write_snapshot` can turn these rows into an index.
         rejects: One row per rejected row and failing field.
     """
 

@@ -23,9 +23,9 @@ class ContinuousPublisher(StreamingJob):
         quarantine: The unusable manifests, with their text in `raw_body`.
     """
 
-    def __init__(self, spark: SparkSession, root: str, catalog_root: str):
+    def __init__(self, spark: SparkSession, root: str, store: CatalogStore):
         super().__init__(spark, root)
-        self._catalog_root = catalog_root
+        self._store = store
         self.quarantine = RollingTable(spark, f"{root}/quarantine")
 
     def transform(self, arrivals: DataFrame) -> DataFrame:
@@ -33,7 +33,7 @@ class ContinuousPublisher(StreamingJob):
         return parse_bodies(manifests).selectExpr("* EXCEPT (text)", "if(usable, NULL, text) AS raw_body")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        store = CatalogStore(self.spark, self._catalog_root)
+        store = self._store.reopened()
         if batch_id <= store.last_batch_id:
             return
         manifests = materialize(batch)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import replace
+from pathlib import Path
 
 from pyspark.sql.types import StructType
 
@@ -39,6 +40,12 @@ def request(*paths: str, shard_count: int = 3, source: bool = False, **changes)
     return replace(usual, **changes)
 
 
+def folder(snapshot: Snapshot, table: str) -> Path:
+    """Where a table of a snapshot that was written in one go lies."""
+    (part,) = snapshot.manifest.parts
+    return Path(snapshot.root, part.folder, table)
+
+
 def contents(snapshot: Snapshot) -> dict[str, list[tuple]]:
     """All that a reader can find in a snapshot, however it came to be."""
     return {

@@ -97,7 +97,7 @@ def test_many_shards_get_one_sorted_file_each(parquet_file, repository):
     used = {by_hand.shard(row[2], 512) for row in source}
     assert len(sizes) == 512 and {shard for shard, size in sizes.items() if size} == used
     for shard in used:
-        (file,) = Path(*snapshot.paths("postings")).glob(f"_shard={shard}/*.parquet")
+        (file,) = notes.folder(snapshot, "postings").glob(f"_shard={shard}/*.parquet")
         terms = pq.ParquetFile(file).read()["term"].to_pylist()
         assert terms == sorted(terms)
 
@@ -161,7 +161,7 @@ def test_republishing_keeps_earlier_generations(request_, parquet_file, reposito
 def test_a_restore_notices_a_lost_shard(request_, repository):
     snapshot = build_index(request_, repository)
     repository.publish()
-    for file in Path(*snapshot.paths("postings")).glob("_shard=1/*.parquet"):
+    for file in notes.folder(snapshot, "postings").glob("_shard=1/*.parquet"):
         file.unlink()
     with pytest.raises(IncompleteSnapshot, match="notes/1"):
         repository.restore("notes")
@@ -185,7 +185,7 @@ def test_a_restart_reuses_finished_steps_and_equals_an_undisturbed_build(request
     build_index(in_steps, repository)
     repository.publish()
     resumed, undisturbed = repository.restore("notes"), build_index(request_, repository)
-    assert [folder in leftovers for folder in resumed.manifest.folders] == [True, False]
+    assert [part.folder in leftovers for part in resumed.manifest.parts] == [True, False]
     assert notes.contents(resumed) == notes.contents(undisturbed)
     for name in ("rejects", "shards"):
         assert rows(resumed.table(name)) == rows(undisturbed.table(name))

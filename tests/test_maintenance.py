@@ -4,7 +4,6 @@ import json
 from collections import defaultdict
 from dataclasses import replace
 from itertools import pairwise
-from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -61,6 +60,23 @@ def test_deleting_removes_documents_from_every_table(base, repository):
     assert remaining == {name: [row for row in kept if row[0] != 1] for name, kept in notes.contents(base).items()}
 
 
+def test_within_a_repository_unchanged_shards_are_shared(spark, base, build, parquet_file):
+    repository, late = Repository(spark, base.root), LATE_NOTES[:2]
+    updated = rewrites.apply_delivery(base, notes.request(parquet_file(late, notes.SCHEMA), source=True), repository)
+    assert notes.contents(updated) == notes.contents(build(notes.NOTES, late))
+
+    once = rewrites.delete_documents(updated, with_value(updated, "owner", "b"), repository)
+    twice = rewrites.delete_documents(once, with_value(once, "owner", "b"), repository)
+    assert [part.shards for part in once.manifest.parts] == [{0}, {1}, {2}]
+    assert once.manifest.parts[0].folder == base.manifest.parts[0].folder
+    assert twice.manifest.parts == once.manifest.parts
+
+    repository.publish()
+    restored = repository.restore("notes")
+    assert rows(restored.documents(), "_shard", "_id") == [(0, ""), (0, "N1"), (1, "n1"), (1, "n3")]
+    assert rows(restored.table("rejects")) == []
+
+
 def test_resharding_equals_a_build_with_the_new_key(base, build, repository):
     resharded, moves = rewrites.reshard(base, "_id", 11, repository)
     assert notes.contents(resharded) == notes.contents(build(notes.NOTES, shard_count=11, partition_field="id"))
@@ -102,7 +118,7 @@ def test_optimizing_leaves_files_with_separate_ranges_of_terms(build, repository
     configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
     merged = rewrites.optimize(scattered, repository)
     assert notes.contents(merged) == notes.contents(scattered)
-    files = Path(*merged.paths("postings")).rglob("*.parquet")
+    files = notes.folder(merged, "postings").rglob("*.parquet")
     terms = sorted(pq.ParquetFile(file).read()["term"].to_pylist() for file in files)
     assert all(earlier[-1] <= later[0] for earlier, later in pairwise(terms))
     assert sum("common" in held for held in terms) > 1
@@ -127,8 +143,8 @@ def test_text_is_recovered_from_postings(base):
 def test_each_kind_of_damage_is_found(base, repository):
     assert rows(inspection.damaged_documents(base)) == []
     docs, copy = base.table("docs"), replace(base, root=repository.root)
-    write_table(docs.where("_id != 'N1'").union(docs.where("_id = 'n2'")), *copy.paths("docs"))
-    write_table(base.table("postings").where("term != 'new'"), *copy.paths("postings"))
+    write_table(docs.where("_id != 'N1'").union(docs.where("_id = 'n2'")), str(notes.folder(copy, "docs")))
+    write_table(base.table("postings").where("term != 'new'"), str(notes.folder(copy, "postings")))
     assert rows(inspection.damaged_documents(copy)) == [
         ("N1", 0, "missing_document", 0, 2),
         ("n1", 1, "token_mismatch", 1, 1),

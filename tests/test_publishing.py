@@ -87,11 +87,11 @@ def test_each_repository_publishes_or_fails_on_its_own(table, store_of, caplog):
     assert "2 repositories cannot publish: the current catalog is missing or unusable" in caplog.text
 
 
-def test_a_stopped_publisher_is_invisible_and_its_restart_publishes_once(spark, table, store_of, tmp_path):
+def test_a_stopped_publisher_is_invisible_and_its_restart_publishes_once(table, store_of, tmp_path):
     stopped, manifests = store_of([(1, 0)], [(1, 0, body("a old u"))]), table([(1, 1, "a", body("a new v"))], MANIFESTS)
     unfinished = publishing.prepare(stopped, publishing.read_staged(stopped, manifests))
 
-    restarted = CatalogStore(spark, stopped.root)
+    restarted = stopped.reopened()
     assert rows(restarted.current().indices, "generation", "index_id") == [(0, "old")]
     assert rows(publishing.publish(restarted, manifests), "status") == [("published",)]
     files = set(tmp_path.rglob("*"))

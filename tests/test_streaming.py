@@ -7,8 +7,9 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from shardwright import NotPublished
+from shardwright import NotPublished, build_index
 from shardwright.catalog.store import CatalogStore
+from shardwright.index.writer import write_snapshot
 from shardwright.streaming.base import arriving_files
 from shardwright.streaming.indexing import DocumentUpserts, TermDictionary
 from shardwright.streaming.monitoring import IngestMonitor
@@ -47,12 +48,14 @@ def feed(spark, parquet_file, tmp_path, monkeypatch):
     return run
 
 
-def test_the_newest_version_wins_however_late_the_older_ones_come(spark, feed, tmp_path):
+def test_the_newest_version_wins_however_late_the_older_ones_come(spark, feed, repository, tmp_path):
     job = DocumentUpserts(spark, str(tmp_path / "job"), notes.request())
     feed(job, notes.SCHEMA, notes.NOTES[3:], notes.NOTES[1:3], notes.NOTES[:1])
     documents = job.documents.read()
     assert rows(documents, "_version.sequence", "_rows") == [(2, 2), (4, 1), (5, 1), (6, 1), (7, 1)]
     assert rows(job.rejects.read(), "_version.sequence", "reason") == [(3, "not_a_number")]
+    snapshot = write_snapshot(documents, repository, notes.request().index)
+    assert rows(snapshot.table("terms").where("_shard = 1"), "term") == [("new",), ("words",)]
 
 
 def test_redelivered_documents_are_indexed_once(spark, feed, tmp_path):
@@ -83,10 +86,9 @@ def test_daily_counts_take_in_rows_for_days_long_past(spark, feed, tmp_path):
     assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
 
 
-def test_manifests_are_published_once_and_broken_ones_set_aside(spark, table, feed, tmp_path):
+def test_manifests_are_published_once_and_broken_ones_set_aside(spark, feed, tmp_path):
     store = CatalogStore(spark, str(tmp_path / "catalogs"), founders=[1, 2])
-    store.put(store.current())
-    job = ContinuousPublisher(spark, str(tmp_path / "job"), store.root)
+    job = ContinuousPublisher(spark, str(tmp_path / "job"), store)
     feed(
         job,
         MANIFESTS,
@@ -94,12 +96,24 @@ def test_manifests_are_published_once_and_broken_ones_set_aside(spark, table, fe
         [(3, 1, "a", body("a older u3")), (4, 2, "b", BROKEN), (5, 2, "b", body("b only u5"))],
         [(10, 1, "a", body("a no-snapshot")), (11, 77, "c", body("c unknown-repository u11"))],
     )
-    current = CatalogStore(spark, store.root).current()
+    current = store.reopened().current()
     assert rows(current.indices, "repo_id", "generation", "index_id") == [(1, 1, "newest"), (2, 0, "only")]
     assert rows(current.snapshots, "snapshot_uuid") == [("u3",), ("u5",), ("u9",)]
     assert rows(job.quarantine.read(), "manifest_id", "raw_body") == [(4, BROKEN)]
 
 
+def test_builds_are_published_as_they_are_staged(spark, repository, parquet_file, tmp_path):
+    publisher = ContinuousPublisher(spark, str(tmp_path / "job"), repository.catalog())
+    query = publisher.start(repository.arriving_manifests())
+    try:
+        built = build_index(notes.request(parquet_file(notes.NOTES, notes.SCHEMA)), repository)
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert repository.restore("notes") == built
+    assert repository.publish() is None
+
+
 def test_a_rolling_table_keeps_few_segments_and_its_past(spark, table, tmp_path):
     totals = RollingTable(spark, str(tmp_path), lambda amounts: amounts.groupBy("key").agg(F.sum("n").alias("n")))
     with pytest.raises(NotPublished):
