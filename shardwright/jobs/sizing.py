@@ -76,7 +76,7 @@ def infer_field_types(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def topical_shards(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Put articles with similar vocabulary in the same one of 8 shards, and write the assignment.
+    """Put articles with similar vocabulary in the same one of 8 shards, and write model and assignment.
 
     `cluster` is the learned topic. It is null for an article without telling words, whose shard
     is then a hash of its id.
@@ -84,9 +84,10 @@ def topical_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     words = Analyzer().tokens(F.concat_ws(" ", "title", "body"))
     rows = tables.read_spread(spark, data_dir, "articles", "article_id")
     articles = materialize(rows.select(F.col("article_id").cast("string").alias(ID), words.alias("tokens")))
-    assigned = TopicalSharding.learn(articles, shard_count=8).assign(articles)
-    result = assigned.select(numeric_id("article_id"), shard(), F.col("topic").alias("cluster"))
-    return write_table(result, new_work_path(spark, "topical-shards"))
+    sharding, output = TopicalSharding.learn(articles, shard_count=8), new_work_path(spark, "topical-shards")
+    sharding.save(spark, f"{output}/model")
+    assigned = sharding.assign(articles).select(numeric_id("article_id"), shard(), F.col("topic").alias("cluster"))
+    return write_table(assigned, f"{output}/assignment")
 
 
 def _reports(spark: SparkSession, data_dir: str) -> DataFrame:

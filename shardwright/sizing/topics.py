@@ -10,20 +10,23 @@ from dataclasses import dataclass
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.feature import IDF, CountVectorizer
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shardwright.functions.hashing import shard_of
 from shardwright.names import ID, SHARD
 from shardwright.runtime import materialize
 from shardwright.sizing.routing import fill_evenly
+from shardwright.sources.files import Folder
 
 # The model's size is set by these alone: one weight per topic and vocabulary term.
 VOCABULARY_SIZE = 1 << 14
 TOPICS_PER_SHARD = 3
 
-# A term says nothing about topics if hardly any documents have it, or most do.
+# A term says nothing about topics if hardly any documents have it, or most do. The lower share also
+# keeps the number of candidates for the vocabulary from growing with the number of documents.
 MIN_DOCUMENTS = 3
+MIN_DOCUMENT_SHARE = 0.0005
 MAX_DOCUMENT_SHARE = 0.5
 
 
@@ -43,15 +46,12 @@ class TopicalSharding:
     @classmethod
     def learn(cls, documents: DataFrame, shard_count: int, seed: int = 0) -> TopicalSharding:
         """Fit the sharding to all of `documents`, which are read several times."""
-        most_documents = int(MAX_DOCUMENT_SHARE * documents.count())
-        if most_documents < MIN_DOCUMENTS:
+        total = documents.count()
+        fewest, most = max(MIN_DOCUMENTS, int(MIN_DOCUMENT_SHARE * total)), int(MAX_DOCUMENT_SHARE * total)
+        if most < fewest:
             return cls(shard_count)
         counting = CountVectorizer(
-            inputCol="tokens",
-            outputCol="counts",
-            vocabSize=VOCABULARY_SIZE,
-            minDF=MIN_DOCUMENTS,
-            maxDF=most_documents,
+            inputCol="tokens", outputCol="counts", vocabSize=VOCABULARY_SIZE, minDF=fewest, maxDF=most
         )
         weighting = Pipeline(stages=[counting, IDF(inputCol="counts", outputCol="features")]).fit(documents)
         vectors = materialize(weighting.transform(documents).select("features")).where(_has_known_terms())
@@ -74,6 +74,22 @@ class TopicalSharding:
         by_topic = self.topics.transform(vectors.where(_has_known_terms())).select(ID, shard, "topic")
         return by_topic.unionByName(vectors.where(~_has_known_terms()).select(by_hash))
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the sharding to a new folder, so that later deliveries can be sharded alike."""
+        if self.topics is not None:
+            self.weighting.save(f"{path}/weighting")
+            self.topics.save(f"{path}/topics")
+        layout = {"shard_count": self.shard_count, "shard_of_topic": self.shard_of_topic}
+        Folder(spark, path).create("layout.json", layout)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> TopicalSharding:
+        layout = Folder(spark, path).read("layout.json")
+        if not layout["shard_of_topic"]:
+            return cls(layout["shard_count"])
+        models = PipelineModel.load(f"{path}/weighting"), KMeansModel.load(f"{path}/topics")
+        return cls(layout["shard_count"], *models, tuple(layout["shard_of_topic"]))
+
 
 def _has_known_terms() -> Column:
     return F.size(F.unwrap_udt("features")["values"]) > 0

@@ -139,7 +139,7 @@ def test_the_narrowest_type_is_proposed_as_a_usable_mapping(spark, table, tmp_pa
     assert all(proposal.field(field).type == kind for field, (_, kind) in cases.items())
 
 
-def test_unseen_documents_go_to_the_shards_of_their_own_topic(table):
+def test_unseen_documents_go_to_the_shards_of_their_own_topic(spark, table, tmp_path):
     generator = random.Random(5)
 
     def made_up(count):
@@ -152,7 +152,8 @@ def test_unseen_documents_go_to_the_shards_of_their_own_topic(table):
     meaning = defaultdict(set)
     for learned, actual in rows(sharding.assign(training), "topic", "int(_id) % 4"):
         meaning[learned].add(actual)
-    held_out = rows(sharding.assign(made_up(100)), "topic", "int(_id) % 4")
+    sharding.save(spark, str(tmp_path))
+    held_out = rows(TopicalSharding.load(spark, str(tmp_path)).assign(made_up(100)), "topic", "int(_id) % 4")
     assert sum(meaning[learned] == {actual} for learned, actual in held_out) >= 95
 
     wordless = table([("empty", []), ("common", ["the"])], "_id string, tokens array<string>")
