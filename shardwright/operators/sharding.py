@@ -24,6 +24,9 @@ FEW_SHARDS = 8
 # Parquet is split only between row groups, which are commonly this large.
 ROW_GROUP_BYTES = 128 * 1024 * 1024
 
+# With less input than this, a task costs more to start than it saves.
+SMALLEST_TASK_BYTES = 128 * 1024
+
 
 def shard_by_key(rows: DataFrame, key: str, shard_count: int) -> DataFrame:
     """Put rows with equal `key` in the same shard. Null keys go to shard 0."""
@@ -82,5 +85,6 @@ def spread_if_small(scan: DataFrame, *key: str) -> DataFrame:
 
     `key` must have few repeats. An input with a row group or more for each core is not shuffled.
     """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores, *key) if estimated_bytes(scan) < cores * ROW_GROUP_BYTES else scan
+    cores, size = scan.sparkSession.sparkContext.defaultParallelism, estimated_bytes(scan)
+    tasks = min(cores, size // SMALLEST_TASK_BYTES)
+    return scan.repartition(tasks, *key) if tasks > 1 and size < cores * ROW_GROUP_BYTES else scan

@@ -34,9 +34,9 @@ def test_many_shards_take_one_shuffle_that_may_split_a_hot_one(spark, request_):
     assert physical.count("Exchange") == 1 and "REBALANCE_PARTITIONS_BY_COL" in physical
 
 
-def test_only_small_inputs_are_spread(spark):
-    assert "Exchange" in plan(sharding.spread_if_small(spark.range(1000), "id"))
-    assert "Exchange" not in plan(sharding.spread_if_small(spark.range(10**13), "id"))
+def test_neither_tiny_nor_large_inputs_are_spread(spark):
+    shuffled = ["Exchange" in plan(sharding.spread_if_small(spark.range(size), "id")) for size in (10, 10**6, 10**13)]
+    assert shuffled == [False, spark.sparkContext.defaultParallelism > 1, False]
 
 
 def test_versions_and_ranks_are_reduced_before_the_shuffle(spark, request_):
