@@ -32,7 +32,7 @@ def look_up(snapshot: Snapshot, table: str, field: str, terms: Lookup) -> DataFr
 def match_any(snapshot: Snapshot, field: str, searches: DataFrame) -> DataFrame:
     """The documents that hold at least one term of each search's `query_text`."""
     terms = Lookup(query_terms(snapshot, field, searches))
-    return look_up(snapshot, "postings", field, terms).select("search_id", ID, SHARD).distinct()
+    return _by_document(look_up(snapshot, "postings", field, terms)).select("search_id", ID, SHARD).distinct()
 
 
 def match_all(snapshot: Snapshot, field: str, searches: DataFrame) -> DataFrame:
@@ -74,7 +74,7 @@ def match_phrase(snapshot: Snapshot, field: str, searches: DataFrame) -> DataFra
         "search_id", "size(phrase) AS needed", "posexplode(phrase) AS (place, term)"
     )
     return (
-        look_up(snapshot, "postings", field, Lookup(words))
+        _by_document(look_up(snapshot, "postings", field, Lookup(words)))
         .withColumn("position", F.explode("positions"))
         .groupBy("search_id", ID, SHARD, "needed", F.expr("position - place AS start"))
         .count()
@@ -94,12 +94,17 @@ def match_routed(
     """
     routed = shard_by_key(searches.where(column(key).isNotNull()), key, snapshot.index.shard_count)
     terms = Lookup(query_terms(snapshot, field, routed, key, SHARD))
-    hits = look_up(snapshot, "postings", field, terms).select("search_id", ID, SHARD, key).distinct()
+    hits = _by_document(look_up(snapshot, "postings", field, terms), key)
     documents = terms.narrow(snapshot.documents(), [SHARD]).select(ID, SHARD, key, *fetch)
-    return hits.join(documents, [ID, SHARD, key])
+    return hits.select("search_id", ID, SHARD, key).distinct().join(documents, [ID, SHARD, key])
 
 
 def with_term(snapshot: Snapshot, field: str, term: str) -> DataFrame:
     """The `_id` and `_shard` of the documents whose analyzed `field` holds `term`."""
     postings = snapshot.table("postings")
     return postings.where((F.col("field") == field) & (F.col("term") == term)).select(ID, SHARD)
+
+
+def _by_document(postings: DataFrame, *more: str) -> DataFrame:
+    """One shuffle that serves every later grouping and join within a document."""
+    return postings.repartition(ID, SHARD, *more)
