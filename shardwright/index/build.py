@@ -9,6 +9,8 @@ import uuid
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shardwright.errors import IncompleteSnapshot
+from shardwright.index.ledger import recount
 from shardwright.index.manifest import Manifest, Part
 from shardwright.index.repository import Repository
 from shardwright.index.snapshot import Snapshot
@@ -28,6 +30,7 @@ from shardwright.operators.validation import apply_mapping, convert_local_times
 from shardwright.plans.mapping import Mapping
 from shardwright.plans.request import BuildRequest, IndexSpec
 from shardwright.runtime import materialize
+from shardwright.sources.commits import CommitLog
 from shardwright.sources.parquet import files_fingerprint, parquet_scan
 
 logger = logging.getLogger(__name__)
@@ -128,10 +131,7 @@ def _build_in_steps(documents: DataFrame, request: BuildRequest, repository: Rep
     steps = [shards[first : first + request.shards_per_step] for first in shards[:: request.shards_per_step]]
     identity = f"{request!r} {files_fingerprint(repository.spark, request.paths)}"
     progress = repository.progress(hashlib.sha256(identity.encode()).hexdigest())
-    parts = [Part.from_dict(progress.read(number)) for number in range(progress.count())]
-    if parts:
-        logger.info("%s: %d of %d steps are finished already", index.name, len(parts), len(steps))
-
+    parts = _finished_parts(progress, index, repository)
     remaining = steps[len(parts) :]
     with index_contents(documents.where(F.col(SHARD) >= remaining[0].start), [index]) as contents:
         for number, step in enumerate(remaining, len(parts)):
@@ -142,5 +142,17 @@ def _build_in_steps(documents: DataFrame, request: BuildRequest, repository: Rep
     return repository.stage(Manifest.new(index, parts, request.schema))
 
 
+def _finished_parts(progress: CommitLog, index: IndexSpec, repository: Repository) -> list[Part]:
+    """What earlier attempts have saved, after checking that it is all still there."""
+    parts = [Part.from_dict(progress.read(number)) for number in range(progress.count())]
+    if parts:
+        logger.info("%s: %d steps are finished already", index.name, len(parts))
+        try:
+            recount([Snapshot(repository.spark, repository.root, Manifest.new(index, parts, None))])
+        except IncompleteSnapshot as error:
+            raise IncompleteSnapshot(f"cannot resume: {error}; remove {progress.root} to begin anew") from error
+    return parts
+
+
 def _version(delivery: Column, sequence_column: str) -> Column:
     return F.struct(delivery.alias("delivery"), column(sequence_column).alias("sequence"))

@@ -24,7 +24,9 @@ CATCH_ALL = "_all"  # All field values as one text.
 
 # Attached to source rows, before these become documents.
 CARRIED = (INDEX, SHARD, ORIGIN, VERSION)
-RESERVED = frozenset(CARRIED + (ID, GENERATED_ID, ROWS, ERRORS, BODY, SOURCE, LENGTHS, CATCH_ALL))
+# Put beside a document's fields for the length of one step.
+TEMPORARY = ("_outcome", "_salt", "_target", "_wall")
+RESERVED = frozenset(CARRIED + TEMPORARY + (ID, GENERATED_ID, ROWS, ERRORS, BODY, SOURCE, LENGTHS, CATCH_ALL))
 
 
 def column(name: str) -> Column:

@@ -18,6 +18,7 @@ class CommitLog:
     """
 
     def __init__(self, spark: SparkSession, root: str):
+        self.root = root
         self._folder = Folder(spark, root)
 
     def count(self) -> int:

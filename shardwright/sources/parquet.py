@@ -56,7 +56,8 @@ def files_fingerprint(spark: SparkSession, paths: Sequence[str]) -> str:
 
 def _scan(spark: SparkSession, path: str, schema: T.StructType, delivery: int) -> DataFrame:
     try:
-        stored = {field.name: field.dataType for field in spark.read.parquet(path).schema}
+        # Columns that stand in folder names have no stored type, so they are left out here.
+        stored = {field.name: field.dataType for field in spark.read.parquet(path, recursiveFileLookup=True).schema}
         declared = spark.read.schema(schema).parquet(path)
     except AnalysisException as error:
         raise InvalidRequest(f"cannot read {path}: {error.getMessage()}") from error

@@ -198,6 +198,16 @@ def test_a_restart_begins_anew_if_the_input_has_changed(request_, parquet_file,
     assert rows(build_index(in_steps, repository).documents(), "_version.sequence") == [(1,)]
 
 
+def test_a_restart_refuses_finished_steps_that_have_lost_files(request_, repository, stopped_build):
+    in_steps = replace(request_, shards_per_step=2)
+    stopped_build(in_steps)
+    for file in Path(repository.root).glob("builds/*/values/_shard=0/*.parquet"):
+        file.unlink()
+    with pytest.raises(IncompleteSnapshot, match="remove .*/progress/"):
+        build_index(in_steps, repository)
+    assert repository.publish() is None
+
+
 def test_a_build_that_loses_postings_is_not_staged(request_, repository, monkeypatch):
     invert = inversion.text_postings
     monkeypatch.setattr(inversion, "text_postings", lambda *given: invert(*given).where("term != 'moved'"))

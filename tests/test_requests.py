@@ -51,6 +51,7 @@ def test_options_are_parsed():
         ({"field_map": "title"}, "must look like"),
         ({"field_map": "title=Name"}, "not in the declared schema"),
         ({"field_map": "_shard=name"}, "reserved"),
+        ({"field_map": "_salt=name"}, "reserved"),
         ({"partition_field": "shelf"}, "not in the declared schema"),
         ({"time_zone": "Europe/Atlantis"}, "unknown time zone"),
         ({"mapping_json": '{"properties": {'}, "not valid JSON"),

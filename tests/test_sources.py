@@ -26,6 +26,13 @@ def test_drifted_paths_are_read_as_one_table(spark, parquet_file):
     ]
 
 
+def test_a_column_in_folder_names_takes_its_declared_type(spark, parquet_file, tmp_path):
+    (tmp_path / "branch=007").mkdir()
+    parquet_file([(1,)], "n int", tmp_path / "branch=007" / "rows.parquet")
+    scanned = parquet_scan(spark, [tmp_path], StructType.fromDDL("branch string, n int"))
+    assert rows(scanned.drop("_origin")) == [("007", 1)]
+
+
 def test_unreadable_input_fails_before_any_work(spark, parquet_file, tmp_path):
     schema = StructType.fromDDL("n int")
     with pytest.raises(InvalidRequest, match="declared as int, but .* holds bigint"):
