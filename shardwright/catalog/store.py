@@ -43,13 +43,12 @@ class CatalogStore:
         self._founders = founders
         self._log = CommitLog(spark, f"{root}/commits")
         self._commits = self._log.count()
-        blank = {"publications": [], "live": [], "batch_id": -1}
+        blank = {"publications": [], "live": [], "last_batches": {}}
         self._head = self._log.read(self._commits - 1) if self._commits else blank
 
-    @property
-    def last_batch_id(self) -> int:
-        """The last stream batch that was committed, or -1."""
-        return self._head["batch_id"]
+    def last_batch(self, stream: str) -> int:
+        """The last batch that this stream committed, or -1."""
+        return self._head["last_batches"].get(stream, -1)
 
     def reopened(self) -> CatalogStore:
         """The same store as it is now."""
@@ -87,13 +86,16 @@ class CatalogStore:
         )
         return publication
 
-    def commit(self, publication: str, batch_id: int | None = None) -> None:
-        """Move the pointers of all repositories in a prepared publication, in one step."""
+    def commit(self, publication: str, batches: dict[str, int] | None = None) -> None:
+        """Move the pointers of all repositories in a prepared publication, in one step.
+
+        A stream passes its name and its batch in `batches`, to be recorded in that same step.
+        """
         pointed_at = self._read("pointers", [publication]).agg(F.collect_set("publication"))
         head = {
             "publications": [*self._head["publications"], publication],
             "live": sorted(pointed_at.collect()[0][0]),
-            "batch_id": self.last_batch_id if batch_id is None else batch_id,
+            "last_batches": self._head["last_batches"] | (batches or {}),
         }
         self._log.add(self._commits, head)
         self._head, self._commits = head, self._commits + 1

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shardwright.errors import InvalidRequest
 from shardwright.index.snapshot import Snapshot
 from shardwright.names import ID, SHARD, column
 from shardwright.operators.inversion import recorded_tokens
@@ -43,6 +44,8 @@ def diff_snapshots(old: Snapshot, new: Snapshot, fields: Sequence[str]) -> DataF
 
     `changed_fields` lists those of `fields` that differ. Null equals null and nothing else.
     """
+    if old.index.shard_count != new.index.shard_count:
+        raise InvalidRequest("the snapshots to compare must have the same shard count")
 
     def side(snapshot: Snapshot, name: str) -> DataFrame:
         return snapshot.documents().select(ID, SHARD, F.struct(*map(column, fields)).alias(name))

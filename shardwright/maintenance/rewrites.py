@@ -134,7 +134,8 @@ def consolidate(groups: dict[str, Sequence[Snapshot]], repository: Repository) -
     if any(layout != layouts[0] for layout in layouts):
         raise InvalidRequest("the indices to merge must have the same shard count and mapping")
 
-    tables = {name: read_together(sources, name) for name in DOCUMENT_TABLES if first.has(name)}
+    filled = [name for name in DOCUMENT_TABLES if any(each.has(name) for each in sources)]
+    tables = {name: read_together(sources, name) for name in filled}
     indices = [replace(first.index, name=name, snapshot_name=name) for name in groups]
     moves = _plan_moves(tables["docs"], INDEX, literal_map(targets)[F.col(INDEX)])
     contents = _carry_out(moves, tables, INDEX, total_shards(indices))

@@ -17,7 +17,7 @@ class ContinuousPublisher(StreamingJob):
 
     An unusable manifest is set aside and holds up no other. Of several entries for one index name,
     that of the greatest `manifest_id` wins, even if it arrived first. The pointers move in the same
-    commit that records the batch, so no batch is published twice. One store takes one stream.
+    commit that records the batch, so no batch is published twice.
 
     Attributes:
         quarantine: The unusable manifests, with their text in `raw_body`.
@@ -34,7 +34,7 @@ class ContinuousPublisher(StreamingJob):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         store = self._store.reopened()
-        if batch_id <= store.last_batch_id:
+        if batch_id <= store.last_batch(self.root):
             return
         manifests = materialize(batch)
         broken = manifests.where("NOT usable").select("manifest_id", "repo_id", "folder", "raw_body")
@@ -47,4 +47,4 @@ class ContinuousPublisher(StreamingJob):
             ],
         )
         if publication.id:
-            store.commit(publication.id, batch_id)
+            store.commit(publication.id, {self.root: batch_id})

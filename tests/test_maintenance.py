@@ -81,6 +81,8 @@ def test_resharding_equals_a_build_with_the_new_key(base, build, repository):
     resharded, moves = rewrites.reshard(base, "_id", 11, repository)
     assert notes.contents(resharded) == notes.contents(build(notes.NOTES, shard_count=11, partition_field="id"))
     assert rows(moves.where("copies_dropped > 0"), "_id", "old_shard", "copies_dropped") == [("n1", 2, 1)]
+    with pytest.raises(InvalidRequest, match="same shard count"):
+        inspection.diff_snapshots(base, resharded, ["size"])
 
 
 def test_consolidating_keeps_the_newest_version_of_each_id(base, build, repository):
@@ -91,6 +93,13 @@ def test_consolidating_keeps_the_newest_version_of_each_id(base, build, reposito
         rewrites.consolidate({"all": [odd, base]}, repository)
 
 
+def test_consolidating_keeps_a_table_that_only_a_later_snapshot_has(build, repository):
+    words_only = build(notes.NOTES[:1], name="words", field_map={"id": "id", "note": "note"})
+    whole = build(notes.NOTES[-1:], name="whole")
+    (merged,) = rewrites.consolidate({"all": [words_only, whole]}, repository)
+    assert rows(merged.table("values"), "_id", "field") == [("N1", "owner"), ("N1", "size")]
+
+
 def test_reindexing_starts_from_the_values_as_they_were_sent(base, repository):
     changed = mapping({"size": exact("double", store=True), "owner": text(), "note": exact("string")})
     reindexed = rewrites.reindex(base, changed, repository)

@@ -102,6 +102,14 @@ def test_manifests_are_published_once_and_broken_ones_set_aside(spark, feed, tmp
     assert rows(job.quarantine.read(), "manifest_id", "raw_body") == [(4, BROKEN)]
 
 
+def test_a_new_stream_is_not_mistaken_for_a_repeat_of_an_earlier_one(spark, table, tmp_path):
+    store = CatalogStore(spark, str(tmp_path / "catalogs"), founders=[1])
+    for number, name in enumerate(["earlier", "later"]):
+        job = ContinuousPublisher(spark, str(tmp_path / name), store)
+        job.apply(job.transform(table([(number, 1, "", body(f"{name} id {name}"))], MANIFESTS)), batch_id=0)
+    assert rows(store.reopened().current().indices, "index_name") == [("earlier",), ("later",)]
+
+
 def test_builds_are_published_as_they_are_staged(spark, repository, parquet_file, tmp_path):
     publisher = ContinuousPublisher(spark, str(tmp_path / "job"), repository.catalog())
     query = publisher.start(repository.arriving_manifests())
