@@ -101,13 +101,13 @@ def balanced_routing(rows: DataFrame, key: str, shard_count: int) -> DataFrame:
     fingerprint = F.xxhash64("key")
     is_heavy = F.col("row_count") > HEAVY_SHARE * all_rows
     sizes = sizes.withColumn("load", F.when(is_heavy, fingerprint).otherwise(F.pmod(fingerprint, F.lit(BUNDLES))))
-    placed, shard_rows = fill_evenly(dict(sizes.groupBy("load").sum("row_count").collect()), shard_count)
+    placed, shard_rows = _fill_evenly(dict(sizes.groupBy("load").sum("row_count").collect()), shard_count)
     assignment = [(load, shard, shard_rows[shard]) for load, shard in placed.items()]
     table = local_table(rows.sparkSession, assignment, "load bigint, shard int, shard_rows bigint")
     return sizes.join(F.broadcast(table), "load").drop("load")
 
 
-def fill_evenly(loads: dict[int, int], shard_count: int) -> tuple[dict[int, int], dict[int, int]]:
+def _fill_evenly(loads: dict[int, int], shard_count: int) -> tuple[dict[int, int], dict[int, int]]:
     """Put each load, the largest first, in the emptiest shard.
 
     Returns the shard of each load and the size of each shard.

@@ -5,8 +5,10 @@ See Kulkarni and Callan, "Selective Search" (ACM TOIS, 2015).
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.feature import IDF, CountVectorizer
@@ -16,13 +18,15 @@ from pyspark.sql import functions as F
 from shardwright.functions.hashing import shard_of
 from shardwright.names import ID, SHARD
 from shardwright.runtime import materialize
-from shardwright.sizing.routing import fill_evenly
 from shardwright.sources.files import Folder
 
 # The model's size is set by these alone: one weight per topic and vocabulary term.
 VOCABULARY_SIZE = 1 << 14
 TOPICS_PER_SHARD = 3
 
+# How much larger than the mean a shard may grow in order to keep related topics together.
+SHARD_SLACK = 1.25
+
 # A term says nothing about topics if hardly any documents have it, or most do. The lower share also
 # keeps the number of candidates for the vocabulary from growing with the number of documents.
 MIN_DOCUMENTS = 3
@@ -35,7 +39,7 @@ class TopicalSharding:
     """A learned way to shard documents, which are rows of (`_id`, `tokens`).
 
     Documents are clustered by the cosine of their TF-IDF vectors. Topics differ much in size, so
-    there are more topics than shards, and whole topics are packed into shards of similar size.
+    there are more topics than shards, and related topics share a shard for as long as it has room.
     """
 
     shard_count: int
@@ -61,8 +65,8 @@ class TopicalSharding:
             k=TOPICS_PER_SHARD * shard_count, distanceMeasure="cosine", predictionCol="topic", seed=seed
         )
         topics = clustering.fit(vectors)
-        placed, _ = fill_evenly(dict(enumerate(topics.summary.clusterSizes)), shard_count)
-        return cls(shard_count, weighting, topics, tuple(shard for _, shard in sorted(placed.items())))
+        shard_of_topic = pack_topics(topics.clusterCenters(), topics.summary.clusterSizes, shard_count)
+        return cls(shard_count, weighting, topics, shard_of_topic)
 
     def assign(self, documents: DataFrame) -> DataFrame:
         """Each document's `_shard` and `topic`. One without known terms has no topic and is hashed."""
@@ -91,5 +95,25 @@ class TopicalSharding:
         return cls(layout["shard_count"], *models, tuple(layout["shard_of_topic"]))
 
 
+def pack_topics(centres: Sequence[np.ndarray], sizes: Sequence[int], shard_count: int) -> tuple[int, ...]:
+    """The shard of each topic, given the topics' unit-length centres and their numbers of documents.
+
+    Every topic starts as a group of its own. The two most similar groups that fit in one shard are
+    joined, or else the two smallest, until there is one group per shard.
+    """
+    room = SHARD_SLACK * sum(sizes) / shard_count
+    similarity, size = np.inner(centres, centres), np.array(sizes)
+    group_of = np.arange(len(sizes))
+    while len(groups := np.unique(group_of)) > shard_count:
+        first, second = (groups[side] for side in np.triu_indices(len(groups), 1))
+        together = size[first] + size[second]
+        best = np.where(together <= room, similarity[first, second], -together).argmax()
+        pair = [first[best], second[best]]
+        similarity[pair[0]] = similarity[:, pair[0]] = size[pair] @ similarity[pair] / max(together[best], 1)
+        size[pair[0]] = together[best]
+        group_of[group_of == pair[1]] = pair[0]
+    return tuple(np.searchsorted(groups, group_of).tolist())
+
+
 def _has_known_terms() -> Column:
     return F.size(F.unwrap_udt("features")["values"]) > 0

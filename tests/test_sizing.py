@@ -3,6 +3,7 @@
 import random
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -10,7 +11,7 @@ from shardwright import Mapping
 from shardwright.functions.text import Analyzer
 from shardwright.operators.sharding import shard_by_key
 from shardwright.sizing import audits, inference, routing, sketches
-from shardwright.sizing.topics import TopicalSharding
+from shardwright.sizing.topics import TopicalSharding, pack_topics
 from tests import by_hand
 from tests.comparison import rows
 
@@ -139,6 +140,14 @@ def test_the_narrowest_type_is_proposed_as_a_usable_mapping(spark, table, tmp_pa
     assert all(proposal.field(field).type == kind for field, (_, kind) in cases.items())
 
 
+def test_related_topics_share_a_shard_unless_it_would_grow_too_large():
+    centres = np.array([[1, 0, 0], [0, 1, 0], [0.96, 0, 0.28], [0.28, 0.96, 0]])
+    assert pack_topics(centres, [10, 10, 10, 10], shard_count=2) == (0, 1, 0, 1)
+    assert pack_topics(centres, [30, 2, 30, 2], shard_count=2) == (0, 0, 1, 0)
+    assert pack_topics(centres, [5, 0, 0, 5], shard_count=1) == (0, 0, 0, 0)
+    assert pack_topics(centres, [1, 1, 1, 1], shard_count=9) == (0, 1, 2, 3)
+
+
 def test_unseen_documents_go_to_the_shards_of_their_own_topic(spark, table, tmp_path):
     generator = random.Random(5)
 
