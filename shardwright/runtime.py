@@ -66,6 +66,10 @@ def materialize(table: DataFrame) -> DataFrame:
     return table.checkpoint()
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def estimated_bytes(table: DataFrame) -> int:
     """The optimizer's estimate of a table's size. For a scan it comes from the sizes of the files."""
     return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
