@@ -60,6 +60,19 @@ def scratch_path(spark: SparkSession) -> Iterator[str]:
         yield path
 
 
+@contextmanager
+def scratch_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A function that writes a table to the shared folder and reads it back, until the block ends."""
+    with scratch_path(spark) as folder:
+
+        def save(table: DataFrame) -> DataFrame:
+            path = f"{folder}/{uuid.uuid4().hex}"
+            table.write.parquet(path, compression="zstd")
+            return spark.read.schema(table.schema).parquet(path)
+
+        yield save
+
+
 def materialize(table: DataFrame) -> DataFrame:
     """Compute `table` once, into the shared folder, where it outlives any executor."""
     shared_folder(table.sparkSession)

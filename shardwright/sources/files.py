@@ -23,6 +23,10 @@ class Folder:
     def path(self, name: str = "") -> str:
         return f"{self.root}/{name}" if name else self.root
 
+    def uri(self) -> str:
+        """The folder's full address, with the file system that Spark takes it to be on."""
+        return self._files.makeQualified(self._at("")).toUri().toASCIIString()
+
     def exists(self, name: str = "") -> bool:
         return self._files.exists(self._at(name))
 
