@@ -29,7 +29,8 @@ def salted_join(
         measured = table.join(hot, key == F.col("_hot_key"), "left")
         return measured.withColumn("_salt", salt).drop("_hot_key", "_parts")
 
-    aligned = other.withColumns({name: F.col(name).cast(large.schema[name].dataType) for name in on})
+    # A hash depends on the type as well as the value.
+    aligned = other.withColumns({name: F.col(name).cast(dict(large.dtypes)[name]) for name in on})
     copies = salted(aligned, F.explode(F.sequence(F.lit(0), parts - 1)))
     return salted(large, F.pmod(F.hash(salt_by), parts)).join(copies, [*on, "_salt"], how).drop("_salt")
 
