@@ -21,6 +21,7 @@ RULES = {
     "assignment": r"""[=:][ \t]{0,8}(?:"([^\s"]{6,})"|'([^\s']{6,})'|([A-Za-z0-9_$<{][^\s"',;&]{7,}))""",
     "long_string": r"([A-Za-z0-9_+/-]{20,}(?:\.[A-Za-z0-9_-]{16,})*={0,2})",
 }
+DELIMITED_RULES = ("private_key", "url_password")
 
 # Words that announce a credential, a harmless identifier, or a stand-in.
 SECRET_WORDS = frozenset(
@@ -75,7 +76,7 @@ class Candidate(NamedTuple):
 
 
 def find_candidates(text: str) -> list[Candidate]:
-    """The candidates in a whole text, in order. Where two overlap, they are one that spans both."""
+    """The candidates in a whole text, in order. Of two that overlap, the first grows unless it is delimited."""
     found = [
         Candidate(*match.span(match.lastindex), rule)
         for rule, pattern in _PATTERNS.items()
@@ -83,10 +84,10 @@ def find_candidates(text: str) -> list[Candidate]:
     ]
     candidates: list[Candidate] = []
     for candidate in sorted(found, key=lambda candidate: candidate.start):
-        if candidates and candidate.start < candidates[-1].end:
-            candidates[-1] = candidates[-1]._replace(end=max(candidate.end, candidates[-1].end))
-        else:
+        if not candidates or candidate.start >= candidates[-1].end:
             candidates.append(candidate)
+        elif candidates[-1].rule not in DELIMITED_RULES:
+            candidates[-1] = candidates[-1]._replace(end=max(candidate.end, candidates[-1].end))
     return candidates
 
 

@@ -36,6 +36,18 @@ def prose(seed: int, words: int, syllables: str = "ka lo mi ren tu sha ve dor in
     return " ".join(word + chance.choice(["", "", "", "", "", "", ",", "."]) for word in made)
 
 
+def junk(seed: int, words: int) -> str:
+    """Prose that is spoilt on purpose: shouted, strewn with symbols, made a menu, or one word over and over."""
+    plain = prose(seed, words).split()
+    return ["!! ".join(plain).upper(), "$$$ ".join(plain), " | ".join(plain), f"{plain[0]} " * words][seed % 4]
+
+
+def noise(seed: int, length: int) -> str:
+    """A random run of the characters and words that tokenizers treat specially."""
+    parts = [*"aAbsté1 \n\t.,!'\"<|ΣİЖ漢😀\xa0\u2003\u0301", "  ", "'ll", "the", " the", "<|endoftext|>"]
+    return "".join(random.Random(seed).choices(parts, k=length))
+
+
 def with_clashing_columns(table):
     return table.selectExpr("*", *[f"'{name}' AS {name}" for name in CLASHING])
 
@@ -47,3 +59,13 @@ def library(name: str = WORD_TOKENIZER) -> Tokenizer:
 
 def library_ids(text: str | None, name: str = WORD_TOKENIZER) -> list[int]:
     return library(name).encode(text or "", add_special_tokens=False).ids
+
+
+def components(nodes, links) -> dict:
+    """The smallest node that each node is connected to."""
+    groups = {node: {node} for node in nodes}
+    for one, other in links:
+        if groups[one] is not groups[other]:
+            merged = groups[one] | groups[other]
+            groups.update(dict.fromkeys(merged, merged))
+    return {node: min(group) for node, group in groups.items()}
