@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import heapq
 from collections.abc import Sequence
+from itertools import product
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -22,7 +23,8 @@ BUNDLES = 4096
 def shard_skew(rows: DataFrame, keys: Sequence[str], shard_counts: Sequence[int]) -> DataFrame:
     """How uneven the shards would be for every candidate key and shard count, from one scan.
 
-    `skew` is the fullest shard's rows over the mean. Empty shards count, with 0 rows.
+    `skew` is the fullest shard's rows over the mean. Empty shards count, with 0 rows. Without any rows,
+    every candidate is still listed, with a null `skew`.
     """
     hashes = [F.struct(F.lit(key).alias("shard_key"), key_hash(text_of(rows, key)).alias("hash")) for key in keys]
     shards = (
@@ -31,13 +33,19 @@ def shard_skew(rows: DataFrame, keys: Sequence[str], shard_counts: Sequence[int]
         .groupBy("shard_key", "shard_count", F.expr("int(pmod(hash, shard_count)) AS shard"))
         .agg(F.count("*").alias("row_count"))
     )
-    return shards.groupBy("shard_key", "shard_count").agg(
+    measured = shards.groupBy("shard_key", "shard_count").agg(
         F.expr("max_by(shard, (row_count, -shard)) AS largest_shard"),
         F.expr("max(row_count) AS largest_rows"),
         F.expr("if(count(*) < shard_count, 0, min(row_count)) AS smallest_rows"),
         F.expr("int(shard_count - count(*)) AS empty_shards"),
         F.expr("max(row_count) / (sum(row_count) / shard_count) AS skew"),
     )
+    candidates = local_table(rows.sparkSession, product(keys, shard_counts), "shard_key string, shard_count int")
+    return (
+        candidates.join(measured, candidates.columns, "left")
+        .fillna(0, ["largest_shard", "largest_rows", "smallest_rows"])
+        .withColumn("empty_shards", F.coalesce("empty_shards", "shard_count"))
+    )
 
 
 def split_oversized(
@@ -100,7 +108,9 @@ def balanced_routing(rows: DataFrame, key: str, shard_count: int) -> DataFrame:
     all_rows = sizes.agg(F.sum("row_count")).collect()[0][0] or 0
     fingerprint = F.xxhash64("key")
     is_heavy = F.col("row_count") > HEAVY_SHARE * all_rows
-    sizes = sizes.withColumn("load", F.when(is_heavy, fingerprint).otherwise(F.pmod(fingerprint, F.lit(BUNDLES))))
+    # Bundles count from 0, so the loads of heavy keys are made negative.
+    own_load = F.when(fingerprint < 0, fingerprint).otherwise(F.bitwise_not(fingerprint))
+    sizes = sizes.withColumn("load", F.when(is_heavy, own_load).otherwise(F.pmod(fingerprint, F.lit(BUNDLES))))
     placed, shard_rows = _fill_evenly(dict(sizes.groupBy("load").sum("row_count").collect()), shard_count)
     assignment = [(load, shard, shard_rows[shard]) for load, shard in placed.items()]
     table = local_table(rows.sparkSession, assignment, "load bigint, shard int, shard_rows bigint")

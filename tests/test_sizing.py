@@ -65,6 +65,19 @@ def test_balanced_routing_gives_the_hot_key_a_shard_and_evens_out_the_rest(sourc
     assert sorted(sizes.values()) == [*[pytest.approx(5000, abs=5)] * 4, 10_000]
 
 
+@pytest.mark.parametrize("hot", ["NULL", "''", "'named'"])
+def test_no_small_key_shares_the_shard_of_a_hot_one(spark, hot):
+    source = spark.range(100_000).selectExpr(f"if(id < 30000, {hot}, concat('tail ', id % 21000)) AS key")
+    shards = routing.balanced_routing(source, "key", 8).groupBy("shard", "shard_rows").min("row_count")
+    _, sizes, smallest_keys = zip(*rows(shards))
+    assert len(sizes) == 8 and max(np.subtract(sizes, smallest_keys)) - min(sizes) <= 2000
+
+
+def test_every_candidate_is_listed_for_an_empty_table(source):
+    skews = routing.shard_skew(source.limit(0), ["key"], [2, 5])
+    assert rows(skews) == [("key", count, 0, 0, 0, count, None) for count in (2, 5)]
+
+
 def test_hot_keys_include_null_and_empty_but_nothing_rare(source, keys):
     found = dict(rows(sketches.hot_keys(source, ["key"], share=0.01), "key_value", "estimated_rows"))
     frequent = {key: size for key, size in keys.items() if size >= 0.01 * keys.total()}
