@@ -13,7 +13,7 @@ from shardwright.names import ID, SHARD
 from shardwright.operators.sharding import shard_by_key
 from shardwright.runtime import materialize, new_work_path
 from shardwright.sizing import audits, inference, routing, sketches
-from shardwright.sizing.topics import TopicalSharding
+from shardwright.sizing.topics import TopicalSharding, term_vectors
 from shardwright.sources.parquet import write_table
 
 
@@ -78,12 +78,12 @@ def infer_field_types(spark: SparkSession, data_dir: str) -> DataFrame:
 def topical_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Put articles with similar vocabulary in the same one of 8 shards, and write model and assignment.
 
-    `cluster` is the learned topic. It is null for an article without telling words, whose shard
+    `cluster` is the learned topic. It is null for an article without any word, whose shard
     is then a hash of its id.
     """
     words = Analyzer().tokens(F.concat_ws(" ", "title", "body"))
     rows = tables.read_spread(spark, data_dir, "articles", "article_id")
-    articles = materialize(rows.select(F.col("article_id").cast("string").alias(ID), words.alias("tokens")))
+    articles = term_vectors(rows.select(F.col("article_id").cast("string").alias(ID), words.alias("tokens")))
     sharding, output = TopicalSharding.learn(articles, shard_count=8), new_work_path(spark, "topical-shards")
     sharding.save(spark, f"{output}/model")
     assigned = sharding.assign(articles).select(numeric_id("article_id"), shard(), F.col("topic").alias("cluster"))

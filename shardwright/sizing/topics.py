@@ -9,9 +9,9 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.clustering import KMeans, KMeansModel
-from pyspark.ml.feature import IDF, CountVectorizer
+from pyspark.ml.feature import IDF, ElementwiseProduct, HashingTF
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,63 +20,59 @@ from shardwright.names import ID, SHARD
 from shardwright.runtime import materialize
 from shardwright.sources.files import Folder
 
-# The model's size is set by these alone: one weight per topic and vocabulary term.
-VOCABULARY_SIZE = 1 << 14
+# The model's size is set by these alone: one weight per topic and hash value. Every term has such a value.
+HASH_VALUES = 1 << 16
 TOPICS_PER_SHARD = 3
 
 # How much larger than the mean a shard may grow in order to keep related topics together.
 SHARD_SLACK = 1.25
 
-# A term says nothing about topics if hardly any documents have it, or most do. The lower share also
-# keeps the number of candidates for the vocabulary from growing with the number of documents.
-MIN_DOCUMENTS = 3
-MIN_DOCUMENT_SHARE = 0.0005
-MAX_DOCUMENT_SHARE = 0.5
+# The weight of a term that all documents have. It gives a direction to those that have no other.
+LEAST_WEIGHT = 0.01
+
+
+def term_vectors(documents: DataFrame) -> DataFrame:
+    """Rows of (`_id`, `tokens`) as rows of (`_id`, `terms`), the hashed set of their terms, computed once."""
+    hashing = HashingTF(numFeatures=HASH_VALUES, binary=True, inputCol="tokens", outputCol="terms")
+    return materialize(hashing.transform(documents).select(ID, "terms"))
 
 
 @dataclass(frozen=True)
 class TopicalSharding:
-    """A learned way to shard documents, which are rows of (`_id`, `tokens`).
+    """A learned way to shard documents, which are given as their `term_vectors`.
 
-    Documents are clustered by the cosine of their TF-IDF vectors. Topics differ much in size, so
+    Documents are clustered by the cosine of their IDF-weighted terms. Topics differ much in size, so
     there are more topics than shards, and related topics share a shard for as long as it has room.
     """
 
     shard_count: int
-    weighting: PipelineModel | None = None
+    weighting: ElementwiseProduct | None = None
     topics: KMeansModel | None = None
     shard_of_topic: tuple[int, ...] = ()
 
     @classmethod
-    def learn(cls, documents: DataFrame, shard_count: int, seed: int = 0) -> TopicalSharding:
-        """Fit the sharding to all of `documents`, which are read several times."""
-        total = documents.count()
-        fewest, most = max(MIN_DOCUMENTS, int(MIN_DOCUMENT_SHARE * total)), int(MAX_DOCUMENT_SHARE * total)
-        if most < fewest:
-            return cls(shard_count)
-        counting = CountVectorizer(
-            inputCol="tokens", outputCol="counts", vocabSize=VOCABULARY_SIZE, minDF=fewest, maxDF=most
-        )
-        weighting = Pipeline(stages=[counting, IDF(inputCol="counts", outputCol="features")]).fit(documents)
-        vectors = materialize(weighting.transform(documents).select("features")).where(_has_known_terms())
-        if vectors.isEmpty():
+    def learn(cls, vectors: DataFrame, shard_count: int, seed: int = 0) -> TopicalSharding:
+        """Fit the sharding to all documents. If none has a term, there are no topics."""
+        worded = vectors.where(_has_terms())
+        if worded.isEmpty():
             return cls(shard_count)
+        weights = IDF(inputCol="terms").fit(worded).idf.toArray() + LEAST_WEIGHT
+        weighting = ElementwiseProduct(scalingVec=Vectors.dense(weights), inputCol="terms", outputCol="features")
         clustering = KMeans(
             k=TOPICS_PER_SHARD * shard_count, distanceMeasure="cosine", predictionCol="topic", seed=seed
         )
-        topics = clustering.fit(vectors)
+        topics = clustering.fit(weighting.transform(worded))
         shard_of_topic = pack_topics(topics.clusterCenters(), topics.summary.clusterSizes, shard_count)
         return cls(shard_count, weighting, topics, shard_of_topic)
 
-    def assign(self, documents: DataFrame) -> DataFrame:
-        """Each document's `_shard` and `topic`. One without known terms has no topic and is hashed."""
+    def assign(self, vectors: DataFrame) -> DataFrame:
+        """Each document's `_shard` and `topic`. One without any term has no topic and is hashed."""
         by_hash = [ID, shard_of(F.col(ID), self.shard_count).alias(SHARD), F.expr("int(NULL) AS topic")]
         if self.topics is None:
-            return documents.select(by_hash)
-        vectors = materialize(self.weighting.transform(documents).select(ID, "features"))
+            return vectors.select(by_hash)
         shard = F.get(F.lit(list(self.shard_of_topic)), "topic").alias(SHARD)
-        by_topic = self.topics.transform(vectors.where(_has_known_terms())).select(ID, shard, "topic")
-        return by_topic.unionByName(vectors.where(~_has_known_terms()).select(by_hash))
+        by_topic = self.topics.transform(self.weighting.transform(vectors.where(_has_terms())))
+        return by_topic.select(ID, shard, "topic").unionByName(vectors.where(~_has_terms()).select(by_hash))
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Write the sharding to a new folder, so that later deliveries can be sharded alike."""
@@ -91,7 +87,7 @@ class TopicalSharding:
         layout = Folder(spark, path).read("layout.json")
         if not layout["shard_of_topic"]:
             return cls(layout["shard_count"])
-        models = PipelineModel.load(f"{path}/weighting"), KMeansModel.load(f"{path}/topics")
+        models = ElementwiseProduct.load(f"{path}/weighting"), KMeansModel.load(f"{path}/topics")
         return cls(layout["shard_count"], *models, tuple(layout["shard_of_topic"]))
 
 
@@ -115,5 +111,5 @@ def pack_topics(centres: Sequence[np.ndarray], sizes: Sequence[int], shard_count
     return tuple(np.searchsorted(groups, group_of).tolist())
 
 
-def _has_known_terms() -> Column:
-    return F.size(F.unwrap_udt("features")["values"]) > 0
+def _has_terms() -> Column:
+    return F.size(F.unwrap_udt("terms")["values"]) > 0

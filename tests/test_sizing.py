@@ -11,7 +11,7 @@ from shardwright import Mapping
 from shardwright.functions.text import Analyzer
 from shardwright.operators.sharding import shard_by_key
 from shardwright.sizing import audits, inference, routing, sketches
-from shardwright.sizing.topics import TopicalSharding, pack_topics
+from shardwright.sizing.topics import TopicalSharding, pack_topics, term_vectors
 from tests import by_hand
 from tests.comparison import rows
 
@@ -167,7 +167,7 @@ def test_unseen_documents_go_to_the_shards_of_their_own_topic(spark, table, tmp_
     def made_up(count):
         topics = [number % 4 for number in range(count)]
         texts = [["the", *[f"{topic}-{generator.randrange(25)}" for _ in range(30)]] for topic in topics]
-        return table(zip(map(str, range(count)), texts), "_id string, tokens array<string>")
+        return term_vectors(table(zip(map(str, range(count)), texts), "_id string, tokens array<string>"))
 
     training = made_up(200)
     sharding = TopicalSharding.learn(training, shard_count=4)
@@ -178,5 +178,12 @@ def test_unseen_documents_go_to_the_shards_of_their_own_topic(spark, table, tmp_
     held_out = rows(TopicalSharding.load(spark, str(tmp_path)).assign(made_up(100)), "topic", "int(_id) % 4")
     assert sum(meaning[learned] == {actual} for learned, actual in held_out) >= 95
 
-    wordless = table([("empty", []), ("common", ["the"])], "_id string, tokens array<string>")
-    assert rows(sharding.assign(wordless)) == [(name, by_hand.shard(name, 4), None) for name in ("common", "empty")]
+    odd = term_vectors(table([("empty", []), ("common", ["the"]), ("new", ["x"])], "_id string, tokens array<string>"))
+    assert rows(sharding.assign(odd).where("topic IS NULL")) == [("empty", by_hand.shard("empty", 4), None)]
+
+
+@pytest.mark.parametrize("count", [1, 1000])
+def test_every_document_with_a_term_gets_a_topic(spark, count):
+    tokens = "transform(sequence(1, 100), n -> concat(id DIV 5, '-', n)) AS tokens"
+    vectors = term_vectors(spark.range(count, numPartitions=2).selectExpr("string(id) AS _id", tokens))
+    assert TopicalSharding.learn(vectors, shard_count=2).assign(vectors).where("topic IS NOT NULL").count() == count
