@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from shardwright.errors import InvalidRequest
 from shardwright.functions.times import is_malformed, utc_month
-from shardwright.index.build import build_index, latest_documents
+from shardwright.index.build import build_index, to_documents
 from shardwright.index.repository import Repository
 from shardwright.index.snapshot import Snapshot
 from shardwright.index.writer import index_contents, stage_contents
@@ -102,6 +102,6 @@ def build_monthly(request: BuildRequest, month_field: str, repository: Repositor
     snapshots = []
     if indices:
         sound = rows.where(F.col(INDEX).isin([index.name for index in indices]))
-        with index_contents(latest_documents(sound, request), indices) as contents:
+        with index_contents(to_documents(sound, request), indices, request.has_versions) as contents:
             snapshots = stage_contents(contents, repository, indices, request.schema)
     return MonthlyBuild(local_table(repository.spark, months, screened.schema), snapshots)

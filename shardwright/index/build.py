@@ -16,16 +16,9 @@ from shardwright.index.repository import Repository
 from shardwright.index.snapshot import Snapshot
 from shardwright.index.writer import index_contents, write_shards, write_snapshot
 from shardwright.names import BODY, ORIGIN, SHARD, VERSION, column
-from shardwright.operators.documents import (
-    auto_id,
-    extract_id,
-    field_mapping,
-    fill_missing_id,
-    lift_fields,
-    upsert_by_id,
-)
+from shardwright.operators.documents import auto_id, extract_id, field_mapping, fill_missing_id, lift_fields
 from shardwright.operators.inversion import keep_source
-from shardwright.operators.sharding import shard_by_key, shard_evenly, spread_if_small
+from shardwright.operators.sharding import shard_by_key, shard_evenly
 from shardwright.operators.validation import apply_mapping, convert_local_times
 from shardwright.plans.mapping import Mapping
 from shardwright.plans.request import BuildRequest, IndexSpec
@@ -45,19 +38,12 @@ def build_index(request: BuildRequest, repository: Repository) -> Snapshot:
     for warning in request.warnings():
         logger.warning("%s: %s", request.index.name, warning)
     rows = parquet_scan(repository.spark, request.paths, request.schema)
-    documents = latest_documents(rows, request)
+    documents = to_documents(rows, request)
     if request.shards_per_step is None:
-        return write_snapshot(documents, repository, request.index, request.schema)
+        return write_snapshot(documents, repository, request.index, request.schema, upsert=request.has_versions)
     return _build_in_steps(documents, request, repository)
 
 
-def latest_documents(rows: DataFrame, request: BuildRequest) -> DataFrame:
-    """`to_documents`, without the versions that later ones replace."""
-    if request.has_versions:
-        return upsert_by_id(to_documents(rows, request))
-    return to_documents(spread_if_small(rows, ORIGIN), request)
-
-
 def to_documents(rows: DataFrame, request: BuildRequest) -> DataFrame:
     """Turn each scanned row into a typed document with a shard, an id and a version. No shuffle.
 
@@ -123,7 +109,7 @@ def save_documents(
     origin = f"struct(0 AS delivery, '{uuid.uuid4().hex}' AS file_path, {VERSION} AS row_index)"
     placed = placed.withColumns({ORIGIN: F.expr(origin), VERSION: _version(F.lit(0), VERSION)})
     checked = typed(auto_id(extract_id(placed, id_field)), index.mapping)
-    return write_snapshot(checked if id_field is None else upsert_by_id(checked), repository, index)
+    return write_snapshot(checked, repository, index, upsert=id_field is not None)
 
 
 def _build_in_steps(documents: DataFrame, request: BuildRequest, repository: Repository) -> Snapshot:
@@ -133,7 +119,8 @@ def _build_in_steps(documents: DataFrame, request: BuildRequest, repository: Rep
     progress = repository.progress(hashlib.sha256(identity.encode()).hexdigest())
     parts = _finished_parts(progress, index, repository)
     remaining = steps[len(parts) :]
-    with index_contents(documents.where(F.col(SHARD) >= remaining[0].start), [index]) as contents:
+    unfinished = documents.where(F.col(SHARD) >= remaining[0].start)
+    with index_contents(unfinished, [index], request.has_versions) as contents:
         for number, step in enumerate(remaining, len(parts)):
             parts.append(write_shards(contents.of_shards(step), repository, [index], step))
             # The record of the last step is the manifest.

@@ -24,18 +24,20 @@ class Screening:
     rejected_count: int
 
 
+def write_by_outcome(documents: DataFrame, path: str) -> DataFrame:
+    """Write checked documents in one folder per `_outcome`, 'accepted' or 'rejected', and read them back."""
+    marked = documents.withColumn("_outcome", F.when(is_accepted(documents), "accepted").otherwise("rejected"))
+    marked.write.partitionBy("_outcome").parquet(path)
+    return documents.sparkSession.read.schema(marked.schema).parquet(path)
+
+
 def screen_documents(documents: DataFrame, output: str) -> Screening:
     """Write checked documents apart by outcome, and a table of the reasons for rejection.
 
     The input is read once, into `documents/_outcome=accepted` and `documents/_outcome=rejected`.
     The table `rejects`, with one row per failing field, is then made from the second folder alone.
     """
-    reader = documents.sparkSession.read
-    outcome = F.when(is_accepted(documents), "accepted").otherwise("rejected")
-    marked = documents.withColumn("_outcome", outcome)
-    marked.write.partitionBy("_outcome").parquet(f"{output}/documents")
-    written = reader.schema(marked.schema).parquet(f"{output}/documents")
-
+    written = write_by_outcome(documents, f"{output}/documents")
     _, rejects = reject_invalid(written.where("_outcome = 'rejected'"))
     rejects.write.parquet(f"{output}/rejects")
     counts = dict(written.groupBy("_outcome").count().collect())
@@ -43,7 +45,7 @@ def screen_documents(documents: DataFrame, output: str) -> Screening:
     logger.info("%d documents: %d accepted, %d rejected", accepted + rejected, accepted, rejected)
     return Screening(
         accepted=written.where("_outcome = 'accepted'").drop("_outcome", ERRORS),
-        rejects=reader.schema(rejects.schema).parquet(f"{output}/rejects"),
+        rejects=documents.sparkSession.read.schema(rejects.schema).parquet(f"{output}/rejects"),
         accepted_count=accepted,
         rejected_count=rejected,
     )

@@ -14,10 +14,11 @@ from pyspark.sql.types import StructType
 from shardwright.index import ledger
 from shardwright.index.manifest import Manifest, Part
 from shardwright.index.repository import Repository
+from shardwright.index.screening import write_by_outcome
 from shardwright.index.snapshot import Snapshot
-from shardwright.names import BODY, ERRORS, ID, INDEX, SHARD, in_shards, placement
+from shardwright.names import BODY, ERRORS, ID, INDEX, SHARD, VERSION, in_shards, placement
 from shardwright.operators import inversion
-from shardwright.operators.sharding import cluster_by_shard, gather_by_shard
+from shardwright.operators.sharding import cluster_by_shard, upsert_by_shard
 from shardwright.operators.validation import reject_invalid
 from shardwright.plans.request import IndexSpec
 from shardwright.runtime import in_parallel, scratch_path
@@ -56,25 +57,26 @@ def write_snapshot(
     repository: Repository,
     index: IndexSpec,
     input_schema: StructType | None = None,
+    upsert: bool = False,
 ) -> Snapshot:
-    """Index documents that have their shard, id and types, and stage them as a snapshot."""
-    with index_contents(documents, [index]) as contents:
+    """Index documents that have their shard, id, version and types, and stage them as a snapshot."""
+    with index_contents(documents, [index], upsert) as contents:
         return stage_contents(contents, repository, [index], input_schema)[0]
 
 
 @contextmanager
-def index_contents(documents: DataFrame, indices: Sequence[IndexSpec]) -> Iterator[Contents]:
+def index_contents(documents: DataFrame, indices: Sequence[IndexSpec], upsert: bool = False) -> Iterator[Contents]:
     """The tables of `documents` in one index or in several alike, usable until the block ends.
 
-    The documents are written once to a scratch table, clustered by shard. So the source is read
-    once, all tables agree even if executors are lost, and each table is then derived without a
-    shuffle from only the columns that it needs.
+    The documents are shuffled once, by shard, and with `upsert` only the newest version of each id
+    stays. They are then written to a scratch table, so all tables agree even if executors are lost,
+    and each is derived without a shuffle from only the columns that it needs.
     """
-    mapping = indices[0].mapping
+    mapping, shards = indices[0].mapping, total_shards(indices)
     with scratch_path(documents.sparkSession) as scratch:
-        clustered = cluster_by_shard(documents, total_shards(indices))
-        staged = write_table(clustered, f"{scratch}/documents", by_shard=False)
-        accepted, rejects = reject_invalid(staged)
+        clustered = upsert_by_shard(documents, shards) if upsert else cluster_by_shard(documents, shards)
+        staged = write_by_outcome(clustered, f"{scratch}/documents")
+        accepted = staged.where("_outcome = 'accepted'").drop("_outcome", ERRORS)
         tables = {}
         if inversion.analyzed_fields(accepted, mapping):
             tables["postings"] = inversion.text_postings(accepted, mapping)
@@ -82,7 +84,8 @@ def index_contents(documents: DataFrame, indices: Sequence[IndexSpec]) -> Iterat
             tables["values"] = inversion.exact_value_index(accepted, mapping)
         tables["docs"] = inversion.stored_fields(accepted, mapping)
         if ERRORS in staged.columns:
-            tables["rejects"] = gather_by_shard(rejects)
+            _, rejects = reject_invalid(staged.where("_outcome = 'rejected'"))
+            tables["rejects"] = cluster_by_shard(rejects, shards, split_by=VERSION)
         yield Contents(tables, ledger.intake(staged))
 
 

@@ -11,7 +11,7 @@ from shardwright.jobs.indices import exact, numeric_id, shard, text
 from shardwright.maintenance import inspection
 from shardwright.names import ID, SHARD
 from shardwright.operators import inversion
-from shardwright.operators.sharding import cluster_by_shard, shard_by_key, spread_if_small
+from shardwright.operators.sharding import cluster_by_shard, shard_by_key
 from shardwright.operators.validation import reject_invalid
 from shardwright.runtime import new_work_path
 from shardwright.sources.parquet import write_table
@@ -26,7 +26,7 @@ def analyze_text(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def text_postings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The postings of each report's path and message, in 8 shards keyed by tenant."""
-    reports = shard_by_key(tables.read_spread(spark, data_dir, "file_records", "seq"), "tenant", 8)
+    reports = shard_by_key(tables.read(spark, data_dir, "file_records"), "tenant", 8)
     documents = reports.withColumnsRenamed({"seq": ID, "file_path": "path"})
     postings = inversion.text_postings(documents, indices.mapping({"path": text(), "message": text()}))
     return postings.select("field", "term", numeric_id("seq"), shard(), "tf", "positions")
@@ -52,7 +52,7 @@ def exact_value_index(spark: SparkSession, data_dir: str) -> DataFrame:
     types = {"site": "string", "topic": "string", "published_on": "date", "view_count": "long", "rating": "double"}
     request = indices.articles(data_dir, indices.mapping({name: exact(kind) for name, kind in types.items()}))
     accepted, _ = reject_invalid(indices.every_version(spark, request))
-    clustered = cluster_by_shard(spread_if_small(accepted, ID), request.index.shard_count)
+    clustered = cluster_by_shard(accepted, request.index.shard_count)
     values = inversion.exact_value_index(clustered, request.index.mapping)
     written = write_table(values, new_work_path(spark, "values"), FILE_ORDER["values"])
     return written.select("field", numeric_id("article_id"), shard(), *inversion.VALUE_COLUMNS)
@@ -67,4 +67,4 @@ def field_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _articles(spark: SparkSession, data_dir: str) -> DataFrame:
-    return tables.read_spread(spark, data_dir, "articles", "article_id").withColumnRenamed("article_id", ID)
+    return tables.read(spark, data_dir, "articles").withColumnRenamed("article_id", ID)

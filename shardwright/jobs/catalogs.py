@@ -130,7 +130,7 @@ def _repositories(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _all_generations(spark: SparkSession, data_dir: str) -> DataFrame:
-    return tables.read_spread(spark, data_dir, "catalog_files", "repo_id", "generation")
+    return tables.read(spark, data_dir, "catalog_files")
 
 
 def _manifests(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,19 +11,19 @@ from pyspark.sql import functions as F
 
 from shardwright.functions.times import utc_month
 from shardwright.index.batches import build_monthly
-from shardwright.index.build import build_index, latest_documents
+from shardwright.index.build import build_index
 from shardwright.index.snapshot import Snapshot, read_together
 from shardwright.index.writer import write_snapshot
 from shardwright.jobs import indices, tables
 from shardwright.jobs.indices import doc_id, exact, new_repository, numeric_id, sequence, shard, text, unindexed
 from shardwright.maintenance import compaction, inspection, rewrites
 from shardwright.names import ID, INDEX, SHARD, SOURCE
-from shardwright.operators.sharding import shard_by_key
+from shardwright.operators.documents import upsert_by_id
+from shardwright.operators.sharding import cluster_by_shard, shard_by_key
 from shardwright.runtime import in_parallel, new_work_path
 from shardwright.search.matching import with_term
 from shardwright.search.values import with_value
 from shardwright.sources.literals import local_table
-from shardwright.sources.parquet import parquet_scan
 
 QUARTERS = "index_name string, months int, documents_in bigint, documents bigint, postings bigint, terms bigint"
 
@@ -51,7 +51,7 @@ def diff_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def build(deliveries: Sequence[str]) -> Snapshot:
         request = indices.records(data_dir, fields, 5, "record_id", deliveries)
-        latest = latest_documents(parquet_scan(spark, request.paths, request.schema), request)
+        latest = upsert_by_id(indices.every_version(spark, request))
         return write_snapshot(latest.where("kind IS DISTINCT FROM 'deleted'"), repository, request.index)
 
     old, new = in_parallel(spark, [partial(build, ["file_records"]), partial(build, ["file_records", "late_records"])])
@@ -160,7 +160,7 @@ def compact_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     root = new_work_path(spark, "compaction")
     reports = shard_by_key(tables.read(spark, data_dir, "file_records"), "tenant", 8)
     monthly = reports.withColumn("month", utc_month(F.col("received_at")))
-    monthly.hint("rebalance", SHARD, "month").write.partitionBy(SHARD, "month").parquet(f"{root}/pieces")
+    cluster_by_shard(monthly, 8, split_by="seq").write.partitionBy(SHARD, "month").parquet(f"{root}/pieces")
     pieces = spark.read.schema(monthly.schema).parquet(f"{root}/pieces")
 
     compacted = compaction.compact_shards(pieces.drop("month"), f"{root}/compacted", "seq", 1_000_000)

@@ -115,7 +115,7 @@ def evaluate_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
 def learn_field_boosts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn from the judgments how much a match in the title and in the body weighs, and write it."""
     fields = ["title", "body"]
-    articles = tables.read_spread(spark, data_dir, "articles", "article_id").withColumnRenamed("article_id", ID)
+    articles = tables.read(spark, data_dir, "articles").withColumnRenamed("article_id", ID)
     examples = relevance.match_shares(_votes(spark, data_dir), _searches(spark, data_dir), articles, fields, Analyzer())
     weights = relevance.fit_field_weights(examples, fields, penalty=0.005)
     return write_table(weights, new_work_path(spark, "field-weights"))
@@ -138,7 +138,7 @@ def _votes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
-    articles = tables.read_spread(spark, data_dir, "articles", "article_id")
+    articles = tables.read(spark, data_dir, "articles")
     return suggestions.document_frequencies(articles, F.col("body"), Analyzer())
 
 

@@ -82,7 +82,7 @@ def topical_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     is then a hash of its id.
     """
     words = Analyzer().tokens(F.concat_ws(" ", "title", "body"))
-    rows = tables.read_spread(spark, data_dir, "articles", "article_id")
+    rows = tables.read(spark, data_dir, "articles")
     articles = term_vectors(rows.select(F.col("article_id").cast("string").alias(ID), words.alias("tokens")))
     sharding, output = TopicalSharding.learn(articles, shard_count=8), new_work_path(spark, "topical-shards")
     sharding.save(spark, f"{output}/model")

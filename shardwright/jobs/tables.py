@@ -7,7 +7,6 @@ from pyspark.sql.types import StructType
 
 from shardwright.catalog.model import Catalogs
 from shardwright.catalog.store import CatalogStore
-from shardwright.operators.sharding import spread_if_small
 from shardwright.runtime import new_work_path
 from shardwright.sources.parquet import with_origin
 
@@ -75,11 +74,6 @@ def read_with_origin(spark: SparkSession, data_dir: str, table: str) -> DataFram
     return with_origin(read(spark, data_dir, table), delivery=0)
 
 
-def read_spread(spark: SparkSession, data_dir: str, table: str, *key: str) -> DataFrame:
-    """Read a table whose rows are costly to process, such as long texts. `key` is unique in it."""
-    return spread_if_small(read(spark, data_dir, table), *key)
-
-
 def current_catalogs(spark: SparkSession, data_dir: str) -> Catalogs:
     """The catalog that each repository's pointer names."""
     return Catalogs.from_json(read(spark, data_dir, "repositories"), read(spark, data_dir, "catalog_files"))

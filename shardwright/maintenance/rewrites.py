@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from shardwright.errors import InvalidRequest
 from shardwright.functions.hashing import shard_of
-from shardwright.index.build import latest_documents, typed
+from shardwright.index.build import to_documents, typed
 from shardwright.index.ledger import intake
 from shardwright.index.manifest import Manifest, Part
 from shardwright.index.repository import Repository
@@ -65,7 +65,7 @@ def apply_delivery(snapshot: Snapshot, request: BuildRequest, repository: Reposi
     rows = parquet_scan(snapshot.spark, request.paths, request.schema).withColumn(
         ORIGIN, origin.withField("delivery", origin["delivery"] + (last + 1))
     )
-    with index_contents(latest_documents(rows, request), [request.index]) as delivery:
+    with index_contents(to_documents(rows, request), [request.index], request.has_versions) as delivery:
         kept = _without(snapshot, Lookup(delivery.tables["docs"].select(ID, SHARD)))
         tables = {
             name: kept[name].unionByName(added) if name in kept else added

@@ -25,7 +25,7 @@ CATCH_ALL = "_all"  # All field values as one text.
 # Attached to source rows, before these become documents.
 CARRIED = (INDEX, SHARD, ORIGIN, VERSION)
 # Put beside a document's fields for the length of one step.
-TEMPORARY = ("_outcome", "_salt", "_target", "_wall")
+TEMPORARY = ("_first", "_hot_key", "_outcome", "_parts", "_salt", "_size", "_target", "_task", "_wall")
 RESERVED = frozenset(CARRIED + TEMPORARY + (ID, GENERATED_ID, ROWS, ERRORS, BODY, SOURCE, LENGTHS, CATCH_ALL))
 
 
@@ -60,8 +60,14 @@ def placement(table: DataFrame) -> list[str]:
 
 
 def in_shards(shards: Iterable[int]) -> Column:
-    """Whether a row belongs to one of `shards`, of which there must be at least one."""
-    return F.expr(f"{SHARD} IN ({', '.join(map(str, sorted(shards)))})")
+    """Whether a row belongs to one of `shards`."""
+    return is_among(SHARD, shards)
+
+
+def is_among(name: str, numbers: Iterable[int]) -> Column:
+    """Whether an integer column holds one of `numbers`, as a filter that reaches a Parquet scan."""
+    listed = ", ".join(map(str, sorted(numbers)))
+    return F.expr(f"{name} IN ({listed})" if listed else "false")
 
 
 def document_key(table: DataFrame) -> list[str]:

@@ -121,16 +121,19 @@ def document_json(documents: DataFrame, index_name: str, document_type: str) ->
     )
 
 
-def upsert_by_id(documents: DataFrame) -> DataFrame:
+def upsert_by_id(documents: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """Keep, whole, the greatest `_version` of each id within its shard, and count the versions.
 
     Rejected documents pass through, so a bad version never displaces a good one. Each task
     reduces its own rows before the shuffle, so an id that fills a third of the input sends one
     row per task. The result can be upserted again together with further documents.
+
+    `within` names columns that follow from the id and shard. If the documents are partitioned by
+    them, nothing is shuffled. They are dropped.
     """
     keys = document_key(documents)
-    rest = [column(name) for name in documents.columns if name not in (*keys, ROWS)]
-    groups = list(keys)
+    rest = [column(name) for name in documents.columns if name not in (*keys, *within, ROWS)]
+    groups = [*keys, *within]
     if ERRORS in documents.columns:
         groups.append(F.when(F.size(ERRORS) > 0, F.struct(VERSION, ERRORS)))
     rows = F.sum(ROWS) if ROWS in documents.columns else F.count("*")

@@ -7,29 +7,30 @@ worked on by as many tasks as its size calls for.
 from __future__ import annotations
 
 import math
+from collections import Counter
+from itertools import accumulate
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from shardwright.functions.hashing import shard_of
 from shardwright.functions.text import never_null
-from shardwright.names import ID, ORIGIN, SHARD, column, placement
-from shardwright.operators.documents import text_of
+from shardwright.names import ID, ORIGIN, ROWS, SHARD, column, document_key, placement
+from shardwright.operators.documents import text_of, upsert_by_id
 from shardwright.operators.lookup import Lookup
-from shardwright.runtime import estimated_bytes
+from shardwright.runtime import shuffle_partitions
+from shardwright.sources.literals import local_table
 
-# A task writes one file for each shard that it has rows of. Up to this many are still large files.
-FEW_SHARDS = 8
-
-# Parquet is split only between row groups, which are commonly this large.
-ROW_GROUP_BYTES = 128 * 1024 * 1024
-
-# With less input than this, a task costs more to start than it saves.
-SMALLEST_TASK_BYTES = 128 * 1024
+# With fewer documents than this, a task costs more to start than it saves.
+LEAST_TASK_ROWS = 2000
 
 
 def shard_by_key(rows: DataFrame, key: str, shard_count: int) -> DataFrame:
-    """Put rows with equal `key` in the same shard. Null keys go to shard 0."""
+    """Put rows with equal `key` in the same shard. Null keys go to shard 0.
+
+    Filter before this step: Spark moves no filter past the call that computes the hash.
+    """
     return rows.withColumn(SHARD, shard_of(text_of(rows, key), shard_count))
 
 
@@ -57,17 +58,14 @@ def shard_by_routing(rows: DataFrame, key: str, routing: DataFrame, shard_count:
 
 
 def cluster_by_shard(table: DataFrame, shard_count: int, split_by: str = ID) -> DataFrame:
-    """Make sure that a task holds rows of few shards, and so writes few, large files.
+    """Shuffle so that a task holds rows of few shards, and so writes few, large files.
 
-    That takes a shuffle only if there are more than `FEW_SHARDS`. Shards are then salted by
-    `split_by` until there is work for every core. Adaptive execution cuts up what is still too
-    large, such as the shard of a hot key, and joins what is too small.
+    Shards are salted by `split_by` until there is work for every core. Adaptive execution cuts up
+    what is still too large, such as the shard of a hot key, and joins what is too small.
     """
-    if shard_count <= FEW_SHARDS:
-        return table
     spark = table.sparkSession
     salts = math.ceil(2 * spark.sparkContext.defaultParallelism / shard_count)
-    partitions = max(salts * shard_count, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    partitions = max(2 * salts * shard_count, shuffle_partitions(spark))
     return (
         table.withColumn("_salt", F.pmod(F.xxhash64(split_by), F.lit(salts)))
         .hint("rebalance", partitions, *placement(table), "_salt")
@@ -75,16 +73,44 @@ def cluster_by_shard(table: DataFrame, shard_count: int, split_by: str = ID) ->
     )
 
 
-def gather_by_shard(table: DataFrame) -> DataFrame:
-    """Bring together rows that are few and scattered, which would make tiny files in every task."""
-    return table.hint("rebalance", *placement(table))
-
-
-def spread_if_small(scan: DataFrame, *key: str) -> DataFrame:
-    """Share out rows that are costly to process, if their files cannot keep every core busy.
+def upsert_by_shard(documents: DataFrame, shard_count: int) -> DataFrame:
+    """`upsert_by_id`, in a shuffle that also leaves the documents clustered by shard.
 
-    `key` must have few repeats. An input with a row group or more for each core is not shuffled.
+    A first look at the keys alone measures the shards. They are laid end to end and cut into tasks
+    of equal size, so a hot shard gets many tasks and a task few shards. The versions of an id that
+    would overfill a task are reduced beforehand, where they are read.
     """
-    cores, size = scan.sparkSession.sparkContext.defaultParallelism, estimated_bytes(scan)
-    tasks = min(cores, size // SMALLEST_TASK_BYTES)
-    return scan.repartition(tasks, *key) if tasks > 1 and size < cores * ROW_GROUP_BYTES else scan
+    spark, keys = documents.sparkSession, placement(documents)
+    identity = F.xxhash64(*document_key(documents))
+    sizes, hot_ids = _measure(documents.select(*keys, identity.alias("identity")), shard_count)
+    if ROWS not in documents.columns:
+        documents = documents.withColumn(ROWS, F.lit(1).cast("bigint"))
+    is_hot = identity.isin(hot_ids) if hot_ids else F.lit(False)
+    documents = documents.where(~is_hot).unionByName(upsert_by_id(documents.where(is_hot)))
+
+    task_rows = _task_rows(documents, sizes.total())
+    layout = [(*shard, first, size) for (shard, size), first in zip(sizes.items(), accumulate(sizes.values(), initial=0))]
+    schema = StructType(list(documents.select(keys).schema)).add("_first", "long").add("_size", "long")
+    task = F.floor((F.col("_first") + F.pmod(identity, "_size")) / task_rows).cast("int")
+    # The layout has one row per shard.
+    placed = documents.join(F.broadcast(local_table(spark, layout, schema)), keys, "left").withColumn("_task", task)
+    spread = placed.drop("_first", "_size").repartitionById(max(math.ceil(sizes.total() / task_rows), 1), "_task")
+    return upsert_by_id(spread, within=["_task"])
+
+
+def _measure(identities: DataFrame, shard_count: int) -> tuple[Counter, list[int]]:
+    """The rows that each shard will send, and the ids with more than a task's share. Those are fewer than the tasks."""
+    keys, most = placement(identities), shard_count + shuffle_partitions(identities.sparkSession)
+    counts = identities.groupingSets([keys, identities.columns], *identities.columns).count()
+    largest = counts.orderBy(F.isnotnull("identity"), F.desc("count"), *keys).limit(most).collect()
+    sizes = Counter({tuple(shard): count for *shard, identity, count in largest if identity is None})
+    share, hot_ids = _task_rows(identities, sizes.total()), []
+    for *shard, identity, count in largest:
+        if identity is not None and count > share:
+            hot_ids.append(identity)
+            sizes[tuple(shard)] -= count - 1
+    return sizes, hot_ids
+
+
+def _task_rows(table: DataFrame, all_rows: int) -> int:
+    return max(math.ceil(all_rows / shuffle_partitions(table.sparkSession)), LEAST_TASK_ROWS)

@@ -60,7 +60,7 @@ class BuildRequest:
         version_field: A source column whose greatest value marks the newest version of an id
             within a path. Without one, the order of files and rows decides.
         hashed_columns: The source columns that make a missing id, if not all of them.
-        unique_ids: A promise that no id repeats, which saves the shuffle that finds versions.
+        unique_ids: A promise that no id repeats, which saves looking for versions.
         shards_per_step: After how many shards a long build saves its progress, if at all.
     """
 

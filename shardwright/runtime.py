@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import atexit
+import shutil
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator
@@ -35,7 +37,8 @@ def session_builder(app_name: str) -> SparkSession.Builder:
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by `spark.checkpoint.dir`, which every executor can reach.
 
-    Only a session on a single machine may leave it unset, and then gets a temporary folder.
+    Only a session on a single machine may leave it unset, and then gets a temporary folder that
+    lasts until the program ends.
     """
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
@@ -43,6 +46,7 @@ def shared_folder(spark: SparkSession) -> str:
         if not context.master.startswith("local"):
             raise ShardwrightError("set spark.checkpoint.dir to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="shardwright-")
+        atexit.register(shutil.rmtree, folder, ignore_errors=True)
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder
@@ -83,11 +87,6 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def estimated_bytes(table: DataFrame) -> int:
-    """The optimizer's estimate of a table's size. For a scan it comes from the sizes of the files."""
-    return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-
-
 def in_parallel(spark: SparkSession, tasks: Iterable[Callable[[], T]]) -> list[T]:
     """Run tasks that start Spark jobs, so that one job's tail overlaps with the others' work.
 

@@ -11,11 +11,11 @@ from pyspark.sql import functions as F
 
 from shardwright.index.build import to_documents
 from shardwright.index.writer import FILE_ORDER
-from shardwright.names import ID, ROWS, SHARD, column
+from shardwright.names import ID, ROWS, SHARD, VERSION, column
 from shardwright.operators.documents import upsert_by_id
 from shardwright.operators.inversion import text_postings
 from shardwright.operators.lookup import Lookup
-from shardwright.operators.sharding import cluster_by_shard, gather_by_shard
+from shardwright.operators.sharding import cluster_by_shard
 from shardwright.operators.validation import reject_invalid
 from shardwright.plans.request import BuildRequest
 from shardwright.runtime import in_parallel
@@ -37,7 +37,7 @@ class DocumentUpserts(StreamingJob):
         self._request = request
         by_shard = partial(cluster_by_shard, shard_count=request.index.shard_count)
         self.documents = RollingTable(spark, f"{root}/documents", upsert_by_id, by_shard, [ID])
-        self.rejects = _rejects_table(spark, root)
+        self.rejects = RollingTable(spark, f"{root}/rejects", cluster=partial(by_shard, split_by=VERSION))
 
     def transform(self, arrivals: DataFrame) -> DataFrame:
         return to_documents(arrivals, self._request).withColumn(ROWS, F.lit(1).cast("bigint"))
@@ -69,7 +69,7 @@ class TermDictionary(StreamingJob):
         by_shard = partial(cluster_by_shard, shard_count=request.index.shard_count)
         by_term = FILE_ORDER["terms"]
         self.seen = RollingTable(spark, f"{root}/seen", cluster=by_shard, order=[ID])
-        self.rejects = _rejects_table(spark, root)
+        self.rejects = RollingTable(spark, f"{root}/rejects", cluster=partial(by_shard, split_by=VERSION))
         self.postings = RollingTable(spark, f"{root}/postings", cluster=by_shard, order=by_term)
         self.terms = RollingTable(
             spark, f"{root}/terms", _add_up_terms, partial(by_shard, split_by="term"), by_term
@@ -111,10 +111,6 @@ class TermDictionary(StreamingJob):
         return documents.join(repeats, [ID, SHARD], "left_anti")
 
 
-def _rejects_table(spark: SparkSession, root: str) -> RollingTable:
-    return RollingTable(spark, f"{root}/rejects", cluster=gather_by_shard)
-
-
 def _add_up_terms(terms: DataFrame) -> DataFrame:
     return terms.groupBy(SHARD, "field", "term").agg(
         F.sum("doc_freq").alias("doc_freq"),

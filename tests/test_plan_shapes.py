@@ -1,6 +1,7 @@
 """What the physical plans must look like for the jobs to hold up on large inputs."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from shardwright import Repository, build_index
 from shardwright.jobs.indices import every_version
@@ -9,7 +10,7 @@ from shardwright.operators.documents import upsert_by_id
 from shardwright.operators.ordering import top_k
 from shardwright.search.matching import match_routed
 from tests import notes
-from tests.comparison import plan
+from tests.comparison import plan, rows
 
 
 @pytest.fixture(scope="module")
@@ -23,20 +24,29 @@ def whole_plans(configure):
 
 
 def test_postings_take_no_shuffle_and_read_only_the_columns_that_they_need(spark, request_):
-    documents = sharding.cluster_by_shard(every_version(spark, request_), request_.index.shard_count)
-    physical = plan(inversion.text_postings(documents, request_.index.mapping))
+    physical = plan(inversion.text_postings(every_version(spark, request_), request_.index.mapping))
     assert "Exchange" not in physical
     assert "ReadSchema: struct<id:string,owner:string,note:string" in physical
 
 
-def test_many_shards_take_one_shuffle_that_may_split_a_hot_one(spark, request_):
-    physical = plan(sharding.cluster_by_shard(every_version(spark, request_), shard_count=1000))
-    assert physical.count("Exchange") == 1 and "REBALANCE_PARTITIONS_BY_COL" in physical
-
-
-def test_neither_tiny_nor_large_inputs_are_spread(spark):
-    shuffled = ["Exchange" in plan(sharding.spread_if_small(spark.range(size), "id")) for size in (10, 10**6, 10**13)]
-    assert shuffled == [False, spark.sparkContext.defaultParallelism > 1, False]
+@pytest.mark.parametrize("shard_count", [1, 8, 9, 1000])
+def test_any_number_of_shards_takes_one_shuffle_with_or_without_versions(spark, request_, shard_count):
+    documents = every_version(spark, request_)
+    physical = plan(sharding.cluster_by_shard(documents, shard_count))
+    assert physical.count(" Exchange") == 1 and "REBALANCE_PARTITIONS_BY_COL" in physical
+    assert plan(sharding.upsert_by_shard(documents, shard_count)).count(" Exchange") == 1
+
+
+def test_a_hot_shard_is_spread_and_a_hot_id_reduced_before_the_shuffle(spark):
+    documents = spark.range(90_000).selectExpr(
+        "if(id % 3 = 0, 'hot', string(id DIV 2)) AS _id", "int(if(id % 3 < 2, 0, id % 64)) AS _shard", "id AS _version"
+    )
+    latest = sharding.upsert_by_shard(documents, 64)
+    assert rows(latest) == rows(upsert_by_id(documents))
+    assert "partial_max_by" in plan(latest).rsplit(" Exchange hashpartitioning", 1)[1]
+    tasks = latest.groupBy(F.spark_partition_id()).agg(F.count("*"), F.count_distinct("_shard"))
+    _, sizes, shards = zip(*rows(tasks))
+    assert len(sizes) == 8 and max(sizes) < 1.2 * min(sizes) and sum(shards) < 64 + 8
 
 
 def test_versions_and_ranks_are_reduced_before_the_shuffle(spark, request_):
