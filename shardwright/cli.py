@@ -66,7 +66,8 @@ def _export(options: argparse.Namespace, repository: Repository) -> dict:
 
 
 def _describe(snapshot: Snapshot) -> dict:
-    counts = {"rows_read": "n_rows", "rejected": "n_rejected", "replaced": "n_replaced", "documents": "n_docs"}
+    counts = {"rows_read": "n_rows", "documents": "n_docs"}
+    counts |= {name: f"n_{name}" for name in ("rejected", "replaced", "deleted")}
     totals = snapshot.table("shards").agg(*[F.sum(column).alias(name) for name, column in counts.items()])
     return {
         "index_name": snapshot.index.name,

@@ -27,6 +27,27 @@ def intake(documents: DataFrame) -> DataFrame:
     return _tally(documents, n_rows=rows, n_docs=F.when(accepted, 1), n_rejected=rejected)
 
 
+def earlier_losses(shards: DataFrame) -> DataFrame:
+    """The intake of the rows in a shard table that left no document: rejected, replaced or deleted ones."""
+    lost = {"n_rejected": F.col("n_rejected"), "n_deleted": F.col("n_deleted")}
+    return _tally(shards, n_rows=F.expr("n_rows - n_docs"), **lost)
+
+
+def after_removal(shards: DataFrame, kept: DataFrame, deleted: bool) -> DataFrame:
+    """The intake of a snapshot that keeps only some of its documents. The others are `deleted`, or else replaced."""
+    removed = int(deleted)
+    before = {"n_rows": F.col("n_rows"), "n_rejected": F.col("n_rejected")}
+    return together(
+        _tally(shards, **before, n_deleted=F.col("n_deleted") + removed * F.col("n_docs")),
+        _tally(kept, n_docs=F.lit(1), n_deleted=F.lit(-removed)),
+    )
+
+
+def together(*tables: DataFrame) -> DataFrame:
+    """All rows of tables that may each lack some of the columns."""
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), tables)
+
+
 def shard_manifest(
     shards: DataFrame, expected: DataFrame, written: dict[str, DataFrame]
 ) -> DataFrame:
@@ -38,7 +59,7 @@ def shard_manifest(
     """
     docs, one = written["docs"], F.lit(1)
     tallies = [
-        _tally(shards, listed=one, **dict.fromkeys(WRITTEN_COUNTS, F.lit(0))),
+        _tally(shards, listed=one, **dict.fromkeys(("n_deleted", *WRITTEN_COUNTS), F.lit(0))),
         expected,
         _tally(docs, docs_found=one, tokens_recorded=recorded_tokens(docs)),
     ]
@@ -52,7 +73,8 @@ def shard_manifest(
         "n_rows",
         "n_docs",
         "n_rejected",
-        "n_rows - n_docs - n_rejected AS n_replaced",
+        "n_rows - n_docs - n_rejected - n_deleted AS n_replaced",
+        "n_deleted",
         *WRITTEN_COUNTS,
         "listed = 1 AND docs_found = n_docs AND tokens_recorded = n_tokens AS complete",
     )
@@ -87,7 +109,7 @@ def _tally(table: DataFrame, **amounts: Column) -> DataFrame:
 
 def _add_up(tallies: Sequence[DataFrame]) -> DataFrame:
     """Sum all tallies per shard in one aggregation, with 0 where none has an amount."""
-    rows = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), tallies)
+    rows = together(*tallies)
     keys = placement(rows)
     amounts = [name for name in rows.columns if name not in keys]
     return rows.groupBy(keys).agg(*[F.expr(f"coalesce(sum({n}), 0) AS {n}") for n in amounts])

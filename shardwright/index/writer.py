@@ -30,7 +30,7 @@ FILE_ORDER = {
     "terms": ("term", "field"),
     "values": ("field", *inversion.VALUE_COLUMNS),
     "docs": (ID,),
-    "rejects": (),
+    "rejects": (VERSION,),
 }
 
 
@@ -51,6 +51,25 @@ class Contents:
         wanted = in_shards(shards)
         return Contents({name: rows.where(wanted) for name, rows in self.tables.items()}, self.intake.where(wanted))
 
+    def clustered(self, shard_count: int) -> Contents:
+        """The same tables, each shuffled so that a task holds rows of few shards."""
+        tables = {
+            name: cluster_by_shard(rows, shard_count, split_by=VERSION if name == "rejects" else ID)
+            for name, rows in self.tables.items()
+        }
+        return Contents(tables, self.intake)
+
+    def merged(self) -> Contents:
+        """The same tables, each shuffled so that the files of a shard form one sorted run.
+
+        Looking up a term, a value or an id then reads one file. The id is the last part of the order,
+        which lets the postings of a very common term fill several.
+        """
+        tables = {
+            name: rows.repartitionByRange(*placement(rows), *FILE_ORDER[name], ID) for name, rows in self.tables.items()
+        }
+        return Contents(tables, self.intake)
+
 
 def write_snapshot(
     documents: DataFrame,

@@ -23,7 +23,7 @@ from shardwright.operators.sharding import cluster_by_shard, shard_by_key
 from shardwright.runtime import in_parallel, new_work_path
 from shardwright.search.matching import with_term
 from shardwright.search.values import with_value
-from shardwright.sources.literals import local_table
+from shardwright.sources.literals import literal_map, local_table
 
 QUARTERS = "index_name string, months int, documents_in bigint, documents bigint, postings bigint, terms bigint"
 
@@ -94,9 +94,13 @@ def merge_monthly_indices(spark: SparkSession, data_dir: str) -> DataFrame:
         return local_table(spark, [], QUARTERS)
     merged = rewrites.consolidate(quarters, repository)
 
-    months = local_table(spark, [(name, len(group)) for name, group in quarters.items()], f"{INDEX} string, months int")
+    monthly = [snapshot for group in quarters.values() for snapshot in group]
+    quarter_of = literal_map({snapshot.index.name: name for name, group in quarters.items() for snapshot in group})
+    months = read_together(monthly, "shards").groupBy(quarter_of[F.col(INDEX)].alias(INDEX)).agg(
+        F.count_distinct(INDEX).cast("int").alias("months"), F.sum("n_docs").alias("documents_in")
+    )
     sizes = read_together(merged, "shards").groupBy(INDEX).agg(
-        F.sum("n_rows").alias("documents_in"), F.sum("n_docs").alias("documents"), F.sum("n_postings").alias("postings")
+        F.sum("n_docs").alias("documents"), F.sum("n_postings").alias("postings")
     )
     vocabulary = read_together(merged, "terms").groupBy(INDEX).agg(F.count_distinct("term").alias("terms"))
     totals = months.join(sizes, INDEX).join(vocabulary, INDEX, "left")

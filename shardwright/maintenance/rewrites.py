@@ -2,7 +2,8 @@
 
 Except in `reindex`, no existing text is analyzed again: postings and values follow their documents.
 Deletions and deliveries write only the shards that they change, and share the others with the old
-snapshot, unless the new one goes to another repository.
+snapshot, unless the new one goes to another repository. Every rewrite carries the rejects and the
+counts of the shard table forward, so a snapshot accounts for all rows that ever went into it.
 """
 
 from __future__ import annotations
@@ -16,86 +17,70 @@ from pyspark.sql import functions as F
 from shardwright.errors import InvalidRequest
 from shardwright.functions.hashing import shard_of
 from shardwright.index.build import to_documents, typed
-from shardwright.index.ledger import intake
+from shardwright.index.ledger import after_removal, earlier_losses, intake, together
 from shardwright.index.manifest import Manifest, Part
 from shardwright.index.repository import Repository
 from shardwright.index.snapshot import Snapshot, read_together
-from shardwright.index.writer import (
-    FILE_ORDER,
-    Contents,
-    index_contents,
-    stage_contents,
-    total_shards,
-    write_shards,
-    write_snapshot,
-)
+from shardwright.index.writer import Contents, index_contents, stage_contents, total_shards, write_shards
 from shardwright.names import ID, INDEX, ORIGIN, ROWS, SHARD, VERSION, document_key, placement
 from shardwright.operators.documents import text_of
 from shardwright.operators.lookup import Lookup
-from shardwright.operators.sharding import cluster_by_shard
 from shardwright.plans.mapping import Mapping
-from shardwright.plans.request import BuildRequest
+from shardwright.plans.request import BuildRequest, IndexSpec
 from shardwright.runtime import materialize
 from shardwright.sources.literals import literal_map
-from shardwright.sources.parquet import parquet_scan
+from shardwright.sources.parquet import files_fingerprint, parquet_scan
 
 # The tables whose rows belong to one document. Terms are counted anew from the postings.
 DOCUMENT_TABLES = ("postings", "values", "docs")
+CARRIED_TABLES = (*DOCUMENT_TABLES, "rejects")
 
 
 def delete_documents(snapshot: Snapshot, doomed: DataFrame, repository: Repository) -> Snapshot:
     """Stage a version of `snapshot` without the documents whose `_shard` and `_id` are given."""
     ids = Lookup(doomed.select(ID, SHARD))
-    kept = _without(snapshot, ids)
-    parts = _replace_shards(snapshot, ids.table, Contents(kept, intake(kept["docs"])), repository)
-    return repository.stage(Manifest.new(snapshot.index, parts, snapshot.manifest.input_schema))
+    parts = _replace_shards(snapshot, ids.table, _without(snapshot, ids, deleted=True), repository)
+    return _stage_successor(snapshot, snapshot.index, parts, repository)
 
 
 def apply_delivery(snapshot: Snapshot, request: BuildRequest, repository: Repository) -> Snapshot:
     """Stage a version of `snapshot` with a later delivery merged in.
 
     `request` is the snapshot's own request with the delivery as its paths. An accepted document
-    of the delivery replaces the one with its id in its shard, so the result equals a rebuild
-    from all paths. In the shards that it changes, the new rejects table holds only its rows.
+    of the delivery replaces the one with its id in its shard, so the result equals a rebuild from
+    all paths, rejects and counts included. A path whose very files were merged in before is skipped.
     """
     if replace(request.index, snapshot_name=snapshot.index.snapshot_name) != snapshot.index:
         raise InvalidRequest("a delivery must keep the index's name, type, shard count and mapping")
+    origin, merged = F.col(ORIGIN), snapshot.manifest.deliveries
+    rows = parquet_scan(snapshot.spark, request.paths, request.schema)
+    fingerprints = [files_fingerprint(snapshot.spark, [path]) for path in request.paths]
+    new = {number: fingerprint for number, fingerprint in enumerate(fingerprints) if fingerprint not in merged}
     last = snapshot.table("docs").agg(F.max(f"{VERSION}.delivery")).collect()[0][0] or 0
-    origin = F.col(ORIGIN)
-    rows = parquet_scan(snapshot.spark, request.paths, request.schema).withColumn(
-        ORIGIN, origin.withField("delivery", origin["delivery"] + (last + 1))
-    )
+    rows = rows.where(origin["delivery"].isin(list(new)))
+    rows = rows.withColumn(ORIGIN, origin.withField("delivery", origin["delivery"] + (last + 1)))
     with index_contents(to_documents(rows, request), [request.index], request.has_versions) as delivery:
-        kept = _without(snapshot, Lookup(delivery.tables["docs"].select(ID, SHARD)))
-        tables = {
-            name: kept[name].unionByName(added) if name in kept else added
-            for name, added in delivery.tables.items()
-        }
-        contents = Contents(kept | tables, intake(kept["docs"]).unionByName(delivery.intake))
-        parts = _replace_shards(snapshot, delivery.intake, contents, repository)
-    return repository.stage(Manifest.new(request.index, parts, request.schema))
+        kept = _without(snapshot, Lookup(delivery.tables["docs"].select(ID, SHARD)), deleted=False)
+        parts = _replace_shards(snapshot, delivery.intake, _combined(kept, delivery), repository)
+    return repository.stage(Manifest.new(request.index, parts, request.schema, [*merged, *new.values()]))
 
 
 def reindex(snapshot: Snapshot, mapping: Mapping, repository: Repository) -> Snapshot:
     """Stage the same documents under another mapping, from the sources that `snapshot` kept.
 
-    Ids, shards and versions stay. Documents that do not fit the new mapping become rejects.
+    Ids, shards and versions stay. Documents that do not fit the new mapping join the rejects.
     """
     index = replace(snapshot.index, mapping=mapping)
-    return write_snapshot(typed(snapshot.sources(), mapping), repository, index, snapshot.manifest.input_schema)
+    losses = Contents(_tables(snapshot, ["rejects"]), earlier_losses(snapshot.table("shards")))
+    with index_contents(typed(snapshot.sources(), mapping), [index]) as contents:
+        return _rewrite(snapshot, index, _combined(contents, losses), repository)
 
 
 def optimize(snapshot: Snapshot, repository: Repository) -> Snapshot:
-    """Stage the same index with each shard's sorted files merged into one sorted run.
-
-    After a build every file of a shard spans the whole alphabet. Afterwards the files cover separate
-    ranges, so looking up a term, a value or an id reads one of them. The id is the last part of the
-    order, which lets the postings of a very common term fill several files.
-    """
-    tables = _document_tables(snapshot)
-    merged = {name: rows.repartitionByRange(SHARD, *FILE_ORDER[name], ID) for name, rows in tables.items()}
-    contents = Contents(merged, intake(tables["docs"]))
-    return stage_contents(contents, repository, [snapshot.index], snapshot.manifest.input_schema)[0]
+    """Stage the same index with each shard's sorted files merged into one sorted run."""
+    tables = _tables(snapshot)
+    contents = Contents(tables, together(intake(tables["docs"]), earlier_losses(snapshot.table("shards"))))
+    return _rewrite(snapshot, snapshot.index, contents.merged(), repository)
 
 
 def reshard(
@@ -103,17 +88,18 @@ def reshard(
 ) -> tuple[Snapshot, DataFrame]:
     """Stage `snapshot` in `shard_count` shards keyed by `_id` or by a retrievable field.
 
-    Where copies of an id now meet in one shard, the newest survives. Also returns the moves: each
-    survivor's `_id`, new `_shard`, `old_shard` and `copies_dropped`.
+    Where copies of an id now meet in one shard, the newest survives. Rows that were rejected,
+    replaced or deleted earlier have no key any more, and are accounted for in their old shard modulo
+    the new count. Also returns the moves: each survivor's `_id`, new `_shard`, `old_shard` and
+    `copies_dropped`.
     """
     documents = snapshot.documents()
     if key not in documents.columns:
         raise InvalidRequest(f"field {key!r} is neither stored nor kept in the source")
     moves = _plan_moves(documents, SHARD, shard_of(text_of(documents, key), shard_count))
-    contents = _carry_out(moves, _document_tables(snapshot), SHARD, shard_count)
+    contents = _carry_out(moves, _tables(snapshot), snapshot.table("shards"), SHARD, F.col(SHARD) % shard_count)
     index = replace(snapshot.index, shard_count=shard_count)
-    (resharded,) = stage_contents(contents, repository, [index], snapshot.manifest.input_schema)
-    return resharded, moves.selectExpr(
+    return _rewrite(snapshot, index, contents.clustered(shard_count), repository), moves.selectExpr(
         ID, f"_target AS {SHARD}", f"{SHARD} AS old_shard", f"int({ROWS} - 1) AS copies_dropped"
     )
 
@@ -134,16 +120,32 @@ def consolidate(groups: dict[str, Sequence[Snapshot]], repository: Repository) -
     if any(layout != layouts[0] for layout in layouts):
         raise InvalidRequest("the indices to merge must have the same shard count and mapping")
 
-    filled = [name for name in DOCUMENT_TABLES if any(each.has(name) for each in sources)]
+    filled = [name for name in CARRIED_TABLES if any(each.has(name) for each in sources)]
     tables = {name: read_together(sources, name) for name in filled}
     indices = [replace(first.index, name=name, snapshot_name=name) for name in groups]
-    moves = _plan_moves(tables["docs"], INDEX, literal_map(targets)[F.col(INDEX)])
-    contents = _carry_out(moves, tables, INDEX, total_shards(indices))
-    return stage_contents(contents, repository, indices, first.manifest.input_schema)
+    target = literal_map(targets)[F.col(INDEX)]
+    moves = _plan_moves(tables["docs"], INDEX, target)
+    contents = _carry_out(moves, tables, read_together(sources, "shards"), INDEX, target)
+    return stage_contents(contents.clustered(total_shards(indices)), repository, indices, first.manifest.input_schema)
+
+
+def _tables(snapshot: Snapshot, names: Sequence[str] = CARRIED_TABLES) -> dict[str, DataFrame]:
+    return {name: snapshot.table(name) for name in names if snapshot.has(name)}
+
+
+def _combined(*parts: Contents) -> Contents:
+    names = dict.fromkeys(name for part in parts for name in part.tables)
+    tables = {name: together(*[part.tables[name] for part in parts if name in part.tables]) for name in names}
+    return Contents(tables, together(*[part.intake for part in parts]))
 
 
-def _document_tables(snapshot: Snapshot) -> dict[str, DataFrame]:
-    return {name: snapshot.table(name) for name in DOCUMENT_TABLES if snapshot.has(name)}
+def _stage_successor(snapshot: Snapshot, index: IndexSpec, parts: list[Part], repository: Repository) -> Snapshot:
+    return repository.stage(Manifest.new(index, parts, snapshot.manifest.input_schema, snapshot.manifest.deliveries))
+
+
+def _rewrite(snapshot: Snapshot, index: IndexSpec, contents: Contents, repository: Repository) -> Snapshot:
+    part = write_shards(contents, repository, [index], range(index.shard_count))
+    return _stage_successor(snapshot, index, [part], repository)
 
 
 def _replace_shards(snapshot: Snapshot, changes: DataFrame, contents: Contents, repository: Repository) -> list[Part]:
@@ -153,21 +155,18 @@ def _replace_shards(snapshot: Snapshot, changes: DataFrame, contents: Contents,
         changed &= {shard for (shard,) in changes.select(SHARD).distinct().collect()}
     parts = [replace(part, shards=part.shards - changed) for part in snapshot.manifest.parts if part.shards - changed]
     if changed:
-        parts.append(write_shards(contents.of_shards(changed), repository, [snapshot.index], changed))
+        rewritten = contents.of_shards(changed).clustered(len(changed))
+        parts.append(write_shards(rewritten, repository, [snapshot.index], changed))
     return parts
 
 
-def _without(snapshot: Snapshot, ids: Lookup) -> dict[str, DataFrame]:
-    """The snapshot's tables without the given documents.
-
-    If their ids are few enough to broadcast, each table is copied through without a shuffle.
-    """
-
-    def remove(table: DataFrame) -> DataFrame:
-        kept = ids.join(table, [ID, SHARD], how="left_anti")
-        return kept if ids.is_small else cluster_by_shard(kept, snapshot.index.shard_count)
-
-    return {name: remove(rows) for name, rows in _document_tables(snapshot).items()}
+def _without(snapshot: Snapshot, ids: Lookup, deleted: bool) -> Contents:
+    """The snapshot without the given documents, which are `deleted` or else about to be replaced."""
+    tables = {
+        name: ids.join(rows, [ID, SHARD], how="left_anti") if name in DOCUMENT_TABLES else rows
+        for name, rows in _tables(snapshot).items()
+    }
+    return Contents(tables, after_removal(snapshot.table("shards"), tables["docs"], deleted))
 
 
 def _plan_moves(docs: DataFrame, moved: str, target: Column) -> DataFrame:
@@ -182,11 +181,18 @@ def _plan_moves(docs: DataFrame, moved: str, target: Column) -> DataFrame:
     return materialize(survivors)
 
 
-def _carry_out(moves: DataFrame, tables: dict[str, DataFrame], moved: str, shard_count: int) -> Contents:
+def _carry_out(
+    moves: DataFrame, tables: dict[str, DataFrame], shards: DataFrame, moved: str, losses_go_to: Column
+) -> Contents:
+    """Move the documents as planned. The rejects and the earlier counts get `losses_go_to` in `moved`."""
+
     def arrive(rows: DataFrame) -> DataFrame:
         return rows.withColumn(moved, F.col("_target")).drop("_target")
 
-    def move(table: DataFrame) -> DataFrame:
-        return cluster_by_shard(arrive(table.join(moves.drop(ROWS), document_key(table))), shard_count)
+    def move(name: str, rows: DataFrame) -> DataFrame:
+        if name in DOCUMENT_TABLES:
+            return arrive(rows.join(moves.drop(ROWS), document_key(rows)))
+        return rows.withColumn(moved, losses_go_to)
 
-    return Contents({name: move(table) for name, table in tables.items()}, intake(arrive(moves)))
+    accounts = together(intake(arrive(moves)), move("shards", earlier_losses(shards)))
+    return Contents({name: move(name, rows) for name, rows in tables.items()}, accounts)

@@ -47,7 +47,19 @@ def folder(snapshot: Snapshot, table: str) -> Path:
 
 
 def contents(snapshot: Snapshot) -> dict[str, list[tuple]]:
-    """All that a reader can find in a snapshot, however it came to be."""
+    """All tables of a snapshot, however it came to be."""
+    rejects = rows(snapshot.table("rejects"), "_shard", "_id", "field", "raw_value", "reason")
+    return searchable(snapshot) | {"rejects": rejects, "shards": rows(snapshot.table("shards"))}
+
+
+def totals(snapshot: Snapshot) -> tuple:
+    """The rows that went into a snapshot, and how many were kept, rejected, replaced and deleted."""
+    counts = [f"sum(n_{name})" for name in ("rows", "docs", "rejected", "replaced", "deleted")]
+    return rows(snapshot.table("shards"), *counts)[0]
+
+
+def searchable(snapshot: Snapshot) -> dict[str, list[tuple]]:
+    """All that a search can find in a snapshot."""
     return {
         "docs": rows(snapshot.table("docs"), "_shard", "_id", "_version.sequence", "owner", "size", "_lengths.note"),
         "postings": rows(snapshot.table("postings"), "_shard", "_id", "field", "term", "tf", "positions", "length"),

@@ -45,7 +45,7 @@ def stopped_build(repository, monkeypatch):
 
 def test_a_build_writes_every_table_and_accounts_for_every_row(request_, repository):
     snapshot = build_index(request_, repository)
-    assert notes.contents(snapshot) == {
+    assert notes.searchable(snapshot) == {
         "docs": [
             (0, "", 6, None, -3, 0),
             (0, "N1", 7, "c", 7, 2),
@@ -136,7 +136,7 @@ def test_fields_may_be_named_like_the_columns_of_index_tables(request_, reposito
 def test_an_empty_input_can_be_published_and_restored(parquet_file, repository):
     build_index(notes.request(parquet_file([], notes.SCHEMA)), repository)
     assert repository.publish() == 0
-    assert not any(notes.contents(repository.restore("notes")).values())
+    assert not any(notes.searchable(repository.restore("notes")).values())
 
 
 def test_republishing_keeps_earlier_generations(request_, parquet_file, repository):
@@ -187,8 +187,6 @@ def test_a_restart_reuses_finished_steps_and_equals_an_undisturbed_build(request
     resumed, undisturbed = repository.restore("notes"), build_index(request_, repository)
     assert [part.folder in leftovers for part in resumed.manifest.parts] == [True, False]
     assert notes.contents(resumed) == notes.contents(undisturbed)
-    for name in ("rejects", "shards"):
-        assert rows(resumed.table(name)) == rows(undisturbed.table(name))
 
 
 def test_a_restart_begins_anew_if_the_input_has_changed(request_, parquet_file, repository, stopped_build):

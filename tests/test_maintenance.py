@@ -48,7 +48,7 @@ def test_merging_a_delivery_equals_a_rebuild_and_can_be_repeated(base, rebuilt,
     once = rewrites.apply_delivery(base, delivery, repository)
     twice = rewrites.apply_delivery(once, delivery, repository)
     assert notes.contents(once) == notes.contents(twice) == notes.contents(rebuilt)
-    assert rows(once.table("rejects"), "raw_value") == [("?",)]
+    assert rows(once.table("rejects"), "raw_value") == [("?",), ("many",)]
     with pytest.raises(InvalidRequest, match="must keep"):
         rewrites.apply_delivery(base, notes.request(*delivery.paths, source=True, shard_count=2), repository)
 
@@ -56,8 +56,10 @@ def test_merging_a_delivery_equals_a_rebuild_and_can_be_repeated(base, rebuilt,
 @pytest.mark.usefixtures("either_join")
 def test_deleting_removes_documents_from_every_table(base, repository):
     doomed = with_term(base, "note", "new").union(with_value(base, "size", 11))
-    remaining = notes.contents(rewrites.delete_documents(base, doomed, repository))
-    assert remaining == {name: [row for row in kept if row[0] != 1] for name, kept in notes.contents(base).items()}
+    remaining = rewrites.delete_documents(base, doomed, repository)
+    other_shards = {name: [row for row in kept if row[0] != 1] for name, kept in notes.searchable(base).items()}
+    assert notes.searchable(remaining) == other_shards and notes.totals(remaining) == (7, 4, 1, 1, 1)
+    assert notes.contents(rewrites.optimize(remaining, repository)) == notes.contents(remaining)
 
 
 def test_within_a_repository_unchanged_shards_are_shared(spark, base, build, parquet_file):
@@ -74,12 +76,14 @@ def test_within_a_repository_unchanged_shards_are_shared(spark, base, build, par
     repository.publish()
     restored = repository.restore("notes")
     assert rows(restored.documents(), "_shard", "_id") == [(0, ""), (0, "N1"), (1, "n1"), (1, "n3")]
-    assert rows(restored.table("rejects")) == []
+    assert rows(restored.table("rejects"), "raw_value") == [("many",)] and notes.totals(restored) == (9, 4, 1, 2, 2)
 
 
 def test_resharding_equals_a_build_with_the_new_key(base, build, repository):
     resharded, moves = rewrites.reshard(base, "_id", 11, repository)
-    assert notes.contents(resharded) == notes.contents(build(notes.NOTES, shard_count=11, partition_field="id"))
+    direct = build(notes.NOTES, shard_count=11, partition_field="id")
+    assert notes.searchable(resharded) == notes.searchable(direct) and notes.totals(resharded) == notes.totals(direct)
+    assert rows(resharded.table("rejects"), "raw_value") == [("many",)]
     assert rows(moves.where("copies_dropped > 0"), "_id", "old_shard", "copies_dropped") == [("n1", 2, 1)]
     with pytest.raises(InvalidRequest, match="same shard count"):
         inspection.diff_snapshots(base, resharded, ["size"])
@@ -105,6 +109,7 @@ def test_reindexing_starts_from_the_values_as_they_were_sent(base, repository):
     reindexed = rewrites.reindex(base, changed, repository)
     assert rows(reindexed.documents(), "size") == [(None,), (-3.0,), (7.0,), (11.9,), (12.0,)]
     assert rows(with_term(reindexed, "owner", "b"), "_id") == [("n1",), ("n2",)]
+    assert rows(reindexed.table("rejects"), "raw_value") == [("many",)] and notes.totals(reindexed) == notes.totals(base)
 
 
 def test_what_was_not_kept_cannot_be_used(rebuilt, repository, tmp_path):
