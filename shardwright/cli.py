@@ -104,7 +104,7 @@ def _parser() -> argparse.ArgumentParser:
     command("publish", _publish, locations, "publish all staged builds")
     command("verify", _verify, published, "check a published index")
     command("optimize", _optimize, published, "stage a copy of an index with its files merged")
-    export = command("export", _export, published, "write an index's documents as JSON lines")
+    export = command("export", _export, published, "write an index's documents as bulk requests")
     export.add_argument("--output", required=True, help="a folder that does not exist yet")
     return parser
 

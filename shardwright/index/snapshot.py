@@ -18,7 +18,7 @@ from shardwright.names import BODY, GENERATED_ID, ID, INDEX, SHARD, SOURCE, VERS
 from shardwright.operators.documents import document_json
 from shardwright.operators.inversion import retrievable_fields
 from shardwright.plans.request import IndexSpec
-from shardwright.sources.json_lines import write_records
+from shardwright.sources.json_lines import write_bulk_requests
 from shardwright.sources.literals import local_table
 
 # Tables that are not written when the mapping leaves nothing to put in them.
@@ -72,9 +72,14 @@ class Snapshot:
         return docs.select(ID, SHARD, VERSION, GENERATED_ID, body)
 
     def export(self, path: str) -> DataFrame:
-        """Write the sources as JSON lines, for loading into a search cluster, and return them as read back."""
-        records = document_json(self.sources().drop(VERSION), self.index.name, self.index.document_type)
-        return write_records(records, path)
+        """Write the sources as bulk requests for a search cluster, and return them as read back.
+
+        Of an id that lives in several shards only the newest copy is written, so the files can be
+        loaded in any order.
+        """
+        records = document_json(self.sources(), self.index.name, self.index.document_type)
+        newest = records.groupBy(INDEX, "_type", ID).agg(F.max_by(SOURCE, VERSION).alias(SOURCE))
+        return write_bulk_requests(newest, path)
 
 
 def read_together(

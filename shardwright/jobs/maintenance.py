@@ -133,7 +133,7 @@ def rebuild_text_from_postings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def export_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Export an index of the articles as JSON lines for a search cluster, and parse the lines back."""
+    """Export an index of the articles as bulk requests for a search cluster, and parse them back."""
     fields = {"title": text(), "published_on": exact("date"), "view_count": exact("long")}
     request = indices.articles(data_dir, indices.mapping(fields, source=True))
     exported = build_index(request, new_repository(spark)).export(new_work_path(spark, "export"))

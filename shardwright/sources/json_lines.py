@@ -5,7 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shardwright.names import SOURCE, column
+from shardwright.names import ID, INDEX, SOURCE, column
+
+# JSON allows a space after a value. Only source lines have one, so that a reader can keep each pair together.
+END_OF_PAIR = " \n"
 
 
 def write_records(records: DataFrame, path: str) -> DataFrame:
@@ -19,3 +22,18 @@ def write_records(records: DataFrame, path: str) -> DataFrame:
     records.select(line).write.text(path)
     reader = records.sparkSession.read.schema(records.schema)
     return reader.json(path, mode="FAILFAST", lineSep="\n")
+
+
+def write_bulk_requests(records: DataFrame, path: str) -> DataFrame:
+    """Write the result of `document_json` as bodies of bulk requests, and return it as read back.
+
+    Each record is an action line with its index, type and id, and then a line with its source.
+    """
+    address = [INDEX, "_type", ID]
+    action = F.to_json(F.struct(F.struct(*address).alias("index")))
+    records.select(F.concat_ws("\n", action, SOURCE)).write.text(path, lineSep=END_OF_PAIR)
+
+    lines = F.split("value", "\n", 2)
+    parsed = F.from_json(lines[0], f"index {records.select(address).schema.simpleString()}")["index"]
+    pairs = records.sparkSession.read.text(path, lineSep=END_OF_PAIR)
+    return pairs.select(*[parsed[name].alias(name) for name in address], lines[1].alias(SOURCE))

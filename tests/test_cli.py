@@ -46,7 +46,7 @@ def test_build_publish_verify_export_and_optimize(run, build, tmp_path):
     assert run("verify", "--index-name", "notes") == (0, built)
 
     assert run("export", "--index-name", "notes", "--output", str(tmp_path / "lines")) == (0, built)
-    assert sum(len(file.read_bytes().splitlines()) for file in tmp_path.glob("lines/part-*")) == 5
+    assert sum(len(file.read_bytes().splitlines()) for file in tmp_path.glob("lines/part-*")) == 8
 
     status, optimized = run("optimize", "--index-name", "notes")
     assert status == 0 and optimized["documents"] == 5 and optimized["index_id"] != built["index_id"]

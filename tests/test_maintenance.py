@@ -3,12 +3,13 @@
 import json
 from collections import defaultdict
 from dataclasses import replace
-from itertools import pairwise
+from datetime import UTC, datetime
+from itertools import batched, pairwise
 
 import pyarrow.parquet as pq
 import pytest
 
-from shardwright import InvalidRequest, Repository, build_index
+from shardwright import IndexSpec, InvalidRequest, Repository, build_index, save_documents
 from shardwright.jobs.indices import exact, mapping, text
 from shardwright.maintenance import compaction, inspection, rewrites
 from shardwright.search.matching import with_term
@@ -121,10 +122,26 @@ def test_what_was_not_kept_cannot_be_used(rebuilt, repository, tmp_path):
         rewrites.reshard(rebuilt, "note", 2, repository)
 
 
-def test_an_export_holds_the_sources_of_the_surviving_documents(base, tmp_path):
-    exported = rows(base.export(str(tmp_path / "export")), "_id", "_source")
-    survivors = [notes.NOTES[place][1:] for place in (5, 6, 1, 3, 4)]
-    assert [(name, *json.loads(source).values()) for name, source in exported] == survivors
+def replayed(folder) -> list[tuple]:
+    """What a bulk loader would index from the files in a folder."""
+    lines = [json.loads(line) for file in folder.glob("part-*") for line in file.read_bytes().splitlines()]
+    return sorted(((*action["index"].values(), source) for action, source in batched(lines, 2)), key=str)
+
+
+def test_an_export_holds_the_newest_source_of_each_id(base, tmp_path):
+    exported = rows(base.export(str(tmp_path / "export")))
+    newest = [notes.NOTES[place][1:] for place in (5, 6, 3, 4)]
+    expected = [("notes", "note", name, dict(zip(notes.FIELDS, fields))) for name, *fields in newest]
+    assert replayed(tmp_path / "export") == [(*address, json.loads(source)) for *address, source in exported] == expected
+
+
+def test_an_export_writes_dates_in_utc_and_keeps_nulls_and_any_id(table, repository, tmp_path):
+    name, moment = 'a "b" \n\\ 😀', datetime(1969, 12, 31, 23, 59, 59, 250_000, tzinfo=UTC)
+    documents = table([(name, moment, moment.date(), None)], "name string, at timestamp, day date, unset double")
+    index = IndexSpec("days", "day", "first", 3, mapping({}, source=True))
+    save_documents(documents, repository, index, id_field="name").export(str(tmp_path / "export"))
+    source = {"at": "1969-12-31T23:59:59.250Z", "day": "1969-12-31", "unset": None}
+    assert replayed(tmp_path / "export") == [("days", "day", name, source)]
 
 
 def test_optimizing_leaves_files_with_separate_ranges_of_terms(build, repository, configure):
