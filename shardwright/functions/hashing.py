@@ -1,4 +1,4 @@
-"""Hashes that decide a document's shard and stand in for a missing id."""
+"""Hashes that decide a document's shard and a term's bucket, and stand in for a missing id."""
 
 from __future__ import annotations
 
@@ -7,6 +7,8 @@ from collections.abc import Iterable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+TERM_BUCKETS = 1 << 16
+
 
 def key_hash(key: Column) -> Column:
     """Java's `String.hashCode` of a text key. Null hashes to 0.
@@ -22,6 +24,11 @@ def shard_of(key: Column, shard_count: int) -> Column:
     return F.pmod(key_hash(key), F.lit(shard_count))
 
 
+def term_bucket(term: Column | str) -> Column:
+    """One of a fixed number of buckets, so that a filter on any number of terms has a bounded size."""
+    return F.pmod(F.hash(term), F.lit(TERM_BUCKETS))
+
+
 def content_id(texts: Iterable[Column]) -> Column:
     """The hex SHA-1 of the texts run together, with null as ''.
 

@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 
 from shardwright.errors import IncompleteSnapshot, InvalidRequest
 from shardwright.index.manifest import Manifest, Part
-from shardwright.names import BODY, GENERATED_ID, ID, INDEX, SHARD, SOURCE, VERSION, in_shards
+from shardwright.names import BODY, GENERATED_ID, ID, INDEX, SHARD, SOURCE, TERM_BUCKET, VERSION, in_shards
 from shardwright.operators.documents import document_json
 from shardwright.operators.inversion import retrievable_fields
 from shardwright.plans.request import IndexSpec
@@ -24,8 +24,8 @@ from shardwright.sources.literals import local_table
 # Tables that are not written when the mapping leaves nothing to put in them.
 _KEY = f"{ID} string, {SHARD} int, field string"
 OPTIONAL_TABLES = {
-    "postings": f"{_KEY}, term string, tf bigint, positions array<int>, length int",
-    "terms": f"{SHARD} int, field string, term string, doc_freq bigint, total_tf bigint",
+    "postings": f"{_KEY}, term string, tf bigint, positions array<int>, length int, {TERM_BUCKET} int",
+    "terms": f"{SHARD} int, field string, term string, doc_freq bigint, total_tf bigint, {TERM_BUCKET} int",
     "values": f"{_KEY}, v_long bigint, v_double double, v_string string",
     "rejects": f"{_KEY}, raw_value string, reason string",
 }

@@ -11,12 +11,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from shardwright.functions.hashing import term_bucket
 from shardwright.index import ledger
 from shardwright.index.manifest import Manifest, Part
 from shardwright.index.repository import Repository
 from shardwright.index.screening import write_by_outcome
 from shardwright.index.snapshot import Snapshot
-from shardwright.names import BODY, ERRORS, ID, INDEX, SHARD, VERSION, in_shards, placement
+from shardwright.names import BODY, ERRORS, ID, INDEX, SHARD, TERM_BUCKET, VERSION, in_shards, placement
 from shardwright.operators import inversion
 from shardwright.operators.sharding import cluster_by_shard, upsert_by_shard
 from shardwright.operators.validation import reject_invalid
@@ -26,8 +27,8 @@ from shardwright.sources.parquet import write_table
 
 # The order of the rows within each file, by which lookups skip most of it.
 FILE_ORDER = {
-    "postings": ("term", "field"),
-    "terms": ("term", "field"),
+    "postings": (TERM_BUCKET, "term", "field"),
+    "terms": (TERM_BUCKET, "term", "field"),
     "values": ("field", *inversion.VALUE_COLUMNS),
     "docs": (ID,),
     "rejects": (VERSION,),
@@ -66,7 +67,8 @@ class Contents:
         which lets the postings of a very common term fill several.
         """
         tables = {
-            name: rows.repartitionByRange(*placement(rows), *FILE_ORDER[name], ID) for name, rows in self.tables.items()
+            name: _with_order(name, rows).repartitionByRange(*placement(rows), *FILE_ORDER[name], ID)
+            for name, rows in self.tables.items()
         }
         return Contents(tables, self.intake)
 
@@ -146,7 +148,7 @@ def _write_tables(tables: dict[str, DataFrame], path: str, shards: int) -> dict[
     written = {}
 
     def write(name: str, rows: DataFrame) -> None:
-        written[name] = write_table(rows, f"{path}/{name}", FILE_ORDER[name])
+        written[name] = write_table(_with_order(name, rows), f"{path}/{name}", FILE_ORDER[name])
         if name == "postings":
             terms = inversion.term_dictionary(written[name])
             write("terms", cluster_by_shard(terms, shards, split_by="term"))
@@ -155,6 +157,11 @@ def _write_tables(tables: dict[str, DataFrame], path: str, shards: int) -> dict[
     return written
 
 
+def _with_order(name: str, rows: DataFrame) -> DataFrame:
+    """A table with all the columns of its `FILE_ORDER`."""
+    return rows.withColumn(TERM_BUCKET, term_bucket("term")) if TERM_BUCKET in FILE_ORDER[name] else rows
+
+
 def _listed(docs: DataFrame, indices: Sequence[IndexSpec], shards: Collection[int]) -> DataFrame:
     """Every shard that `docs` may have rows in, under the same columns."""
     numbers = docs.sparkSession.range(0, indices[0].shard_count, numPartitions=1)

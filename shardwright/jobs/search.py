@@ -48,10 +48,11 @@ def search_routed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten newest hits of each search that names a site, from that site's shard alone."""
     stored = {"site": unindexed("string"), "published_on": unindexed("date"), "title": unindexed("string")}
     index = _index(spark, data_dir, mapping({"body": text()} | stored), shard_count=8)
-    hits = matching.match_routed(index, "body", _searches(spark, data_dir), "site", ["published_on", "title"])
-    hits = hits.select("search_id", shard(), numeric_id("article_id"), "published_on", "title")
+    hits = matching.match_routed(index, "body", _searches(spark, data_dir), "site", ["published_on"])
+    hits = hits.select("search_id", ID, SHARD, numeric_id("article_id"), "published_on")
     newest = top_k(hits, ["search_id"], [F.desc_nulls_last("published_on"), "article_id"], PAGE_SIZE, "hit_rank")
-    return newest.select("search_id", "hit_rank", "shard", "article_id", "published_on", "title")
+    titled = matching.fetch_fields(newest, index, ["title"])
+    return titled.select("search_id", "hit_rank", shard(), "article_id", "published_on", "title")
 
 
 def search_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,16 +63,13 @@ def search_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
     cells = (
         values.attach_values(index.table("docs").select(ID, SHARD), index, slots)
         .groupBy(F.col("site").alias("label"), F.col("view_count").alias("amount"))
-        .agg(F.count("*").alias("articles"), F.max("published_on").alias("newest"))
+        .agg(F.count("*").alias("hits"), day_of_millis(F.max("published_on")).alias("newest"))
+        .selectExpr("*", "amount AS lowest_views", "amount AS highest_views")
     )
     searches = _searches(spark, data_dir)
     filters = searches.selectExpr("search_id", "site AS label", "min_views AS low", "max_views AS high")
-    found = values.match_filters(cells, filters).groupBy("search_id").agg(
-        F.sum("articles").alias("hits"),
-        F.min("amount").alias("lowest_views"),
-        F.max("amount").alias("highest_views"),
-        day_of_millis(F.max("newest")).alias("newest"),
-    )
+    totals = {"hits": F.sum, "lowest_views": F.min, "highest_views": F.max, "newest": F.max}
+    found = values.range_totals(cells, filters, "search_id", **totals)
     return filters.select("search_id").join(found, "search_id", "left").fillna({"hits": 0})
 
 

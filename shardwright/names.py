@@ -20,6 +20,7 @@ ERRORS = "_errors"  # Why the document cannot be indexed; empty if it can.
 BODY = "_body"  # The fields as a map, for documents that have no fixed schema.
 SOURCE = "_source"  # The body as it was before the mapping typed it.
 LENGTHS = "_lengths"  # Token count of each analyzed field.
+TERM_BUCKET = "_bucket"  # A hash of a term, by which its rows are ordered and found in a file.
 CATCH_ALL = "_all"  # All field values as one text.
 
 # Attached to source rows, before these become documents.

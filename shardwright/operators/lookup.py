@@ -3,27 +3,25 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shardwright.names import column
+from shardwright.operators.skew import salted_join
 from shardwright.runtime import materialize
 
 BROADCAST_BYTES_SETTING = "spark.shardwright.broadcastBytes"
 BROADCAST_BYTES = 64 * 1024 * 1024
 BYTES_PER_VALUE = 16
-MAX_PUSHED_ROWS = 1000
-SALTS = 16
 
 
 class Lookup:
     """The usually small side of one or more joins, computed once and measured.
 
     It is broadcast if it is within `spark.shardwright.broadcastBytes`. Otherwise the joins
-    shuffle, and are salted so that a hot key of the large side is shared between tasks.
+    shuffle, and each hot key of the large side is shared between as many tasks as it can fill.
     """
 
     def __init__(self, table: DataFrame):
@@ -44,24 +42,11 @@ class Lookup:
             return large.join(F.broadcast(self.table), list(on), how)
         if salt_by is None:
             return large.join(self.table, list(on), how)
-        copies = self.table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
-        salted = large.withColumn("_salt", F.pmod(F.hash(salt_by), F.lit(SALTS)))
-        return salted.join(copies, [*on, "_salt"], how).drop("_salt")
+        return salted_join(large, self.table, on, salt_by, how)
 
-    def narrow(self, large: DataFrame, on: Sequence[str]) -> DataFrame:
-        """Drop rows of `large` that cannot join, by a filter that reaches its Parquet scan.
-
-        This is only a shortcut: with many keys `large` stays whole, and the join does the work.
-        """
-        if self.is_small and self.row_count <= MAX_PUSHED_ROWS:
-            for name in on:
-                keys = {row[name] for row in self._rows} - {None}
-                large = large.where(column(name).isin(sorted(keys)))
-        return large
-
-    @cached_property
-    def _rows(self) -> list[Row]:
-        return self.table.collect()
+    def distinct_values(self, key: Column | str) -> list:
+        """The values of a key whose domain is bounded, such as a shard, to filter a scan by."""
+        return [value for (value,) in self.table.select(key).dropna().distinct().collect()]
 
 
 def _bytes(field: T.StructField) -> Column:

@@ -7,8 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shardwright.functions.hashing import term_bucket
 from shardwright.index.snapshot import Snapshot
-from shardwright.names import ID, SHARD, column, present
+from shardwright.names import ID, SHARD, TERM_BUCKET, column, in_shards, is_among, present
 from shardwright.operators.lookup import Lookup
 from shardwright.operators.sharding import shard_by_key
 
@@ -22,10 +23,14 @@ def query_terms(snapshot: Snapshot, field: str, searches: DataFrame, *keep: str)
 def look_up(snapshot: Snapshot, table: str, field: str, terms: Lookup) -> DataFrame:
     """The rows of 'postings' or 'terms' for the given terms, joined to them.
 
-    If the terms carry a `_shard`, each is looked up in that shard only.
+    However many terms there are, the scan reads only their buckets. If they carry a `_shard`, it reads
+    only those shards, and each term is looked up in its own.
     """
+    in_buckets = is_among(TERM_BUCKET, terms.distinct_values(term_bucket("term")))
+    rows = snapshot.table(table).where((F.col("field") == field) & in_buckets).drop(TERM_BUCKET)
     keys = present(terms.table, SHARD, "term")
-    rows = terms.narrow(snapshot.table(table).where(F.col("field") == field), keys)
+    if SHARD in keys:
+        rows = rows.where(in_shards(terms.distinct_values(SHARD)))
     return terms.join(rows, keys, salt_by=ID if ID in rows.columns else SHARD)
 
 
@@ -66,8 +71,8 @@ def match_all(snapshot: Snapshot, field: str, searches: DataFrame) -> DataFrame:
 def match_phrase(snapshot: Snapshot, field: str, searches: DataFrame) -> DataFrame:
     """The documents that hold the terms of `query_text` side by side, how often, and where first.
 
-    Each occurrence of a term votes for the position at which the phrase would have to start. A
-    start with one vote per word is a match, so positions are never paired with one another.
+    Only in a document that has all the words are their positions shifted to where the phrase would
+    have to start, and intersected. Positions never become rows.
     """
     tokens = snapshot.index.mapping.analyzer_of(field).tokens(F.col("query_text"))
     words = searches.select("search_id", tokens.alias("phrase")).selectExpr(
@@ -75,12 +80,13 @@ def match_phrase(snapshot: Snapshot, field: str, searches: DataFrame) -> DataFra
     )
     return (
         _by_document(look_up(snapshot, "postings", field, Lookup(words)))
-        .withColumn("position", F.explode("positions"))
-        .groupBy("search_id", ID, SHARD, "needed", F.expr("position - place AS start"))
-        .count()
-        .where("count = needed")
-        .groupBy("search_id", ID, SHARD)
-        .agg(F.count("*").alias("occurrences"), F.min("start").alias("first_position"))
+        .groupBy("search_id", ID, SHARD, "needed")
+        .agg(F.collect_list(F.struct("place", "positions")).alias("words"))
+        .where("size(words) = needed")
+        .withColumn("starts", F.expr("transform(words, word -> transform(word.positions, at -> at - word.place))"))
+        .withColumn("starts", F.expr("reduce(slice(starts, 2, needed), starts[0], (a, b) -> array_intersect(a, b))"))
+        .selectExpr("search_id", ID, SHARD, "bigint(size(starts)) AS occurrences", "array_min(starts) AS first_position")
+        .where("occurrences > 0")
     )
 
 
@@ -90,18 +96,26 @@ def match_routed(
     """`match_any` among the documents whose stored field `key` equals the search's column `key`.
 
     The index must be sharded by that field. Each search then consults its own shard alone, and
-    shards that no search needs are not read. The stored fields in `fetch` come with the hits.
+    shards that no search needs are not read. The stored fields in `fetch` come with all hits, so name
+    only those that rank them, and get the others for the best hits with `fetch_fields`.
     """
     routed = shard_by_key(searches.where(column(key).isNotNull()), key, snapshot.index.shard_count)
     terms = Lookup(query_terms(snapshot, field, routed, key, SHARD))
     hits = _by_document(look_up(snapshot, "postings", field, terms), key)
-    documents = terms.narrow(snapshot.documents(), [SHARD]).select(ID, SHARD, key, *fetch)
+    documents = snapshot.documents().where(in_shards(terms.distinct_values(SHARD))).select(ID, SHARD, key, *fetch)
     return hits.select("search_id", ID, SHARD, key).distinct().join(documents, [ID, SHARD, key])
 
 
+def fetch_fields(hits: DataFrame, snapshot: Snapshot, fields: Sequence[str]) -> DataFrame:
+    """Add retrievable fields to hits. Only the shards that have a hit are read."""
+    wanted = Lookup(hits)
+    documents = snapshot.documents().where(in_shards(wanted.distinct_values(SHARD)))
+    return wanted.join(documents.select(ID, SHARD, *map(column, fields)), [ID, SHARD])
+
+
 def with_term(snapshot: Snapshot, field: str, term: str) -> DataFrame:
     """The `_id` and `_shard` of the documents whose analyzed `field` holds `term`."""
-    postings = snapshot.table("postings")
+    postings = snapshot.table("postings").where(F.col(TERM_BUCKET) == term_bucket(F.lit(term)))
     return postings.where((F.col("field") == field) & (F.col("term") == term)).select(ID, SHARD)
 
 

@@ -8,10 +8,14 @@ from pyspark.sql import functions as F
 from shardwright.functions.text import never_null
 from shardwright.index.snapshot import Snapshot
 from shardwright.names import ID, SHARD
-from shardwright.operators.lookup import Lookup
+from shardwright.operators.ordering import Aggregate
 
-# A bigint's band is its signed length in bits. Documents without a value have a band of their own.
-LOWEST_BAND, HIGHEST_BAND, NO_VALUE_BAND = -63, 63, 64
+# Amounts are summed in aligned spans of 1, 16, 256, ... values. Span n of a shift holds the amounts
+# that give n when shifted right by it. The rows without an amount have a span of their own.
+SPAN_BITS = 4
+SHIFTS = list(range(0, 64, SPAN_BITS))
+NO_AMOUNT_SHIFT = -1
+LOWEST, HIGHEST = -(2**63), 2**63 - 1
 
 
 def with_value(snapshot: Snapshot, field: str, value: str | int | float) -> DataFrame:
@@ -25,47 +29,32 @@ def with_value(snapshot: Snapshot, field: str, value: str | int | float) -> Data
 def attach_values(documents: DataFrame, snapshot: Snapshot, slots: dict[str, str]) -> DataFrame:
     """Add exact fields as columns to rows that have an `_id` and a `_shard`.
 
-    `slots` names, for each field, the value column that holds it. All joins are on the same key,
-    so `documents` is shuffled at most once.
+    `slots` names, for each field, the value column that holds it. The values are read in one scan.
     """
-    values = snapshot.table("values")
-    for field, slot in slots.items():
-        one_field = values.where(F.col("field") == field).select(ID, SHARD, F.col(slot).alias(field))
-        documents = documents.join(one_field, [ID, SHARD], "left")
-    return documents
+    picked = [F.max(F.when(F.col("field") == field, F.col(slot))).alias(field) for field, slot in slots.items()]
+    values = snapshot.table("values").where(F.col("field").isin(list(slots)))
+    return documents.join(values.groupBy(ID, SHARD).agg(*picked), [ID, SHARD], "left")
 
 
-def match_filters(rows: DataFrame, filters: DataFrame) -> DataFrame:
-    """Join rows with a `label` and a bigint `amount` to the filters that they pass.
+def range_totals(rows: DataFrame, filters: DataFrame, key: str, **totals: Aggregate) -> DataFrame:
+    """For each filter that some row passes: its `key`, and each column in `totals` aggregated over those rows.
 
-    A filter has a `label` that must be equal, and the inclusive bounds `low` and `high`. Null in a
-    filter sets no condition; null in a row fails any condition that is set. Sum up rows with the
-    same label and amount first.
+    Rows have a `label` and a bigint `amount`. A filter has a `label` that must be equal, and the
+    inclusive bounds `low` and `high`. Null in a filter sets no condition; null in a row fails any
+    condition that is set. The aggregates must be such as `sum` or `max`, which apply to their own results.
 
-    So that this is an equi-join, each filter is listed under the bands of magnitude that its range
-    touches, and each row under its band, once with its label and once for filters without one.
+    Any range is made of a few hundred aligned spans at most. Rows are totalled by span, and a filter
+    adds up its spans, so filters are never paired with rows.
     """
-    unbounded = F.isnull("low") & F.isnull("high")
-    first = F.coalesce(_band(F.col("low")), F.lit(LOWEST_BAND))
-    last = F.coalesce(_band(F.col("high")), F.when(unbounded, NO_VALUE_BAND).otherwise(HIGHEST_BAND))
+    span, aggregates = ["_scope", "_shift", "_span"], [aggregate(name).alias(name) for name, aggregate in totals.items()]
     own_label, any_label = never_null(F.col("label")), never_null(F.lit(None))
-    listed = (
-        filters.where("coalesce(low <= high, true)")
-        .withColumn("_scope", own_label)
-        .withColumn("_band", F.explode(F.sequence(first, last)))
-        .drop("label")
-    )
-    keyed = rows.select(
-        "*",
-        F.coalesce(_band(F.col("amount")), F.lit(NO_VALUE_BAND)).alias("_band"),
-        F.explode(F.array_distinct(F.array(any_label, own_label))).alias("_scope"),
-    )
-    return (
-        Lookup(listed)
-        .join(keyed, ["_scope", "_band"], salt_by="amount")
-        .where("(low IS NULL OR amount >= low) AND (high IS NULL OR amount <= high)")
-        .drop("_scope", "_band")
+    spans = _spans_of(filters.withColumn("_scope", own_label)).select(key, *span)
+    in_spans = (
+        rows.withColumn("_scope", F.explode(F.array_distinct(F.array(any_label, own_label))))
+        .withColumn("_shift", F.explode(F.when(F.isnull("amount"), F.lit([NO_AMOUNT_SHIFT])).otherwise(F.lit(SHIFTS))))
+        .withColumn("_span", F.expr("coalesce(shiftright(amount, _shift), 0)"))
     )
+    return spans.join(in_spans.groupBy(span).agg(*aggregates), span).groupBy(key).agg(*aggregates)
 
 
 def facet_counts(hits: DataFrame, facets: dict[str, Column], *measures: Column) -> DataFrame:
@@ -78,5 +67,22 @@ def facet_counts(hits: DataFrame, facets: dict[str, Column], *measures: Column)
     )
 
 
-def _band(amount: Column) -> Column:
-    return F.when(amount >= 0, F.length(F.bin(amount))).otherwise(-F.length(F.bin(F.bitwise_not(amount))))
+def _spans_of(filters: DataFrame) -> DataFrame:
+    """The spans that lie within each filter's range while the next larger ones do not."""
+
+    def within(span: str, shift: str) -> str:
+        first = f"shiftleft({span}, {shift})"
+        return f"({first} >= low AND ({first} | ~shiftleft(-1L, {shift})) <= high)"
+
+    last = (1 << SPAN_BITS) - 1
+    near_ends = [f"sequence(shiftright({end}, _shift) & ~{last}, shiftright({end}, _shift) | {last})" for end in ("low", "high")]
+    parent_within = within(f"shiftright(_span, {SPAN_BITS})", f"_shift + {SPAN_BITS}")
+    of_amounts = (
+        filters.withColumns({"low": F.coalesce("low", F.lit(LOWEST)), "high": F.coalesce("high", F.lit(HIGHEST))})
+        .withColumn("_shift", F.explode(F.lit(SHIFTS)))
+        .withColumn("_span", F.explode(F.array_union(*map(F.expr, near_ends))))
+        .where("_span BETWEEN shiftright(low, _shift) AND shiftright(high, _shift)")
+        .where(f"{within('_span', '_shift')} AND (_shift = {SHIFTS[-1]} OR NOT {parent_within})")
+    )
+    unbounded = filters.where("low IS NULL AND high IS NULL")
+    return of_amounts.unionByName(unbounded.withColumns({"_shift": F.lit(NO_AMOUNT_SHIFT), "_span": F.lit(0)}))

@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shardwright.index.build import to_documents
-from shardwright.index.writer import FILE_ORDER
 from shardwright.names import ID, ROWS, SHARD, VERSION, column
 from shardwright.operators.documents import upsert_by_id
 from shardwright.operators.inversion import text_postings
@@ -67,7 +66,7 @@ class TermDictionary(StreamingJob):
         self._request = request
         self._time_field = time_field
         by_shard = partial(cluster_by_shard, shard_count=request.index.shard_count)
-        by_term = FILE_ORDER["terms"]
+        by_term = ["term", "field"]
         self.seen = RollingTable(spark, f"{root}/seen", cluster=by_shard, order=[ID])
         self.rejects = RollingTable(spark, f"{root}/rejects", cluster=partial(by_shard, split_by=VERSION))
         self.postings = RollingTable(spark, f"{root}/postings", cluster=by_shard, order=by_term)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from dataclasses import replace
 from pathlib import Path
 
+import pyarrow.parquet as pq
 from pyspark.sql.types import StructType
 
 from shardwright import BuildRequest, IndexSpec, Snapshot
@@ -46,6 +47,11 @@ def folder(snapshot: Snapshot, table: str) -> Path:
     return Path(snapshot.root, part.folder, table)
 
 
+def term_order(file: Path) -> list[tuple]:
+    """The keys by which the rows of a postings file are ordered."""
+    return list(zip(*pq.ParquetFile(file).read(["_bucket", "term"]).to_pydict().values()))
+
+
 def contents(snapshot: Snapshot) -> dict[str, list[tuple]]:
     """All tables of a snapshot, however it came to be."""
     rejects = rows(snapshot.table("rejects"), "_shard", "_id", "field", "raw_value", "reason")

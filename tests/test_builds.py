@@ -6,7 +6,6 @@ from dataclasses import replace
 from datetime import UTC, datetime
 from pathlib import Path
 
-import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql.types import StructType
@@ -98,7 +97,7 @@ def test_many_shards_get_one_sorted_file_each(parquet_file, repository):
     assert len(sizes) == 512 and {shard for shard, size in sizes.items() if size} == used
     for shard in used:
         (file,) = notes.folder(snapshot, "postings").glob(f"_shard={shard}/*.parquet")
-        terms = pq.ParquetFile(file).read()["term"].to_pylist()
+        terms = notes.term_order(file)
         assert terms == sorted(terms)
 
 

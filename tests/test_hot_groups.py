@@ -1,7 +1,7 @@
 """The operators that keep a hot key from landing in one task give the same results as the simple way."""
 
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import pytest
 from pyspark.sql import Window
@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from shardwright.operators import ordering
 from shardwright.operators.components import connected_components
 from shardwright.operators.lookup import Lookup
+from shardwright.operators.skew import salted_join
 from tests.comparison import plan, rows
 
 
@@ -47,10 +48,19 @@ def test_group_totals_equal_a_window_and_spread_the_hot_group(skewed, configure)
 def test_lookup_joins_like_a_plain_join(table, skewed, either_join, how):
     small = table([(0, "a"), (0, "b"), (7, "c"), (None, "d"), (999, "e")], "key bigint, label string")
     joined = Lookup(small).join(skewed, ["key"], salt_by="id", how=how)
-    assert ("Broadcast" in plan(joined)) == (either_join == "broadcast")
+    assert ("SortMergeJoin" in plan(joined)) == (either_join == "shuffled")
     assert rows(joined) == rows(skewed.join(small, ["key"], how))
 
 
+def test_a_hot_key_is_split_by_its_size_and_no_other_key_is(spark, skewed, configure):
+    configure("spark.sql.adaptive.enabled", "false")
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    configure("spark.sql.shuffle.partitions", "40")
+    joined = salted_join(skewed, spark.range(50).selectExpr("int(id) AS key"), ["key"], salt_by="id")
+    tasks = Counter(key for key, _ in set(rows(joined, "key", "spark_partition_id()")))
+    assert 10 < tasks.pop(0) <= 20 and set(tasks.values()) == {1}
+
+
 def test_components_of_a_long_chain_a_star_and_random_links(table):
     generator = random.Random(2)
     chain = generator.sample(range(60), 60)

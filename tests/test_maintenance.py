@@ -150,9 +150,9 @@ def test_optimizing_leaves_files_with_separate_ranges_of_terms(build, repository
     merged = rewrites.optimize(scattered, repository)
     assert notes.contents(merged) == notes.contents(scattered)
     files = notes.folder(merged, "postings").rglob("*.parquet")
-    terms = sorted(pq.ParquetFile(file).read()["term"].to_pylist() for file in files)
+    terms = sorted(map(notes.term_order, files))
     assert all(earlier[-1] <= later[0] for earlier, later in pairwise(terms))
-    assert sum("common" in held for held in terms) > 1
+    assert sum("common" in dict(held).values() for held in terms) > 1
 
 
 def test_differences_between_snapshots(base, rebuilt):

@@ -4,11 +4,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from shardwright import Repository, build_index
+from shardwright.jobs import search
 from shardwright.jobs.indices import every_version
 from shardwright.operators import inversion, sharding
 from shardwright.operators.documents import upsert_by_id
 from shardwright.operators.ordering import top_k
-from shardwright.search.matching import match_routed
+from shardwright.search.matching import match_phrase, match_routed
+from shardwright.search.values import attach_values
 from tests import notes
 from tests.comparison import plan, rows
 
@@ -18,6 +20,15 @@ def request_(parquet_file):
     return notes.request(parquet_file(notes.NOTES, notes.SCHEMA), hashed_columns=["id"])
 
 
+@pytest.fixture(scope="module")
+def index(spark, request_, tmp_path_factory):
+    return build_index(request_, Repository(spark, str(tmp_path_factory.mktemp("planned"))))
+
+
+def scans(result, table):
+    return [line for line in plan(result).splitlines() if "FileScan" in line and f"/{table}]" in line]
+
+
 @pytest.fixture(autouse=True)
 def whole_plans(configure):
     configure("spark.sql.maxMetadataStringLength", "1000")
@@ -57,10 +68,24 @@ def test_versions_and_ranks_are_reduced_before_the_shuffle(spark, request_):
     assert "WindowGroupLimit" in below
 
 
-def test_a_routed_search_reads_only_its_shard_and_its_terms(spark, table, request_, tmp_path):
-    index = build_index(request_, Repository(spark, str(tmp_path)))
-    searches = table([(1, "new words", "a")], "search_id int, query_text string, owner string")
-    scans = [line for line in plan(match_routed(index, "note", searches, "owner")).splitlines() if "FileScan" in line]
-    (postings,) = [scan for scan in scans if "/postings" in scan]
-    assert "In(term, [new,words])" in postings and "positions" not in postings
-    assert all("= 1)" in scan.split("PartitionFilters")[1] for scan in scans)
+@pytest.mark.parametrize("count", [2, 5000])
+def test_routed_searches_read_only_their_shard_and_the_buckets_of_their_terms(spark, index, count):
+    searches = spark.range(count).selectExpr("id AS search_id", "concat('new w', id) AS query_text", "'a' AS owner")
+    hits = match_routed(index, "note", searches, "owner")
+    (postings,), (docs,) = scans(hits, "postings"), scans(hits, "docs")
+    assert "In(_bucket, [" in postings and "positions" not in postings
+    assert all("= 1)" in scan.split("PartitionFilters")[1] for scan in (postings, docs))
+    assert hits.count() == count
+
+
+def test_a_phrase_search_makes_no_row_of_a_position(table, index):
+    assert "Generate" not in plan(match_phrase(index, "note", table([(1, "new words")], "search_id int, query_text string")))
+
+
+def test_several_exact_fields_take_one_scan(index):
+    assert len(scans(attach_values(index.table("docs"), index, {"a": "v_long", "b": "v_string"}), "values")) == 1
+
+
+def test_titles_are_fetched_for_the_best_hits_only(spark, data_dir):
+    result = search.search_routed(spark, data_dir)
+    assert "Window" not in plan(result) and "title" in scans(result, "docs")[0]

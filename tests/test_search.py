@@ -3,15 +3,17 @@
 import math
 import random
 from collections import Counter
+from itertools import product
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from shardwright import Repository, build_index
 from shardwright.search import matching, relevance, suggestions, values
 from shardwright.search.ranking import bm25_scores
 from tests import by_hand, notes
-from tests.comparison import ordered, rows
+from tests.comparison import rows
 
 SEARCHES = [
     ("a", None, "a"),
@@ -104,22 +106,23 @@ def test_scores_use_the_statistics_of_all_shards(index, searches, corpus, pairs)
 
 
 def test_range_filters_hold_at_every_edge(table):
-    amounts, labels = [None, -(2**63), -257, -256, -1, 0, 1, 255, 256, 2**63 - 1], [None, "", "x"]
-    cells = [(label, amount) for label in labels for amount in amounts]
-    filters = list(enumerate((label, low, high) for label in labels for low in amounts for high in amounts))
-    expected = [
-        (number, label, amount)
-        for number, (wanted, low, high) in filters
-        for label, amount in cells
-        if wanted in (None, label)
-        and (low is None or (amount is not None and amount >= low))
-        and (high is None or (amount is not None and amount <= high))
-    ]
-    matches = values.match_filters(
-        table(cells, "label string, amount bigint"),
-        table([(number, *bounds) for number, bounds in filters], "number int, label string, low bigint, high bigint"),
+    amounts, labels = [None, -(2**63), -(2**60), -257, -256, -1, 0, 1, 255, 256, 2**62, 2**63 - 1], [None, "", "x"]
+    # Each row has a bit of its own, so a sum tells exactly which rows were counted, and that none was twice.
+    cells = [(*cell, 1 << bit) for bit, cell in enumerate(product(labels, amounts))]
+    filters = [(number, *bounds) for number, bounds in enumerate(product(labels, amounts, amounts))]
+    expected = Counter()
+    for (number, wanted, low, high), (label, amount, bit) in product(filters, cells):
+        above = low is None or (amount is not None and amount >= low)
+        below = high is None or (amount is not None and amount <= high)
+        if wanted in (None, label) and above and below:
+            expected[number] += bit
+    totals = values.range_totals(
+        table(cells, "label string, amount bigint, bits bigint"),
+        table(filters, "number int, label string, low bigint, high bigint"),
+        "number",
+        bits=F.sum,
     )
-    assert rows(matches, "number", "label", "amount") == ordered(expected)
+    assert dict(rows(totals)) == expected
 
 
 @pytest.mark.parametrize("max_edits", [1, 2])
