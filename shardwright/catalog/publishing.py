@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shardwright.catalog.model import Catalogs, index_entries, parse_bodies, snapshot_entries
-from shardwright.catalog.store import CatalogStore
+from shardwright.catalog.store import SNAPSHOT_KEY, CatalogStore
 from shardwright.operators.lookup import Lookup
 from shardwright.operators.ordering import running_sums
 from shardwright.runtime import materialize
@@ -58,12 +58,11 @@ def read_staged(store: CatalogStore, manifests: DataFrame, skip_published: bool
     if not skip_published:
         return staged
     keys = ["repo_id", "folder", "manifest_id"]
-    # All generations count, so that a snapshot does not come back after retention dropped it.
-    published = store.history("snapshots").where("added_in = generation")
+    # Retired snapshots count too, so that one does not come back after retention dropped it.
     pending = (
         snapshot_entries(staged, *keys)
         .where("snapshot_uuid IS NOT NULL")
-        .join(published, ["repo_id", "snapshot_uuid"], "left_anti")
+        .join(store.ever_published(), SNAPSHOT_KEY, "left_anti")
     )
     return materialize(staged.join(pending, keys, "left_semi").unionByName(staged.where("NOT usable")))
 

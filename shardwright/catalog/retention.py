@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from shardwright.catalog.listings import index_folders
 from shardwright.catalog.model import Catalogs
-from shardwright.catalog.store import CatalogStore
+from shardwright.catalog.store import SNAPSHOT_KEY, CatalogStore
 from shardwright.functions.times import utc_day
 from shardwright.operators.lookup import Lookup
 from shardwright.operators.ordering import top_k
@@ -48,9 +48,10 @@ def expire_indices(store: CatalogStore, keep: int) -> DataFrame:
 
     remaining = current.indices.join(expired, ["repo_id", "index_name"], "left_anti")
     in_use = remaining.select("repo_id", F.explode("snapshots.uuid").alias("snapshot_uuid")).distinct()
-    snapshots = current.snapshots.join(in_use, ["repo_id", "snapshot_uuid"], "left_semi")
+    listed = advance(current.snapshots, "snapshot_uuid")
+    snapshots, dropped = (listed.join(in_use, SNAPSHOT_KEY, how) for how in ("left_semi", "left_anti"))
     pointers = changed.table.selectExpr("repo_id", "new_generation AS generation", "true AS readable")
-    store.put(Catalogs(pointers, advance(remaining, "index_name"), advance(snapshots, "snapshot_uuid")))
+    store.put(Catalogs(pointers, advance(remaining, "index_name"), snapshots), dropped)
     return expired
 
 

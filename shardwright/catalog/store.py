@@ -2,6 +2,7 @@
 
     publications/<id>/indices, snapshots   new generations of the repositories that changed
     publications/<id>/pointers             every repository's pointer after this publication
+    publications/<id>/retired              if it dropped snapshots: all that were ever dropped
     commits/<number>.json                  makes one publication count
 
 Nothing is ever overwritten, so every committed generation stays readable.
@@ -21,13 +22,16 @@ from shardwright.catalog.model import Catalogs
 from shardwright.operators.lookup import Lookup
 from shardwright.runtime import in_parallel
 from shardwright.sources.commits import CommitLog
+from shardwright.sources.files import Folder
 from shardwright.sources.literals import local_table
 
 SCHEMAS = {
     "pointers": f"{model.POINTERS}, publication string",
     "indices": model.INDICES,
     "snapshots": model.SNAPSHOTS,
+    "retired": "repo_id bigint, snapshot_uuid string",
 }
+SNAPSHOT_KEY = ["repo_id", "snapshot_uuid"]
 
 
 class CatalogStore:
@@ -43,7 +47,7 @@ class CatalogStore:
         self._founders = founders
         self._log = CommitLog(spark, f"{root}/commits")
         self._commits = self._log.count()
-        blank = {"publications": [], "live": [], "last_batches": {}}
+        blank = {"latest": [], "live": [], "retired": [], "last_batches": {}}
         self._head = self._log.read(self._commits - 1) if self._commits else blank
 
     def last_batch(self, stream: str) -> int:
@@ -67,11 +71,22 @@ class CatalogStore:
         return Catalogs(pointers, indices, snapshots)
 
     def history(self, table: str) -> DataFrame:
-        """The 'indices' or 'snapshots' of every committed generation."""
-        return self._read(table, self._head["publications"])
+        """The 'indices' or 'snapshots' of every committed generation. Publishing never needs these."""
+        return self._read(table, [self._log.read(number)["latest"][0] for number in range(self._commits)])
 
-    def prepare(self, changed: Catalogs) -> str:
-        """Write new generations. No reader sees them until the returned id is committed."""
+    def latest(self, table: str) -> DataFrame:
+        """The 'indices' or 'snapshots' of the generations that the last publication wrote."""
+        return self._read(table, self._head["latest"])
+
+    def ever_published(self) -> DataFrame:
+        """The `repo_id` and `snapshot_uuid` of every snapshot that is or once was in a catalog."""
+        return self.current().snapshots.select(SNAPSHOT_KEY).union(self._read("retired", self._head["retired"]))
+
+    def prepare(self, changed: Catalogs, dropped: DataFrame | None = None) -> str:
+        """Write new generations. No reader sees them until the returned id is committed.
+
+        `dropped` must list the snapshots of the current generations that the new ones lack, if any.
+        """
         publication = uuid.uuid4().hex
         pointers = changed.pointers.withColumn("publication", F.lit(publication))
         unmoved = self._pointers().join(changed.pointers, "repo_id", "left_anti")
@@ -80,6 +95,8 @@ class CatalogStore:
             "indices": changed.indices,
             "snapshots": changed.snapshots,
         }
+        if dropped is not None:
+            tables["retired"] = dropped.select(SNAPSHOT_KEY).union(self._read("retired", self._head["retired"]))
         in_parallel(
             self.spark,
             [partial(rows.write.parquet, self._path(publication, name)) for name, rows in tables.items()],
@@ -92,21 +109,23 @@ class CatalogStore:
         A stream passes its name and its batch in `batches`, to be recorded in that same step.
         """
         pointed_at = self._read("pointers", [publication]).agg(F.collect_set("publication"))
+        retires = Folder(self.spark, self._path(publication, "retired")).exists()
         head = {
-            "publications": [*self._head["publications"], publication],
+            "latest": [publication],
             "live": sorted(pointed_at.collect()[0][0]),
+            "retired": [publication] if retires else self._head["retired"],
             "last_batches": self._head["last_batches"] | (batches or {}),
         }
         self._log.add(self._commits, head)
         self._head, self._commits = head, self._commits + 1
 
-    def put(self, changed: Catalogs) -> None:
+    def put(self, changed: Catalogs, dropped: DataFrame | None = None) -> None:
         """Write generations and then move their pointers."""
-        self.commit(self.prepare(changed))
+        self.commit(self.prepare(changed, dropped))
 
     def _pointers(self) -> DataFrame:
         if self._commits:
-            return self._read("pointers", self._head["publications"][-1:])
+            return self.latest("pointers")
         rows = [(repo_id, None, True, None) for repo_id in self._founders]
         return local_table(self.spark, rows, SCHEMAS["pointers"])
 

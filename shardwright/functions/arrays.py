@@ -10,12 +10,17 @@ def last_per_key(entries: Column, key: str) -> Column:
     """An array of structs without the entries whose `key` comes again later.
 
     `entries` is read several times, so pass a plain column. Only arrays that do repeat a key
-    are searched.
+    are sorted, by key and place.
     """
     keys = entries[key]
+    by_key = F.sort_array(F.transform(keys, lambda own, place: F.struct(own.alias("key"), place.alias("place"))))
 
-    def is_last(entry: Column, position: Column) -> Column:
-        return ~F.array_contains(F.slice(keys, position + 2, F.size(keys)), entry[key])
+    def keep_last(ordered: Column) -> Column:
+        def is_last(item: Column, at: Column) -> Column:
+            return (at == F.size(ordered) - 1) | ~item["key"].eqNullSafe(F.get(ordered, at + 1)["key"])
+
+        return F.transform(F.sort_array(F.filter(ordered, is_last)["place"]), lambda place: entries[place])
 
     repeats = F.size(F.array_distinct(keys)) < F.size(keys)
-    return F.when(repeats, F.filter(entries, is_last)).otherwise(entries)
+    # Inside a one-element array, the sorted keys are computed once and not for each entry.
+    return F.when(repeats, F.transform(F.array(by_key), keep_last)[0]).otherwise(entries)

@@ -13,11 +13,10 @@ attempt that stops early is therefore never published, and cannot leak into a la
 from __future__ import annotations
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
 
 from shardwright.catalog import publishing
 from shardwright.catalog.store import CatalogStore
@@ -69,17 +68,19 @@ class Repository:
         Of several builds under one index name, the latest wins. No data is moved. If nothing new
         is staged, nothing is written and the result is None.
         """
-        if not self._staging.exists():
+        catalog = self.catalog()
+        waiting = self._unpublished_files(catalog) if self._staging.exists() else []
+        if not waiting:
             return None
-        (decision,) = publishing.publish(self.catalog(), self._manifests(self.spark.read)).collect()
+        (decision,) = publishing.publish(catalog, _as_manifests(self.spark.read.text(waiting, wholetext=True))).collect()
         if decision.status == "failed":
             raise IncompleteSnapshot(f"cannot publish from {self._staging.root}: {decision.reason}")
         return decision.latest_generation if decision.status == "published" else None
 
-    def arriving_manifests(self) -> DataFrame:
+    def arriving_manifests(self) -> Callable[[SparkSession], DataFrame]:
         """The manifests as they are staged, as a stream for a `ContinuousPublisher`."""
         self._staging.make()
-        return self._manifests(self.spark.readStream)
+        return lambda session: _as_manifests(session.readStream.text(self._staging.root, wholetext=True))
 
     def restore(self, index_name: str, generation: int | None = None) -> Snapshot:
         """Open a published index, at the latest generation unless one is given."""
@@ -109,11 +110,18 @@ class Repository:
             raise IncompleteSnapshot(f"the manifest {self._files.path(name)} is missing")
         return Snapshot(self.spark, self.root, Manifest.from_dict(self._files.read(name)))
 
-    def _manifests(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
-        return reader.text(self._staging.root, wholetext=True).selectExpr(
-            """coalesce(try_cast(get_json_object(value, '$.build.created_micros') AS bigint),
-                        unix_micros(_metadata.file_modification_time)) AS manifest_id""",
-            f"bigint({OWN_REPO_ID}) AS repo_id",
-            "'' AS folder",
-            "value AS body",
-        )
+    def _unpublished_files(self, catalog: CatalogStore) -> list[str]:
+        """The staged files that are not named after a published snapshot. None of them is opened."""
+        files = self.spark.read.format("binaryFile").load(self._staging.root)
+        named = files.select("path", F.regexp_extract("path", r"([^/]*)\.json\z", 1).alias("snapshot_uuid"))
+        return [row.path for row in named.join(catalog.ever_published(), "snapshot_uuid", "left_anti").collect()]
+
+
+def _as_manifests(texts: DataFrame) -> DataFrame:
+    return texts.selectExpr(
+        """coalesce(try_cast(get_json_object(value, '$.build.created_micros') AS bigint),
+                    unix_micros(_metadata.file_modification_time)) AS manifest_id""",
+        f"bigint({OWN_REPO_ID}) AS repo_id",
+        "'' AS folder",
+        "value AS body",
+    )

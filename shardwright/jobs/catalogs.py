@@ -42,8 +42,8 @@ def publish_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     store, keys = new_store(spark, data_dir), ["repo_id", "generation"]
     decisions = publishing.publish(store, _manifests(spark, data_dir), skip_published=False)
     moved = decisions.where("status = 'published'").selectExpr("repo_id", "latest_generation AS generation")
-    lengths = store.history("snapshots").groupBy(keys).agg(F.count("*").alias("catalog_snapshots"))
-    published = Lookup(lengths.join(moved, keys)).join(store.history("indices"), keys, salt_by="index_name")
+    lengths = store.latest("snapshots").groupBy(keys).agg(F.count("*").alias("catalog_snapshots"))
+    published = Lookup(lengths.join(moved, keys)).join(store.latest("indices"), keys, salt_by="index_name")
     return published.select(
         "repo_id",
         "index_name",

@@ -3,26 +3,39 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from shardwright.runtime import scratch_path
+from shardwright.runtime import scratch_path, shuffle_partitions
 from shardwright.sources.files import Folder
 from shardwright.sources.parquet import with_origin
 
 FILES_PER_BATCH = 10_000
-SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
+# State lies on the executors' disks, and a batch saves only what it changed.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
-def arriving_files(
-    spark: SparkSession, landing: str, schema: StructType, files_per_batch: int = FILES_PER_BATCH
-) -> DataFrame:
+# Opens a stream in the session that a job makes for itself.
+Arrivals = Callable[[SparkSession], DataFrame]
+
+
+def arriving_files(landing: str, schema: StructType, files_per_batch: int = FILES_PER_BATCH) -> Arrivals:
     """The Parquet files that appear at any depth below `landing`, as a stream of rows."""
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
-    return with_origin(reader.parquet(landing, recursiveFileLookup=True), delivery=0)
+
+    def read(session: SparkSession) -> DataFrame:
+        reader = session.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
+        return with_origin(reader.parquet(landing, recursiveFileLookup=True), delivery=0)
+
+    return read
 
 
 class StreamingJob(ABC):
@@ -51,23 +64,25 @@ class StreamingJob(ABC):
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         """Bring the written tables up to date with one batch of `transform`'s result."""
 
-    def start(self, arrivals: DataFrame, **trigger: str | bool) -> StreamingQuery:
-        """Start or resume the job. `trigger` is passed on, as in `processingTime="1 minute"`."""
+    def start(self, arrivals: Arrivals, **trigger: str | bool) -> StreamingQuery:
+        """Start or resume the job. `trigger` is passed on, as in `processingTime="1 minute"`.
+
+        The job runs in a session of its own, so its settings never reach the caller's.
+        """
+        session, conf = self.spark.newSession(), self.spark.conf
+        inherited = {key: value for key, value in conf.getAll.items() if session.conf.get(key, None) != value}
+        partitions = {"spark.sql.shuffle.partitions": self.state_partitions or shuffle_partitions(self.spark)}
+        for key, value in (inherited | STATE_SETTINGS | partitions).items():
+            session.conf.set(key, value)
         writer = (
-            self.transform(arrivals)
+            self.transform(arrivals(session))
             .writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", f"{self.root}/progress")
             .foreachBatch(self.apply)
         )
-        # A stream copies the session's settings as it starts, so this change need not last.
-        usual = self.spark.conf.get(SHUFFLE_PARTITIONS)
-        self.spark.conf.set(SHUFFLE_PARTITIONS, self.state_partitions or usual)
-        try:
-            return (writer.trigger(**trigger) if trigger else writer).start()
-        finally:
-            self.spark.conf.set(SHUFFLE_PARTITIONS, usual)
-
-    def catch_up(self, arrivals: DataFrame) -> None:
+        return (writer.trigger(**trigger) if trigger else writer).start()
+
+    def catch_up(self, arrivals: Arrivals) -> None:
         """Process what has arrived since the last run, and stop."""
         self.start(arrivals, availableNow=True).awaitTermination()
 
@@ -83,7 +98,7 @@ class StreamingJob(ABC):
             area = Folder(self.spark, scratch)
             table.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(area.path("held"))
             table.limit(0).write.parquet(area.path("landing"))
-            arrivals = arriving_files(self.spark, area.path("landing"), schema)
+            arrivals = arriving_files(area.path("landing"), schema)
             for number in range(deliveries):
                 if area.exists(f"held/delivery={number}"):
                     area.move(f"held/delivery={number}", f"landing/{number}")

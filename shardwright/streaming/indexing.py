@@ -13,7 +13,6 @@ from shardwright.index.build import to_documents
 from shardwright.names import ID, ROWS, SHARD, VERSION, column
 from shardwright.operators.documents import upsert_by_id
 from shardwright.operators.inversion import text_postings
-from shardwright.operators.lookup import Lookup
 from shardwright.operators.sharding import cluster_by_shard
 from shardwright.operators.validation import reject_invalid
 from shardwright.plans.request import BuildRequest
@@ -50,12 +49,11 @@ class DocumentUpserts(StreamingJob):
 class TermDictionary(StreamingJob):
     """Indexes documents that never change but may be delivered more than once.
 
-    A redelivery can come after any delay, so the ids seen so far are kept in a table instead of
-    in streaming state, which would grow in the executors' memory without end. `time_field` is
-    one of the request's fields.
+    A redelivery can come after any delay, so every id stays in the stream's state. That lies on
+    disk and is looked up by key, so a batch costs no more for the ids before it. `time_field` is one
+    of the request's fields.
 
     Attributes:
-        seen: The id and shard of every document that has arrived.
         rejects: One row per rejected document and failing field.
         postings: One row per document, field and term.
         terms: One row per shard, field and term, with the earliest time in `first_received`.
@@ -67,7 +65,6 @@ class TermDictionary(StreamingJob):
         self._time_field = time_field
         by_shard = partial(cluster_by_shard, shard_count=request.index.shard_count)
         by_term = ["term", "field"]
-        self.seen = RollingTable(spark, f"{root}/seen", cluster=by_shard, order=[ID])
         self.rejects = RollingTable(spark, f"{root}/rejects", cluster=partial(by_shard, split_by=VERSION))
         self.postings = RollingTable(spark, f"{root}/postings", cluster=by_shard, order=by_term)
         self.terms = RollingTable(
@@ -75,12 +72,13 @@ class TermDictionary(StreamingJob):
         )
 
     def transform(self, arrivals: DataFrame) -> DataFrame:
-        return to_documents(arrivals, self._request)
+        return to_documents(arrivals, self._request).dropDuplicates([ID, SHARD])
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        fresh = self._unseen(batch.dropDuplicates([ID, SHARD]), batch_id)
-        with _cached(fresh):
-            accepted, rejects = reject_invalid(fresh)
+        with _cached(batch):
+            # The state is saved only as the batch is computed, so it must run even when repeated.
+            batch.count()
+            accepted, rejects = reject_invalid(batch)
             postings = text_postings(accepted, self._request.index.mapping, keep=[self._time_field])
             terms = postings.select(
                 SHARD,
@@ -90,25 +88,9 @@ class TermDictionary(StreamingJob):
                 F.col("tf").alias("total_tf"),
                 column(self._time_field).alias("first_received"),
             )
-            additions = {
-                self.postings: postings.drop(self._time_field),
-                self.terms: terms,
-                self.seen: fresh.select(ID, SHARD),
-                self.rejects: rejects,
-            }
+            additions = {self.postings: postings.drop(self._time_field), self.terms: terms, self.rejects: rejects}
             _add_all(self.spark, batch_id, additions)
 
-    def _unseen(self, documents: DataFrame, batch_id: int) -> DataFrame:
-        """Compared with the table as of the batch before, a repeated batch gives the same rows.
-
-        The seen ids are first cut down to those of the batch, so that they are not all shuffled.
-        """
-        if batch_id == 0:
-            return documents
-        arrived = Lookup(documents.select(ID, SHARD))
-        repeats = arrived.join(self.seen.read(as_of=batch_id - 1), [ID, SHARD])
-        return documents.join(repeats, [ID, SHARD], "left_anti")
-
 
 def _add_up_terms(terms: DataFrame) -> DataFrame:
     return terms.groupBy(SHARD, "field", "term").agg(

@@ -157,6 +157,19 @@ def test_republishing_keeps_earlier_generations(request_, parquet_file, reposito
             reader.restore(name, generation)
 
 
+def test_publishing_opens_neither_older_generations_nor_published_manifests(request_, repository):
+    built, root = build_index(request_, repository), Path(repository.root)
+    repository.publish()
+    superseded = [*root.glob("catalog/publications/*/*/*.parquet"), *root.glob("staging/*.json")]
+    repository.stage(Manifest.new(built.index, built.manifest.parts, None))
+    repository.publish()
+    for file in superseded:
+        # Spoilt on purpose, so that reading it would fail.
+        file.write_text("spoilt")
+    newest = repository.stage(Manifest.new(built.index, built.manifest.parts, None))
+    assert repository.publish() == 2 and repository.restore("notes") == newest
+
+
 def test_a_restore_notices_a_lost_shard(request_, repository):
     snapshot = build_index(request_, repository)
     repository.publish()

@@ -21,7 +21,7 @@ from tests.comparison import rows
 
 
 @pytest.fixture
-def feed(spark, parquet_file, tmp_path, monkeypatch):
+def feed(parquet_file, tmp_path, monkeypatch):
     """Gives a job one file per batch.
 
     The second batch is applied, but the job stops before its progress is saved. Spark then hands the
@@ -31,7 +31,7 @@ def feed(spark, parquet_file, tmp_path, monkeypatch):
     landing.mkdir()
 
     def run(job, schema, *deliveries):
-        arrivals, apply = arriving_files(spark, str(landing), StructType.fromDDL(schema)), job.apply
+        arrivals, apply = arriving_files(str(landing), StructType.fromDDL(schema)), job.apply
 
         def apply_and_stop(batch, batch_id):
             apply(batch, batch_id)
@@ -86,6 +86,17 @@ def test_daily_counts_take_in_rows_for_days_long_past(spark, feed, tmp_path):
     assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
 
 
+def test_a_stream_inherits_the_settings_of_its_caller_and_changes_none(spark, feed, configure, monkeypatch, tmp_path):
+    job, seen = DocumentUpserts(spark, str(tmp_path / "job"), notes.request()), []
+    job.state_partitions = 2
+    configure("spark.sql.session.timeZone", "Asia/Kathmandu")
+    with monkeypatch.context() as patch:
+        patch.setattr(spark.conf, "set", lambda *setting: seen.append(setting))
+        patch.setattr(job, "apply", lambda batch, _: seen.append(batch.sparkSession.conf.get("spark.sql.session.timeZone")))
+        feed(job, notes.SCHEMA, notes.NOTES)
+    assert seen == ["Asia/Kathmandu"]
+
+
 def test_manifests_are_published_once_and_broken_ones_set_aside(spark, feed, tmp_path):
     store = CatalogStore(spark, str(tmp_path / "catalogs"), founders=[1, 2])
     job = ContinuousPublisher(spark, str(tmp_path / "job"), store)
