@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shardwright.catalog import audits, listings, model, publishing, retention
+from shardwright.catalog import audits, listings, model, moves, publishing, retention
 from shardwright.catalog.model import first_snapshot
 from shardwright.jobs import tables
 from shardwright.jobs.tables import current_catalogs, new_store
@@ -24,6 +24,11 @@ def stitch_staged_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     return listings.stitch_staged_shards(_manifests(spark, data_dir), _files(spark, data_dir), output)
 
 
+def plan_staged_moves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Plan the move of staged files into their repositories, and find the names that clash."""
+    return moves.plan_moves(_files(spark, data_dir), new_work_path(spark, "moves")).entries
+
+
 def merge_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ordered snapshot list that publishing would give each repository."""
     merged = publishing.preview(current_catalogs(spark, data_dir), _manifests(spark, data_dir))

@@ -212,3 +212,19 @@ SELECT repo_id, count(*)::INT AS days, max(day) AS last_day, sum(added)::BIGINT
        if(count(*) > 1, regr_intercept(y, x), NULL) AS forecast_bytes
 FROM points GROUP BY repo_id
 """
+
+STAGED_ENTRIES = """
+WITH split AS (
+    SELECT *, string_split(file_path, '/') AS steps,
+           if(steps[1] = 'to_resolve' AND len(steps) > 2, nullif(steps[2], ''), NULL) AS folder,
+           if(folder IS NULL, steps, steps[3:]) AS rest
+    FROM snapshot_files),
+entries AS (
+    SELECT repo_id, folder, CASE WHEN rest[1] = 'indices' AND len(rest) > 1 THEN 'indices/' || rest[2]
+                                 WHEN len(rest) = 1 AND ends_with(rest[1], '.dat') THEN rest[1] END AS entry,
+           count(*) AS file_count, sum(size_bytes)::BIGINT AS total_bytes
+    FROM split GROUP BY ALL)
+SELECT own.*, CASE WHEN bool_or(other.folder IS NULL) THEN 'exists' WHEN bool_or(other.folder < own.folder) THEN 'taken'
+                   ELSE 'move' END AS state
+FROM entries own JOIN entries other USING (repo_id, entry) WHERE own.folder IS NOT NULL GROUP BY ALL
+"""

@@ -4,7 +4,7 @@ from datetime import UTC, date, datetime
 
 import pytest
 
-from shardwright.catalog import audits, listings, retention
+from shardwright.catalog import audits, listings, moves, retention
 from shardwright.catalog.model import Catalogs
 from tests.catalogs import BROKEN, CATALOG_FILES, FILES, MANIFESTS, REPOSITORIES, body
 from tests.comparison import rows
@@ -118,3 +118,20 @@ def test_growth_is_extended_along_its_line(table):
         (1, 3, date(2024, 1, 4), 130, pytest.approx(10), pytest.approx(430)),
         (2, 1, date(2024, 1, 9), 5, None, None),
     ]
+
+
+def test_staged_entries_move_whole_unless_their_name_is_taken(table, tmp_path):
+    published = ["indices/old/0/__0", "snap-1.dat"]
+    staged = ["B/indices/new/0/__0", "B/indices/new/1/__0", "B/index-0", "a/indices/new/2/__0", "a/indices/old/1/__0"]
+    staged += ["a/snap-1.dat", "a/snap-2.dat"]
+    paths = [(1, path) for path in published + [f"to_resolve/{path}" for path in staged]] + [(2, "snap-2.dat")]
+    plan = moves.plan_moves(table([(*file, 10, None) for file in paths], FILES), str(tmp_path))
+    assert rows(plan.entries, "folder", "entry", "state", "file_count") == [
+        ("B", "indices/new", "move", 2),
+        ("a", "indices/new", "taken", 1),
+        ("a", "indices/old", "exists", 1),
+        ("a", "snap-1.dat", "exists", 1),
+        ("a", "snap-2.dat", "move", 1),
+    ]
+    assert rows(plan.moves) == [(1, f"to_resolve/{path}", path[2:]) for path in (*staged[:2], staged[-1])]
+    assert rows(plan.unsafe_folders) == [(1, "a", 3, 30)]
