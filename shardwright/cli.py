@@ -1,4 +1,4 @@
-"""Build and publish search-index snapshots, and verify, optimize or export published ones."""
+"""Build and publish search-index snapshots, verify, optimize or export published ones, and audit a repository."""
 
 from __future__ import annotations
 
@@ -16,6 +16,7 @@ from shardwright.functions.times import DEFAULT_ZONE
 from shardwright.index.build import build_index
 from shardwright.index.repository import Repository
 from shardwright.index.snapshot import Snapshot
+from shardwright.maintenance.audit import audit_repository
 from shardwright.maintenance.inspection import damaged_documents
 from shardwright.maintenance.rewrites import optimize
 from shardwright.plans.request import BuildRequest
@@ -65,6 +66,17 @@ def _export(options: argparse.Namespace, repository: Repository) -> dict:
     return _describe(snapshot)
 
 
+def _audit(options: argparse.Namespace, repository: Repository) -> dict:
+    audit = audit_repository(repository.spark, repository.root)
+    if options.output:
+        audit.builds.write.parquet(f"{options.output}/builds")
+        audit.changes.write.parquet(f"{options.output}/changes")
+    totals = audit.builds.groupBy("state").agg(
+        F.expr("struct(count(*) AS folders, count_if(restorable) AS restorable, sum(total_bytes) AS total_bytes)")
+    )
+    return {state: sizes.asDict() for state, sizes in sorted(totals.collect())}
+
+
 def _describe(snapshot: Snapshot) -> dict:
     counts = {"rows_read": "n_rows", "documents": "n_docs"}
     counts |= {name: f"n_{name}" for name in ("rejected", "replaced", "deleted")}
@@ -106,6 +118,8 @@ def _parser() -> argparse.ArgumentParser:
     command("optimize", _optimize, published, "stage a copy of an index with its files merged")
     export = command("export", _export, published, "write an index's documents as bulk requests")
     export.add_argument("--output", required=True, help="a folder that does not exist yet")
+    audit = command("audit", _audit, locations, "report which builds are current, superseded, pending or unused")
+    audit.add_argument("--output", help="a new folder for the tables of builds and of changes per generation")
     return parser
 
 
@@ -129,3 +143,4 @@ def _add_build_options(build: argparse.ArgumentParser) -> None:
     option("--time-zone", help=f"zone of those times (default: {DEFAULT_ZONE})")
     option("--strict-times", action="store_true", help="fail the build on a malformed time")
     option("--shards-per-step", type=int, metavar="N", help="save progress every N shards, for a restart to reuse")
+    option("--merge-files", action="store_true", help="merge each shard's files into one sorted run")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shardwright.functions.numbers import finite, is_number, real_number, whole_number
-from shardwright.functions.times import iso_instant
+from shardwright.functions.times import epoch_millis
 
 # Each mapping type, with the Spark types of which every value fits it.
 ALWAYS_FITTING = {
@@ -16,14 +16,13 @@ ALWAYS_FITTING = {
     "long": (T.IntegralType,),
     "float": (T.IntegralType,),
     "double": (T.IntegralType,),
-    "boolean": (T.BooleanType,),
-    "date": (T.DateType, T.TimestampType, T.TimestampNTZType),
+    "boolean": (T.DataType,),
+    "date": (T.DateType, T.TimestampType, T.TimestampNTZType, T.IntegralType),
 }
 MAPPING_TYPES = tuple(ALWAYS_FITTING)
 
-# The first and last millisecond of the years 1 to 9999, counted from 1970.
-EARLIEST_MILLIS = -62_135_596_800_000
-LATEST_MILLIS = 253_402_300_799_999
+# The texts that mean false. Every other text means true.
+FALSE_TEXTS = ("false", "off", "no", "0", "")
 
 
 def as_text(value: Column, spark_type: T.DataType) -> Column:
@@ -41,14 +40,13 @@ def always_fits(spark_type: T.DataType, mapped_type: str) -> bool:
 
 def coerce(value: Column, spark_type: T.DataType, mapped_type: str) -> Column:
     """`value` as its mapped type, or null where it is unfit. Integers drop their fraction."""
+    numeric = isinstance(spark_type, T.NumericType)
     if mapped_type == "string":
         return as_text(value, spark_type)
     if mapped_type == "boolean":
-        text = as_text(value, spark_type)
-        return F.when(text.isin("true", "1"), True).when(text.isin("false", "0"), False)
+        return value != 0 if numeric else ~as_text(value, spark_type).isin(*FALSE_TEXTS)
     if mapped_type == "date":
         return _as_date(value, spark_type)
-    numeric = isinstance(spark_type, T.NumericType)
     if mapped_type in ("integer", "long"):
         return (value if numeric else whole_number(as_text(value, spark_type))).try_cast(mapped_type)
     if numeric:
@@ -58,17 +56,17 @@ def coerce(value: Column, spark_type: T.DataType, mapped_type: str) -> Column:
 
 def unfit_reason(value: Column, spark_type: T.DataType, mapped_type: str) -> Column:
     """Why `coerce` gave null for a value that was not null."""
-    if mapped_type in ("boolean", "date"):
-        return F.lit(f"not_a_{mapped_type}")
+    if mapped_type == "date":
+        return F.lit("not_a_date")
     return F.when(is_number(as_text(value, spark_type)), "out_of_range").otherwise("not_a_number")
 
 
 def _as_date(value: Column, spark_type: T.DataType) -> Column:
-    """Dates and instants stay, integers count milliseconds from 1970, and text is ISO 8601."""
+    """Dates and instants stay. Integers and text give milliseconds from 1970, which may exceed any instant."""
     if isinstance(spark_type, (T.DateType, T.TimestampType)):
         return value
     if isinstance(spark_type, T.TimestampNTZType):
         return F.concat(value.cast("string"), F.lit("Z")).cast(T.TimestampType())
     if isinstance(spark_type, T.IntegralType):
-        return F.timestamp_millis(F.when(value.between(EARLIEST_MILLIS, LATEST_MILLIS), value))
-    return iso_instant(as_text(value, spark_type))
+        return value.cast("bigint")
+    return epoch_millis(as_text(value, spark_type))

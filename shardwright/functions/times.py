@@ -10,12 +10,14 @@ from pyspark.sql.types import TimestampType
 DEFAULT_ZONE = "Europe/Bratislava"
 LOCAL_TIME = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2} [0-9]{1,2}:[0-9]{1,2}:[0-9]{1,2}\z"
 
-# ISO 8601: a day alone, with a time, and with a time and an offset.
+# ISO 8601: a day; a year, month or day; and a time with optional seconds and an offset of up to 18 hours.
 _DAY = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}"
-_CLOCK = r"T[0-9]{2}:[0-9]{2}:[0-9]{2}(?:\.[0-9]{1,9})?"
+_CLOCK = r"T(?:[01][0-9]|2[0-3]):[0-5][0-9]"
+_OFFSET = r"Z|[+-](?:(?:0[0-9]|1[0-7]):[0-5][0-9]|18:00)"
 ISO_DAY = _DAY + r"\z"
-ISO_TIME = _DAY + _CLOCK + r"\z"
-ISO_INSTANT = _DAY + _CLOCK + r"(?:Z|[+-][0-9]{2}:?[0-9]{2})\z"
+ISO_PERIOD = r"^[0-9]{4}(?:-[0-9]{2}){0,2}\z"
+ISO_TIME = rf"({_DAY}{_CLOCK})(:[0-5][0-9](?:\.[0-9]{{1,9}})?)?({_OFFSET})?\z"
+MILLIS = r"^-?[0-9]{1,18}\z"
 
 MILLIS_PER_DAY = 86_400_000
 MICROS_PER_DAY = 1000 * MILLIS_PER_DAY
@@ -50,13 +52,17 @@ def to_instant(wall: Column, zone: str) -> Column:
     return F.when(in_gap(wall, zone), wall).otherwise(F.to_utc_timestamp(wall, zone))
 
 
-def iso_instant(text: Column) -> Column:
-    """An ISO 8601 day or time as an instant, in UTC unless it has an offset. Otherwise null."""
+def epoch_millis(text: Column) -> Column:
+    """The milliseconds from 1970 that `text` gives in ISO 8601 or as a number. Otherwise null.
+
+    Four digits are a year. Missing parts are the earliest, and a time without an offset is in UTC.
+    """
+    minutes, seconds, offset = (F.nullif(F.regexp_extract(text, ISO_TIME, part), F.lit("")) for part in (1, 2, 3))
+    complete = F.concat(minutes, F.coalesce(seconds, F.lit(":00")), F.coalesce(offset, F.lit("Z")))
     return (
-        F.when(text.rlike(ISO_DAY), F.concat(text, F.lit("T00:00:00Z")))
-        .when(text.rlike(ISO_TIME), F.concat(text, F.lit("Z")))
-        .when(text.rlike(ISO_INSTANT), text)
-        .try_cast(TimestampType())
+        F.when(text.rlike(ISO_PERIOD), F.unix_date(text.try_cast("date")).cast("bigint") * MILLIS_PER_DAY)
+        .when(text.rlike(MILLIS), text.try_cast("bigint"))
+        .otherwise(F.unix_millis(complete.try_cast(TimestampType())))
     )
 
 

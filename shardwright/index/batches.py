@@ -8,6 +8,7 @@ from dataclasses import dataclass, replace
 from functools import partial
 from itertools import batched
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -53,7 +54,7 @@ def _run_request(options: dict, sources: dict[str, Sequence[str]], repository: R
         if table not in sources:
             raise InvalidRequest(f"unknown source table {table!r}")
         snapshot = build_index(BuildRequest.from_options(options, sources[table]), repository)
-    except InvalidRequest as error:
+    except (InvalidRequest, AnalysisException) as error:
         logger.warning("request %s is invalid: %s", job_id, error)
         return job_id, "invalid", str(error), None, None, None
     read, rejected = snapshot.table("shards").agg(F.sum("n_rows"), F.sum("n_rejected")).collect()[0]
@@ -81,12 +82,12 @@ def build_monthly(request: BuildRequest, month_field: str, repository: Repositor
     fails alone: a first look at only the time columns finds it, and nothing is written for it.
     """
     rows = parquet_scan(repository.spark, request.paths, request.schema)
-    month = F.coalesce(utc_month(column(month_field)), F.lit("undated"))
+    month = F.coalesce(utc_month(column(request.source_columns[month_field])), F.lit("undated"))
     rows = rows.withColumn(INDEX, F.concat(F.lit(f"{request.index.name}-"), month))
     malformed = F.lit(False)
     for field, source in request.field_map.items():
         if field in request.date_fields:
-            malformed |= is_malformed(text_of(rows, source))
+            malformed |= is_malformed(text_of(rows, request.source_columns[source]))
     screened = rows.groupBy(F.col(INDEX).alias("index_name")).agg(
         F.count("*").alias("rows_read"), F.count_if(malformed).alias("malformed_rows")
     )
@@ -102,6 +103,7 @@ def build_monthly(request: BuildRequest, month_field: str, repository: Repositor
     snapshots = []
     if indices:
         sound = rows.where(F.col(INDEX).isin([index.name for index in indices]))
-        with index_contents(to_documents(sound, request), indices, request.has_versions) as contents:
+        documents = to_documents(sound, request)
+        with index_contents(documents, indices, request.has_versions, request.merge_files) as contents:
             snapshots = stage_contents(contents, repository, indices, request.schema)
     return MonthlyBuild(local_table(repository.spark, months, screened.schema), snapshots)

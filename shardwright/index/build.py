@@ -14,8 +14,8 @@ from shardwright.index.ledger import recount
 from shardwright.index.manifest import Manifest, Part
 from shardwright.index.repository import Repository
 from shardwright.index.snapshot import Snapshot
-from shardwright.index.writer import index_contents, write_shards, write_snapshot
-from shardwright.names import BODY, ORIGIN, SHARD, VERSION, column
+from shardwright.index.writer import index_contents, stage_contents, write_shards, write_snapshot
+from shardwright.names import BODY, ORIGIN, SHARD, VERSION, column, column_names
 from shardwright.operators.documents import auto_id, extract_id, field_mapping, fill_missing_id, lift_fields
 from shardwright.operators.inversion import keep_source
 from shardwright.operators.sharding import shard_by_key, shard_evenly
@@ -39,9 +39,10 @@ def build_index(request: BuildRequest, repository: Repository) -> Snapshot:
         logger.warning("%s: %s", request.index.name, warning)
     rows = parquet_scan(repository.spark, request.paths, request.schema)
     documents = to_documents(rows, request)
-    if request.shards_per_step is None:
-        return write_snapshot(documents, repository, request.index, request.schema, upsert=request.has_versions)
-    return _build_in_steps(documents, request, repository)
+    if request.shards_per_step is not None:
+        return _build_in_steps(documents, request, repository)
+    with index_contents(documents, [request.index], request.has_versions, request.merge_files) as contents:
+        return stage_contents(contents, repository, [request.index], request.schema)[0]
 
 
 def to_documents(rows: DataFrame, request: BuildRequest) -> DataFrame:
@@ -50,28 +51,29 @@ def to_documents(rows: DataFrame, request: BuildRequest) -> DataFrame:
     The order matters. The id is filled first, because it hashes source columns and may be the
     shard key. The shard comes next, because its key need not be among the extracted fields.
     """
+    sources, fields = request.source_columns, request.field_columns
     if request.version_field is None:
         rows = rows.withColumn(VERSION, F.col(ORIGIN))
     else:
-        rows = rows.withColumn(VERSION, _version(F.col(ORIGIN)["delivery"], request.version_field))
+        rows = rows.withColumn(VERSION, _version(F.col(ORIGIN)["delivery"], sources[request.version_field]))
     if request.id_field is not None:
-        rows = fill_missing_id(rows, request.id_field, request.hashed_columns)
+        rows = fill_missing_id(rows, sources[request.id_field], [sources[name] for name in request.hashed_columns])
     if request.partition_field is None:
         rows = shard_evenly(rows, request.index.shard_count)
     else:
-        rows = shard_by_key(rows, request.partition_field, request.index.shard_count)
+        rows = shard_by_key(rows, sources[request.partition_field], request.index.shard_count)
 
-    documents = field_mapping(rows, request.field_map)
-    date_fields = [name for name in request.field_map if name in request.date_fields]
+    documents = field_mapping(rows, {fields[name]: sources[source] for name, source in request.field_map.items()})
+    date_fields = [fields[name] for name in fields if name in request.date_fields]
     documents = convert_local_times(documents, date_fields, request.time_zone, request.strict_times)
-    return typed(auto_id(extract_id(documents, request.id_field)), request.index.mapping)
+    return typed(auto_id(extract_id(documents, fields.get(request.id_field))), request.index.mapping)
 
 
 def typed(documents: DataFrame, mapping: Mapping) -> DataFrame:
     """Save the body as it was sent, if the mapping keeps sources, and then type and check it."""
     documents = keep_source(documents, mapping)
     if BODY in documents.columns:
-        documents = lift_fields(documents, mapping.fields)
+        documents = lift_fields(documents, [name for name, field in mapping.fields.items() if field.needs_column])
     return apply_mapping(documents, mapping)
 
 
@@ -98,6 +100,11 @@ def save_documents(
             default the order of the partitions and of their rows decides. Like `shard_column`, it
             does not become a field.
     """
+    for warning in index.mapping.warnings():
+        logger.warning("%s: %s", index.name, warning)
+    columns = column_names(documents.columns, reserved=())
+    documents = documents.toDF(*columns.values())
+    id_field, shard_column, sequence_column = (columns.get(n, n) for n in (id_field, shard_column, sequence_column))
     shard = F.spark_partition_id() if shard_column is None else column(shard_column)
     sequence = F.monotonically_increasing_id() if sequence_column is None else column(sequence_column)
     placed = documents.withColumns({SHARD: shard.cast("int"), VERSION: sequence})
@@ -120,7 +127,7 @@ def _build_in_steps(documents: DataFrame, request: BuildRequest, repository: Rep
     parts = _finished_parts(progress, index, repository)
     remaining = steps[len(parts) :]
     unfinished = documents.where(F.col(SHARD) >= remaining[0].start)
-    with index_contents(unfinished, [index], request.has_versions) as contents:
+    with index_contents(unfinished, [index], request.has_versions, request.merge_files) as contents:
         for number, step in enumerate(remaining, len(parts)):
             parts.append(write_shards(contents.of_shards(step), repository, [index], step))
             # The record of the last step is the manifest.

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from shardwright.errors import IncompleteSnapshot
 from shardwright.index.snapshot import Snapshot, read_together
-from shardwright.names import ROWS, placement
+from shardwright.names import ROWS, VALUE_COUNT, placement
 from shardwright.operators.inversion import recorded_tokens
 from shardwright.operators.validation import is_accepted
 
@@ -54,14 +54,14 @@ def shard_manifest(
     """Set the `intake` of a build against the tables read back from what it wrote.
 
     `shards` lists every shard that should exist, so that empty ones show zeros. A shard is
-    `complete` if it is on that list, holds all its documents, and has postings for exactly the
-    tokens that these documents recorded.
+    `complete` if it is on that list, holds all its documents, and has exactly the tokens
+    and values that these documents recorded.
     """
     docs, one = written["docs"], F.lit(1)
     tallies = [
         _tally(shards, listed=one, **dict.fromkeys(("n_deleted", *WRITTEN_COUNTS), F.lit(0))),
         expected,
-        _tally(docs, docs_found=one, tokens_recorded=recorded_tokens(docs)),
+        _tally(docs, docs_found=one, tokens_recorded=recorded_tokens(docs), values_recorded=F.col(VALUE_COUNT)),
     ]
     if "terms" in written:
         frequencies = {"n_postings": F.col("doc_freq"), "n_tokens": F.col("total_tf")}
@@ -76,7 +76,7 @@ def shard_manifest(
         "n_rows - n_docs - n_rejected - n_deleted AS n_replaced",
         "n_deleted",
         *WRITTEN_COUNTS,
-        "listed = 1 AND docs_found = n_docs AND tokens_recorded = n_tokens AS complete",
+        "listed = 1 AND docs_found = n_docs AND tokens_recorded = n_tokens AND values_recorded = n_values AS complete",
     )
 
 

@@ -86,12 +86,15 @@ def write_snapshot(
 
 
 @contextmanager
-def index_contents(documents: DataFrame, indices: Sequence[IndexSpec], upsert: bool = False) -> Iterator[Contents]:
+def index_contents(
+    documents: DataFrame, indices: Sequence[IndexSpec], upsert: bool = False, merge: bool = False
+) -> Iterator[Contents]:
     """The tables of `documents` in one index or in several alike, usable until the block ends.
 
     The documents are shuffled once, by shard, and with `upsert` only the newest version of each id
     stays. They are then written to a scratch table, so all tables agree even if executors are lost,
-    and each is derived without a shuffle from only the columns that it needs.
+    and each is derived without a shuffle from only the columns that it needs. With `merge` they are
+    `Contents.merged`.
     """
     mapping, shards = indices[0].mapping, total_shards(indices)
     with scratch_path(documents.sparkSession) as scratch:
@@ -107,7 +110,8 @@ def index_contents(documents: DataFrame, indices: Sequence[IndexSpec], upsert: b
         if ERRORS in staged.columns:
             _, rejects = reject_invalid(staged.where("_outcome = 'rejected'"))
             tables["rejects"] = cluster_by_shard(rejects, shards, split_by=VERSION)
-        yield Contents(tables, ledger.intake(staged))
+        contents = Contents(tables, ledger.intake(staged))
+        yield contents.merged() if merge else contents
 
 
 def stage_contents(

@@ -6,10 +6,10 @@ import argparse
 import inspect
 from collections.abc import Callable, Sequence
 
-from shardwright.jobs import analysis, builds, catalogs, documents, maintenance, search, sizing, streams
+from shardwright.jobs import analysis, builds, catalogs, documents, fields, maintenance, search, sizing, streams
 from shardwright.runtime import session_builder
 
-MODULES = (documents, analysis, builds, maintenance, catalogs, search, sizing, streams)
+MODULES = (documents, analysis, builds, fields, maintenance, catalogs, search, sizing, streams)
 
 
 def all_jobs() -> list[Callable]:

@@ -22,8 +22,6 @@ from shardwright.sources.parquet import write_table
 
 BOTH_DELIVERIES = ("file_records", "late_records")
 REQUESTABLE_TABLES = ("cars", "articles", *BOTH_DELIVERIES)
-# How many shards the producer of the prepared documents works with, whether or not it fills them all.
-PREPARED_SHARDS = 8
 
 
 def build_index_even(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -152,7 +150,7 @@ def save_prepared_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     snapshot = save_documents(
         body_from_entries(prepared, "entries"),
         new_repository(spark),
-        IndexSpec("tickets", "ticket", "tickets", _prepared_shards(prepared), mapping),
+        indices.tickets(prepared, mapping),
         id_field="uid",
         shard_column="partition_no",
         sequence_column="doc_seq",
@@ -211,8 +209,3 @@ def shard_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     identity = {"index_id": F.lit(snapshot.manifest.index_id), "snapshot_uuid": F.lit(snapshot.manifest.snapshot_uuid)}
     accounts = snapshot.table("shards").select(shard(), "n_rows", "n_docs", "n_rejected", "n_replaced")
     return accounts.withColumns(identity)
-
-
-def _prepared_shards(prepared: DataFrame) -> int:
-    """The producer's shard count, or more if a document lies beyond it."""
-    return max(PREPARED_SHARDS, (prepared.agg(F.max("partition_no")).collect()[0][0] or 0) + 1)

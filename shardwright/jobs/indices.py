@@ -18,6 +18,9 @@ from shardwright.sources.parquet import parquet_scan
 
 SETTINGS = {"analysis": {"analyzer": {"words": {"tokenizer": "whitespace", "filter": ["lowercase"]}}}}
 
+# How many shards the producer of the prepared documents works with, whether or not it fills them all.
+PREPARED_SHARDS = 8
+
 # The fields of a report that are not named like their source columns.
 RECORD_SOURCES = {
     "path": "file_path",
@@ -42,13 +45,15 @@ def unindexed(mapped_type: str, store: bool = True) -> dict:
     return {"type": mapped_type, "index": "no", "store": store}
 
 
-def mapping(fields: dict[str, dict], source: bool = False, catch_all: bool = False) -> Mapping:
+def mapping(
+    fields: dict[str, dict], source: bool = False, catch_all: bool = False, settings: dict | None = None
+) -> Mapping:
     definition = {
         "_all": {"enabled": catch_all, "analyzer": "words"},
         "_source": {"enabled": source},
         "properties": fields,
     }
-    return Mapping.parse(definition, SETTINGS)
+    return Mapping.parse(definition, SETTINGS | (settings or {}))
 
 
 def new_repository(spark: SparkSession) -> Repository:
@@ -107,6 +112,12 @@ def articles(data_dir: str, index_mapping: Mapping, shard_count: int = 4) -> Bui
     )
 
 
+def tickets(prepared: DataFrame, index_mapping: Mapping) -> IndexSpec:
+    """An index of the prepared documents in their producer's shards, or more if a document lies beyond them."""
+    last_shard = prepared.agg(F.max("partition_no")).collect()[0][0] or 0
+    return IndexSpec("tickets", "ticket", "tickets", max(PREPARED_SHARDS, last_shard + 1), index_mapping)
+
+
 def every_version(spark: SparkSession, request: BuildRequest) -> DataFrame:
     """One typed document per input row of a request, before any replaces another."""
     return to_documents(parquet_scan(spark, request.paths, request.schema), request)

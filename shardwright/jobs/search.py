@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +18,7 @@ from shardwright.names import CATCH_ALL, ID, SHARD
 from shardwright.operators.lookup import Lookup
 from shardwright.operators.ordering import top_k
 from shardwright.plans.mapping import Mapping
-from shardwright.runtime import new_work_path
+from shardwright.runtime import in_parallel, new_work_path
 from shardwright.search import matching, relevance, suggestions, values
 from shardwright.search.ranking import bm25_scores
 from shardwright.sources.parquet import write_table
@@ -30,6 +33,27 @@ def search_boolean(spark: SparkSession, data_dir: str) -> DataFrame:
     return hits.select("search_id", numeric_id("article_id"), "occurrences")
 
 
+def search_default_field(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Answer each search without naming a field, from an index that defaults to titles and one with no default."""
+    types = {"site": "string", "topic": "string", "published_on": "date", "view_count": "long"}
+    fields = {name: unindexed(kind, store=False) for name, kind in types.items()}
+    fields |= {"title": text(), "body": unindexed("string", store=False)}
+    repository, searches = indices.new_repository(spark), _searches(spark, data_dir)
+
+    def answer(name: str, settings: dict) -> DataFrame:
+        request = indices.articles(data_dir, mapping(fields, catch_all=True, settings=settings))
+        index = build_index(replace(request, index=replace(request.index, name=name)), repository)
+        hits = matching.match_default(index, searches).groupBy("search_id")
+        totals = hits.agg(F.count("*").alias("hits"), F.sum("occurrences").alias("occurrences"))
+        default_field = F.lit(index.index.mapping.default_field).alias("default_field")
+        answered = searches.select("search_id").join(totals, "search_id", "left").fillna(0)
+        return answered.select(F.lit(name).alias("index_name"), "search_id", default_field, "hits", "occurrences")
+
+    settings = {"headlines": {"index.query.default_field": "title"}, "everything": {}}
+    headlines, everything = in_parallel(spark, [partial(answer, *index) for index in settings.items()])
+    return headlines.union(everything)
+
+
 def search_phrase(spark: SparkSession, data_dir: str) -> DataFrame:
     """The articles whose body holds each search as an exact phrase."""
     hits = matching.match_phrase(_body_index(spark, data_dir), "body", _searches(spark, data_dir))

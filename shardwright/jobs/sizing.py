@@ -71,7 +71,7 @@ def approx_index_size(spark: SparkSession, data_dir: str) -> DataFrame:
 def infer_field_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write a proposed mapping for the prepared documents, and return the evidence per field."""
     types = materialize(inference.infer_field_types(tables.read(spark, data_dir, "prepared_docs"), "entries"))
-    inference.write_proposal(types, new_work_path(spark, "mapping"))
+    inference.write_proposal(types, f"{new_work_path(spark, 'proposal')}/mapping.json")
     return types
 
 

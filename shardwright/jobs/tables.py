@@ -41,6 +41,12 @@ SCHEMAS = {
     # Documents that a caller has built and sharded, each a list of named values.
     "prepared_docs": """doc_seq bigint, partition_no int,
                         entries array<struct<field: string, content: string>>""",
+    # Versions of shop listings, with typed, multi-valued and nested fields.
+    "products": """seq bigint, product_id string, seller string, title string, listed_on date,
+                   updated_at timestamp, margin double, active_text string, released_text string,
+                   tags array<string>, notes array<string>,
+                   maker struct<name: string, address: struct<city: string>>,
+                   offers array<struct<shop: string, stock: string>>""",
     # Build requests, as submitted.
     "index_jobs": """job_id bigint, source_table string, index_name string, document_type string,
                      snapshot_name string, shard_count int, table_schema string, field_map string,

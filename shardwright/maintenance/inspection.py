@@ -92,20 +92,20 @@ def recover_text(snapshot: Snapshot, field: str) -> DataFrame:
 def field_statistics(docs: DataFrame, postings: DataFrame, fields: Sequence[str]) -> DataFrame:
     """Coverage, vocabulary and length of each analyzed field in each shard that has documents.
 
-    A document has one posting at position 0 in each field that it fills, so counting those gives
+    A document's postings in a field each make up a share of its length, so adding those shares up gives
     `doc_count` in the same pass as the rest.
     """
     terms = postings.groupBy(SHARD, "field", "term").agg(
         F.count("*").alias("doc_freq"),
         F.sum("tf").alias("total_tf"),
-        F.expr("count_if(positions[0] = 0) AS openings"),
+        F.expr("sum(tf / length) AS shares"),
     )
     totals = terms.groupBy(SHARD, "field").agg(
-        F.sum("openings").alias("doc_count"),
+        F.expr("bigint(round(sum(shares))) AS doc_count"),
         F.count("*").alias("terms"),
         F.sum("doc_freq").alias("sum_doc_freq"),
         F.sum("total_tf").alias("sum_total_tf"),
-        F.expr("try_divide(sum(total_tf), sum(openings)) AS avg_length"),
+        F.expr("try_divide(sum(total_tf), round(sum(shares))) AS avg_length"),
         F.expr("min_by(term, (-total_tf, term)) AS top_term"),
     )
     shards = docs.groupBy(SHARD).agg(F.count("*").alias("documents"))

@@ -2,13 +2,12 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shardwright.errors import InvalidRequest
-
 INDEX = "_index"  # Index name. Present only while several indices are handled in one pass.
 SHARD = "_shard"  # Shard number, from 0.
 ORIGIN = "_origin"  # Where the row came from. Unique per input row and stable across retries.
@@ -20,6 +19,7 @@ ERRORS = "_errors"  # Why the document cannot be indexed; empty if it can.
 BODY = "_body"  # The fields as a map, for documents that have no fixed schema.
 SOURCE = "_source"  # The body as it was before the mapping typed it.
 LENGTHS = "_lengths"  # Token count of each analyzed field.
+VALUE_COUNT = "_value_count"  # How many exact values a document has.
 TERM_BUCKET = "_bucket"  # A hash of a term, by which its rows are ordered and found in a file.
 CATCH_ALL = "_all"  # All field values as one text.
 
@@ -27,7 +27,11 @@ CATCH_ALL = "_all"  # All field values as one text.
 CARRIED = (INDEX, SHARD, ORIGIN, VERSION)
 # Put beside a document's fields for the length of one step.
 TEMPORARY = ("_first", "_hot_key", "_outcome", "_parts", "_salt", "_size", "_target", "_task", "_wall")
-RESERVED = frozenset(CARRIED + TEMPORARY + (ID, GENERATED_ID, ROWS, ERRORS, BODY, SOURCE, LENGTHS, CATCH_ALL))
+RESERVED = frozenset(
+    CARRIED + TEMPORARY + (ID, GENERATED_ID, ROWS, ERRORS, BODY, SOURCE, LENGTHS, VALUE_COUNT, CATCH_ALL)
+)
+
+_PLACE = re.compile(r"~[0-9]+\Z")
 
 
 def column(name: str) -> Column:
@@ -35,13 +39,22 @@ def column(name: str) -> Column:
     return F.col("`" + name.replace("`", "``") + "`")
 
 
-def require_distinct(names: Iterable[str], reserved: Iterable[str], what: str) -> None:
-    """Spark resolves columns without regard to case, so their names must differ by more than that."""
-    taken = set(reserved)
-    for name in names:
-        if name.lower() in taken:
-            raise InvalidRequest(f"the {what} name {name!r} is reserved or used twice")
+def column_names(names: Iterable[str], reserved: Iterable[str] = RESERVED) -> dict[str, str]:
+    """A column name for each of `names`, from which `field_name` gives it back.
+
+    Spark resolves columns without regard to case. So a name that is reserved, or differs only in case
+    from an earlier one, has its place in the list appended, as in 'make~1'. Other names stay.
+    """
+    taken, columns = set(reserved), {}
+    for place, name in enumerate(names):
+        columns[name] = f"{name}~{place}" if name.lower() in taken or _PLACE.search(name) else name
         taken.add(name.lower())
+    return columns
+
+
+def field_name(column_name: str) -> str:
+    """The exact name of the field that a column holds."""
+    return _PLACE.sub("", column_name)
 
 
 def present(table: DataFrame, *names: str) -> list[str]:

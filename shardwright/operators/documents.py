@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Collection, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,16 +18,16 @@ from shardwright.names import (
     ID,
     INDEX,
     ORIGIN,
-    RESERVED,
     ROWS,
     SHARD,
     SOURCE,
     VERSION,
     body_fields,
     column,
+    column_names,
     document_key,
+    field_name,
     present,
-    require_distinct,
 )
 
 JSON_OPTIONS = {
@@ -60,7 +60,7 @@ def fill_missing_id(rows: DataFrame, id_field: str, hashed: Sequence[str] = ())
 
 def extract_id(documents: DataFrame, id_field: str | None) -> DataFrame:
     """Move the field `id_field` out of the body into `_id`, which is null if there is none."""
-    if id_field is not None and BODY in documents.columns:
+    if id_field not in (None, *documents.columns) and BODY in documents.columns:
         rest = F.map_filter(BODY, lambda name, _: name != id_field)
         return documents.withColumns({ID: F.try_element_at(BODY, F.lit(id_field)), BODY: rest})
     if id_field not in documents.columns:
@@ -95,17 +95,17 @@ def body_from_entries(rows: DataFrame, entries: str) -> DataFrame:
 
 
 def lift_fields(documents: DataFrame, names: Collection[str]) -> DataFrame:
-    """Copy fields from the map `_body` into columns, where they can be typed."""
-    require_distinct(names, RESERVED, "mapped field")
-    return documents.select("*", *[F.try_element_at(BODY, F.lit(n)).alias(n) for n in names])
+    """Copy fields from the map `_body` into columns, where they can be analyzed or stored."""
+    lifted = [F.try_element_at(BODY, F.lit(name)).alias(target) for name, target in column_names(names).items()]
+    return documents.select("*", *lifted)
 
 
-def whole_body(documents: DataFrame) -> Column:
+def whole_body(documents: DataFrame, member_name: Callable[[str], str] = str) -> Column:
     """All of a document's fields as one value: a struct, or a map if they have no schema."""
     if BODY in documents.columns:
         return F.col(BODY)
-    fields = body_fields(documents)
-    return F.struct(*map(column, fields)) if fields else F.create_map().cast("map<string,string>")
+    fields = [column(name).alias(member_name(name)) for name in body_fields(documents)]
+    return F.struct(*fields) if fields else F.create_map().cast("map<string,string>")
 
 
 def document_json(documents: DataFrame, index_name: str, document_type: str) -> DataFrame:
@@ -117,7 +117,7 @@ def document_json(documents: DataFrame, index_name: str, document_type: str) ->
         F.lit(index_name).alias(INDEX),
         F.lit(document_type).alias("_type"),
         *present(documents, ID, SHARD, VERSION),
-        F.to_json(whole_body(documents), JSON_OPTIONS).alias(SOURCE),
+        F.to_json(whole_body(documents, field_name), JSON_OPTIONS).alias(SOURCE),
     )
 
 

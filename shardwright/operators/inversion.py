@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,53 +18,68 @@ from shardwright.names import (
     GENERATED_ID,
     LENGTHS,
     SOURCE,
+    VALUE_COUNT,
     VERSION,
     body_fields,
     column,
+    column_names,
     document_key,
+    field_name,
     placement,
     present,
 )
-from shardwright.operators.documents import text_of, whole_body
+from shardwright.operators.documents import whole_body
+from shardwright.operators.fields import Leaf, leaves
 from shardwright.plans.mapping import Mapping
 
 VALUE_COLUMNS = {"v_long": "bigint", "v_double": "double", "v_string": "string"}
+_VALUE_ENTRY = "struct<field: string, " + ", ".join(f"{name}: {kind}" for name, kind in VALUE_COLUMNS.items()) + ">"
+
+# How many positions lie empty after each element of a list, so that no phrase spans two.
+POSITION_GAP = 100
 
 
 def catch_all_field(documents: DataFrame) -> Column:
     """A document's non-null values, in field order, joined by spaces. The id is not among them."""
     if BODY in documents.columns:
         return F.array_join(F.map_values(BODY), " ")
-    return F.concat_ws(" ", *[text_of(documents, name) for name in _scalar_fields(documents)])
+    return F.concat_ws(" ", *[leaf.text for leaf in leaves(documents)])
 
 
-def analyzed_fields(documents: DataFrame, mapping: Mapping) -> dict[str, tuple[Column, Analyzer]]:
-    """The text and the analyzer of each field that is indexed word by word."""
-    fields = {
-        name: (column(name), analyzer)
-        for name in body_fields(documents)
-        if (analyzer := mapping.field(name).analyzer)
-    }
+def analyzed_fields(documents: DataFrame, mapping: Mapping) -> list[tuple[Leaf, Analyzer]]:
+    """Each field that is indexed word by word, with its analyzer."""
+    fields = [(leaf, analyzer) for leaf in leaves(documents) if (analyzer := mapping.field(leaf.name).analyzer)]
     if mapping.catch_all:
-        fields[CATCH_ALL] = (catch_all_field(documents), mapping.catch_all)
+        fields.append((Leaf(CATCH_ALL, "", catch_all_field(documents), T.StringType(), False), mapping.catch_all))
     return fields
 
 
 def field_tokens(documents: DataFrame, mapping: Mapping, keep: Sequence[str] = ()) -> DataFrame:
-    """One row per document and analyzed field, with the array `tokens`."""
-    fields = [
-        F.struct(F.lit(name), analyzer.tokens(text))
-        for name, (text, analyzer) in analyzed_fields(documents, mapping).items()
-    ]
-    tokens = F.inline(_array(fields, "field: string, tokens: array<string>"))
-    return documents.select(*document_key(documents), *keep, tokens)
+    """One row per document and analyzed field, with the arrays `tokens` and their `position`."""
+
+    def by_element(leaf: Leaf, analyzer: Analyzer) -> Column:
+        elements = F.transform(leaf.value, analyzer.tokens) if leaf.is_list else F.array(analyzer.tokens(leaf.value))
+        return F.struct(F.lit(leaf.name), elements)
+
+    fields = [by_element(*field) for field in analyzed_fields(documents, mapping)]
+    gaps = f"flatten(transform(elements, (words, number) -> array_repeat({POSITION_GAP} * number, size(words))))"
+    position = f"if(size(elements) > 1, transform({gaps}, (gap, place) -> gap + place), sequence(0, size(tokens) - 1))"
+    return (
+        documents.select(
+            *document_key(documents),
+            *keep,
+            F.inline(_array(fields, "struct<field: string, elements: array<array<string>>>")),
+        )
+        .withColumn("tokens", F.expr("if(size(elements) = 1, elements[0], flatten(elements))"))
+        .withColumn("position", F.expr(position))
+        .drop("elements")
+    )
 
 
 def analyze_text(documents: DataFrame, mapping: Mapping) -> DataFrame:
     """One row per token: its `field`, its `position` there from 0, and its `term`."""
-    return field_tokens(documents, mapping).select(
-        *document_key(documents), "field", F.posexplode("tokens").alias("position", "term")
-    )
+    tokens = field_tokens(documents, mapping).select("*", F.posexplode("tokens").alias("place", "term"))
+    return tokens.select(*document_key(documents), "field", F.expr("position[place] AS position"), "term")
 
 
 def text_postings(documents: DataFrame, mapping: Mapping, keep: Sequence[str] = ()) -> DataFrame:
@@ -84,7 +100,7 @@ def text_postings(documents: DataFrame, mapping: Mapping, keep: Sequence[str] =
     )
     return (
         field_tokens(documents, mapping, keep)
-        .selectExpr("*", "size(tokens) AS length", "sequence(0, size(tokens) - 1) AS position")
+        .selectExpr("*", "size(tokens) AS length")
         .selectExpr("*", f"if(length > 0, {in_term_order}, NULL) AS pairs")
         .selectExpr("*", f"filter(sequence(0, length), {is_edge}) AS edges")
         .selectExpr("*", "posexplode(slice(edges, 2, size(edges))) AS (run, stop)")
@@ -99,33 +115,24 @@ def term_dictionary(postings: DataFrame) -> DataFrame:
     )
 
 
-def exact_fields(documents: DataFrame, mapping: Mapping) -> list[str]:
-    """The columns that are indexed by their whole value, which includes unmapped ones."""
-    return [name for name in _scalar_fields(documents) if mapping.field(name).exact]
+def exact_fields(documents: DataFrame, mapping: Mapping) -> list[Leaf]:
+    """The fields in columns that are indexed by their whole value, which includes unmapped ones."""
+    return [leaf for leaf in leaves(documents) if mapping.field(leaf.name).exact]
 
 
 def exact_value_index(documents: DataFrame, mapping: Mapping) -> DataFrame:
-    """One row per document and non-null exact field, with one of the three value columns set.
+    """One row per document and non-null value of an exact field, with one of the three value columns set.
 
     Integers, booleans (0 or 1) and dates (milliseconds from 1970) go to `v_long`, other numbers
-    to `v_double`, and text to `v_string`. Lists, maps and structs are not indexed.
+    to `v_double`, and text to `v_string`. Each element of a list is a value of its own.
     """
-    shape = "field: string, " + ", ".join(f"{name}: {kind}" for name, kind in VALUE_COLUMNS.items())
-    entries = _array(
-        [
-            _value_entry(F.lit(name), column(name), documents.schema[name].dataType)
-            for name in exact_fields(documents, mapping)
-        ],
-        shape,
-    )
+    fields = exact_fields(documents, mapping)
+    single = [_value_entry(F.lit(leaf.name), leaf.kind, leaf.value) for leaf in fields if not leaf.is_list]
+    many = [F.transform(leaf.value, partial(_value_entry, F.lit(leaf.name), leaf.kind)) for leaf in fields if leaf.is_list]
     if BODY in documents.columns:
-        unmapped = F.map_filter(BODY, lambda name, _: ~name.isin(list(mapping.fields)))
-        loose = F.transform(
-            F.map_entries(unmapped),
-            lambda entry: _value_entry(entry["key"], entry["value"], T.StringType()),
-        )
-        entries = F.concat(entries, loose.cast(f"array<struct<{shape}>>"))
-    values = documents.select(*document_key(documents), F.inline(entries))
+        many.append(_body_values(mapping))
+    entries = _array(single, _VALUE_ENTRY)
+    values = documents.select(*document_key(documents), F.inline(F.concat(entries, *many) if many else entries))
     return values.dropna(how="all", subset=list(VALUE_COLUMNS))
 
 
@@ -135,16 +142,15 @@ def keep_source(documents: DataFrame, mapping: Mapping) -> DataFrame:
 
 
 def stored_fields(documents: DataFrame, mapping: Mapping) -> DataFrame:
-    """What the index keeps of each document: stored fields, any source, and token counts."""
+    """What the index keeps of each document: stored fields, any source, and how many tokens and values it has."""
     columns = [*document_key(documents), *present(documents, VERSION, GENERATED_ID, SOURCE)]
-    columns += [column(name) for name in body_fields(documents) if mapping.field(name).stored]
-    lengths = [
-        analyzer.token_count(text).alias(name)
-        for name, (text, analyzer) in analyzed_fields(documents, mapping).items()
-    ]
+    columns += [leaf.value.alias(leaf.column + leaf.path) for leaf in leaves(documents) if mapping.field(leaf.name).stored]
+    analyzed = analyzed_fields(documents, mapping)
+    members = column_names([leaf.name for leaf, _ in analyzed], reserved=())
+    lengths = [analyzer.token_count(leaf.text).alias(members[leaf.name]) for leaf, analyzer in analyzed]
     if lengths:
         columns.append(F.struct(*lengths).alias(LENGTHS))
-    return documents.select(*columns)
+    return documents.select(*columns, _value_count(documents, mapping).alias(VALUE_COUNT))
 
 
 def retrievable_fields(stored: DataFrame) -> DataFrame:
@@ -170,18 +176,48 @@ def recorded_tokens(stored: DataFrame) -> Column:
     return sum((F.col(LENGTHS)[name] for name in names), F.lit(0).cast("bigint"))
 
 
-def _scalar_fields(documents: DataFrame) -> list[str]:
-    types = {name: documents.schema[name].dataType for name in body_fields(documents)}
-    return [name for name, kind in types.items() if isinstance(kind, T.AtomicType)]
+def field_length(stored: DataFrame, field: str) -> Column:
+    """A stored document's token count in one analyzed field."""
+    members = {field_name(member): member for member in stored.schema[LENGTHS].dataType.names}
+    return F.col(LENGTHS)[members[field]]
 
 
-def _array(structs: list[Column], shape: str) -> Column:
-    """The structs as an array with the given member names, also if there are none."""
-    entry = f"struct<{shape}>"
+def _array(structs: list[Column], entry: str) -> Column:
+    """The structs as an array of the given type of struct, also if there are none."""
     return F.array(*[struct.cast(entry) for struct in structs]).cast(f"array<{entry}>")
 
 
-def _value_entry(field: Column, value: Column, spark_type: T.DataType) -> Column:
+def _value_count(documents: DataFrame, mapping: Mapping) -> Column:
+    fields = exact_fields(documents, mapping)
+    counts = [F.size(leaf.value) if leaf.is_list else leaf.value.isNotNull().cast("int") for leaf in fields]
+    if BODY in documents.columns:
+        counts.append(F.size(F.filter(_body_values(mapping), _has_value)))
+    return sum(counts, F.lit(0))
+
+
+def _has_value(entry: Column) -> Column:
+    return entry["v_long"].isNotNull() | entry["v_double"].isNotNull() | entry["v_string"].isNotNull()
+
+
+def _body_values(mapping: Mapping) -> Column:
+    """The value entries of the exact fields in the map `_body`. The expression grows with the types, not the fields."""
+    elsewhere = [name for name, field in mapping.fields.items() if field.needs_column or not field.exact]
+    typed = mapping.names_by_type(lambda field: field.type != "string")
+
+    def value_entry(entry: Column) -> Column:
+        name, text = entry["key"], entry["value"]
+        result = _value_entry(name, T.StringType(), text)
+        for mapped_type, names in typed.items():
+            kind = T.DoubleType() if mapped_type in ("float", "double") else T.LongType()
+            number = _value_entry(name, kind, coerce(text, T.StringType(), mapped_type))
+            result = F.when(name.isin(names), number).otherwise(result)
+        return result
+
+    entries = F.map_entries(F.map_filter(BODY, lambda name, _: ~name.isin(elsewhere)))
+    return F.coalesce(F.transform(entries, value_entry), F.array())
+
+
+def _value_entry(field: Column, spark_type: T.DataType, value: Column) -> Column:
     if isinstance(spark_type, T.DateType):
         slot, value = "v_long", F.unix_date(value).cast("bigint") * MILLIS_PER_DAY
     elif isinstance(spark_type, (T.TimestampType, T.TimestampNTZType)):
@@ -190,4 +226,4 @@ def _value_entry(field: Column, value: Column, spark_type: T.DataType) -> Column
         slot = "v_long"
     else:
         slot = "v_double" if isinstance(spark_type, T.NumericType) else "v_string"
-    return F.struct(field, *[value if name == slot else F.lit(None) for name in VALUE_COLUMNS])
+    return F.struct(field, *[value if name == slot else F.lit(None) for name in VALUE_COLUMNS]).cast(_VALUE_ENTRY)

@@ -10,11 +10,13 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from shardwright.functions import times
-from shardwright.functions.coercion import always_fits, coerce, unfit_reason
-from shardwright.names import ERRORS, ROWS, VERSION, body_fields, column, document_key, present
+from shardwright.functions.coercion import always_fits, as_text, coerce, unfit_reason
+from shardwright.names import BODY, ERRORS, ROWS, VERSION, column, document_key, field_name, present
 from shardwright.operators.documents import text_of
+from shardwright.operators.fields import leaves, map_leaves
 from shardwright.plans.mapping import Mapping
 
 ERROR_LIST = "array<struct<field: string, raw_value: string, reason: string>>"
@@ -66,34 +68,45 @@ def convert_local_times(
             failure = F.raise_error(F.concat(F.lit(f"malformed time in {name}: "), text))
             instant = F.when(malformed, failure).otherwise(instant)
         else:
-            error = _error(malformed, name, text, F.lit("malformed_time"))
+            error = _error(malformed, field_name(name), text, F.lit("malformed_time"))
             documents = _with_errors(documents, [error])
         documents = documents.withColumn(name, instant).drop("_wall")
     return documents
 
 
 def apply_mapping(documents: DataFrame, mapping: Mapping) -> DataFrame:
-    """Give each mapped field its type. Other fields stay as they are.
+    """Give each mapped field its type, at any depth and in every element. Other fields stay as they are.
 
     An unfit value becomes null and marks its document as rejected, unless the field is mapped
-    with `ignore_malformed`. Null fits every type.
+    with `ignore_malformed`. Null fits every type. Fields within the map `_body` are only checked.
     """
-    converted, typed, errors = {}, {}, []
-    for name in body_fields(documents):
-        field, raw, raw_type = mapping.field(name), column(name), documents.schema[name].dataType
-        if field.type is None:
+
+    def typed_value(value: Column, kind: T.DataType, name: str) -> Column:
+        return coerce(value, kind, mapping.field(name).type) if name in mapping.fields else value
+
+    mapped, errors = [leaf for leaf in leaves(documents) if leaf.name in mapping.fields], []
+    holders = {name: f"_typed_{place}" for place, name in enumerate(leaf.column for leaf in mapped)}
+    for leaf in mapped:
+        field = mapping.field(leaf.name)
+        if field.ignore_malformed or always_fits(leaf.kind, field.type):
             continue
-        holder = f"_typed_{len(converted)}"
-        converted[holder] = coerce(raw, raw_type, field.type)
-        typed[name] = F.col(holder)
-        if not field.ignore_malformed and not always_fits(raw_type, field.type):
-            unfit = raw.isNotNull() & F.isnull(holder)
-            reason = unfit_reason(raw, raw_type, field.type)
-            errors.append(_error(unfit, name, text_of(documents, name), reason))
-    if not converted:
-        return documents
-    checked = _with_errors(documents.withColumns(converted), errors)
-    return checked.withColumns(typed).drop(*converted)
+        if leaf.path or leaf.is_list:
+            errors.append(_unfit(_keyed(leaf.name, leaf.values), leaf.kind, field.type))
+        else:
+            unfit = leaf.value.isNotNull() & F.isnull(holders[leaf.column])
+            errors.append(_error(unfit, leaf.name, leaf.text, unfit_reason(leaf.value, leaf.kind, field.type)))
+    if BODY in documents.columns:
+        checked = mapping.names_by_type(
+            lambda field: not (field.needs_column or field.ignore_malformed or always_fits(T.StringType(), field.type))
+        )
+        errors += [_unfit(_body_entries(names), T.StringType(), kind) for kind, names in checked.items()]
+
+    converted = {
+        holder: map_leaves(column(name), documents.schema[name].dataType, field_name(name), typed_value)
+        for name, holder in holders.items()
+    }
+    documents = _with_errors(documents.withColumns(converted), errors)
+    return documents.withColumns({name: F.col(holder) for name, holder in holders.items()}).drop(*converted)
 
 
 def is_accepted(documents: DataFrame) -> Column:
@@ -117,6 +130,24 @@ def _error(failed: Column, field: str, raw_value: Column, reason: Column) -> Col
     return F.when(failed, F.array(F.struct(*parts))).otherwise(F.array())
 
 
+def _keyed(key: str, values: Column) -> Column:
+    return F.transform(values, lambda value: F.struct(F.lit(key).alias("key"), value.alias("value")))
+
+
+def _body_entries(names: list[str]) -> Column:
+    return F.map_entries(F.map_filter(BODY, lambda name, value: name.isin(names) & value.isNotNull()))
+
+
+def _unfit(entries: Column, kind: T.DataType, mapped_type: str) -> Column:
+    """The errors among (key, value) entries whose values are not null."""
+
+    def error(entry: Column) -> Column:
+        return F.struct(entry["key"], as_text(entry["value"], kind), unfit_reason(entry["value"], kind, mapped_type))
+
+    unfit = F.filter(entries, lambda entry: coerce(entry["value"], kind, mapped_type).isNull())
+    return F.coalesce(F.transform(unfit, error).cast(ERROR_LIST), F.array())
+
+
 def _with_errors(documents: DataFrame, errors: list[Column]) -> DataFrame:
     if not errors:
         return documents

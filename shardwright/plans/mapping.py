@@ -2,24 +2,30 @@
 
     mapping  = {"_all": {"enabled": false}, "_source": {"enabled": true},
                 "properties": {"title": {"type": "string", "analyzer": "words", "store": true},
-                               "views": {"type": "long", "index": "not_analyzed"}}}
-    settings = {"analysis": {"analyzer": {"words": {"tokenizer": "whitespace",
+                               "views": {"type": "long", "index": "not_analyzed"},
+                               "author": {"properties": {"born": {"type": "date"}}}}}
+    settings = {"index.query.default_field": "title",
+                "analysis": {"analyzer": {"words": {"tokenizer": "whitespace",
                                                     "filter": ["lowercase"]}}}}
 """
 
 from __future__ import annotations
 
 import json
+from collections import defaultdict
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 from shardwright.errors import InvalidRequest
 from shardwright.functions.coercion import MAPPING_TYPES
 from shardwright.functions.text import Analyzer
-from shardwright.names import CATCH_ALL, RESERVED
+from shardwright.names import CATCH_ALL
 
 SECTIONS = ("_all", "_source", "properties")
 FIELD_OPTIONS = ("type", "analyzer", "index", "store", "ignore_malformed")
 INDEX_MODES = ("analyzed", "not_analyzed", "no")
+OBJECT_TYPES = (None, "object", "nested")
+DEFAULT_FIELD_SETTING = "query.default_field"
 
 
 @dataclass(frozen=True)
@@ -32,14 +38,24 @@ class Field:
     stored: bool = False
     ignore_malformed: bool = False
 
+    @property
+    def needs_column(self) -> bool:
+        """Whether the field must leave a body that is a map. The others are typed and indexed inside it."""
+        return self.stored or self.analyzer is not None
+
 
 @dataclass(frozen=True)
 class Mapping:
-    """A checked mapping with its analyzers resolved, and the two documents that it came from."""
+    """A checked mapping with its analyzers resolved, and the two documents that it came from.
+
+    Nested properties are among the `fields` under their dotted names. `default_field` is the one that a
+    search without a field looks in.
+    """
 
     fields: dict[str, Field]
     keeps_source: bool
     catch_all: Analyzer | None
+    default_field: str
     definition: dict
     settings: dict
 
@@ -50,12 +66,12 @@ class Mapping:
         settings = _document(settings, "settings")
         named = _section(_section(settings, "analysis"), "analyzer")
         analyzers = {name: _analyzer(name, _section(named, name)) for name in named}
-        properties = _section(definition, "properties")
         catch_all = _section(definition, "_all")
         return cls(
-            fields={name: _field(name, _section(properties, name), analyzers) for name in properties},
+            fields={name: _field(name, options, analyzers) for name, options in _properties(definition)},
             keeps_source=_flag(_section(definition, "_source"), "enabled", True),
             catch_all=_chosen(catch_all, analyzers) if _flag(catch_all, "enabled", False) else None,
+            default_field=str(_flat_settings(settings).get(DEFAULT_FIELD_SETTING) or CATCH_ALL),
             definition=definition,
             settings=settings,
         )
@@ -63,19 +79,55 @@ class Mapping:
     def field(self, name: str) -> Field:
         return self.fields.get(name, Field())
 
+    def is_analyzed(self, name: str) -> bool:
+        return (self.catch_all if name == CATCH_ALL else self.field(name).analyzer) is not None
+
     def analyzer_of(self, name: str) -> Analyzer:
         """The analyzer of a text field or of `_all`. Searches must use the same one."""
-        analyzer = self.catch_all if name == CATCH_ALL else self.field(name).analyzer
-        if analyzer is None:
+        if not self.is_analyzed(name):
             raise InvalidRequest(f"field {name!r} is not analyzed")
-        return analyzer
-
-    def unknown_options(self) -> list[str]:
-        """The keys of the definition that have no effect here."""
+        return self.field(name).analyzer or self.catch_all
+
+    def names_by_type(self, wanted: Callable[[Field], bool]) -> dict[str, list[str]]:
+        """The names of the wanted fields, for each type that has any."""
+        names = defaultdict(list)
+        for name, field in self.fields.items():
+            if wanted(field):
+                names[field.type].append(name)
+        return names
+
+    def warnings(self) -> list[str]:
+        """What in the mapping and the settings has no effect."""
         unknown = [key for key in self.definition if key not in SECTIONS]
-        for name, options in self.definition.get("properties", {}).items():
+        for name, options in _properties(self.definition):
             unknown += [f"{name}.{key}" for key in options if key not in FIELD_OPTIONS]
-        return unknown
+        analysis = {key: value for key, value in self.settings.get("analysis", {}).items() if key != "analyzer"}
+        ignored = [key for key in _flat_settings(self.settings | {"analysis": analysis}) if key != DEFAULT_FIELD_SETTING]
+        found = [f"mapping option {name!r} is unknown and is ignored" for name in unknown]
+        found += [f"setting {name!r} is ignored" for name in ignored]
+        if DEFAULT_FIELD_SETTING in _flat_settings(self.settings) and not self.is_analyzed(self.default_field):
+            found.append(f"the default field {self.default_field!r} is no analyzed field, so it matches nothing")
+        return found
+
+
+def _properties(parent: dict, prefix: str = "") -> Iterator[tuple[str, dict]]:
+    """The dotted name and the options of every field at any depth."""
+    properties = _section(parent, "properties")
+    for name in properties:
+        options = _section(properties, name)
+        if "properties" in options and options.get("type") in OBJECT_TYPES:
+            yield from _properties(options, f"{prefix}{name}.")
+        else:
+            yield prefix + name, options
+
+
+def _flat_settings(settings: dict, prefix: str = "") -> dict:
+    """Settings under dotted keys, however they were nested, and without the optional 'index.' before them."""
+    flat = {}
+    for key, value in settings.items():
+        nested = isinstance(value, dict)
+        flat |= _flat_settings(value, f"{prefix}{key}.") if nested else {(prefix + key).removeprefix("index."): value}
+    return flat
 
 
 def _document(given: str | dict, what: str) -> dict:
@@ -124,8 +176,6 @@ def _chosen(options: dict, analyzers: dict[str, Analyzer]) -> Analyzer:
 
 def _field(name: str, options: dict, analyzers: dict[str, Analyzer]) -> Field:
     mapped_type, mode = options.get("type"), options.get("index", "analyzed")
-    if name.lower() in RESERVED:
-        raise InvalidRequest(f"the field name {name!r} is reserved")
     if mapped_type not in MAPPING_TYPES:
         raise InvalidRequest(f"field {name!r} has the unknown type {mapped_type!r}")
     if isinstance(mode, bool):
@@ -134,6 +184,8 @@ def _field(name: str, options: dict, analyzers: dict[str, Analyzer]) -> Field:
         raise InvalidRequest(f"field {name!r} has the unknown index mode {mode!r}")
     analyzer = _chosen(options, analyzers)
     analyzed = mapped_type == "string" and mode == "analyzed"
+    if analyzed and name == CATCH_ALL:
+        raise InvalidRequest(f"the name {name!r} is reserved for the catch-all text")
     return Field(
         type=mapped_type,
         analyzer=analyzer if analyzed else None,

@@ -12,7 +12,7 @@ from pyspark.sql.types import DataType, StructField, StructType
 
 from shardwright.errors import InvalidRequest
 from shardwright.functions.times import DEFAULT_ZONE
-from shardwright.names import CARRIED, ID, RESERVED, require_distinct
+from shardwright.names import column_names
 from shardwright.plans.mapping import Mapping
 
 REQUIRED_OPTIONS = (
@@ -62,6 +62,7 @@ class BuildRequest:
         hashed_columns: The source columns that make a missing id, if not all of them.
         unique_ids: A promise that no id repeats, which saves looking for versions.
         shards_per_step: After how many shards a long build saves its progress, if at all.
+        merge_files: Whether each shard's files are merged into one sorted run before the snapshot is staged.
     """
 
     index: IndexSpec
@@ -77,10 +78,11 @@ class BuildRequest:
     hashed_columns: Sequence[str] = ()
     unique_ids: bool = False
     shards_per_step: int | None = None
+    merge_files: bool = False
 
     def __post_init__(self) -> None:
-        require_distinct(self.schema.names, CARRIED, "column")
-        require_distinct(self.field_map, RESERVED - {ID} if self.id_field == ID else RESERVED, "field")
+        if len(set(self.schema.names)) < len(self.schema):
+            raise InvalidRequest("a column name is used twice in the declared schema")
         single = (self.id_field, self.partition_field, self.version_field)
         for name in (*self.field_map.values(), *self.hashed_columns, *single):
             if name is not None and name not in self.schema.names:
@@ -123,8 +125,19 @@ class BuildRequest:
             hashed_columns=_items(options.get("hashed_columns")),
             unique_ids=bool(options.get("unique_ids")),
             shards_per_step=options.get("shards_per_step"),
+            merge_files=bool(options.get("merge_files")),
         )
 
+    @property
+    def source_columns(self) -> dict[str, str]:
+        """What each declared column is called once it is read."""
+        return column_names(self.schema.names)
+
+    @property
+    def field_columns(self) -> dict[str, str]:
+        """The column that holds each field of the documents."""
+        return column_names(self.field_map)
+
     @property
     def has_versions(self) -> bool:
         """Whether two rows can have the same id."""
@@ -137,7 +150,7 @@ class BuildRequest:
             for name in self.date_fields
             if name not in self.field_map
         ]
-        found += [f"mapping option {name!r} is unknown and is ignored" for name in self.index.mapping.unknown_options()]
+        found += self.index.mapping.warnings()
         if self.id_field is not None and self.id_field not in self.field_map:
             found.append(f"id field {self.id_field!r} is not extracted, so ids are generated")
         if self.has_versions and self.partition_field is None:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -12,6 +13,9 @@ from shardwright.index.snapshot import Snapshot
 from shardwright.names import ID, SHARD, TERM_BUCKET, column, in_shards, is_among, present
 from shardwright.operators.lookup import Lookup
 from shardwright.operators.sharding import shard_by_key
+from shardwright.sources.literals import local_table
+
+logger = logging.getLogger(__name__)
 
 
 def query_terms(snapshot: Snapshot, field: str, searches: DataFrame, *keep: str) -> DataFrame:
@@ -35,9 +39,19 @@ def look_up(snapshot: Snapshot, table: str, field: str, terms: Lookup) -> DataFr
 
 
 def match_any(snapshot: Snapshot, field: str, searches: DataFrame) -> DataFrame:
-    """The documents that hold at least one term of each search's `query_text`."""
-    terms = Lookup(query_terms(snapshot, field, searches))
-    return _by_document(look_up(snapshot, "postings", field, terms)).select("search_id", ID, SHARD).distinct()
+    """The documents that hold at least one term of each search's `query_text`, with their `occurrences`."""
+    postings = look_up(snapshot, "postings", field, Lookup(query_terms(snapshot, field, searches)))
+    return _by_document(postings).groupBy("search_id", ID, SHARD).agg(F.sum("tf").alias("occurrences"))
+
+
+def match_default(snapshot: Snapshot, searches: DataFrame) -> DataFrame:
+    """`match_any` in the default field of the snapshot's settings, or else in its catch-all text."""
+    field = snapshot.index.mapping.default_field
+    if snapshot.index.mapping.is_analyzed(field):
+        return match_any(snapshot, field, searches)
+    logger.warning("%s lacks its default field %r, so nothing matches", snapshot.index.name, field)
+    key = dict(searches.dtypes)["search_id"]
+    return local_table(snapshot.spark, [], f"search_id {key}, {ID} string, {SHARD} int, occurrences bigint")
 
 
 def match_all(snapshot: Snapshot, field: str, searches: DataFrame) -> DataFrame:

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shardwright.index.snapshot import Snapshot
-from shardwright.names import ID, LENGTHS, SHARD
+from shardwright.names import ID, SHARD
+from shardwright.operators.inversion import field_length
 from shardwright.operators.lookup import Lookup
 from shardwright.search.matching import look_up, query_terms
 
@@ -21,8 +22,9 @@ def bm25_scores(
     With `among`, only its pairs of `search_id` and `_id` are scored, by those same statistics.
     """
     terms = Lookup(query_terms(snapshot, field, searches))
-    length = F.col(LENGTHS)[field]
-    filled = snapshot.table("docs").where(length > 0)
+    docs = snapshot.table("docs")
+    length = field_length(docs, field)
+    filled = docs.where(length > 0)
     documents, mean_length = filled.agg(F.count("*"), F.avg(length)).collect()[0]
 
     doc_freq = F.sum("doc_freq")

@@ -2,17 +2,16 @@
 
 from __future__ import annotations
 
-import json
+import posixpath
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shardwright.errors import InvalidRequest
 from shardwright.functions.numbers import real_number
 from shardwright.functions.times import ISO_DAY
+from shardwright.sources.files import Folder
 
 PLAIN_INTEGER = r"^[+-]?[0-9]++\z"
-MAX_MAPPED_FIELDS = 1000
 
 
 def infer_field_types(documents: DataFrame, entries: str) -> DataFrame:
@@ -43,18 +42,17 @@ def infer_field_types(documents: DataFrame, entries: str) -> DataFrame:
 
 
 def write_proposal(types: DataFrame, path: str) -> None:
-    """Write inferred types as JSON lines, each a mapping of one field."""
-    properties = F.create_map("field", F.struct(F.col("mapped_type").alias("type")))
-    types.where("mapped_type IS NOT NULL").select(properties.alias("properties")).write.json(path)
+    """Write inferred types as one mapping of exact fields, the JSON document that a build takes."""
+    fields = types.where("mapped_type IS NOT NULL").select("field", "mapped_type").collect()
+    properties = {field: {"type": kind, "index": "not_analyzed"} for field, kind in sorted(fields)}
+    folder, name = posixpath.split(path)
+    Folder(types.sparkSession, folder or ".").create(name, {"properties": properties})
 
 
 def read_proposal(spark: SparkSession, path: str) -> dict:
-    """The lines of `write_proposal` as one definition for `Mapping.parse`."""
-    lines = spark.read.text(path).take(MAX_MAPPED_FIELDS + 1)
-    if len(lines) > MAX_MAPPED_FIELDS:
-        raise InvalidRequest(f"{path} maps over {MAX_MAPPED_FIELDS} fields; leave the rare ones unmapped")
-    fields = (field for (line,) in lines for field in json.loads(line)["properties"].items())
-    return {"properties": dict(sorted(fields))}
+    """The document that `write_proposal` wrote, as a definition for `Mapping.parse`."""
+    folder, name = posixpath.split(path)
+    return Folder(spark, folder or ".").read(name)
 
 
 def _fits(content: Column) -> dict[str, Column]:

@@ -2,16 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from functools import reduce
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shardwright.errors import InvalidRequest
-from shardwright.names import ORIGIN, column, placement
+from shardwright.names import ORIGIN, column, column_names, placement
 
 # What a column stored as one type may be declared as, besides that type.
 READABLE_AS = {
@@ -34,6 +34,7 @@ def parquet_scan(spark: SparkSession, paths: Sequence[str], schema: T.StructType
     done; Spark's reader checks the other files as it reaches them.
 
     Every row gets an `_origin`: its path's place in `paths`, its file, and its row in that file.
+    The other columns are named by `column_names`.
     """
     if not paths:
         raise InvalidRequest("there is no input path")
@@ -43,8 +44,7 @@ def parquet_scan(spark: SparkSession, paths: Sequence[str], schema: T.StructType
 
 def with_origin(scan: DataFrame, delivery: int) -> DataFrame:
     """Add `_origin` to rows that come straight from Parquet files."""
-    origin = f"struct({delivery} AS delivery, _metadata.file_path, _metadata.row_index)"
-    return scan.withColumn(ORIGIN, F.expr(origin))
+    return scan.withColumn(ORIGIN, _origin(scan, delivery))
 
 
 def files_fingerprint(spark: SparkSession, paths: Sequence[str]) -> str:
@@ -58,7 +58,8 @@ def _scan(spark: SparkSession, path: str, schema: T.StructType, delivery: int) -
     try:
         # Columns that stand in folder names have no stored type, so they are left out here.
         stored = {field.name: field.dataType for field in spark.read.parquet(path, recursiveFileLookup=True).schema}
-        declared = spark.read.schema(schema).parquet(path)
+        readable = _readable_columns(schema, stored)
+        declared = spark.read.schema(readable).parquet(path)
     except AnalysisException as error:
         raise InvalidRequest(f"cannot read {path}: {error.getMessage()}") from error
     for field in schema:
@@ -67,16 +68,22 @@ def _scan(spark: SparkSession, path: str, schema: T.StructType, delivery: int) -
                 f"column {field.name!r} is declared as {field.dataType.simpleString()}, "
                 f"but {path} holds {stored[field.name].simpleString()}"
             )
-    # Spark would fill these from a stored column whose name differs only in case.
-    folded = {name.lower() for name in stored}
-    lookalikes = {name for name in schema.names if name not in stored and name.lower() in folded}
     columns = [
-        F.lit(None).cast(field.dataType).alias(field.name)
-        if field.name in lookalikes
-        else column(field.name)
-        for field in schema
+        (column(name) if name in readable.names else F.lit(None).cast(schema[name].dataType)).alias(target)
+        for name, target in column_names(schema.names).items()
     ]
-    return with_origin(declared, delivery).select(*columns, ORIGIN)
+    return declared.select(*columns, _origin(declared, delivery).alias(ORIGIN))
+
+
+def _origin(scan: DataFrame, delivery: int) -> Column:
+    file = scan.metadataColumn("_metadata")
+    return F.struct(F.lit(delivery).alias("delivery"), *[file[name].alias(name) for name in ("file_path", "row_index")])
+
+
+def _readable_columns(schema: T.StructType, stored: Collection[str]) -> T.StructType:
+    """The declared columns but those that Spark would fill from one whose name differs only in case."""
+    spellings = {name.lower(): name for name in (*reversed(schema.names), *stored)}
+    return T.StructType([field for field in schema if spellings[field.name.lower()] == field.name])
 
 
 def _readable_as(stored: T.DataType, declared: T.DataType) -> bool:

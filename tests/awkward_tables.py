@@ -23,6 +23,12 @@ CLOCKS = [None, "2024-1-5 1:2:3", "2024-03-31 02:30:00", "2024-10-27 02:00:00",
     *("1970-01-01 00:00:00", "9999-12-31 23:59:59", "0000-00-00 00:00:00", "2023-02-29 1:1:1", "2024-01-01 24:00:00"),
     *("", "2024-01-01 00:00:00\n"),
 ]
+FLAGS = [None, "", " ", "true", "false", "FALSE", "off", "no", "0", "00", "false "]
+RELEASES = [None, "0000", "2024", "20240", "-2024", "1582-10", "1582-10-10", "-" + "9" * 18, "2024-02-29T23:59+18:00"] * 2 + [
+    *("1969-12-31T23:59:59.999999999", "0001-01-01T00:00:00.5-00:30", "9999-12-31T23:59Z", "2024-01-01T12:00"),
+    *("", "9" * 19, "+7", "2024\n", "2024-13", "2024-00", "2023-02-29", "2024-1-1", "2024-01T00:00", "2024-01-01Z"),
+    *("2024-01-01T24:00", "2024-01-01T00:00:60", "2024-01-01T00:00+18:01", "2024-01-01T00:00+0100", "2024-01-01T00:00.5"),
+]
 INSTANTS = [
     datetime(1500, 6, 1, tzinfo=UTC),
     datetime(1969, 12, 31, 23, 59, 59, 999_999, tzinfo=UTC),
@@ -63,6 +69,7 @@ class _Inventor(random.Random):
             "documents": [(n, text(), pick(KEYS)) for n in ids],
             "lineitem": [(1, *map(pick, (COUNTS, REALS, REALS, KEYS, [None, datetime(1969, 1, 1)]))) for _ in ids],
             "prepared_docs": [(n, pick([0, 9]), self.some(lambda: (pick(fields), pick(NUMBERS)), 6)) for n in ids],
+            "products": [self.product(seq) for seq in [*ids, *range(100, 250)]],
             "saved_searches": [(n, text(3), text(1), *map(pick, (KEYS, COUNTS, COUNTS))) for n in ids],
             "relevance_labels": [(pick(ids) // 3, pick(range(70)), pick([None, True, False])) for _ in range(900)],
             "repositories": [(repo, pick([None, 0, 2, 3, 3, 3, 9])) for repo in repos[:-1]],
@@ -87,6 +94,12 @@ class _Inventor(random.Random):
         identity = pick(KEYS + [None] * 5), pick(KEYS), pick(kinds)
         return seq, pick(INSTANTS), *identity, self.text(), pick(CLOCKS), pick(NUMBERS), pick(scores), self.text()
 
+    def product(self, seq: int) -> tuple:
+        pick, plain = self.choice, (KEYS, KEYS, WORDS, DAYS, INSTANTS, REALS, FLAGS, RELEASES)
+        maker = pick([None, (pick(KEYS), None), (pick(KEYS), (pick(KEYS),))])
+        lists = self.some(lambda: pick(KEYS), 6), self.some(lambda: self.text(2), 4)
+        return seq, *map(pick, plain), *lists, maker, self.some(lambda: (pick(KEYS), pick(NUMBERS)), 2)
+
     def body(self, most: int) -> str | None:
         def snapshots(count: int) -> list | None:
             return self.some(lambda: {"name": self.choice(KEYS), "uuid": self.choice(UUIDS)}, count)

@@ -226,6 +226,13 @@ def test_a_build_that_loses_postings_is_not_staged(request_, repository, monkeyp
     assert repository.publish() is None
 
 
+def test_a_build_that_loses_values_is_not_staged(request_, repository, monkeypatch):
+    index = inversion.exact_value_index
+    monkeypatch.setattr(inversion, "exact_value_index", lambda *given: index(*given).where("_id != 'n2'"))
+    with pytest.raises(IncompleteSnapshot, match="such as 2"):
+        build_index(request_, repository)
+
+
 def test_a_broken_manifest_stops_the_publisher(spark, request_, tmp_path):
     repository = Repository(spark, str(tmp_path / "repository"), staging=str(tmp_path / "elsewhere"))
     build_index(request_, repository)

@@ -8,6 +8,7 @@ import pytest
 from shardwright import cli
 from shardwright.jobs import __main__ as job_runner
 from shardwright.jobs.indices import SETTINGS
+from shardwright.sizing import inference
 from tests import notes
 
 
@@ -51,6 +52,17 @@ def test_build_publish_verify_export_and_optimize(run, build, tmp_path):
     status, optimized = run("optimize", "--index-name", "notes")
     assert status == 0 and optimized["documents"] == 5 and optimized["index_id"] != built["index_id"]
 
+    status, audit = run("audit", "--output", str(tmp_path / "audit"))
+    assert status == 0 and {state: sizes["restorable"] for state, sizes in audit.items()} == {"current": 1, "pending": 1}
+
+
+def test_an_inferred_mapping_of_any_size_is_accepted(spark, run, build, tmp_path):
+    entries = "array(named_struct('field', if(id = 0, 'size', concat('f', id)), 'content', '1.5')) AS entries"
+    proposal = str(tmp_path / "proposal.json")
+    inference.write_proposal(inference.infer_field_types(spark.range(2000).selectExpr(entries), "entries"), proposal)
+    status, built = run(*build, "--mapping", proposal)
+    assert len(json.loads(Path(proposal).read_text())["properties"]) == 2000 and (status, built["rejected"]) == (0, 1)
+
 
 def test_invalid_options_write_nothing(run, build, repository):
     status, complaint = run(*build, "--shard-count", "0")

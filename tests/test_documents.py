@@ -8,7 +8,6 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql.types import StructType
 
-from shardwright import InvalidRequest
 from shardwright.jobs.indices import exact, mapping
 from shardwright.operators import documents, sharding, validation
 from shardwright.sources.parquet import parquet_scan
@@ -73,8 +72,7 @@ def test_of_repeated_entries_the_last_counts(table):
 
 def test_mapped_fields_of_a_body_must_differ_by_more_than_case(table):
     bodies = table([({"state": "low"},)], "_body map<string, string>")
-    with pytest.raises(InvalidRequest, match="'State' is reserved or used twice"):
-        documents.lift_fields(bodies, ["state", "State"])
+    assert documents.lift_fields(bodies, ["state", "State"]).columns[-2:] == ["state", "State~1"]
 
 
 def test_the_newest_sound_version_wins_whole_within_its_shard(table):

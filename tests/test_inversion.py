@@ -60,6 +60,7 @@ def test_exact_values_go_to_the_column_of_their_type(table):
         ("empty", None, None, ""),
         ("flag", 1, None, None),
         ("label", None, None, " Two Words"),
+        ("list", 1, None, None),
         ("moment", 2000, None, None),
         ("share", None, 0.5, None),
     ]

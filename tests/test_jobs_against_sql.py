@@ -13,6 +13,8 @@ from shardwright.jobs import (
     catalogs_sql,
     documents,
     documents_sql,
+    fields,
+    fields_sql,
     maintenance,
     maintenance_sql,
     search,
@@ -50,6 +52,9 @@ FIXED_RESULTS = {
     builds.save_prepared_documents: builds_sql.SURVIVING_PREPARED_DOCUMENTS,
     builds.build_monthly_indices: builds_sql.MONTHLY_OUTCOMES,
     builds.snapshot_restore: builds_sql.RESTORED_GENERATIONS,
+    fields.build_nested_index: fields_sql.PRODUCT_TERMS,
+    fields.build_inferred_index: fields_sql.INFERRED_VALUES,
+    fields.index_booleans_and_dates: fields_sql.TYPED_RELEASES,
     maintenance.update_index_incremental: maintenance_sql.REBUILT_DICTIONARY,
     maintenance.diff_snapshots: maintenance_sql.CHANGED_REPORTS,
     maintenance.reshard_index: maintenance_sql.RESHARDED_REPORTS,
@@ -60,6 +65,7 @@ FIXED_RESULTS = {
     maintenance.export_snapshot: maintenance_sql.EXPORTED_ARTICLES,
     catalogs.catalog_scan: catalogs_sql.MANIFEST_ENTRIES,
     catalogs.stitch_staged_shards: catalogs_sql.STAGED_SHARDS,
+    catalogs.plan_staged_moves: catalogs_sql.STAGED_ENTRIES,
     catalogs.merge_snapshots: catalogs_sql.MERGED_SNAPSHOT_LISTS,
     catalogs.merge_indices: catalogs_sql.WINNING_INDEX_ENTRIES,
     catalogs.publish_catalog: catalogs_sql.PUBLISHED_INDICES,
@@ -72,6 +78,7 @@ FIXED_RESULTS = {
     catalogs.check_restorable: catalogs_sql.RESTORABLE_INDICES,
     catalogs.forecast_repository_growth: catalogs_sql.GROWTH_FORECASTS,
     search.search_boolean: search_sql.BOOLEAN_HITS,
+    search.search_default_field: search_sql.DEFAULT_FIELD_HITS,
     search.search_phrase: search_sql.PHRASE_HITS,
     search.search_ranked: search_sql.BEST_HITS,
     search.search_routed: search_sql.NEWEST_HITS_OF_SITE,

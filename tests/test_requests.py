@@ -47,11 +47,11 @@ def test_options_are_parsed():
         ({"shards_per_step": 0}, "a step needs at least one shard"),
         ({"table_schema": "isbn=string,name"}, "unknown type"),
         ({"table_schema": "isbn=string,name=prose"}, "unknown type"),
-        ({"table_schema": "isbn=string,name=string,NAME=int"}, "used twice"),
+        ({"table_schema": "isbn=string,name=string,name=int"}, "used twice"),
         ({"field_map": "title"}, "must look like"),
         ({"field_map": "title=Name"}, "not in the declared schema"),
-        ({"field_map": "_shard=name"}, "reserved"),
-        ({"field_map": "_salt=name"}, "reserved"),
+        ({"mapping_json": one_field("_all", type="string")}, "reserved"),
+        ({"mapping_json": one_field(properties={"part": {"type": "counter"}})}, "'title.part' has the unknown type"),
         ({"partition_field": "shelf"}, "not in the declared schema"),
         ({"time_zone": "Europe/Atlantis"}, "unknown time zone"),
         ({"mapping_json": '{"properties": {'}, "not valid JSON"),
@@ -76,6 +76,8 @@ def test_invalid_options_say_what_is_wrong(change, complaint):
         ({"date_fields": "printed"}, "'printed' is not extracted"),
         ({"mapping_json": one_field(type="string", null_value="none")}, "'title.null_value' is unknown"),
         ({"mapping_json": '{"book": {"properties": {}}}'}, "'book' is unknown"),
+        ({"mapping_json": "{}", "settings_json": '{"index": {"codec": "best"}}'}, "setting 'codec' is ignored"),
+        ({"mapping_json": "{}", "settings_json": '{"query.default_field": "x"}'}, "'x' is no analyzed field"),
     ],
 )
 def test_doubtful_options_give_a_warning(change, warning):
