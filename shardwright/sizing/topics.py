@@ -62,7 +62,9 @@ class TopicalSharding:
             k=TOPICS_PER_SHARD * shard_count, distanceMeasure="cosine", predictionCol="topic", seed=seed
         )
         topics = clustering.fit(weighting.transform(worded))
-        shard_of_topic = pack_topics(topics.clusterCenters(), topics.summary.clusterSizes, shard_count)
+        # Few distinct documents give fewer topics than were asked for.
+        centres = topics.clusterCenters()
+        shard_of_topic = pack_topics(centres, topics.summary.clusterSizes[: len(centres)], shard_count)
         return cls(shard_count, weighting, topics, shard_of_topic)
 
     def assign(self, vectors: DataFrame) -> DataFrame:
