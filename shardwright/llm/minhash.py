@@ -6,16 +6,12 @@
 2. Documents with equal shingle sets are reduced to one. The others meet in buckets by signature bands.
 3. Buckets that share documents are merged into neighbourhoods, so that a text is shuffled about once
    and not once per band.
-4. Links are confirmed on full shingle sets, in blocks of bounded size. A block returns one link per
-   document, never its pairs. Every block of a large neighbourhood also gets the most central document.
-   Whatever that anchor reaches is connected already, so only the strays are compared with all blocks.
+4. Within each neighbourhood, `jaccard.confirmed_links` confirms the links on full shingle sets.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from dataclasses import dataclass
-from fractions import Fraction
 from functools import partial
 
 import numpy as np
@@ -25,45 +21,29 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shardwright.errors import InvalidRequest
-from shardwright.llm.arrays import Ragged, owners, scramble, smallest_reachable, starts_run
-from shardwright.llm.tasks import Columns, id_and_text, in_blocks, map_blocks, map_groups
-from shardwright.llm.texts import NOT_WHITESPACE, Texts, shingles
-from shardwright.llm.tiles import TILE, into_tiles
+from shardwright.llm.arrays import Ragged, scramble
+from shardwright.llm.jaccard import Save, Similarity, confirmed_links
+from shardwright.llm.tasks import Columns, id_and_text, map_blocks
 from shardwright.operators.components import connected_components
 from shardwright.operators.skew import salted_join
 from shardwright.runtime import materialize, scratch_tables
 
-MATRIX_CELLS = 1 << 22
-
-Save = Callable[[DataFrame], DataFrame]
-
 
 @dataclass(frozen=True)
-class MinMaxHash:
-    """What counts as a near duplicate, and how candidates are found.
+class MinMaxHash(Similarity):
+    """A similarity, and the bands by which candidates for it are found.
 
-    Words are the runs between ASCII white space, with A-Z in lower case. With the default bands, a
-    pair is missed with probability 2e-5 at similarity 0.8, and 4e-8 at 0.85. `block_words` and
-    `block_documents` bound the work that a task holds at once and have no effect on the result.
+    With the default bands, a pair is missed with probability 2e-5 at similarity 0.8, and 4e-8 at 0.85.
     """
 
-    shingle_words: int = 5
-    threshold: float = 0.8
     bands: int = 36
     band_values: int = 6
     seed: int = 1
-    block_words: int = 1 << 19
-    block_documents: int = 1024
 
     def __post_init__(self):
-        if self.bands % 2 or min(self.bands, self.band_values, self.shingle_words) < 1 or not 0 < self.threshold <= 1:
-            raise InvalidRequest("sizes must be positive, the bands even in number, and the threshold in (0, 1]")
-
-    def shingle_sets(self, strings: pa.Array) -> tuple[Ragged, np.ndarray]:
-        """The distinct shingles of each text as 64-bit hashes, and its number of words."""
-        texts = Texts.of(strings).lower_ascii()
-        words = texts.hashes(texts.runs(NOT_WHITESPACE))
-        return shingles(words, self.shingle_words).distinct(), words.sizes
+        super().__post_init__()
+        if self.bands % 2 or min(self.bands, self.band_values) < 1:
+            raise InvalidRequest("the bands must be even in number, and each must have a value")
 
     def signatures(self, sets: Ragged) -> np.ndarray:
         """One row per set: the minima under all permutations, and then the maxima."""
@@ -107,7 +87,7 @@ def near_duplicate_groups(documents: DataFrame, method: MinMaxHash = MinMaxHash(
             .select("digest", "first.*")
         )
         members = save(_neighbourhoods(originals, save))
-        links = _confirmed_links(members, texts, method, save)
+        links = confirmed_links(members, texts, method, save)
         copies = salted_join(
             signed.select("digest", "doc_id"), originals.selectExpr("digest", "doc_id AS root"), ["digest"], "doc_id"
         )
@@ -159,64 +139,3 @@ def _neighbourhoods(originals: DataFrame, save: Save) -> DataFrame:
     merged = collisions.groupBy("bucket").agg(F.min("leader").alias("neighbourhood"))
     members = salted_join(collisions, merged, ["bucket"], "doc_id")
     return members.select("neighbourhood", "doc_id", "n_words", "centrality").distinct()
-
-
-def _confirmed_links(members: DataFrame, texts: DataFrame, method: MinMaxHash, save: Save) -> DataFrame:
-    """Links (`doc_id`, `root`) that connect exactly what the similar pairs of each neighbourhood connect."""
-    load = F.greatest(F.col("n_words") / method.block_words, F.lit(1 / method.block_documents))
-    blocks_needed = F.ceil(F.sum(load))
-
-    def block_among(count: str):
-        return F.pmod(F.xxhash64("doc_id"), F.col(count))
-
-    def connect(rows: DataFrame, *keys: str) -> DataFrame:
-        rows = rows.select("neighbourhood", *keys, "anchor", "doc_id", "text")
-        schema = "neighbourhood bigint, doc_id bigint, root bigint, is_stray boolean"
-        return map_groups(rows, ["neighbourhood", *keys], partial(_connect, method), schema)
-
-    plans = members.groupBy("neighbourhood").agg(
-        blocks_needed.alias("blocks"), F.max_by("doc_id", F.struct("centrality", "doc_id")).alias("anchor")
-    )
-    planned = salted_join(members, plans, ["neighbourhood"], "doc_id")
-    placed = save(planned.join(texts, "doc_id").dropDuplicates(["doc_id", "neighbourhood", "text"]))
-    every_block = F.sequence(F.lit(0).cast("bigint"), F.col("blocks") - 1)
-    blocks = F.when(F.col("doc_id") == F.col("anchor"), every_block).otherwise(F.array(block_among("blocks")))
-    within_blocks = save(connect(placed.withColumn("block", F.explode(blocks)), "block"))
-
-    # Strays get blocks of their own, numbered first, which meet each other and all the rest.
-    strays = within_blocks.where("is_stray").select("neighbourhood", "doc_id", "is_stray").distinct()
-    divided = save(placed.where("blocks > 1").join(strays, ["neighbourhood", "doc_id"], "left"))
-    stray_plans = divided.where("is_stray").groupBy("neighbourhood").agg(blocks_needed.alias("stray_blocks"))
-    is_stray, stray_blocks = F.col("is_stray"), F.col("stray_blocks")
-    tiles = into_tiles(
-        salted_join(divided, stray_plans, ["neighbourhood"], "doc_id"),
-        block=F.when(is_stray, block_among("stray_blocks")).otherwise(stray_blocks + block_among("blocks")),
-        partners=F.when(is_stray, stray_blocks + F.col("blocks")).otherwise(stray_blocks),
-    )
-    return within_blocks.union(connect(tiles, *TILE)).select("doc_id", "root")
-
-
-def _connect(method: MinMaxHash, rows: pa.Table) -> Columns:
-    """Give each document of a block the smallest id that it is connected to within the block."""
-    sets = [method.shingle_sets(block["text"])[0] for block in in_blocks(rows.to_batches())]
-    sizes, least = np.concatenate([some.sizes for some in sets]), Fraction(str(method.threshold))
-    common = _intersection_sizes(np.concatenate([some.values for some in sets]), sizes)
-    similar = common * least.denominator >= (sizes[:, None] + sizes - common) * least.numerator
-    ids = rows["doc_id"].to_numpy()
-    roots = smallest_reachable(ids, *np.nonzero(np.triu(similar, 1)))
-    return rows["neighbourhood"], ids, roots, ~np.isin(roots, roots[ids == rows["anchor"][0].as_py()])
-
-
-def _intersection_sizes(values: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    """The shingles that each two different sets share, as a product of their incidence matrix with itself."""
-    order = np.argsort(values)
-    is_first = starts_run(values[order])
-    is_shared = ~(is_first & np.append(is_first[1:], True))
-    sets, columns = owners(sizes)[order[is_shared]], np.cumsum(is_first[is_shared]) - 1
-    common, width = np.zeros((len(sizes), len(sizes)), np.int64), max(1, MATRIX_CELLS // len(sizes))
-    for first in range(0, columns.max(initial=-1) + 1, width):
-        part = slice(*np.searchsorted(columns, [first, first + width]))
-        incidence = np.zeros((len(sizes), columns[part][-1] - first + 1), np.float32)
-        incidence[sets[part], columns[part] - first] = 1
-        common += (incidence @ incidence.T).astype(np.int64)
-    return common

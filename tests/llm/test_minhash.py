@@ -8,7 +8,9 @@ import pyarrow as pa
 import pytest
 
 from shardwright import InvalidRequest
+from shardwright.llm import jaccard
 from shardwright.llm.minhash import MinMaxHash, drop_near_duplicates, near_duplicate_groups
+from shardwright.llm.tiles import into_tiles
 from tests.comparison import ordered, rows
 from tests.llm.corpus import AWKWARD_TEXTS, components, prose
 
@@ -32,9 +34,13 @@ def edited(text, edits, chance):
     return " ".join(words)
 
 
+def templated(number, own_words):
+    return " ".join([prose(11, 100), *[f"own{number}-{at}" for at in range(own_words)]])
+
+
 @pytest.fixture(scope="module")
 def corpus():
-    """Made-up copies on both sides of the threshold: a large family, a drifting chain, and twins."""
+    """Made-up copies on both sides of the threshold: a large family, a drifting chain, a template and twins."""
     chance, base = random.Random(12), prose(12, 100)
     family = [base] * 40 + [edited(base, chance.randrange(1, 10), chance) for _ in range(150)]
     offspring = [edited(text, 2, chance) for text in family[-50:]]
@@ -42,7 +48,8 @@ def corpus():
     for _ in range(25):
         chain.append(edited(chain[-1], 2, chance))
     twins = [edited(prose(seed // 2, 40), seed % 3, chance) for seed in range(40, 100)]
-    texts = [*family, *offspring, *chain, *twins, *AWKWARD_TEXTS * 2, "Two\tWORDS", "two words", "É", "é"]
+    forms = [templated(number // 2, own_words=6 + number % 23) for number in range(120)]
+    texts = [*family, *offspring, *forms, *chain, *twins, *AWKWARD_TEXTS * 2, "Two\tWORDS", "two words", "É", "é"]
     return list(zip(chance.sample(range(-1000, 1000), len(texts)), texts))
 
 
@@ -55,6 +62,21 @@ def test_groups_equal_those_of_all_pairs(documents, corpus, method):
     assert rows(near_duplicate_groups(documents(corpus), method)) == by_hand(corpus, method.shingle_words)
 
 
+@pytest.mark.parametrize("own_words, groups", [(2, 1), (18, 2000)], ids=["near_copies", "one_template"])
+def test_a_huge_neighbourhood_needs_no_comparison_between_its_blocks(documents, monkeypatch, own_words, groups):
+    compared = []
+
+    def counting_tiles(*arguments, **options):
+        tiles = into_tiles(*arguments, **options)
+        compared.append(tiles.count())
+        return tiles
+
+    monkeypatch.setattr(jaccard, "into_tiles", counting_tiles)
+    corpus = documents([(number, templated(number, own_words)) for number in range(2000)])
+    assert near_duplicate_groups(corpus, MinMaxHash(block_documents=50)).where("kept").count() == groups
+    assert compared == [0]
+
+
 def test_the_threshold_itself_links_and_long_texts_count_to_their_end(documents):
     words = [f"w{number}" for number in range(500_001)]
     lengths = {1: 6, 2: 5, 3: 100, 4: 80, 5: 500_001, 6: 400_001, 7: 319_000}
