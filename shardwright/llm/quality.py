@@ -19,39 +19,28 @@ from shardwright.errors import InvalidRequest
 from shardwright.llm.arrays import Ragged, starts_run
 from shardwright.llm.discriminant import QuadraticDiscriminant, moments_of
 from shardwright.llm.tasks import Columns, id_and_text, map_blocks, map_partitions, text_function, whole_text
-from shardwright.llm.texts import NOT_WHITESPACE, Texts, all_bytes_but, byte_set, shingles
+from shardwright.llm.texts import NOT_WHITESPACE, Texts, byte_set, shingles
 
 MIN_SCORE = 0.3
-POOLING = 0.05
-SHRINKAGE = 0.02
+POOLING = 0.3
+SHRINKAGE = 0.1
 # Every text is counted as if it had this many more ordinary words, so that one word makes no extreme rate.
 PRIOR_WORDS = 4
 BYTES_PER_WORD = 6
 
-STATISTICS = (
-    "words",
-    "word_length",
-    "short_words",
-    "capitals",
-    "symbols",
-    "punctuation",
-    "line_breaks",
-    "doubled_words",
-    "repeated_phrases",
-    "repeated_lines",
-)
+# Line breaks and plain punctuation are left out: good text differs in them from one extractor to the next.
+STATISTICS = ("words", "word_length", "short_words", "capitals", "symbols", "doubled_words", "repeated_phrases")
 
 _CAPITALS = byte_set(string.ascii_uppercase.encode())
 _PUNCTUATION = b".,;:?'\"()-"
 _SYMBOLS = byte_set(set(string.punctuation.encode()) - set(_PUNCTUATION))
-_IN_LINE = all_bytes_but(b"\r\n")
 
 
 def text_statistics(strings: pa.Array) -> np.ndarray:
     """The `STATISTICS` of each whole text: logarithms of sizes, and square roots of rates per word."""
     texts = Texts.of(strings)
     spans = texts.runs(NOT_WHITESPACE)
-    words, lines = texts.hashes(spans), texts.hashes(texts.runs(_IN_LINE))
+    words = texts.hashes(spans)
     phrases, padded_words = shingles(words, 3), words.sizes + PRIOR_WORDS
     is_doubled = ~starts_run(words.values)
     is_doubled[words.offsets[:-1][words.sizes > 0]] = False
@@ -68,11 +57,8 @@ def text_statistics(strings: pa.Array) -> np.ndarray:
         "short_words": rate(count(spans.ends - spans.starts <= 3, words.offsets), 0.4),
         "capitals": rate(count(texts.mask(_CAPITALS), texts.offsets)),
         "symbols": rate(count(texts.mask(_SYMBOLS), texts.offsets)),
-        "punctuation": rate(count(texts.mask(byte_set(_PUNCTUATION)), texts.offsets)),
-        "line_breaks": rate(np.maximum(lines.sizes - 1, 0)),
         "doubled_words": rate(count(is_doubled, words.offsets)),
         "repeated_phrases": rate(phrases.sizes - phrases.distinct().sizes),
-        "repeated_lines": np.sqrt((lines.sizes - lines.distinct().sizes) / (lines.sizes + 1)),
     }
     return np.column_stack([columns[name] for name in STATISTICS])
 
