@@ -25,7 +25,7 @@ from shardwright.llm.tasks import BLOCK_BYTES, Columns, id_and_text, map_blocks,
 from shardwright.llm.texts import INSIDE_CHARACTER, NOT_WHITESPACE, Texts
 from shardwright.llm.tokenizer import Encoder, TokenizerFile
 from shardwright.operators.skew import salted_join
-from shardwright.runtime import new_work_path
+from shardwright.runtime import materialize
 
 CHUNK_BYTES = 1024
 HASH_WINDOW = 32
@@ -174,16 +174,13 @@ class _Block:
 
 
 def _chunk_holders(rows: DataFrame, chunk_bytes: int) -> DataFrame:
-    """The fingerprint of every chunk with the key of its row, saved in the shared folder."""
+    """The fingerprint of every chunk with the key of its row, computed once."""
 
     def fingerprint(block: pa.RecordBatch) -> Columns:
         chunks = Chunks.cut(Texts.of(block["text"]), chunk_bytes)
         return chunks.fingerprints, np.repeat(block["row_key"].to_numpy(), np.diff(chunks.offsets))
 
-    spark, schema = rows.sparkSession, "fingerprint binary, row_key bigint"
-    path = new_work_path(spark, "chunks")
-    map_blocks(rows, fingerprint, schema).write.parquet(path)
-    return spark.read.schema(schema).parquet(path)
+    return materialize(map_blocks(rows, fingerprint, "fingerprint binary, row_key bigint"))
 
 
 def _compress(block: pa.RecordBatch) -> Columns:
