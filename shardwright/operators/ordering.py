@@ -32,18 +32,14 @@ def with_group_totals(
 ) -> DataFrame:
     """Add to each row, for each of `values`, the `aggregate` over the row's whole group.
 
-    Each group is cut into parts by `salt_by`. Only the parts' results meet in one task, and the rows
-    are joined to them part by part. So `aggregate` must be one that can be applied again to its own
-    results, like `min` or `sum`. `groups` must hold no nulls.
+    Each task aggregates its own rows first. The group is cut into parts by `salt_by`, and its result
+    is joined to the rows part by part. `groups` must hold no nulls.
     """
-    keys, whole = [*groups, "_salt"], Window.partitionBy(*groups)
     salted = table.withColumn("_salt", F.pmod(F.xxhash64(salt_by), F.lit(GROUP_SALTS)))
-    totals = (
-        salted.groupBy(keys)
-        .agg(*[aggregate(value).alias(name) for name, value in values.items()])
-        .withColumns({name: aggregate(name).over(whole) for name in values})
+    totals = salted.groupBy(*groups).agg(
+        F.collect_set("_salt").alias("_salt"), *[aggregate(value).alias(name) for name, value in values.items()]
     )
-    return salted.join(totals, keys).drop("_salt")
+    return salted.join(totals.withColumn("_salt", F.explode("_salt")), [*groups, "_salt"]).drop("_salt")
 
 
 def running_sums(
