@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -68,7 +69,8 @@ def encode_documents(
         .groupBy("row_key")
         .agg(F.collect_set(F.concat("fingerprint", "tokens")).alias("shared"))
     )
-    schema = "doc_id bigint, token_ids array<int>, n_chunks int, n_shared_chunks int" + ", decoded string" * with_decoded
+    schema = "doc_id bigint, token_ids array<int>, n_chunks int, n_shared_chunks int"
+    schema += ", decoded string" if with_decoded else ""
     return map_unpacked(packed.join(delivered, "row_key", "left"), partial(_assemble, decode=with_decoded), schema)
 
 
@@ -143,11 +145,10 @@ class _Block:
         counts, ids = (_concatenate([chunk[part] for chunk in tokens]) for part in (0, 1))
         by_piece = Ragged(ids, offsets_of(counts)[np.searchsorted(self.fragments, self.pieces)])
         joins = (np.searchsorted(self.pieces, self.chunks.bounds, "right") - 1).tolist()
-        first_pieces = np.searchsorted(self.pieces, self.texts.offsets).tolist()
-        first_chunks = self.chunks.offsets.tolist()
+        piece_ranges = pairwise(np.searchsorted(self.pieces, self.texts.offsets).tolist())
         texts = [
-            self._repair(by_piece, *first_pieces[text : text + 2], joins[first_chunks[text] + 1 : first_chunks[text + 1]])
-            for text in range(len(self.texts))
+            self._repair(by_piece, *pieces, joins[first_chunk + 1 : end_chunk])
+            for pieces, (first_chunk, end_chunk) in zip(piece_ranges, pairwise(self.chunks.offsets.tolist()))
         ]
         return Ragged(_concatenate(texts), offsets_of([len(text) for text in texts]))
 

@@ -109,8 +109,11 @@ def _unsettled(divided: DataFrame, strays: DataFrame, similarity: Similarity) ->
     schema = "neighbourhood bigint, row_key bigint, size bigint, private bigint"
     counts = map_groups(beyond_anchor, ["neighbourhood", "part"], _count_private, schema)
     keys = ["neighbourhood", "row_key"]
-    facts = counts.unionByName(strays.select(*keys, "is_stray"), allowMissingColumns=True).groupBy(keys)
-    facts = facts.agg(F.max("size").alias("size"), F.sum("private").alias("private"), F.max("is_stray").alias("is_stray"))
+    facts = (
+        counts.unionByName(strays.select(*keys, "is_stray"), allowMissingColumns=True)
+        .groupBy(keys)
+        .agg(F.max("size").alias("size"), F.sum("private").alias("private"), F.max("is_stray").alias("is_stray"))
+    )
 
     # At best, all the other shingles are shared. If the partner has as many private ones, they add to the union.
     size, private = F.col("size"), F.col("private")

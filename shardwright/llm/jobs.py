@@ -94,7 +94,8 @@ def score_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 def count_tokens_by_sentence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each document's tokens, and share them out among its sentences."""
     tokenizer = TokenizerFile(spark, public_tokenizer(BYTE_TOKENIZER))
-    return token_counts.attribute_tokens(read(spark, data_dir, "documents"), token_counts.sentence_sections(), tokenizer)
+    documents = read(spark, data_dir, "documents")
+    return token_counts.attribute_tokens(documents, token_counts.sentence_sections(), tokenizer)
 
 
 def group_similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:

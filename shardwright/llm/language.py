@@ -63,7 +63,8 @@ def train_language_model(
     """
     usable = labelled.select(F.col("lang").cast("string"), whole_text().alias("text"))
     usable = usable.where(F.isnotnull("lang") & F.col("text").rlike(LETTER))
-    sample = _sample_windows(usable, max_windows, seed).toArrow().sort_by([("lang", "ascending"), ("draw", "ascending")])
+    sample = _sample_windows(usable, max_windows, seed).toArrow()
+    sample = sample.sort_by([("lang", "ascending"), ("draw", "ascending")])
     if not len(sample):
         return LanguageModel([], None)
     languages, labels = np.unique(sample["lang"].to_numpy(), return_inverse=True)
@@ -91,7 +92,8 @@ def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
 def _spelling(texts: Texts) -> Texts:
     """The texts with A-Z in lower case, and without the digits and signs that all languages share."""
     signs = np.flatnonzero(texts.mask(byte_set(_SHARED_SIGNS)))
-    return Texts(texts.raw.lower().translate(None, _SHARED_SIGNS), texts.offsets - np.searchsorted(signs, texts.offsets))
+    offsets = texts.offsets - np.searchsorted(signs, texts.offsets)
+    return Texts(texts.raw.lower().translate(None, _SHARED_SIGNS), offsets)
 
 
 def _windows(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

@@ -12,7 +12,11 @@ BLOCK_ELEMENTS = frozenset(
     "h1 h2 h3 h4 h5 h6 header hr li main nav ol option p pre section summary table td th tr ul".split()
 )
 # The attribute in which an element names another resource.
-LINK_ATTRIBUTES = {"a": "href", "area": "href", "link": "href", "img": "src", "iframe": "src", "script": "src", "form": "action"}
+LINK_ATTRIBUTES = {
+    **dict.fromkeys(("a", "area", "link"), "href"),
+    **dict.fromkeys(("iframe", "img", "script"), "src"),
+    "form": "action",
+}
 
 _ATTRIBUTES = r"""(?:[^<>"']++|"[^"<]*+"|'[^'<]*+'|["'])*+"""
 _MARKUP = re.compile(

@@ -92,10 +92,8 @@ def near_duplicate_groups(documents: DataFrame, method: MinMaxHash = MinMaxHash(
             signed.select("digest", "doc_id"), originals.selectExpr("digest", "doc_id AS root"), ["digest"], "doc_id"
         )
         roots = connected_components(links.union(copies.select("doc_id", "root"))).toDF("doc_id", "root")
-        component = F.coalesce("root", "doc_id").alias("component_id")
-        return materialize(
-            signed.join(roots, "doc_id", "left").select("doc_id", "n_shingles", component, F.isnull("root").alias("kept"))
-        )
+        component, kept = F.coalesce("root", "doc_id").alias("component_id"), F.isnull("root").alias("kept")
+        return materialize(signed.join(roots, "doc_id", "left").select("doc_id", "n_shingles", component, kept))
 
 
 def drop_near_duplicates(documents: DataFrame, method: MinMaxHash = MinMaxHash()) -> DataFrame:

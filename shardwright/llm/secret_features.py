@@ -37,7 +37,7 @@ STAND_IN_WORDS = ("changeme", "dummy", "example", "insert", "placeholder", "reda
 SETTINGS_PATH_WORDS = frozenset("conf config credentials deploy env ini properties secrets settings yaml yml".split())
 HARMLESS_PATH_WORDS = frozenset("changelog doc docs example examples fixtures lock readme sum test tests".split())
 # How the keys of some widely used services begin.
-KEY_PREFIXES = ("AKIA", "ASIA", "AIza", "eyJ", "ghp_", "gho_", "github_pat_", "glpat-", "sk-", "sk_live_", "xoxb-", "xoxp-")
+KEY_PREFIXES = tuple("AIza AKIA ASIA eyJ gho_ ghp_ github_pat_ glpat- sk- sk_live_ xoxb- xoxp-".split())
 
 FEATURES = (
     "length",

@@ -125,7 +125,8 @@ class TokenStore:
         # Neighbouring documents stay together, so that one read serves many of them.
         places = places.repartition("shard", F.floor(F.col("offset") / IDS_PER_READ))
         schema = f"doc_id bigint, start bigint, n_tokens bigint, token_ids {'binary' if as_bytes else 'array<int>'}"
-        return map_partitions(places.sortWithinPartitions("shard", "offset"), partial(self._files.fetch, as_bytes), schema)
+        ordered = places.sortWithinPartitions("shard", "offset")
+        return map_partitions(ordered, partial(self._files.fetch, as_bytes), schema)
 
 
 @dataclass(frozen=True)
@@ -159,7 +160,8 @@ class _Files:
                     (pilots, table), hashes = load(**bucket), perfect_hash.key_hashes(rows["key"].to_pylist())
                     found = table[_slots(hashes, pilots)]
                     is_key = found["fingerprint"] == hashes[:, 1]
-                    yield rows["doc_id"].filter(is_key), *(found[name][is_key] for name in ("shard", "offset", "n_tokens"))
+                    places = (found[name][is_key] for name in ("shard", "offset", "n_tokens"))
+                    yield rows["doc_id"].filter(is_key), *places
 
     def fetch(self, as_bytes: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for block in sized_blocks(batches, "n_tokens", IDS_PER_READ):

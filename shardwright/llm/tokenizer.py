@@ -33,6 +33,8 @@ WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 # The first bytes of the white-space characters beyond ASCII.
 WIDE_SPACE_LEADS = b"\xc2\xe1\xe2\xe3"
 
+_KEEP_WORDS = {"type": "Split", "pattern": {"Regex": WORD_PATTERN}, "behavior": "Removed", "invert": True}
+_JOIN_SPACES = {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}
 _SPACES = byte_set(WHITESPACE)
 _LETTERS = byte_set(string.ascii_letters.encode())
 _MARKS = byte_set(b'.,;:!?")#$%&*')
@@ -184,21 +186,15 @@ def _splits_into_words(settings: dict) -> bool:
     def steps(part: dict | None, key: str) -> list[dict]:
         return [] if part is None else part.get(key, [part])
 
-    joins_spaces = {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}
-    keeps_words = {"type": "Split", "pattern": {"Regex": WORD_PATTERN}, "behavior": "Removed", "invert": True}
     splitters = steps(settings["pre_tokenizer"], "pretokenizers")
-    drops_spaces = splitters[:1] == [keeps_words]
-    return (
-        bool(splitters)
-        and all(
-            step["type"] == "ByteLevel" and not step["add_prefix_space"] and (drops_spaces or step.get("use_regex", True))
-            for step in splitters[drops_spaces:]
-        )
-        and all(
-            step["type"] in ("NFC", "Lowercase") or (drops_spaces and step == joins_spaces)
-            for step in steps(settings["normalizer"], "normalizers")
-        )
-        and not any(
-            token[flag] for token in settings["added_tokens"] for flag in ("single_word", "lstrip", "rstrip", "normalized")
-        )
-    )
+    drops_spaces = splitters[:1] == [_KEEP_WORDS]
+
+    def keeps_words_apart(step: dict) -> bool:
+        if step["type"] == "ByteLevel":
+            return not step.get("add_prefix_space", True) and (drops_spaces or step.get("use_regex", True))
+        return step["type"] in ("NFC", "Lowercase") or (drops_spaces and step in (_KEEP_WORDS, _JOIN_SPACES))
+
+    flags = ("single_word", "lstrip", "rstrip", "normalized")
+    looks_around = any(token[flag] for token in settings["added_tokens"] for flag in flags)
+    all_steps = splitters + steps(settings["normalizer"], "normalizers")
+    return bool(splitters) and all(map(keeps_words_apart, all_steps)) and not looks_around

@@ -25,6 +25,7 @@ from shardwright.llm.markup import Page, read_page
 from shardwright.llm.tasks import BLOCK_BYTES, Columns, file_system, map_blocks, map_partitions
 from shardwright.llm.warc_format import MalformedRecord, Message
 from shardwright.names import column
+from shardwright.operators.documents import text_of
 from shardwright.sources.files import Folder
 
 MANIFEST = "_manifest.json"
@@ -40,11 +41,11 @@ def response_records(captures: DataFrame, key: str) -> DataFrame:
     Returns the column `key`, which also goes into the record's id, and `record`. A null head or body
     is empty, a null url or time leaves its header out, and equal rows give equal records.
     """
-    utc = F.convert_timezone(F.current_timezone(), F.lit("UTC"), F.col("fetched_at").cast("timestamp_ntz"))
+    utc_seconds = F.substring(text_of(captures, "fetched_at"), 1, len("yyyy-MM-dd HH:mm:ss"))
     rows = captures.select(
         column(key).alias("key"),
         "url",
-        F.concat(F.replace(F.substring(utc.cast("string"), 1, 19), F.lit(" "), F.lit("T")), F.lit("Z")).alias("date"),
+        F.concat(F.replace(utc_seconds, F.lit(" "), F.lit("T")), F.lit("Z")).alias("date"),
         *[F.coalesce(F.col(name).cast("binary"), F.lit(b"")).alias(name) for name in ("http_head", "body")],
     )
 
@@ -158,7 +159,8 @@ def _derivatives(data: bytes) -> list[tuple]:
             "WARC-Block-Digest": block_digest,
             "Content-Type": content_type,
         }
-        return kind, ids[kind], source_id, target, *digests, block_digest, block, form.format_record(headers.items(), block)
+        record = form.format_record(headers.items(), block)
+        return kind, ids[kind], source_id, target, *digests, block_digest, block, record
 
     metadata = json.dumps(_envelope(source, response, page, *digests), ensure_ascii=False)
     if page is None:

@@ -39,7 +39,8 @@ class Message:
             raise MalformedRecord(f"no {protocol} header")
         first_line, *lines = re.sub(r"\r?\n[ \t]+", " ", data[: blank.start()].decode(errors="replace")).split("\n")
         fields = (line.partition(":") for line in lines)
-        return cls(first_line.strip(), [(name.strip(), value.strip()) for name, _, value in fields], data[blank.end() :])
+        headers = [(name.strip(), value.strip()) for name, _, value in fields]
+        return cls(first_line.strip(), headers, data[blank.end() :])
 
     def get(self, name: str, default: str | None = None) -> str | None:
         wanted = name.lower()

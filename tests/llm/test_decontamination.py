@@ -97,7 +97,8 @@ def test_a_twentieth_contaminates_and_the_match_is_located(table, documents):
 
 def test_a_match_at_the_end_of_a_text_larger_than_a_shard_is_found(table, documents):
     item = prose(7, 20, "x y z")
-    report = decontamination.find_contamination(documents([(1, f"{prose(8, 900)} " * 800 + item)]), table([(1, item)], ITEMS))
+    corpus = documents([(1, f"{prose(8, 900)} " * 800 + item)])
+    report = decontamination.find_contamination(corpus, table([(1, item)], ITEMS))
     assert rows(report, "n_words", "n_hit") == [(720_020, 20)]
 
 

@@ -57,7 +57,7 @@ def test_links_and_components_equal_those_of_all_pairs(table, block_vectors):
     units = points / np.linalg.norm(points, axis=1, keepdims=True)
     linked = (units @ units.T >= 0.93) & (labels[:, None] == labels) & ~np.eye(len(points), dtype=bool)
     roots = components(ids.tolist(), ids[np.argwhere(linked)].tolist())
-    expected = sorted((own, links, roots[own], roots[own] == own) for own, links in zip(ids.tolist(), linked.sum(axis=1)))
+    expected = sorted((own, row.sum(), roots[own], roots[own] == own) for own, row in zip(ids.tolist(), linked))
 
     method = CollisionCounting(block_vectors=block_vectors)
     assert (method.cell_bits(400) > 0) == (block_vectors == 12)

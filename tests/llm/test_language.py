@@ -51,7 +51,8 @@ def test_held_out_texts_are_recognised(documents, model):
 
 def test_the_whole_text_decides_and_not_its_beginning(documents, model):
     text = f"{prose(1, 3000, SYLLABLES['ab'])} " + f"{prose(2, 3000, SYLLABLES['ba'])} " * 99
-    assert rows(language.identify_languages(documents([(1, text)]), model)) == [(1, "ba", pytest.approx(0.99, abs=0.009))]
+    predicted = language.identify_languages(documents([(1, text)]), model)
+    assert rows(predicted) == [(1, "ba", pytest.approx(0.99, abs=0.009))]
 
 
 def test_texts_without_a_letter_are_undetermined(documents, model):
@@ -62,9 +63,10 @@ def test_texts_without_a_letter_are_undetermined(documents, model):
 
 
 def test_a_bounded_sample_keeps_rare_languages_and_ignores_the_order_of_rows(table, documents):
-    common = [(prose(seed, 200, SYLLABLES["ab"]), "ab") for seed in range(300)] + [(prose(0, 9, SYLLABLES["cy"]), "cy")] * 900
+    common = [(prose(seed, 200, SYLLABLES["ab"]), "ab") for seed in range(300)]
+    common += [(prose(0, 9, SYLLABLES["cy"]), "cy")] * 900
     labelled = common + examples(range(100, 104))
-    one, other = (language.train_language_model(table(given, LABELLED), 60, 200) for given in (labelled, labelled[::-1]))
+    one, other = (language.train_language_model(table(labelled[::step], LABELLED), 60, 200) for step in (1, -1))
     assert all(np.array_equal(weights, other.network.weights[name]) for name, weights in one.network.weights.items())
     texts, languages = zip(*examples([700]))
     assert rows(language.identify_languages(documents(enumerate(texts)), one), "lang_pred") == list(zip(languages))

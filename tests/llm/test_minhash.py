@@ -22,7 +22,8 @@ def shingle_set(text, width):
 
 def by_hand(corpus, width):
     sets = {doc_id: shingle_set(text, width) for doc_id, text in corpus}
-    links = [(a, b) for a, b in combinations(sets, 2) if sets[a] and 5 * len(sets[a] & sets[b]) >= 4 * len(sets[a] | sets[b])]
+    pairs = combinations(sets.items(), 2)
+    links = [(one, other) for (one, a), (other, b) in pairs if a and 5 * len(a & b) >= 4 * len(a | b)]
     roots = components(sets, links)
     return sorted((doc_id, len(own), roots[doc_id], roots[doc_id] == doc_id) for doc_id, own in sets.items())
 

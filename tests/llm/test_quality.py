@@ -20,7 +20,8 @@ def labelled_texts(ids):
 def model(table, documents):
     examples = labelled_texts(range(300))
     labels = [(doc_id, label) for doc_id, _, label in examples] + [(1, 1), (2, None), (4, 7), (None, 0), (9999, 0)]
-    return quality.fit_quality_model(quality.document_statistics(documents([row[:2] for row in examples])), table(labels, LABELS))
+    statistics = quality.document_statistics(documents([row[:2] for row in examples]))
+    return quality.fit_quality_model(statistics, table(labels, LABELS))
 
 
 def test_scores_are_the_posterior_of_two_shrunk_gaussians():

@@ -42,7 +42,8 @@ def test_each_token_goes_to_the_section_that_the_rule_names(table, byte_tokenize
     def layout():
         return [(chance.choice(["a", "b", None]), chance.choice([None, -1, 0, 1, 1, 2, 3, 9])) for _ in range(40)]
 
-    texts = [*AWKWARD_TEXTS, *[noise(seed, 60) for seed in range(30)], *["internationalization understanding " * 3] * 30]
+    long_words = "internationalization understanding " * 3
+    texts = [*AWKWARD_TEXTS, *[noise(seed, 60) for seed in range(30)], *[long_words] * 30]
     given = [(doc_id, text, layout() if doc_id % 9 else None) for doc_id, text in enumerate(texts)]
     counts = token_counts.attribute_tokens(table(given, LAID_OUT), F.col("sections"), byte_tokenizer, rule)
     assert rows(counts) == [(doc_id, *by_hand(text, sections, rule)) for doc_id, text, sections in given]
@@ -53,14 +54,15 @@ def test_fields_are_counted_within_the_joined_document(table, word_tokenizer):
     pages = table([(1, "Two words", None, "and three more")], "doc_id bigint, title string, lead string, text string")
     joined = token_counts.join_fields(pages, ["title", "lead", "text"], separator=" | ")
     counts = token_counts.attribute_tokens(joined, F.col("sections"), word_tokenizer)
-    assert rows(counts, "n_unassigned", "sections.name", "sections.n_tokens") == [(2, ["title", "lead", "text"], [2, 0, 3])]
+    found = rows(counts, "n_unassigned", "sections.name", "sections.n_tokens")
+    assert found == [(2, ["title", "lead", "text"], [2, 0, 3])]
 
 
 def test_sentences_cover_any_text(documents, byte_tokenizer):
-    given = [*enumerate(AWKWARD_TEXTS), (99, f"{prose(11, 500)} " * 700), (100, "One. Two?\nThree"), (100, "One. Two?\nThree")]
-    counts = token_counts.attribute_tokens(documents([(None, "a"), *given]), token_counts.sentence_sections(), byte_tokenizer)
+    given = [(None, "a"), *enumerate(AWKWARD_TEXTS), (99, f"{prose(11, 500)} " * 700), *[(100, "One. Two?\nThree")] * 2]
+    counts = token_counts.attribute_tokens(documents(given), token_counts.sentence_sections(), byte_tokenizer)
     found = rows(counts, "doc_id", "n_tokens", "n_unassigned", "sections.end")
-    assert [row[:3] for row in found] == [(None, 1, 0)] + [(n, len(library_ids(t, BYTE_TOKENIZER)), 0) for n, t in given]
+    assert [row[:3] for row in found] == [(doc_id, len(library_ids(text, BYTE_TOKENIZER)), 0) for doc_id, text in given]
     assert found[-1][3] == [5, 10, 15]
 
 

@@ -107,7 +107,8 @@ def test_unusable_records_are_reported_and_other_types_skipped(table, responses)
     broken = [record for _, record in rows(responses((None, b""), (HEAD + "\r\nContent-Encoding: gzip", b"plain")))]
     given = [None, b"junk", sound[:-9], sound.replace(b"text\r\n", b"tekst\r"), *broken]
     given += [sound.replace(b"Type: response", b"Type: request"), sound, sound]
-    derived = warc.derive_records(table([(min(n, 7), record) for n, record in enumerate(given)], "n int, record binary"), "n")
+    numbered = [(min(n, 7), record) for n, record in enumerate(given)]
+    derived = warc.derive_records(table(numbered, "n int, record binary"), "n")
     assert rows(derived, "n", "coalesce(error, warc_type)") == [
         (0, "no WARC header"),
         (1, "no WARC header"),
