@@ -50,7 +50,8 @@ def plan_moves(files: DataFrame, output: str) -> MovePlan:
         .withColumn("entry", F.regexp_extract("target_path", ENTRY, 0))
         .where("entry != ''")
     )
-    sizes = materialize(placed.groupBy(KEY).agg(F.count("*").alias("file_count"), F.sum("size_bytes").alias("total_bytes")))
+    totals = F.count("*").alias("file_count"), F.sum("size_bytes").alias("total_bytes")
+    sizes = materialize(placed.groupBy(KEY).agg(*totals))
     state = "CASE owner WHEN '' THEN 'exists' WHEN folder THEN 'move' ELSE 'taken' END AS state"
     entries = Lookup(
         with_group_totals(sizes, ["repo_id", "entry"], "folder", F.min, owner="folder")

@@ -72,7 +72,8 @@ class Repository:
         waiting = self._unpublished_files(catalog) if self._staging.exists() else []
         if not waiting:
             return None
-        (decision,) = publishing.publish(catalog, _as_manifests(self.spark.read.text(waiting, wholetext=True))).collect()
+        manifests = _as_manifests(self.spark.read.text(waiting, wholetext=True))
+        (decision,) = publishing.publish(catalog, manifests).collect()
         if decision.status == "failed":
             raise IncompleteSnapshot(f"cannot publish from {self._staging.root}: {decision.reason}")
         return decision.latest_generation if decision.status == "published" else None

@@ -58,7 +58,8 @@ def index_booleans_and_dates(spark: SparkSession, data_dir: str) -> DataFrame:
         "id_field": "seq",
         "unique_ids": True,
     }
-    snapshot = build_index(BuildRequest.from_options(options, [tables.path(data_dir, "products")]), new_repository(spark))
+    request = BuildRequest.from_options(options, [tables.path(data_dir, "products")])
+    snapshot = build_index(request, new_repository(spark))
     accepted = snapshot.documents().selectExpr(ID, "true AS accepted", "active", "released AS released_ms")
     rejected = snapshot.table("rejects").selectExpr(ID, "false AS accepted")
     outcomes = accepted.unionByName(rejected, allowMissingColumns=True)
@@ -66,8 +67,9 @@ def index_booleans_and_dates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def build_inferred_index(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Infer a mapping for the prepared documents, build with it as loaded from its file, and return all typed values."""
-    prepared, proposal = tables.read(spark, data_dir, "prepared_docs"), f"{new_work_path(spark, 'proposal')}/mapping.json"
+    """Infer a mapping for the prepared documents, build with it as loaded from its file, and return the values."""
+    prepared = tables.read(spark, data_dir, "prepared_docs")
+    proposal = f"{new_work_path(spark, 'proposal')}/mapping.json"
     inference.write_proposal(inference.infer_field_types(prepared, "entries"), proposal)
     mapping = Mapping.parse(inference.read_proposal(spark, proposal), {})
     snapshot = save_documents(

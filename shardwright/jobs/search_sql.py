@@ -150,7 +150,8 @@ WHERE relevant IS NOT NULL
 DEFAULT_FIELD_HITS = f"""
 WITH texts AS (
     SELECT 'title' AS default_field, article_id, title AS text FROM articles
-    UNION ALL SELECT '_all', article_id, concat_ws(' ', site, topic, published_on, view_count, title, body) FROM articles),
+    UNION ALL
+    SELECT '_all', article_id, concat_ws(' ', site, topic, published_on, view_count, title, body) FROM articles),
 tokens AS (SELECT default_field, article_id, unnest({tokens_sql("text")}) AS term FROM texts),
 wanted AS (SELECT search_id, unnest({terms_sql("query_text")}) AS term FROM saved_searches)
 SELECT index_name, search_id, default_field, count(DISTINCT article_id) AS hits, count(article_id) AS occurrences

@@ -20,7 +20,8 @@ logger = logging.getLogger(__name__)
 
 # In the address of a file: its build folder and its table.
 IN_BUILD = r".*/(builds/[^/]+)/([^/]+)"
-MANIFEST = "indices map<string, struct<id: string>>, build struct<parts: array<struct<folder: string, shards: array<int>>>>"
+MANIFEST = """indices map<string, struct<id: string>>,
+              build struct<parts: array<struct<folder: string, shards: array<int>>>>"""
 BUILDS = """folder string, state string, index_id string, index_name string, last_generation bigint,
             documents bigint, restorable boolean, file_count bigint, total_bytes bigint"""
 
@@ -60,7 +61,7 @@ def audit_repository(spark: SparkSession, root: str) -> Audit:
     )
     shards = _written_shards(spark, files.path("builds"))
     # The tables of a folder name their index only if several were built in it at once.
-    is_same = [claims.folder == shards.build, claims[SHARD] == shards.shard, F.coalesce(INDEX, "index_name") == claims.index_name]
+    is_same = F.expr(f"folder = build AND {SHARD} = shard AND index_name = coalesce({INDEX}, index_name)")
     checked = claims.join(shards, is_same, "left").groupBy("folder").agg(
         F.max("identity").alias("identity"),
         F.expr("coalesce(sum(documents), 0) AS documents"),
@@ -73,7 +74,8 @@ def audit_repository(spark: SparkSession, root: str) -> Audit:
         .when(generation == F.lit(latest), "current")
         .otherwise("superseded")
     )
-    described = _sizes(spark, files.path("builds")).join(checked, "folder", "full").select("*", "identity.*", state.alias("state"))
+    sizes = _sizes(spark, files.path("builds"))
+    described = sizes.join(checked, "folder", "full").select("*", "identity.*", state.alias("state"))
     described = described.fillna({"restorable": False, "file_count": 0, "total_bytes": 0})
     builds = materialize(described.select(StructType.fromDDL(BUILDS).names))
     if unused := builds.where("state = 'orphan'").count():
@@ -91,7 +93,8 @@ def _changes(entries: DataFrame, latest: int | None) -> DataFrame:
             "generation",
             "index_name",
             "nullif(generation - 1, -1) AS previous_generation",
-            "CASE WHEN old_index_id IS NULL THEN 'added' WHEN new_index_id IS NULL THEN 'removed' ELSE 'replaced' END AS change",
+            """CASE WHEN old_index_id IS NULL THEN 'added' WHEN new_index_id IS NULL THEN 'removed'
+                    ELSE 'replaced' END AS change""",
             "old_index_id",
             "new_index_id",
         )

@@ -54,7 +54,9 @@ def leaves(documents: DataFrame) -> list[Leaf]:
     return [leaf for top in tops for leaf in _descend(top)]
 
 
-def map_leaves(value: Column, kind: T.DataType, name: str, change: Callable[[Column, T.DataType, str], Column]) -> Column:
+def map_leaves(
+    value: Column, kind: T.DataType, name: str, change: Callable[[Column, T.DataType, str], Column]
+) -> Column:
     """`value` in the same shape, with `change(value, type, dotted name)` applied to each plain value in it."""
     if isinstance(kind, T.ArrayType):
         return F.transform(value, lambda element: map_leaves(element, kind.elementType, name, change))

@@ -128,7 +128,8 @@ def exact_value_index(documents: DataFrame, mapping: Mapping) -> DataFrame:
     """
     fields = exact_fields(documents, mapping)
     single = [_value_entry(F.lit(leaf.name), leaf.kind, leaf.value) for leaf in fields if not leaf.is_list]
-    many = [F.transform(leaf.value, partial(_value_entry, F.lit(leaf.name), leaf.kind)) for leaf in fields if leaf.is_list]
+    lists = [leaf for leaf in fields if leaf.is_list]
+    many = [F.transform(leaf.value, partial(_value_entry, F.lit(leaf.name), leaf.kind)) for leaf in lists]
     if BODY in documents.columns:
         many.append(_body_values(mapping))
     entries = _array(single, _VALUE_ENTRY)
@@ -144,7 +145,8 @@ def keep_source(documents: DataFrame, mapping: Mapping) -> DataFrame:
 def stored_fields(documents: DataFrame, mapping: Mapping) -> DataFrame:
     """What the index keeps of each document: stored fields, any source, and how many tokens and values it has."""
     columns = [*document_key(documents), *present(documents, VERSION, GENERATED_ID, SOURCE)]
-    columns += [leaf.value.alias(leaf.column + leaf.path) for leaf in leaves(documents) if mapping.field(leaf.name).stored]
+    stored = [leaf for leaf in leaves(documents) if mapping.field(leaf.name).stored]
+    columns += [leaf.value.alias(leaf.column + leaf.path) for leaf in stored]
     analyzed = analyzed_fields(documents, mapping)
     members = column_names([leaf.name for leaf, _ in analyzed], reserved=())
     lengths = [analyzer.token_count(leaf.text).alias(members[leaf.name]) for leaf, analyzer in analyzed]

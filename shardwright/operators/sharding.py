@@ -89,7 +89,8 @@ def upsert_by_shard(documents: DataFrame, shard_count: int) -> DataFrame:
     documents = documents.where(~is_hot).unionByName(upsert_by_id(documents.where(is_hot)))
 
     task_rows = _task_rows(documents, sizes.total())
-    layout = [(*shard, first, size) for (shard, size), first in zip(sizes.items(), accumulate(sizes.values(), initial=0))]
+    firsts = accumulate(sizes.values(), initial=0)
+    layout = [(*shard, first, size) for (shard, size), first in zip(sizes.items(), firsts)]
     schema = StructType(list(documents.select(keys).schema)).add("_first", "long").add("_size", "long")
     task = F.floor((F.col("_first") + F.pmod(identity, "_size")) / task_rows).cast("int")
     # The layout has one row per shard.

@@ -102,7 +102,7 @@ class Mapping:
         for name, options in _properties(self.definition):
             unknown += [f"{name}.{key}" for key in options if key not in FIELD_OPTIONS]
         analysis = {key: value for key, value in self.settings.get("analysis", {}).items() if key != "analyzer"}
-        ignored = [key for key in _flat_settings(self.settings | {"analysis": analysis}) if key != DEFAULT_FIELD_SETTING]
+        ignored = sorted(_flat_settings(self.settings | {"analysis": analysis}).keys() - {DEFAULT_FIELD_SETTING})
         found = [f"mapping option {name!r} is unknown and is ignored" for name in unknown]
         found += [f"setting {name!r} is ignored" for name in ignored]
         if DEFAULT_FIELD_SETTING in _flat_settings(self.settings) and not self.is_analyzed(self.default_field):

@@ -99,7 +99,7 @@ def match_phrase(snapshot: Snapshot, field: str, searches: DataFrame) -> DataFra
         .where("size(words) = needed")
         .withColumn("starts", F.expr("transform(words, word -> transform(word.positions, at -> at - word.place))"))
         .withColumn("starts", F.expr("reduce(slice(starts, 2, needed), starts[0], (a, b) -> array_intersect(a, b))"))
-        .selectExpr("search_id", ID, SHARD, "bigint(size(starts)) AS occurrences", "array_min(starts) AS first_position")
+        .selectExpr("search_id", ID, SHARD, "bigint(size(starts)) occurrences", "array_min(starts) first_position")
         .where("occurrences > 0")
     )
 

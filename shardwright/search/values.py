@@ -46,7 +46,8 @@ def range_totals(rows: DataFrame, filters: DataFrame, key: str, **totals: Aggreg
     Any range is made of a few hundred aligned spans at most. Rows are totalled by span, and a filter
     adds up its spans, so filters are never paired with rows.
     """
-    span, aggregates = ["_scope", "_shift", "_span"], [aggregate(name).alias(name) for name, aggregate in totals.items()]
+    span = ["_scope", "_shift", "_span"]
+    aggregates = [aggregate(name).alias(name) for name, aggregate in totals.items()]
     own_label, any_label = never_null(F.col("label")), never_null(F.lit(None))
     spans = _spans_of(filters.withColumn("_scope", own_label)).select(key, *span)
     in_spans = (
@@ -75,7 +76,8 @@ def _spans_of(filters: DataFrame) -> DataFrame:
         return f"({first} >= low AND ({first} | ~shiftleft(-1L, {shift})) <= high)"
 
     last = (1 << SPAN_BITS) - 1
-    near_ends = [f"sequence(shiftright({end}, _shift) & ~{last}, shiftright({end}, _shift) | {last})" for end in ("low", "high")]
+    ends = "shiftright(low, _shift)", "shiftright(high, _shift)"
+    near_ends = [f"sequence({end} & ~{last}, {end} | {last})" for end in ends]
     parent_within = within(f"shiftright(_span, {SPAN_BITS})", f"_shift + {SPAN_BITS}")
     of_amounts = (
         filters.withColumns({"low": F.coalesce("low", F.lit(LOWEST)), "high": F.coalesce("high", F.lit(HIGHEST))})

@@ -24,10 +24,11 @@ CLOCKS = [None, "2024-1-5 1:2:3", "2024-03-31 02:30:00", "2024-10-27 02:00:00",
     *("", "2024-01-01 00:00:00\n"),
 ]
 FLAGS = [None, "", " ", "true", "false", "FALSE", "off", "no", "0", "00", "false "]
-RELEASES = [None, "0000", "2024", "20240", "-2024", "1582-10", "1582-10-10", "-" + "9" * 18, "2024-02-29T23:59+18:00"] * 2 + [
+RELEASES = [None, "0000", "2024", "20240", "-2024", "1582-10", "1582-10-10", "-" + "9" * 18] * 2 + [
     *("1969-12-31T23:59:59.999999999", "0001-01-01T00:00:00.5-00:30", "9999-12-31T23:59Z", "2024-01-01T12:00"),
     *("", "9" * 19, "+7", "2024\n", "2024-13", "2024-00", "2023-02-29", "2024-1-1", "2024-01T00:00", "2024-01-01Z"),
-    *("2024-01-01T24:00", "2024-01-01T00:00:60", "2024-01-01T00:00+18:01", "2024-01-01T00:00+0100", "2024-01-01T00:00.5"),
+    *("2024-02-29T23:59+18:00", "2024-01-01T00:00+18:01", "2024-01-01T00:00+0100"),
+    *("2024-01-01T24:00", "2024-01-01T00:00:60", "2024-01-01T00:00.5"),
 ]
 INSTANTS = [
     datetime(1500, 6, 1, tzinfo=UTC),

@@ -50,7 +50,8 @@ def test_indices_that_share_a_folder_are_checked_each_on_its_own(spark, parquet_
     dated = [(*note, datetime(2024, 1 + note[0] % 2, 1, tzinfo=UTC)) for note in notes.NOTES]
     request = notes.request(parquet_file(dated, schema), schema=StructType.fromDDL(schema), merge_files=True)
     build_monthly(replace(request, index=replace(request.index, name="a+b c/%41")), "received", repository)
-    assert rows(audit_repository(spark, repository.root).builds, "state", "documents", "restorable") == [("pending", 6, True)]
+    builds = audit_repository(spark, repository.root).builds
+    assert rows(builds, "state", "documents", "restorable") == [("pending", 6, True)]
 
 
 def test_a_repository_without_builds_has_nothing_to_report(spark, repository):

@@ -53,7 +53,8 @@ def test_build_publish_verify_export_and_optimize(run, build, tmp_path):
     assert status == 0 and optimized["documents"] == 5 and optimized["index_id"] != built["index_id"]
 
     status, audit = run("audit", "--output", str(tmp_path / "audit"))
-    assert status == 0 and {state: sizes["restorable"] for state, sizes in audit.items()} == {"current": 1, "pending": 1}
+    restorable = {state: sizes["restorable"] for state, sizes in audit.items()}
+    assert status == 0 and restorable == {"current": 1, "pending": 1}
 
 
 def test_an_inferred_mapping_of_any_size_is_accepted(spark, run, build, tmp_path):

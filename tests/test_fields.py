@@ -77,7 +77,8 @@ def test_any_names_get_distinct_columns_and_come_back():
 def test_fields_and_columns_may_differ_only_in_case_or_have_reserved_names(table, cars, repository, tmp_path):
     snapshot = build_index(BuildRequest.from_options(OPTIONS | {"shard_count": 2}, [cars]), repository)
     assert rows(snapshot.table("terms").where("term = 'fast'"), "field") == [("Make",), ("make",)]
-    assert rows(snapshot.table("values"), "field", "v_double", "v_string") == [("MAKE", 90, None), ("_shard", None, "note")]
+    values = rows(snapshot.table("values"), "field", "v_double", "v_string")
+    assert values == [("MAKE", 90, None), ("_shard", None, "note")]
     assert bm25_scores(snapshot, "make", table([(1, "car")], SEARCHES)).count() == 1
     ((source,),) = rows(snapshot.export(str(tmp_path / "export")), "_source")
     assert json.loads(source) == {"Make": "Fast Car", "make": "Fast Car", "MAKE": 90, "_shard": "note", "upper": None}
@@ -88,7 +89,8 @@ def test_a_request_that_spark_cannot_analyze_costs_the_others_nothing(table, car
     schema = "job_id bigint, source_table string, shard_count int, id_field string, version_field string"
     jobs = [(1, "cars", 1, "name", "pairs", *unusable.values()), (2, "cars", 1, None, None, *OPTIONS.values())]
     requests = table(jobs, schema + "".join(f", {name} string" for name in OPTIONS))
-    assert rows(run_requests(requests, {"cars": [cars]}, repository), "job_id", "status") == [(1, "invalid"), (2, "built")]
+    outcomes = run_requests(requests, {"cars": [cars]}, repository)
+    assert rows(outcomes, "job_id", "status") == [(1, "invalid"), (2, "built")]
 
 
 def test_thousands_of_fields_are_typed_inside_a_body(spark, repository):
@@ -96,13 +98,19 @@ def test_thousands_of_fields_are_typed_inside_a_body(spark, repository):
     fields = {f"f{number}": exact(kinds[number % 4]) for number in range(2000)} | {"f0": unindexed("long", store=False)}
     entries = spark.range(2000).selectExpr("id", "0 AS part", "array((concat('f', id), string(id))) AS entries")
     index = IndexSpec("wide", "row", "first", 1, mapping(fields))
-    snapshot = save_documents(body_from_entries(entries, "entries"), repository, index, shard_column="part", sequence_column="id")
-    assert rows(snapshot.table("values"), "count(v_long)", "count_if(v_long = 1)", "count(v_double)") == [(999, 500, 500)]
+    documents = body_from_entries(entries, "entries")
+    snapshot = save_documents(documents, repository, index, shard_column="part", sequence_column="id")
+    counts = rows(snapshot.table("values"), "count(v_long)", "count_if(v_long = 1)", "count(v_double)")
+    assert counts == [(999, 500, 500)]
 
 
 @pytest.mark.parametrize(
     ("settings", "hits"),
-    [({}, ["n1", "n2", "N1"]), ({"index": {"query": {"default_field": "note"}}}, ["N1"]), ({"query.default_field": "x"}, [])],
+    [
+        ({}, ["n1", "n2", "N1"]),
+        ({"index": {"query": {"default_field": "note"}}}, ["N1"]),
+        ({"query.default_field": "x"}, []),
+    ],
 )
 def test_a_search_without_a_field_looks_in_the_default_one(table, parquet_file, repository, caplog, settings, hits):
     request = notes.request(parquet_file(notes.NOTES, notes.SCHEMA))

@@ -110,7 +110,8 @@ def test_reindexing_starts_from_the_values_as_they_were_sent(base, repository):
     reindexed = rewrites.reindex(base, changed, repository)
     assert rows(reindexed.documents(), "size") == [(None,), (-3.0,), (7.0,), (11.9,), (12.0,)]
     assert rows(with_term(reindexed, "owner", "b"), "_id") == [("n1",), ("n2",)]
-    assert rows(reindexed.table("rejects"), "raw_value") == [("many",)] and notes.totals(reindexed) == notes.totals(base)
+    assert rows(reindexed.table("rejects"), "raw_value") == [("many",)]
+    assert notes.totals(reindexed) == notes.totals(base)
 
 
 def test_what_was_not_kept_cannot_be_used(rebuilt, repository, tmp_path):
@@ -132,7 +133,8 @@ def test_an_export_holds_the_newest_source_of_each_id(base, tmp_path):
     exported = rows(base.export(str(tmp_path / "export")))
     newest = [notes.NOTES[place][1:] for place in (5, 6, 3, 4)]
     expected = [("notes", "note", name, dict(zip(notes.FIELDS, fields))) for name, *fields in newest]
-    assert replayed(tmp_path / "export") == [(*address, json.loads(source)) for *address, source in exported] == expected
+    assert replayed(tmp_path / "export") == expected
+    assert [(*address, json.loads(source)) for *address, source in exported] == expected
 
 
 def test_an_export_writes_dates_in_utc_and_keeps_nulls_and_any_id(table, repository, tmp_path):

@@ -79,7 +79,8 @@ def test_routed_searches_read_only_their_shard_and_the_buckets_of_their_terms(sp
 
 
 def test_a_phrase_search_makes_no_row_of_a_position(table, index):
-    assert "Generate" not in plan(match_phrase(index, "note", table([(1, "new words")], "search_id int, query_text string")))
+    searches = table([(1, "new words")], "search_id int, query_text string")
+    assert "Generate" not in plan(match_phrase(index, "note", searches))
 
 
 def test_several_exact_fields_take_one_scan(index):

@@ -92,7 +92,7 @@ def test_a_stream_inherits_the_settings_of_its_caller_and_changes_none(spark, fe
     configure("spark.sql.session.timeZone", "Asia/Kathmandu")
     with monkeypatch.context() as patch:
         patch.setattr(spark.conf, "set", lambda *setting: seen.append(setting))
-        patch.setattr(job, "apply", lambda batch, _: seen.append(batch.sparkSession.conf.get("spark.sql.session.timeZone")))
+        patch.setattr(job, "apply", lambda batch, _: seen.append(batch.selectExpr("current_timezone()").first()[0]))
         feed(job, notes.SCHEMA, notes.NOTES)
     assert seen == ["Asia/Kathmandu"]
 
