@@ -35,9 +35,11 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def redact_credentials(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Mask the credentials in every text, and count its characters again. No row goes; a null text stays null."""
-    redacted = secret_scan.redact_secrets(docs, jobs.secret_model(spark), path="source")
-    return redacted.withColumn("n_chars", F.coalesce(F.length("text").cast("bigint"), "n_chars"))
+    """Mask the credentials in every text. `n_chars` follows the change; clean rows and null texts stay as they are."""
+    length = F.coalesce(F.length("text"), F.lit(0))
+    measured = docs.withColumn("n_chars", F.col("n_chars") - length)
+    redacted = secret_scan.redact_secrets(measured, jobs.secret_model(spark), path="source")
+    return redacted.withColumn("n_chars", F.col("n_chars") + length)
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
