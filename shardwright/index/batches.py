@@ -21,7 +21,8 @@ from shardwright.index.writer import index_contents, stage_contents
 from shardwright.names import ID, INDEX, column
 from shardwright.operators.documents import text_of
 from shardwright.plans.request import BuildRequest
-from shardwright.runtime import in_parallel
+from shardwright.runtime import in_parallel, new_work_path
+from shardwright.sources.files import Folder
 from shardwright.sources.literals import local_table
 from shardwright.sources.parquet import parquet_scan
 
@@ -39,13 +40,15 @@ def run_requests(requests: DataFrame, sources: dict[str, Sequence[str]], reposit
 
     `requests` is configuration: one row per build, with a `job_id`, the options of
     `BuildRequest.from_options`, and a `source_table` whose paths `sources` gives. Each row starts
-    Spark jobs of its own, so the rows are fetched a few at a time as the builds go on.
+    Spark jobs of its own, so the rows are fetched, and their outcomes written, a few at a time.
     """
-    outcomes = []
+    spark = repository.spark
+    outcomes = new_work_path(spark, "outcomes")
+    Folder(spark, outcomes).make()
     for rows in batched(requests.toLocalIterator(), REQUESTS_AT_A_TIME):
         builds = [partial(_run_request, row.asDict(), sources, repository) for row in rows]
-        outcomes += in_parallel(repository.spark, builds)
-    return local_table(repository.spark, outcomes, OUTCOMES)
+        local_table(spark, in_parallel(spark, builds), OUTCOMES).write.parquet(outcomes, mode="append")
+    return spark.read.schema(OUTCOMES).parquet(outcomes)
 
 
 def _run_request(options: dict, sources: dict[str, Sequence[str]], repository: Repository) -> tuple:
