@@ -19,10 +19,10 @@ AWKWARD_TEXTS = [
     "\n\n\n",
     "a",
     "It's they'LL we've 'quoted' don't!!! 3.14159, 1e10; x<=y",
-    "tabs\tand\r\nbreaks \n \x0b\x0c mixed  \x1c\x1f spaces \x85 next \xa0 wide  　 end ",
-    "é composed ́ lone mark, İstanbul ΟΔΟΣ ǅ ß ﬁ 한글 한",
+    "tabs\tand\r\nbreaks \n \x0b\x0c mixed  \x1c\x1f spaces \x85 next \xa0 wide \u2003\u3000 end ",
+    "e\u0301 composed \u0301 lone mark, İstanbul ΟΔΟΣ ǅ ß ﬁ 한글 \u1112\u1161\u11ab",
     "漢字かな交じり文" * 40,
-    "😀👍🏽 family 👨‍👩‍👧 " * 12,
+    "😀👍🏽 family 👨\u200d👩\u200d👧 " * 12,
     "before<|endoftext|>after\n\n<|endoftext|>  <|startoftext|> <|ENDOFTEXT|> <|endoftext|",
     "nul\x00 bytes\x00\x00 a\x00 a",
     "x" * 3000,
