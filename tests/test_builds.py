@@ -101,6 +101,15 @@ def test_many_shards_get_one_sorted_file_each(parquet_file, repository):
         assert terms == sorted(terms)
 
 
+@pytest.mark.parametrize("shard_count", [8, 9])
+def test_the_files_of_a_shard_do_not_grow_with_the_input_tasks(spark, repository, shard_count):
+    documents = spark.range(3200, numPartitions=32).selectExpr("id", f"id % {shard_count} AS part", "hex(id) AS note")
+    index = IndexSpec("numbers", "number", "first", shard_count, mapping({"note": text()}))
+    snapshot = save_documents(documents, repository, index, shard_column="part", sequence_column="id")
+    for table in ("docs", "postings", "terms"):
+        assert len(list(notes.folder(snapshot, table).rglob("*.parquet"))) == shard_count
+
+
 def test_without_a_version_field_later_paths_and_rows_win(parquet_file, repository):
     first = parquet_file([(9, "x", "a", "1", ""), (8, "y", "a", "2", ""), (7, "y", "a", "3", "")], notes.SCHEMA)
     second = parquet_file([(1, "x", "a", "4", "")], notes.SCHEMA)
