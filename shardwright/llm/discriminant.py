@@ -32,7 +32,7 @@ class QuadraticDiscriminant:
 
     @classmethod
     def from_moments(cls, moments: np.ndarray, pooling: float, shrinkage: float) -> QuadraticDiscriminant:
-        """Fit from the `moments` of both classes.
+        """Fit from each class's `moments`: the sum of the outer products of its points, each with a 1 before it.
 
         Each class's covariance is moved by `pooling` towards the covariance within both, and then by
         `shrinkage` towards the diagonal of the variances over all rows, which keeps it invertible.
@@ -56,12 +56,6 @@ class QuadraticDiscriminant:
         return np.exp(-np.logaddexp(0, -log_odds))
 
 
-def moments_of(points: np.ndarray) -> np.ndarray:
-    """Count, sums and sums of products in one matrix. The moments of parts add up to those of the whole."""
-    extended = np.column_stack([np.ones(len(points)), points])
-    return extended.T @ extended
-
-
 def _mean_and_covariance(moments: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     averages = moments / max(moments[0, 0], 1)
     mean = averages[0, 1:]

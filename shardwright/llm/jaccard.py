@@ -32,6 +32,7 @@ from shardwright.llm.tiles import TILE, into_tiles
 from shardwright.operators.skew import salted_join
 
 MATRIX_CELLS = 1 << 22
+ROWS_AT_ONCE = 128
 
 Save = Callable[[DataFrame], DataFrame]
 
@@ -154,9 +155,12 @@ def _sets_of(rows: pa.Table, similarity: Similarity) -> tuple[Ragged, np.ndarray
 def _connect(similarity: Similarity, rows: pa.Table) -> Columns:
     """Give each document of a block the smallest id that it is connected to within the block."""
     sets, is_anchor = _sets_of(rows, similarity)
-    common = _intersection_sizes(sets)
-    similar = similarity.is_reached(common, sets.sizes[:, None] + sets.sizes - common)
-    roots = smallest_reachable(rows["doc_id"].to_numpy(), *np.nonzero(np.triu(similar, 1)))
+    common, sizes, roots = _intersection_sizes(sets), sets.sizes, rows["doc_id"].to_numpy()
+    for first in range(0, len(sizes), ROWS_AT_ONCE):
+        shared = common[first : first + ROWS_AT_ONCE].astype(np.int64)
+        union = sizes[first : first + ROWS_AT_ONCE, None] + sizes - shared
+        left, right = np.nonzero(similarity.is_reached(shared, union))
+        roots = smallest_reachable(roots, first + left, right)
     return rows["neighbourhood"], rows["row_key"], rows["doc_id"], roots, ~np.isin(roots, roots[is_anchor])
 
 
@@ -166,12 +170,12 @@ def _intersection_sizes(sets: Ragged) -> np.ndarray:
     is_first = starts_run(sets.values[order])
     is_shared = ~(is_first & np.append(is_first[1:], True))
     rows, columns = owners(sets.sizes)[order[is_shared]], np.cumsum(is_first[is_shared]) - 1
-    common, width = np.zeros((count, count), np.int64), max(1, MATRIX_CELLS // count)
+    common, width = np.zeros((count, count), np.int32), max(1, MATRIX_CELLS // count)
     for first in range(0, columns.max(initial=-1) + 1, width):
         part = slice(*np.searchsorted(columns, [first, first + width]))
         incidence = np.zeros((count, columns[part][-1] - first + 1), np.float32)
         incidence[rows[part], columns[part] - first] = 1
-        common += (incidence @ incidence.T).astype(np.int64)
+        common += (incidence @ incidence.T).astype(np.int32)
     return common
 
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from shardwright.errors import InvalidRequest
 from shardwright.llm.arrays import Ragged, starts_run
-from shardwright.llm.discriminant import QuadraticDiscriminant, moments_of
+from shardwright.llm.discriminant import QuadraticDiscriminant
 from shardwright.llm.tasks import Columns, id_and_text, map_blocks, map_partitions, text_function, whole_text
 from shardwright.llm.texts import NOT_WHITESPACE, Texts, byte_set, shingles
 
@@ -83,18 +83,12 @@ def fit_quality_model(
     """
     if not (0 <= pooling <= 1 and 0 < shrinkage <= 1):
         raise InvalidRequest("pooling must lie in [0, 1] and shrinkage in (0, 1]")
-
-    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        for batch in batches:
-            points, classes = _points(batch), batch["quality"].to_numpy()
-            sums = np.ravel([moments_of(points[classes == label]) for label in (0, 1)])
-            yield np.arange(len(sums)), sums
-
     known = labels.select("doc_id", F.col("quality").cast("int")).where("quality IN (0, 1)").distinct()
-    cells = map_partitions(statistics.join(known, "doc_id"), add_up, "cell int, value double")
-    moments = np.zeros((2, len(STATISTICS) + 1, len(STATISTICS) + 1))
-    for cell, value in cells.groupBy("cell").sum("value").collect():
-        moments.flat[cell] = value
+    factors = ["1D", *[f"statistics[{place}]" for place in range(len(STATISTICS))]]
+    products = [F.expr(f"sum({one} * {other})") for one in factors for other in factors]
+    moments = np.zeros((2, len(factors), len(factors)))
+    for label, *sums in statistics.join(known, "doc_id").groupBy("quality").agg(*products).collect():
+        moments[label].flat = sums
     return QuadraticDiscriminant.from_moments(moments, pooling, shrinkage)
 
 
@@ -105,7 +99,9 @@ def score_quality(statistics: DataFrame, model: QuadraticDiscriminant) -> DataFr
     """
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        return ((batch["doc_id"], model.probability(_points(batch))) for batch in batches)
+        for batch in batches:
+            points = batch["statistics"].flatten().to_numpy().reshape(-1, len(STATISTICS))
+            yield batch["doc_id"], model.probability(points)
 
     return map_partitions(statistics, score, "doc_id bigint, score double")
 
@@ -114,7 +110,3 @@ def drop_low_quality(documents: DataFrame, model: QuadraticDiscriminant, min_sco
     """The rows, with all their columns, whose own text scores `min_score` or more. Nothing is shuffled."""
     score = text_function(documents.sparkSession, lambda texts: model.probability(text_statistics(texts)), "double")
     return documents.where(score(whole_text()) >= min_score)
-
-
-def _points(batch: pa.RecordBatch) -> np.ndarray:
-    return batch["statistics"].flatten().to_numpy().reshape(len(batch), len(STATISTICS))

@@ -18,7 +18,7 @@ from pyspark.sql.types import DataType, StructType
 from shardwright.llm.arrays import bounded_slices
 from shardwright.names import column
 
-BLOCK_BYTES = 2 * 1024 * 1024
+BLOCK_BYTES = 1024 * 1024
 
 Columns = Sequence[pa.Array | Sequence]
 
@@ -55,7 +55,12 @@ def map_partitions(
     """`mapInArrow` for a function that yields plain lists of columns, in the order of `schema`."""
     _share_package(table.sparkSession)
     as_batch = _batch_maker(schema)
-    return table.mapInArrow(lambda batches: map(as_batch, function(batches)), schema)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from map(as_batch, function(batches))
+        _release_memory()
+
+    return table.mapInArrow(run, schema)
 
 
 def map_blocks(
@@ -85,6 +90,7 @@ def text_function(spark: SparkSession, function: Callable[..., Sequence], return
 
     def apply(*arrays: pa.Array) -> pa.Array:
         parts = [function(*[array[rows] for array in arrays]) for rows in _slices(arrays[0], BLOCK_BYTES)]
+        _release_memory()
         return pa.chunked_array([_typed(part, kind) for part in parts], kind).combine_chunks()
 
     return F.arrow_udf(apply, returns)
@@ -115,6 +121,11 @@ def _typed(values, kind: pa.DataType) -> pa.Array:
     return values.cast(kind) if isinstance(values, pa.Array) else pa.array(values, kind)
 
 
+def _release_memory() -> None:
+    """Spark reuses a worker for other tasks, and Arrow would keep the memory of its largest one."""
+    pa.default_memory_pool().release_unused()
+
+
 def _share_package(spark: SparkSession) -> None:
     """Let workers on this machine import the package from a checkout. A cluster has it installed."""
     context, root = spark.sparkContext, str(Path(__file__).resolve().parents[2])

@@ -5,13 +5,18 @@ import pyarrow as pa
 import pytest
 
 from shardwright.llm import quality
-from shardwright.llm.discriminant import QuadraticDiscriminant, moments_of
+from shardwright.llm.discriminant import QuadraticDiscriminant
 from tests.comparison import rows
 from tests.llm.corpus import AWKWARD_TEXTS, junk, prose
 
 LABELS = "doc_id bigint, quality int"
 
 
+def moments_of(points):
+    extended = np.column_stack([np.ones(len(points)), points])
+    return extended.T @ extended
+
+
 def labelled_texts(ids):
     return [(n, prose(n, 60 + n % 300) if n % 3 else junk(n, 60 + n % 300), int(n % 3 > 0)) for n in ids]
 
