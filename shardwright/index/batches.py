@@ -14,10 +14,10 @@ from pyspark.sql import functions as F
 
 from shardwright.errors import InvalidRequest
 from shardwright.functions.times import is_malformed, utc_month
-from shardwright.index.build import build_index, to_documents
+from shardwright.index.build import build_index, placed_fields, requested_contents
 from shardwright.index.repository import Repository
 from shardwright.index.snapshot import Snapshot
-from shardwright.index.writer import index_contents, stage_contents
+from shardwright.index.writer import stage_contents
 from shardwright.names import ID, INDEX, column
 from shardwright.operators.documents import text_of
 from shardwright.plans.request import BuildRequest
@@ -106,7 +106,6 @@ def build_monthly(request: BuildRequest, month_field: str, repository: Repositor
     snapshots = []
     if indices:
         sound = rows.where(F.col(INDEX).isin([index.name for index in indices]))
-        documents = to_documents(sound, request)
-        with index_contents(documents, indices, request.has_versions, request.merge_files) as contents:
+        with requested_contents(placed_fields(sound, request), request, len(indices)) as contents:
             snapshots = stage_contents(contents, repository, indices, request.schema)
     return MonthlyBuild(local_table(repository.spark, months, screened.schema), snapshots)

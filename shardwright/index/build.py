@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import logging
 import uuid
+from contextlib import AbstractContextManager
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,11 +15,11 @@ from shardwright.index.ledger import recount
 from shardwright.index.manifest import Manifest, Part
 from shardwright.index.repository import Repository
 from shardwright.index.snapshot import Snapshot
-from shardwright.index.writer import index_contents, stage_contents, write_shards, write_snapshot
+from shardwright.index.writer import Contents, index_contents, stage_contents, write_shards, write_snapshot
 from shardwright.names import BODY, ORIGIN, SHARD, VERSION, column, column_names
 from shardwright.operators.documents import auto_id, extract_id, field_mapping, fill_missing_id, lift_fields
 from shardwright.operators.inversion import keep_source
-from shardwright.operators.sharding import shard_by_key, shard_evenly
+from shardwright.operators.sharding import cluster_by_shard, shard_by_key, shard_evenly, upsert_by_shard
 from shardwright.operators.validation import apply_mapping, convert_local_times
 from shardwright.plans.mapping import Mapping
 from shardwright.plans.request import BuildRequest, IndexSpec
@@ -38,15 +39,34 @@ def build_index(request: BuildRequest, repository: Repository) -> Snapshot:
     for warning in request.warnings():
         logger.warning("%s: %s", request.index.name, warning)
     rows = parquet_scan(repository.spark, request.paths, request.schema)
-    documents = to_documents(rows, request)
+    placed = placed_fields(rows, request)
     if request.shards_per_step is not None:
-        return _build_in_steps(documents, request, repository)
-    with index_contents(documents, [request.index], request.has_versions, request.merge_files) as contents:
+        return _build_in_steps(placed, request, repository)
+    with requested_contents(placed, request) as contents:
         return stage_contents(contents, repository, [request.index], request.schema)[0]
 
 
+def requested_contents(placed: DataFrame, request: BuildRequest, indices: int = 1) -> AbstractContextManager[Contents]:
+    """The `index_contents` of `placed_fields`, for one index or several alike, by one shuffle.
+
+    Versions must be checked before they can replace each other. Without any, the shuffle comes first,
+    and so moves neither ids, sources nor errors.
+    """
+    shards = indices * request.index.shard_count
+    if request.has_versions:
+        documents = upsert_by_shard(_checked(placed, request), shards)
+    else:
+        documents = _checked(cluster_by_shard(placed, shards, split_by=ORIGIN), request)
+    return index_contents(documents, request.index.mapping, shards, request.merge_files)
+
+
 def to_documents(rows: DataFrame, request: BuildRequest) -> DataFrame:
-    """Turn each scanned row into a typed document with a shard, an id and a version. No shuffle.
+    """Turn each scanned row into a typed document with a shard, an id and a version. No shuffle."""
+    return _checked(placed_fields(rows, request), request)
+
+
+def placed_fields(rows: DataFrame, request: BuildRequest) -> DataFrame:
+    """The extracted fields of each scanned row, with its shard, origin and version.
 
     The order matters. The id is filled first, because it hashes source columns and may be the
     shard key. The shard comes next, because its key need not be among the extracted fields.
@@ -62,10 +82,13 @@ def to_documents(rows: DataFrame, request: BuildRequest) -> DataFrame:
         rows = shard_evenly(rows, request.index.shard_count)
     else:
         rows = shard_by_key(rows, sources[request.partition_field], request.index.shard_count)
+    return field_mapping(rows, {fields[name]: sources[source] for name, source in request.field_map.items()})
+
 
-    documents = field_mapping(rows, {fields[name]: sources[source] for name, source in request.field_map.items()})
+def _checked(placed: DataFrame, request: BuildRequest) -> DataFrame:
+    fields = request.field_columns
     date_fields = [fields[name] for name in fields if name in request.date_fields]
-    documents = convert_local_times(documents, date_fields, request.time_zone, request.strict_times)
+    documents = convert_local_times(placed, date_fields, request.time_zone, request.strict_times)
     return typed(auto_id(extract_id(documents, fields.get(request.id_field))), request.index.mapping)
 
 
@@ -119,15 +142,14 @@ def save_documents(
     return write_snapshot(checked, repository, index, upsert=id_field is not None)
 
 
-def _build_in_steps(documents: DataFrame, request: BuildRequest, repository: Repository) -> Snapshot:
+def _build_in_steps(placed: DataFrame, request: BuildRequest, repository: Repository) -> Snapshot:
     index, shards = request.index, range(request.index.shard_count)
     steps = [shards[first : first + request.shards_per_step] for first in shards[:: request.shards_per_step]]
     identity = f"{request!r} {files_fingerprint(repository.spark, request.paths)}"
     progress = repository.progress(hashlib.sha256(identity.encode()).hexdigest())
     parts = _finished_parts(progress, index, repository)
     remaining = steps[len(parts) :]
-    unfinished = documents.where(F.col(SHARD) >= remaining[0].start)
-    with index_contents(unfinished, [index], request.has_versions, request.merge_files) as contents:
+    with requested_contents(placed.where(F.col(SHARD) >= remaining[0].start), request) as contents:
         for number, step in enumerate(remaining, len(parts)):
             parts.append(write_shards(contents.of_shards(step), repository, [index], step))
             # The record of the last step is the manifest.

@@ -80,26 +80,25 @@ def write_snapshot(
     input_schema: StructType | None = None,
     upsert: bool = False,
 ) -> Snapshot:
-    """Index documents that have their shard, id, version and types, and stage them as a snapshot."""
-    with index_contents(documents, [index], upsert) as contents:
+    """Index documents that have their shard, id, version and types, and stage them as a snapshot.
+
+    They are shuffled once, by shard. With `upsert`, only the newest version of each id stays.
+    """
+    clustered = (upsert_by_shard if upsert else cluster_by_shard)(documents, index.shard_count)
+    with index_contents(clustered, index.mapping, index.shard_count) as contents:
         return stage_contents(contents, repository, [index], input_schema)[0]
 
 
 @contextmanager
-def index_contents(
-    documents: DataFrame, indices: Sequence[IndexSpec], upsert: bool = False, merge: bool = False
-) -> Iterator[Contents]:
-    """The tables of `documents` in one index or in several alike, usable until the block ends.
+def index_contents(documents: DataFrame, mapping: Mapping, shards: int, merge: bool = False) -> Iterator[Contents]:
+    """The tables of documents that are clustered by shard, usable until the block ends.
 
-    The documents are shuffled once, by shard, and with `upsert` only the newest version of each id
-    stays. They are then written to a scratch table, so all tables agree even if executors are lost,
+    The documents are written to a scratch table, so all tables agree even if executors are lost,
     and each is derived without a shuffle from only the columns that it needs. With `merge` they are
     `Contents.merged`.
     """
-    mapping, shards = indices[0].mapping, total_shards(indices)
     with scratch_path(documents.sparkSession) as scratch:
-        clustered = upsert_by_shard(documents, shards) if upsert else cluster_by_shard(documents, shards)
-        staged = write_by_outcome(clustered, f"{scratch}/documents")
+        staged = write_by_outcome(documents, f"{scratch}/documents")
         accepted = staged.where("_outcome = 'accepted'").drop("_outcome", ERRORS)
         tables = {}
         if inversion.analyzed_fields(accepted, mapping):

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from shardwright.errors import InvalidRequest
 from shardwright.functions.hashing import shard_of
-from shardwright.index.build import to_documents, typed
+from shardwright.index.build import placed_fields, requested_contents, typed
 from shardwright.index.ledger import after_removal, earlier_losses, intake, together
 from shardwright.index.manifest import Manifest, Part
 from shardwright.index.repository import Repository
@@ -25,6 +25,7 @@ from shardwright.index.writer import Contents, index_contents, stage_contents, t
 from shardwright.names import ID, INDEX, ORIGIN, ROWS, SHARD, VERSION, document_key, placement
 from shardwright.operators.documents import text_of
 from shardwright.operators.lookup import Lookup
+from shardwright.operators.sharding import cluster_by_shard
 from shardwright.plans.mapping import Mapping
 from shardwright.plans.request import BuildRequest, IndexSpec
 from shardwright.runtime import materialize
@@ -59,7 +60,7 @@ def apply_delivery(snapshot: Snapshot, request: BuildRequest, repository: Reposi
     last = snapshot.table("docs").agg(F.max(f"{VERSION}.delivery")).collect()[0][0] or 0
     rows = rows.where(origin["delivery"].isin(list(new)))
     rows = rows.withColumn(ORIGIN, origin.withField("delivery", origin["delivery"] + (last + 1)))
-    with index_contents(to_documents(rows, request), [request.index], request.has_versions) as delivery:
+    with requested_contents(placed_fields(rows, request), request) as delivery:
         kept = _without(snapshot, Lookup(delivery.tables["docs"].select(ID, SHARD)), deleted=False)
         parts = _replace_shards(snapshot, delivery.intake, _combined(kept, delivery), repository)
     return repository.stage(Manifest.new(request.index, parts, request.schema, [*merged, *new.values()]))
@@ -72,7 +73,8 @@ def reindex(snapshot: Snapshot, mapping: Mapping, repository: Repository) -> Sna
     """
     index = replace(snapshot.index, mapping=mapping)
     losses = Contents(_tables(snapshot, ["rejects"]), earlier_losses(snapshot.table("shards")))
-    with index_contents(typed(snapshot.sources(), mapping), [index]) as contents:
+    documents = typed(cluster_by_shard(snapshot.sources(), index.shard_count), mapping)
+    with index_contents(documents, mapping, index.shard_count) as contents:
         return _rewrite(snapshot, index, _combined(contents, losses), repository)
 
 

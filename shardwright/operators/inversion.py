@@ -55,31 +55,27 @@ def analyzed_fields(documents: DataFrame, mapping: Mapping) -> list[tuple[Leaf,
 
 
 def field_tokens(documents: DataFrame, mapping: Mapping, keep: Sequence[str] = ()) -> DataFrame:
-    """One row per document and analyzed field, with the arrays `tokens` and their `position`."""
+    """One row per document and analyzed field, with the array `tokens`.
 
-    def by_element(leaf: Leaf, analyzer: Analyzer) -> Column:
-        elements = F.transform(leaf.value, analyzer.tokens) if leaf.is_list else F.array(analyzer.tokens(leaf.value))
-        return F.struct(F.lit(leaf.name), elements)
+    For a list, `gaps` says how many empty positions lie before each token. Otherwise it is null.
+    """
 
-    fields = [by_element(*field) for field in analyzed_fields(documents, mapping)]
-    gaps = f"flatten(transform(elements, (words, number) -> array_repeat({POSITION_GAP} * number, size(words))))"
-    position = f"if(size(elements) > 1, transform({gaps}, (gap, place) -> gap + place), sequence(0, size(tokens) - 1))"
-    return (
-        documents.select(
-            *document_key(documents),
-            *keep,
-            F.inline(_array(fields, "struct<field: string, elements: array<array<string>>>")),
-        )
-        .withColumn("tokens", F.expr("if(size(elements) = 1, elements[0], flatten(elements))"))
-        .withColumn("position", F.expr(position))
-        .drop("elements")
-    )
+    def analyzed(leaf: Leaf, analyzer: Analyzer) -> Column:
+        if not leaf.is_list:
+            return F.struct(F.lit(leaf.name), analyzer.tokens(leaf.text), F.lit(None))
+        gaps = F.transform(leaf.value, lambda text, at: F.array_repeat(POSITION_GAP * at, analyzer.token_count(text)))
+        return F.struct(F.lit(leaf.name), analyzer.tokens(leaf.text), F.flatten(gaps))
+
+    fields = [analyzed(*field) for field in analyzed_fields(documents, mapping)]
+    tokens = F.inline(_array(fields, "struct<field: string, tokens: array<string>, gaps: array<int>>"))
+    return documents.select(*document_key(documents), *keep, tokens)
 
 
 def analyze_text(documents: DataFrame, mapping: Mapping) -> DataFrame:
     """One row per token: its `field`, its `position` there from 0, and its `term`."""
     tokens = field_tokens(documents, mapping).select("*", F.posexplode("tokens").alias("place", "term"))
-    return tokens.select(*document_key(documents), "field", F.expr("position[place] AS position"), "term")
+    position = F.expr("place + coalesce(gaps[place], 0) AS position")
+    return tokens.select(*document_key(documents), "field", position, "term")
 
 
 def text_postings(documents: DataFrame, mapping: Mapping, keep: Sequence[str] = ()) -> DataFrame:
@@ -91,6 +87,7 @@ def text_postings(documents: DataFrame, mapping: Mapping, keep: Sequence[str] =
     The document's columns in `keep` are repeated on each of its postings.
     """
     keys = [*document_key(documents), *map(column, keep), "field"]
+    position = "coalesce(transform(gaps, (gap, place) -> gap + place), sequence(0, size(tokens) - 1))"
     in_term_order = "sort_array(arrays_zip(tokens, position))"
     is_edge = "place -> get(pairs, place).tokens IS DISTINCT FROM get(pairs, place - 1).tokens"
     posting = (
@@ -100,7 +97,7 @@ def text_postings(documents: DataFrame, mapping: Mapping, keep: Sequence[str] =
     )
     return (
         field_tokens(documents, mapping, keep)
-        .selectExpr("*", "size(tokens) AS length")
+        .selectExpr("*", "size(tokens) AS length", f"{position} AS position")
         .selectExpr("*", f"if(length > 0, {in_term_order}, NULL) AS pairs")
         .selectExpr("*", f"filter(sequence(0, length), {is_edge}) AS edges")
         .selectExpr("*", "posexplode(slice(edges, 2, size(edges))) AS (run, stop)")

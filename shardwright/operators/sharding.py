@@ -85,8 +85,9 @@ def upsert_by_shard(documents: DataFrame, shard_count: int) -> DataFrame:
     sizes, hot_ids = _measure(documents.select(*keys, identity.alias("identity")), shard_count)
     if ROWS not in documents.columns:
         documents = documents.withColumn(ROWS, F.lit(1).cast("bigint"))
-    is_hot = identity.isin(hot_ids) if hot_ids else F.lit(False)
-    documents = documents.where(~is_hot).unionByName(upsert_by_id(documents.where(is_hot)))
+    if hot_ids:
+        is_hot = identity.isin(hot_ids)
+        documents = documents.where(~is_hot).unionByName(upsert_by_id(documents.where(is_hot)))
 
     task_rows = _task_rows(documents, sizes.total())
     firsts = accumulate(sizes.values(), initial=0)
