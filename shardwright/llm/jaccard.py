@@ -41,14 +41,16 @@ Save = Callable[[DataFrame], DataFrame]
 class Similarity:
     """When two texts are linked: if the Jaccard similarity of their shingle sets reaches `threshold`.
 
-    Words are the runs between ASCII white space, with A-Z in lower case. `block_words` and
-    `block_documents` bound the work that a task holds at once and have no effect on the result.
+    Words are the runs between ASCII white space, with A-Z in lower case. The other three sizes bound
+    the work that a task holds at once and have no effect on the result. Blocks are small, since all their
+    pairs are compared. The sides of a tile are large, since fewer tiles mean fewer copies of a text.
     """
 
     shingle_words: int = 5
     threshold: float = 0.8
     block_words: int = 1 << 19
-    block_documents: int = 1024
+    block_documents: int = 64
+    tile_documents: int = 1024
 
     def __post_init__(self):
         if self.shingle_words < 1 or not 0 < self.threshold <= 1:
@@ -71,10 +73,10 @@ def confirmed_links(members: DataFrame, texts: DataFrame, similarity: Similarity
 
     `members` has the columns `neighbourhood`, `doc_id`, `n_words` and `centrality`.
     """
-    load = F.greatest(F.col("n_words") / similarity.block_words, F.lit(1 / similarity.block_documents))
-    members = members.withColumn("load", load)
     plans = members.groupBy("neighbourhood").agg(
-        F.ceil(F.sum("load")).alias("blocks"), F.max_by("doc_id", F.struct("centrality", "doc_id")).alias("anchor")
+        _blocks_needed(similarity, similarity.block_documents).alias("blocks"),
+        _blocks_needed(similarity, similarity.tile_documents).alias("sides"),
+        F.max_by("doc_id", F.struct("centrality", "doc_id")).alias("anchor"),
     )
     placed = save(
         salted_join(members, plans, ["neighbourhood"], "doc_id")
@@ -84,10 +86,16 @@ def confirmed_links(members: DataFrame, texts: DataFrame, similarity: Similarity
     )
     within_blocks = save(_connect_groups(_into_blocks(placed), ["block"], similarity))
     unsettled = save(_unsettled(placed.where("blocks > 1"), within_blocks.where("is_stray"), similarity))
-    across_blocks = save(_connect_groups(_into_tiles(unsettled), TILE, similarity))
+    across_blocks = save(_connect_groups(_into_tiles(unsettled, similarity), TILE, similarity))
     return within_blocks.union(across_blocks).select("doc_id", "root")
 
 
+def _blocks_needed(similarity: Similarity, documents: int, where: str = "true") -> Column:
+    """An aggregate: into how many blocks of that many documents, and of bounded words, the rows fit."""
+    load = F.greatest(F.col("n_words") / similarity.block_words, F.lit(1 / documents))
+    return F.ceil(F.sum(F.when(F.expr(where), load).otherwise(0)))
+
+
 def _into_blocks(placed: DataFrame) -> DataFrame:
     every_block, own_block = F.expr("sequence(0L, blocks - 1)"), F.array(F.pmod("row_key", "blocks"))
     return placed.withColumn("block", F.explode(F.when(F.expr("doc_id = anchor"), every_block).otherwise(own_block)))
@@ -127,21 +135,17 @@ def _unsettled(divided: DataFrame, strays: DataFrame, similarity: Similarity) ->
     )
 
 
-def _into_tiles(unsettled: DataFrame) -> DataFrame:
-    """The fewer of strays and core documents get the first blocks, which meet each other and all the rest."""
-
-    def blocks_for(which: Column) -> Column:
-        return F.ceil(F.sum(F.when(which, F.col("load")).otherwise(0)))
-
-    stray_blocks, core_blocks = blocks_for(F.col("is_stray")), blocks_for(F.col("is_core"))
+def _into_tiles(unsettled: DataFrame, similarity: Similarity) -> DataFrame:
+    """The fewer of strays and core documents get the first sides, which meet each other and all the rest."""
+    strays, cores = (_blocks_needed(similarity, similarity.tile_documents, flag) for flag in ("is_stray", "is_core"))
     plans = unsettled.groupBy("neighbourhood").agg(
-        F.least(stray_blocks, core_blocks).alias("first_blocks"), (stray_blocks <= core_blocks).alias("by_strays")
+        F.least(strays, cores).alias("first_sides"), (strays <= cores).alias("by_strays")
     )
-    is_first, first_blocks = F.expr("if(by_strays, is_stray, is_core)"), F.col("first_blocks")
+    is_first, first_sides = F.expr("if(by_strays, is_stray, is_core)"), F.col("first_sides")
     return into_tiles(
-        salted_join(unsettled, plans.where("first_blocks > 0"), ["neighbourhood"], "row_key"),
-        block=F.when(is_first, F.pmod("row_key", first_blocks)).otherwise(first_blocks + F.pmod("row_key", "blocks")),
-        partners=F.when(is_first, first_blocks + F.col("blocks")).otherwise(first_blocks),
+        salted_join(unsettled, plans.where("first_sides > 0"), ["neighbourhood"], "row_key"),
+        block=F.when(is_first, F.pmod("row_key", first_sides)).otherwise(first_sides + F.pmod("row_key", "sides")),
+        partners=F.when(is_first, first_sides + F.col("sides")).otherwise(first_sides),
     )
 
 
@@ -180,14 +184,14 @@ def _intersection_sizes(sets: Ragged) -> np.ndarray:
 
 
 def _shingles_beyond_anchor(similarity: Similarity, rows: pa.Table) -> Columns:
-    """A block's shingles that the anchor lacks, each once, dealt by hash into as many parts as there are blocks.
+    """A block's shingles that the anchor lacks, each once, dealt by hash into parts of bounded size.
 
     Each comes with the key and the set size of its document. The size is 0 if several documents have it.
     """
     sets, is_anchor = _sets_of(rows, similarity)
     holders = owners(sets.sizes)
     hashes, firsts, counts = np.unique(sets.values.view(np.int64), return_index=True, return_counts=True)
-    parts = hashes % rows["blocks"][0].as_py()
+    parts = hashes % rows["sides"][0].as_py()
     beyond = np.flatnonzero(~np.isin(hashes, sets.values.view(np.int64)[is_anchor[holders]]))
     beyond = beyond[np.argsort(parts[beyond])]
     holder, starts = holders[firsts[beyond]], np.flatnonzero(starts_run(parts[beyond]))

@@ -56,8 +56,8 @@ def corpus():
 
 @pytest.mark.parametrize(
     "method",
-    [MinMaxHash(shingle_words=2), MinMaxHash(shingle_words=2, block_documents=16), MinMaxHash(block_words=3000)],
-    ids=["one_block", "few_documents_per_block", "few_words_per_block"],
+    [MinMaxHash(2), MinMaxHash(2, block_documents=8, tile_documents=16), MinMaxHash(block_words=3000)],
+    ids=["usual_blocks", "few_documents_per_block", "few_words_per_block"],
 )
 def test_groups_equal_those_of_all_pairs(documents, corpus, method):
     assert rows(near_duplicate_groups(documents(corpus), method)) == by_hand(corpus, method.shingle_words)
@@ -74,7 +74,7 @@ def test_a_huge_neighbourhood_needs_no_comparison_between_its_blocks(documents,
 
     monkeypatch.setattr(jaccard, "into_tiles", counting_tiles)
     corpus = documents([(number, templated(number, own_words)) for number in range(2000)])
-    assert near_duplicate_groups(corpus, MinMaxHash(block_documents=50)).where("kept").count() == groups
+    assert near_duplicate_groups(corpus, MinMaxHash()).where("kept").count() == groups
     assert compared == [0]
 
 
