@@ -10,7 +10,7 @@ from dataclasses import dataclass
 
 import numpy as np
 from pyspark.ml.clustering import KMeans, KMeansModel
-from pyspark.ml.feature import IDF, ElementwiseProduct, HashingTF
+from pyspark.ml.feature import IDF, ElementwiseProduct, HashingTF, IDFModel
 from pyspark.ml.linalg import Vectors
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,13 +27,13 @@ TOPICS_PER_SHARD = 3
 # How much larger than the mean a shard may grow in order to keep related topics together.
 SHARD_SLACK = 1.25
 
-# The weight of a term that all documents have. It gives a direction to those that have no other.
+# Every term weighs this much at least, which gives a direction to documents without a telling one.
 LEAST_WEIGHT = 0.01
 
 
 def term_vectors(documents: DataFrame) -> DataFrame:
-    """Rows of (`_id`, `tokens`) as rows of (`_id`, `terms`), the hashed set of their terms, computed once."""
-    hashing = HashingTF(numFeatures=HASH_VALUES, binary=True, inputCol="tokens", outputCol="terms")
+    """Rows of (`_id`, `tokens`) as rows of (`_id`, `terms`), the hashed counts of their terms, computed once."""
+    hashing = HashingTF(numFeatures=HASH_VALUES, inputCol="tokens", outputCol="terms")
     return materialize(hashing.transform(documents).select(ID, "terms"))
 
 
@@ -41,7 +41,7 @@ def term_vectors(documents: DataFrame) -> DataFrame:
 class TopicalSharding:
     """A learned way to shard documents, which are given as their `term_vectors`.
 
-    Documents are clustered by the cosine of their IDF-weighted terms. Topics differ much in size, so
+    Documents are clustered by the cosine of their TF-IDF vectors. Topics differ much in size, so
     there are more topics than shards, and related topics share a shard for as long as it has room.
     """
 
@@ -56,7 +56,7 @@ class TopicalSharding:
         worded = vectors.where(_has_terms())
         if worded.isEmpty():
             return cls(shard_count)
-        weights = IDF(inputCol="terms").fit(worded).idf.toArray() + LEAST_WEIGHT
+        weights = _weights(IDF(inputCol="terms").fit(worded))
         weighting = ElementwiseProduct(scalingVec=Vectors.dense(weights), inputCol="terms", outputCol="features")
         clustering = KMeans(
             k=TOPICS_PER_SHARD * shard_count, distanceMeasure="cosine", predictionCol="topic", seed=seed
@@ -113,5 +113,12 @@ def pack_topics(centres: Sequence[np.ndarray], sizes: Sequence[int], shard_count
     return tuple(np.searchsorted(groups, group_of).tolist())
 
 
+def _weights(frequencies: IDFModel) -> np.ndarray:
+    """IDF, fading out for terms that most documents have, or so few that they link hardly any."""
+    idf = frequencies.idf.toArray()
+    holders = (frequencies.numDocs + 1) * np.exp(-idf) - 1
+    return np.maximum(idf - np.log(2), 0) * np.square(1 - 1 / np.maximum(holders, 1)) + LEAST_WEIGHT
+
+
 def _has_terms() -> Column:
     return F.size(F.unwrap_udt("terms")["values"]) > 0
