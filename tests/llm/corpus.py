@@ -10,7 +10,7 @@ from shardwright.llm.tokenizer import public_tokenizer
 
 DOCUMENTS = "doc_id bigint, text string"
 # Names that the operators use for columns of their own.
-CLASHING = "row_key size block bucket digest root score statistics matches scan key layout _salt".split()
+CLASHING = "row_key size block bucket digest root score statistics matches scan key layout kept affected _salt".split()
 
 AWKWARD_TEXTS = [
     None,
