@@ -39,15 +39,17 @@ class Page:
 
 
 def read_page(html: str) -> Page:
-    """Each block element gives a line. Scripts, styles, comments and the title are no part of the text."""
-    page, parts, position, open_link = Page(), [], 0, None
+    """Each block element, and each line within `pre`, gives a line. Scripts, styles, comments and titles give none."""
+    page, parts, position, open_link, line_break = Page(), [], 0, None, " "
     for tag in _MARKUP.finditer(html):
-        parts.append(html[position : tag.start()].replace("\n", " "))
+        parts.append(html[position : tag.start()].replace("\n", line_break))
         position = tag.end()
         raw, raw_attributes, content, closing, name, attributes = tag.groups("")
         name = (name or raw).lower()
         if name in BLOCK_ELEMENTS:
             parts.append("\n")
+            if name == "pre":
+                line_break = " " if closing else "\n"
         elif closing:
             if name == "a" and open_link:
                 link, first_part = open_link
@@ -60,7 +62,7 @@ def read_page(html: str) -> Page:
             page.links.append({"path": f"{name.upper()}@/{wanted}", "url": url})
             if name == "a":
                 open_link = page.links[-1], len(parts)
-    parts.append(html[position:].replace("\n", " "))
+    parts.append(html[position:].replace("\n", line_break))
     page.text = "\n".join(filter(None, map(_tidy, filter(None, "".join(parts).split("\n")))))
     return page
 

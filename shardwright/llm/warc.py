@@ -29,6 +29,7 @@ from shardwright.operators.documents import text_of
 from shardwright.sources.files import Folder
 
 MANIFEST = "_manifest.json"
+HTTP_TYPE = "application/http"
 HTML_TYPES = ("text/html", "application/xhtml+xml")
 
 _DERIVED = """warc_type string, record_id string, refers_to string, target_uri string, source_block_digest string,
@@ -64,9 +65,11 @@ def derive_records(records: DataFrame, key: str) -> DataFrame:
 
     Returns `key`, then `warc_type`, `record_id`, `refers_to`, `target_uri`, the source's two digests,
     the new `block_digest`, the block as `content`, the whole `record`, and `error`. A record that is
-    null, malformed or at odds with its own digests gives one row with only `key` and `error`. Other
-    types of record give none. An empty page has an empty conversion, repeated records give repeated
-    rows, further columns are ignored, and an empty table gives an empty one.
+    null, malformed or at odds with its own digests gives one row with only `key` and `error`. If only
+    its body cannot be decoded, `error` stands beside its metadata record. A response of another protocol
+    than HTTP has metadata only. One that its crawler cut short gives the text that is there, and passes
+    WARC-Truncated on. Other types of record give no row. An empty page has an empty conversion, repeated
+    records give repeated rows, further columns are ignored, and an empty table gives an empty one.
     """
     rows = records.select(column(key).alias("key"), "record")
     width = _DERIVED.count(",") + 1
@@ -75,7 +78,7 @@ def derive_records(records: DataFrame, key: str) -> DataFrame:
         sources, derived = [], []
         for source, record in enumerate(block["record"].to_pylist()):
             try:
-                found = [(*row, None) for row in _derivatives(record or b"")]
+                found = _derivatives(record or b"")
             except MalformedRecord as error:
                 found = [(*[None] * (width - 1), str(error))]
             sources += [source] * len(found)
@@ -127,7 +130,7 @@ def _response(key, url: str | None, date: str | None, head: bytes, body: bytes)
         "WARC-Target-URI": url,
         "WARC-Block-Digest": block_digest,
         "WARC-Payload-Digest": form.digest(body),
-        "Content-Type": "application/http; msgtype=response",
+        "Content-Type": f"{HTTP_TYPE}; msgtype=response",
     }
     return form.format_record(headers.items(), block)
 
@@ -139,9 +142,13 @@ def _derivatives(data: bytes) -> list[tuple]:
     source_id, target, date = (source.get(name) for name in ("WARC-Record-ID", "WARC-Target-URI", "WARC-Date"))
     if not source_id:
         raise MalformedRecord("no record id")
-    response = Message.parse(source.body, "HTTP")
-    digests = _checked(source, "WARC-Block-Digest", source.body), _checked(source, "WARC-Payload-Digest", response.body)
-    page = _page(response)
+    is_http = source.get("Content-Type", HTTP_TYPE).lower().startswith(HTTP_TYPE)
+    response, truncated = Message.parse(source.body, "HTTP") if is_http else None, source.get("WARC-Truncated")
+    digests = _checked(source, "WARC-Block-Digest", source.body), _payload_digest(source, response, bool(truncated))
+    try:
+        page, error = response and _page(response, bool(truncated)), None
+    except MalformedRecord as unreadable:
+        page, error = None, str(unreadable)
     ids = {"metadata": form.record_id("metadata", source_id), "conversion": form.record_id("conversion", source_id)}
 
     def derived(kind: str, content_type: str, content: str, concurrent: str | None = None) -> tuple:
@@ -154,13 +161,14 @@ def _derivatives(data: bytes) -> list[tuple]:
             "WARC-Target-URI": target,
             "WARC-Refers-To": source_id,
             "WARC-Concurrent-To": concurrent,
+            "WARC-Truncated": truncated if kind == "conversion" else None,
             "WARC-Source-Block-Digest": digests[0],
             "WARC-Source-Payload-Digest": digests[1],
             "WARC-Block-Digest": block_digest,
             "Content-Type": content_type,
         }
         record = form.format_record(headers.items(), block)
-        return kind, ids[kind], source_id, target, *digests, block_digest, block, record
+        return kind, ids[kind], source_id, target, *digests, block_digest, block, record, error
 
     metadata = json.dumps(_envelope(source, response, page, *digests), ensure_ascii=False)
     if page is None:
@@ -179,25 +187,34 @@ def _checked(source: Message, header: str, data: bytes) -> str:
     return stated or form.digest(data)
 
 
-def _page(response: Message) -> Page | None:
+def _payload_digest(source: Message, response: Message | None, truncated: bool) -> str:
+    """Some crawlers digest a body as it was sent, and others without its transfer coding."""
+    try:
+        return _checked(source, "WARC-Payload-Digest", (response or source).body)
+    except MalformedRecord:
+        return _checked(source, "WARC-Payload-Digest", form.payload(response or source, truncated))
+
+
+def _page(response: Message, truncated: bool) -> Page | None:
     media_type = response.get("Content-Type", HTML_TYPES[0]).partition(";")[0].strip().lower()
     if media_type in HTML_TYPES:
-        return read_page(form.decoded_body(response))
-    return Page(form.decoded_body(response)) if media_type == "text/plain" else None
-
-
-def _envelope(source: Message, response: Message, page: Page | None, block_digest: str, payload_digest: str) -> dict:
-    """The metadata, laid out as in WAT files."""
-    version, status, reason = [*response.first_line.split(None, 2), "", ""][:3]
-    http = {
-        "Response-Message": {"Version": version, "Status": status, "Reason": reason},
-        "Headers": response.header_map(),
-        "Entity-Length": len(response.body),
-        "Entity-Digest": payload_digest,
-    }
-    if page is not None:
-        http["HTML-Metadata"] = {"Head": {"Title": page.title, "Metas": page.metas}, "Links": page.links}
-    payload = {"Actual-Content-Length": len(source.body), "Block-Digest": block_digest, "HTTP-Response-Metadata": http}
+        return read_page(form.decoded_body(response, truncated))
+    return Page(form.decoded_body(response, truncated)) if media_type == "text/plain" else None
+
+
+def _envelope(source: Message, response: Message | None, page: Page | None, block_digest: str, digest: str) -> dict:
+    """The metadata, laid out as in WAT files. `digest` is that of the payload."""
+    payload = {"Actual-Content-Length": len(source.body), "Block-Digest": block_digest}
+    if response is not None:
+        version, status, reason = [*response.first_line.split(None, 2), "", ""][:3]
+        http = payload["HTTP-Response-Metadata"] = {
+            "Response-Message": {"Version": version, "Status": status, "Reason": reason},
+            "Headers": response.header_map(),
+            "Entity-Length": len(response.body),
+            "Entity-Digest": digest,
+        }
+        if page is not None:
+            http["HTML-Metadata"] = {"Head": {"Title": page.title, "Metas": page.metas}, "Links": page.links}
     return {"Envelope": {"Format": "WARC", "WARC-Header-Metadata": source.header_map(), "Payload-Metadata": payload}}
 
 

@@ -3,21 +3,38 @@
 from __future__ import annotations
 
 import base64
+import codecs
 import hashlib
 import io
 import re
 import uuid
 import zlib
 from collections.abc import Iterable, Iterator
+from contextlib import suppress
 from dataclasses import dataclass
 from typing import BinaryIO
 
+import zstandard
+
 VERSION = "WARC/1.1"
 # A compressed body that inflates beyond this is refused, so that no response can exhaust a task's memory.
 MAX_INFLATED_BYTES = 128 * 1024 * 1024
+# So few compressed bytes give 32 MB at most, so that the limit is never far exceeded.
+_INFLATED_AT_ONCE = 1024
 
 _BLANK_LINE = re.compile(rb"\r?\n\r?\n")
 _CHARSET = re.compile(rb"""charset\s*=\s*["']?([\w-]+)""", re.IGNORECASE)
+_BYTE_ORDER_MARKS = {codecs.BOM_UTF8: "utf-8-sig", codecs.BOM_UTF16_LE: "utf-16", codecs.BOM_UTF16_BE: "utf-16"}
+# Character sets that pages declare, and the larger ones that browsers read them in (WHATWG Encoding Standard).
+_READ_AS = {
+    "ascii": "cp1252",
+    "iso8859-1": "cp1252",
+    "iso8859-9": "cp1254",
+    "gb2312": "gb18030",
+    "gbk": "gb18030",
+    "shift_jis": "cp932",
+    "euc_kr": "cp949",
+}
 
 
 class MalformedRecord(ValueError):
@@ -99,20 +116,32 @@ def digest_matches(stated: str, data: bytes) -> bool:
     return value.rstrip("=") in (actual.hex(), base64.b32encode(actual).decode().lower().rstrip("="))
 
 
-def decoded_body(response: Message) -> str:
-    """A response's body as text, after undoing its transfer coding and compression."""
-    body = response.body
-    if "chunked" in response.get("Transfer-Encoding", "").lower():
-        body = _join_chunks(body)
-    if (coding := response.get("Content-Encoding", "").lower()) not in ("", "identity"):
-        body = _inflate(body, coding)
-    # A page that does not get its character set from the header must declare it in its first kilobyte.
-    declared = _CHARSET.search(response.get("Content-Type", "").encode()) or _CHARSET.search(body, 0, 1024)
+def payload(response: Message, truncated: bool = False) -> bytes:
+    """A response's body without its transfer coding. One that is `truncated` on purpose may end anywhere."""
+    is_chunked = "chunked" in response.get("Transfer-Encoding", "").lower()
+    return _join_chunks(response.body, truncated) if is_chunked and response.body else response.body
+
+
+def decoded_body(response: Message, truncated: bool = False) -> str:
+    """A response's `payload` as text, after undoing its compression."""
+    body = payload(response, truncated)
+    for coding in reversed(response.get("Content-Encoding", "").lower().replace(",", " ").split()):
+        if body and coding != "identity":
+            body = _inflate(body, coding, truncated)
     try:
-        text = body.decode(declared[1].decode() if declared else "utf-8", "replace")
+        return body.decode(_character_set(response, body), "replace")
     except (LookupError, UnicodeError):
-        text = body.decode(errors="replace")
-    return text.removeprefix("\N{BYTE ORDER MARK}")
+        return body.decode(errors="replace")
+
+
+def _character_set(response: Message, body: bytes) -> str:
+    """By a byte order mark, else by the header, else by what the page declares in its first kilobyte."""
+    for mark, name in _BYTE_ORDER_MARKS.items():
+        if body.startswith(mark):
+            return name
+    declared = _CHARSET.search(response.get("Content-Type", "").encode()) or _CHARSET.search(body, 0, 1024)
+    name = codecs.lookup(declared[1].decode()).name if declared else "utf-8"
+    return _READ_AS.get(name, name)
 
 
 def _content_length(record: Message) -> int:
@@ -122,24 +151,38 @@ def _content_length(record: Message) -> int:
     return int(length)
 
 
-def _join_chunks(body: bytes) -> bytes:
+def _join_chunks(body: bytes, truncated: bool) -> bytes:
     stream, chunks = io.BytesIO(body), []
     while size := re.match(rb"[0-9a-fA-F]{1,15}(?=[;\s])", stream.readline()):
         if not int(size[0], 16):
             return b"".join(chunks)
         chunks.append(stream.read(int(size[0], 16)))
         stream.readline()
+    if truncated and not stream.read(1):
+        return b"".join(chunks)
     raise MalformedRecord("the chunked body is broken")
 
 
-def _inflate(body: bytes, coding: str) -> bytes:
-    if coding not in ("gzip", "x-gzip", "deflate"):
-        raise MalformedRecord(f"unknown content coding {coding}")
-    inflater = zlib.decompressobj(zlib.MAX_WBITS | 32)
-    try:
-        inflated = inflater.decompress(body, MAX_INFLATED_BYTES)
-    except zlib.error as error:
-        raise MalformedRecord("the compressed body is broken") from error
-    if not inflater.eof:
-        raise MalformedRecord("the compressed body is cut off or too large")
-    return inflated
+def _inflate(body: bytes, coding: str, truncated: bool) -> bytes:
+    for inflater in _inflaters(coding):
+        with suppress(zlib.error, zstandard.ZstdError):
+            stream, inflated = io.BytesIO(body), bytearray()
+            while not inflater.eof and (some := stream.read(_INFLATED_AT_ONCE)):
+                inflated += inflater.decompress(some)
+                if len(inflated) > MAX_INFLATED_BYTES:
+                    raise MalformedRecord("the compressed body is too large")
+            if not (inflater.eof or truncated):
+                raise MalformedRecord("the compressed body is cut off")
+            return bytes(inflated)
+    raise MalformedRecord("the compressed body is broken")
+
+
+def _inflaters(coding: str) -> list:
+    """The ways to undo a content coding. Servers send `deflate` both with and without its header."""
+    if coding in ("gzip", "x-gzip"):
+        return [zlib.decompressobj(zlib.MAX_WBITS | 32)]
+    if coding == "deflate":
+        return [zlib.decompressobj(zlib.MAX_WBITS | 32), zlib.decompressobj(-zlib.MAX_WBITS)]
+    if coding == "zstd":
+        return [zstandard.ZstdDecompressor().decompressobj()]
+    raise MalformedRecord(f"unknown content coding {coding}")

@@ -4,13 +4,15 @@ import base64
 import gzip
 import hashlib
 import json
+import zlib
 from datetime import UTC, datetime
 from email.parser import BytesHeaderParser
 
 import pytest
+import zstandard
 
 from shardwright import CommitConflict
-from shardwright.llm import warc
+from shardwright.llm import warc, warc_format
 from shardwright.llm.markup import read_page
 from tests.comparison import plan, rows
 from tests.llm.corpus import with_clashing_columns
@@ -57,6 +59,10 @@ def test_a_page_gives_its_visible_text_title_and_links():
     ]
 
 
+def test_preformatted_text_keeps_its_lines():
+    assert read_page("a\nb<pre>c\n<b>d</b>\n</pre>e\nf").text == "a b\nc\nd\ne f"
+
+
 @pytest.mark.parametrize("opening", ["<", "<a ", "<a b='", '<a "', "<!--", "<!", "<script>", "<title ", "<a href=x>"])
 def test_markup_that_never_closes_is_read_in_linear_time(opening):
     assert read_page("start " + opening * 100_000).text.startswith("start")
@@ -102,6 +108,52 @@ def test_bodies_are_decoded_as_their_headers_say(responses):
     assert derived.where("warc_type = 'metadata'").count() == 7
 
 
+@pytest.mark.parametrize(
+    "header, body, text",
+    [
+        ("Content-Encoding: deflate", zlib.compress(b"with header"), "with header"),
+        ("Content-Encoding: deflate", zlib.compress(b"bare", wbits=-15), "bare"),
+        ("Content-Encoding: gzip, zstd", zstandard.compress(gzip.compress(b"twice")), "twice"),
+        ("Content-Encoding: gzip\r\nTransfer-Encoding: chunked", b"", ""),
+        ("Content-Type: text/html; charset=ISO-8859-1", b"\x93quoted\x94", "“quoted”"),
+        ("Content-Type: text/html; charset=ISO-8859-1", "é".encode("utf-16"), "é"),
+        ("Content-Type: text/html; charset=ISO-8859-1", "é".encode("utf-8-sig"), "é"),
+        ("Content-Type: text/html; charset=GB2312", "朱镕基".encode("gbk"), "朱镕基"),
+    ],
+    ids=["zlib", "bare_deflate", "two_codings", "no_body", "windows_quotes", "utf16_mark", "utf8_mark", "gbk"],
+)
+def test_bodies_are_read_as_browsers_read_them(header, body, text):
+    response = warc_format.Message.parse(f"HTTP/1.1 200 OK\r\n{header}\r\n\r\n".encode() + body, "HTTP")
+    assert warc_format.decoded_body(response) == text
+
+
+@pytest.mark.parametrize("coding, compress", [("gzip", gzip.compress), ("zstd", zstandard.compress)])
+def test_a_body_that_inflates_too_far_or_ends_early_is_refused(monkeypatch, coding, compress):
+    monkeypatch.setattr(warc_format, "MAX_INFLATED_BYTES", 1000)
+    for body, reason in ((compress(bytes(10**6)), "too large"), (compress(b"short")[:-3], "cut off")):
+        with pytest.raises(warc_format.MalformedRecord, match=reason):
+            warc_format.decoded_body(warc_format.Message("HTTP/1.1 200 OK", [("Content-Encoding", coding)], body))
+
+
+def test_every_sound_response_gets_its_metadata(table):
+    chunked = b"HTTP/1.1 200 OK\r\nTransfer-Encoding: chunked\r\n\r\n"
+    given = [
+        ({"Content-Type": "text/dns"}, b"20240310120000\na.example. 300 IN A 192.0.2.1"),
+        ({}, b"HTTP/1.1 200 OK\r\nContent-Encoding: br\r\n\r\n..."),
+        ({"WARC-Truncated": "length"}, chunked + b"ff\r\ncut sho"),
+        ({"WARC-Payload-Digest": sha1(b"whole")}, chunked + b"5\r\nwhole\r\n0\r\n\r\n"),
+    ]
+    records = [
+        (n, warc_format.format_record({"WARC-Type": "response", "WARC-Record-ID": f"<{n}>", **more}.items(), block))
+        for n, (more, block) in enumerate(given)
+    ]
+    derived = warc.derive_records(table(records, "n int, record binary"), "n")
+    described = rows(derived.where("warc_type = 'metadata'"), "refers_to", "error")
+    assert described == [("<0>", None), ("<1>", "unknown content coding br"), ("<2>", None), ("<3>", None)]
+    converted = [parsed(record) for _, record in rows(derived.where("warc_type = 'conversion'"), "n", "record")]
+    assert [(head["WARC-Truncated"], text) for head, text in converted] == [("length", b"cut sho"), (None, b"whole")]
+
+
 def test_unusable_records_are_reported_and_other_types_skipped(table, responses):
     ((sound,),) = rows(responses((HEAD, b"text")), "record")
     broken = [record for _, record in rows(responses((None, b""), (HEAD + "\r\nContent-Encoding: gzip", b"plain")))]
