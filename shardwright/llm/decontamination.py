@@ -5,17 +5,18 @@ over its words. Every suffix of every test item is binary-searched in every shar
 shuffled, and words are compared as strings, so there are no false matches.
 
 Words are the runs of digits, letters and non-ASCII characters, with A-Z in lower case. The test set
-is a table of `item_id` and `text`. It is broadcast in blocks of `block_bytes`, with one pass over
-the corpus for each block.
+is a table of `item_id` and `text`. It is searched in blocks of `block_bytes`. One pass over the corpus
+takes a broadcast of `BLOCKS_PER_PASS` blocks, 64 MB by default, and sorts each shard once for all of them.
 """
 
 from __future__ import annotations
 
 import string
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from fractions import Fraction
 from functools import partial, reduce
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -26,13 +27,14 @@ from pyspark.sql import functions as F
 
 from shardwright.llm.arrays import Ragged, bounded_slices, offsets_of, owners, ranges
 from shardwright.llm.suffix_array import NO_WORD, SuffixArray
-from shardwright.llm.tasks import Columns, id_and_text, map_blocks, whole_text
+from shardwright.llm.tasks import Columns, id_and_text, in_blocks, map_partitions, whole_text
 from shardwright.llm.texts import Texts, byte_set
 
 WINDOW_WORDS = 13
 MIN_HIT_SHARE = 0.05
 SHARD_BYTES = 4 * 1024 * 1024
 TEST_BLOCK_BYTES = 4 * 1024 * 1024
+BLOCKS_PER_PASS = 16
 
 _WORD_BYTES = byte_set([*(string.ascii_lowercase + string.digits).encode(), *range(0x80, 0x100)])
 _MATCH = "struct<doc_offset: bigint, length: bigint, item_id: string, item_offset: bigint>"
@@ -109,14 +111,14 @@ class _Words:
     """The words of some texts. As a sequence of numbers, each text is followed by one end mark."""
 
     ids: pa.Array
-    words: pa.Array
+    words: pa.DictionaryArray
     sizes: np.ndarray
 
     @classmethod
     def of(cls, ids: pa.Array, strings: pa.Array) -> _Words:
         texts = Texts.of(strings).lower_ascii()
         starts, ends, offsets = texts.runs(_WORD_BYTES)
-        return cls(ids, texts.slices(starts, ends), np.diff(offsets))
+        return cls(ids, texts.slices(starts, ends).dictionary_encode(), np.diff(offsets))
 
     @property
     def offsets(self) -> np.ndarray:
@@ -137,16 +139,26 @@ class _Words:
         return texts, places - self.offsets[texts]
 
 
+@dataclass(frozen=True)
 class _Shard:
-    """The suffix array of some documents, with a block of test items in the same word numbers."""
+    """The suffix array of some documents, with a block of test items as a `query` in the same word numbers."""
+
+    rows: pa.RecordBatch
+    documents: _Words
+    index: SuffixArray
+    items: _Words
+    query: np.ndarray
 
-    def __init__(self, rows: pa.RecordBatch, items: _Words):
-        self.rows, self.items, self.documents = rows, items, _Words.of(rows["doc_id"], rows["text"])
-        numbered, count = self.documents.words.dictionary_encode(), len(rows)
+    @classmethod
+    def against(cls, rows: pa.RecordBatch, test_blocks: Iterable[_Words]) -> Iterator[_Shard]:
+        """Sort the suffixes of `rows` once, and pair them with each block in turn."""
+        documents, count = _Words.of(rows["doc_id"], rows["text"]), len(rows)
         # Each document has an end mark of its own, so that no comparison runs on into the next.
-        self.index = SuffixArray(self.documents.sequence(numbered.indices.to_numpy() + count, np.arange(count)))
-        known = pc.add(pc.index_in(items.words, numbered.dictionary), count)
-        self.query = items.sequence(known.fill_null(NO_WORD).to_numpy(), NO_WORD)
+        index = SuffixArray(documents.sequence(documents.words.indices.to_numpy() + count, np.arange(count)))
+        for items in test_blocks:
+            known = pc.add(pc.index_in(items.words.dictionary, documents.words.dictionary), count)
+            numbers = known.fill_null(NO_WORD).take(items.words.indices).to_numpy()
+            yield cls(rows, documents, index, items, items.sequence(numbers, NO_WORD))
 
 
 def _search(
@@ -157,12 +169,13 @@ def _search(
     shard_bytes: int,
     block_bytes: int,
 ) -> DataFrame:
-    def one_pass(items: Broadcast) -> DataFrame:
-        return map_blocks(rows, lambda block: report(_Shard(block, items.value)), schema, limit=shard_bytes)
+    def one_pass(test_blocks: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for documents in in_blocks(batches, limit=shard_bytes):
+            yield from map(report, _Shard.against(documents, test_blocks.value))
 
     broadcast = rows.sparkSession.sparkContext.broadcast
-    passes = [one_pass(broadcast(items)) for items in _test_blocks(test_set, block_bytes)]
-    return reduce(DataFrame.union, passes)
+    passes = map(broadcast, batched(_test_blocks(test_set, block_bytes), BLOCKS_PER_PASS))
+    return reduce(DataFrame.union, [map_partitions(rows, partial(one_pass, blocks), schema) for blocks in passes])
 
 
 def _test_blocks(test_set: DataFrame, block_bytes: int) -> Iterator[_Words]:

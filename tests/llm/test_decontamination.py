@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 
 from shardwright.llm import decontamination
 from shardwright.llm.suffix_array import NO_WORD, SuffixArray
-from tests.comparison import ordered, rows
+from tests.comparison import ordered, plan, rows
 from tests.llm.corpus import AWKWARD_TEXTS, prose
 
 ITEMS = "item_id bigint, text string"
@@ -63,7 +63,11 @@ def test_suffixes_are_sorted_and_searched_like_lists(body, pattern):
     assert sorted(index.order[first : first + count]) == [at for at, size in enumerate(lengths) if size == len(pattern)]
 
 
-@pytest.mark.parametrize("sizes", [{}, {"shard_bytes": 300, "block_bytes": 120}], ids=["whole", "in_pieces"])
+@pytest.mark.parametrize(
+    "sizes",
+    [{}, {"shard_bytes": 300, "block_bytes": 120}, {"block_bytes": 1}],
+    ids=["whole", "in_pieces", "in_two_passes"],
+)
 def test_hits_equal_those_of_every_window(table, documents, babble, sizes):
     corpus, items = babble
     report = decontamination.find_contamination(documents(corpus), table(items, ITEMS), window=5, **sizes)
@@ -71,6 +75,13 @@ def test_hits_equal_those_of_every_window(table, documents, babble, sizes):
     assert found == [(doc_id, *by_hand(text, items, 5)) for doc_id, text in corpus]
 
 
+@pytest.mark.parametrize("blocks, passes", [(1, 1), (16, 1), (17, 2)])
+def test_one_pass_over_the_corpus_serves_many_blocks_of_items(table, documents, blocks, passes):
+    items = table([(number, f"item {number}") for number in range(blocks)], ITEMS)
+    report = decontamination.find_contamination(documents([(1, "text")]), items, block_bytes=1)
+    assert plan(report).count("MapInArrow") == passes
+
+
 def test_every_suffix_gets_its_longest_match_across_shards(table, documents, babble):
     corpus, items = {doc_id: words(text) for doc_id, text in babble[0]}, babble[1][:14]
     found = decontamination.longest_matches(documents(babble[0]), table(items, ITEMS), min_words=1, shard_bytes=300)
