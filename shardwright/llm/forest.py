@@ -25,7 +25,7 @@ class Forest:
     @classmethod
     def train(cls, examples: DataFrame, trees: int, depth: int, seed: int) -> Forest:
         """Train on all rows of the array `features` and the `label` 0 or 1."""
-        learner = RandomForestClassifier(numTrees=trees, maxDepth=depth, seed=seed)
+        learner = RandomForestClassifier(numTrees=trees, maxDepth=depth, featureSubsetStrategy="onethird", seed=seed)
         model = learner.fit(examples.select(array_to_vector("features").alias("features"), "label"))
         return cls.of(examples.sparkSession, model)
 

@@ -1,27 +1,46 @@
 """Labelled findings to start a secret scanner from, before any of a corpus's own have been reviewed.
 
 Every value is drawn at random from the public format of a credential or of a harmless look-alike.
-None has ever been valid anywhere.
+None has ever been valid anywhere. Each is set in a snippet of text, and the scanner's own patterns cut
+the findings out of that, so that the forest learns from the same spans that it will be asked about.
 """
 
 from __future__ import annotations
 
 import random
+import re
 import string
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shardwright.llm.secret_features import KEY_PREFIXES, STAND_IN_WORDS
+from shardwright.llm.secret_features import (
+    IDENTIFIER_WORDS,
+    KEY_PREFIXES,
+    SECRET_WORDS,
+    STAND_IN_WORDS,
+    find_candidates,
+    in_context,
+)
 from shardwright.sources.literals import local_table
 
 FINDINGS = "path string, before string, value string, after string, is_secret boolean"
 
+Snippet = tuple[str, str, str, str]
+
 _ALPHANUMERIC = string.ascii_letters + string.digits
+_HEXADECIMAL = "0123456789abcdef"
+_TELLING_WORDS = sorted(SECRET_WORDS | IDENTIFIER_WORDS)
 _SECRET_NAMES = "token api_key apiKey secret password auth_token client_secret access_key DB_PASSWORD passwd".split()
-_OTHER_NAMES = "commit sha256 checksum request_id uuid etag version className file_name trace_id integrity".split()
-_ASSIGNMENTS = ((' = "', '"'), ("=", ""), (": ", ""), ("='", "'"), ('": "', '",'), (" = ", ""))
+_OTHER_NAMES = "commit sha256 checksum request_id uuid etag version className file_name order_number integrity".split()
+_ASSIGNMENTS = ((' = "', '"'), ("=", ""), (": ", ""), ("='", "'"), ('": "', '",'), (" = ", ""), ("' => '", "',"))
+# Ways to hand over a password without assigning it: an option, a sentence, an element and a call.
+_ANNOUNCEMENTS = (("--{} ", ""), ("the {} is ", ""), ("{} ", ""), ("<{}>", "</{}>"), ('set_{}("', '");'))
+# Times, network and mail addresses, versions, article numbers and attributes in code.
+_FORMATS = ("20##-0#-1#T1#:2#:3#Z", "1#.##.#.##:####", "{}.{}##@{}.org", "v#.##.#-rc#", "10.####/{}.####", "self.{}.{}")
+_PRIVATE_BLOCKS = ("PRIVATE KEY", "RSA PRIVATE KEY", "OPENSSH PRIVATE KEY", "PGP PRIVATE KEY BLOCK")
+_PUBLIC_BLOCKS = ("CERTIFICATE", "PUBLIC KEY", "PGP PUBLIC KEY BLOCK", "PGP SIGNATURE")
 _SETTINGS_PATHS = (".env", "config/production.yml", "deploy/secrets.yaml", "app/settings.py")
 _HARMLESS_PATHS = ("docs/setup.md", "tests/fixtures/data.json", "package-lock.json", "README.md")
 _PLAIN_PATHS = ("", "", "forum", "crawl/page.html", "src/main.py")
@@ -30,30 +49,49 @@ _PLAIN_PATHS = ("", "", "forum", "crawl/page.html", "src/main.py")
 def starter_findings(spark: SparkSession, dictionary: Sequence[str], count: int = 6000, seed: int = 1) -> DataFrame:
     """`count` findings, two in five of them secrets. `dictionary` supplies ordinary words."""
     writer = _Writer(dictionary, seed)
-    rows = [(*writer.secret(), True) if number % 5 < 2 else (*writer.look_alike(), False) for number in range(count)]
+    secrets, look_alikes = _as_found(writer.secret), _as_found(writer.look_alike)
+    rows = [(*next(secrets), True) if number % 5 < 2 else (*next(look_alikes), False) for number in range(count)]
     return local_table(spark, rows, FINDINGS)
 
 
+def _as_found(write: Callable[[], Snippet]) -> Iterator[Snippet]:
+    """Without end, the candidates that the patterns find at the values of new snippets."""
+    while True:
+        path, before, value, after = write()
+        text = before + value + after
+        for candidate in find_candidates(text):
+            if candidate.start < len(before + value) and candidate.end > len(before):
+                yield path, *in_context(text, candidate)
+
+
 class _Writer:
     def __init__(self, dictionary: Sequence[str], seed: int):
         self._dictionary, self._random = dictionary, random.Random(seed)
         self._pick = self._random.choice
 
-    def secret(self) -> tuple[str, str, str, str]:
+    def secret(self) -> Snippet:
         make = self._pick(
             [
                 lambda: self._assigned(_SECRET_NAMES, self._digest()),
                 lambda: self._assigned(_SECRET_NAMES, self._pick([self._service_key, self._random_key, self._uuid])()),
                 lambda: self._assigned(_SECRET_NAMES, self._password()),
+                lambda: self._assigned(["password", "pwd", "DB_PASS"], self._password()),
                 lambda: self._in_prose(self._service_key()),
+                lambda: self._in_prose(self._service_key(), self._pick(["", "", '"', "id ", "id: "])),
+                lambda: self._in_prose(self._random_key(), f"{self._number()}:"),
                 lambda: self._in_prose(self._random_key(), self._pick(["Bearer ", "the token is ", "key ", ""])),
                 lambda: self._in_url(self._password()),
-                lambda: ("-----BEGIN PRIVATE KEY-----\n", self._base64(200, 1600), "\n-----END PRIVATE KEY-----"),
+                lambda: self._armored(_PRIVATE_BLOCKS),
+                lambda: self._announced(self._pick([self._password, self._password, self._digest])()),
+                lambda: self._in_prose(self._base64(12, 60), "Authorization: Basic "),
+                lambda: self._in_prose(self._password(), self._pick(["-u admin:", "root:"])),
+                lambda: self._in_link(f"?{self._pick(_SECRET_NAMES)}=", self._pick([self._digest, self._random_key])()),
+                lambda: self._in_link("services/", self._random_key(), host="hooks"),
             ]
         )
         return self._pick(_SETTINGS_PATHS * 2 + _PLAIN_PATHS * 3 + _HARMLESS_PATHS[:1]), *make()
 
-    def look_alike(self) -> tuple[str, str, str, str]:
+    def look_alike(self) -> Snippet:
         harmless = self._pick([self._digest, self._uuid, self._identifier, self._long_word, self._number, self._rule])
         make = self._pick(
             [
@@ -65,6 +103,13 @@ class _Writer:
                 lambda: self._in_prose(self._long_word(), self._pick(["", "", "", "key ", "secret "])),
                 lambda: self._in_url(self._pick([self._stand_in(), "password"])),
                 lambda: ('<img src="data:image/png;base64,', self._base64(60, 1600), '">'),
+                lambda: self._armored(_PUBLIC_BLOCKS),
+                lambda: self._in_prose(f"AAAA{self._base64(60, 700)}", self._pick(["ssh-rsa ", "ssh-ed25519 "])),
+                lambda: self._announced(self._pick([self._word, self._foreign_word])() + self._pick(["", *".!?)"])),
+                lambda: self._announced(self._pick([self._foreign_word, self._identifier, self._stand_in])()),
+                lambda: self._assigned(_OTHER_NAMES, self._public_id()),
+                lambda: self._assigned(self._dictionary, self._formatted()),
+                lambda: self._in_link(self._pick([f"{self._word()}/", "watch?v=", "?ref="]), self._public_id()),
                 lambda: self._in_prose(f"com/{self._identifier()}/{self._number()}", f"https://{self._word()}."),
             ]
         )
@@ -80,6 +125,19 @@ class _Writer:
     def _in_url(self, password: str) -> tuple[str, str, str]:
         return f"{self._prose()} https://{self._word()}:", password, f"@{self._word()}.example/"
 
+    def _in_link(self, lead: str, value: str, host: str = "www") -> tuple[str, str, str]:
+        return f"{self._prose()} https://{host}.{self._word()}.example/{lead}", value, f" {self._prose()}"
+
+    def _announced(self, value: str) -> tuple[str, str, str]:
+        name = self._any_case(self._pick(["password", "secret", "token"]))
+        opening, closing = (part.format(name) for part in self._pick(_ANNOUNCEMENTS))
+        return f"{self._prose()} {opening}", value, f"{closing} {self._prose()}"
+
+    def _armored(self, labels: Sequence[str]) -> tuple[str, str, str]:
+        label, line_break = self._pick(labels), self._pick(["\n", "\n", "\n  ", "\\n", " "])
+        lines = line_break.join(re.findall(".{1,64}", self._base64(60, 1600)))
+        return f"{self._prose()}\n-----BEGIN {label}-----{line_break}", lines, f"{line_break}-----END {label}-----"
+
     def _characters(self, alphabet: str, least: int, most: int) -> str:
         return "".join(self._random.choices(alphabet, k=self._random.randint(least, most)))
 
@@ -93,11 +151,15 @@ class _Writer:
         return self._random.choices(self._dictionary, k=self._random.randint(least, most))
 
     def _prose(self) -> str:
-        return " ".join(self._words(0, 5))
+        """Some words. Now and then one is a telling word by chance, so that the forest does not overrate those."""
+        words = self._words(0, 5)
+        if words and self._random.random() < 0.2:
+            words.insert(-1, self._pick(_TELLING_WORDS))
+        return " ".join(words)
 
     def _digest(self) -> str:
         size = self._pick([32, 40, 64])
-        return self._any_case(self._characters("0123456789abcdef", size, size))
+        return self._any_case(self._characters(_HEXADECIMAL, size, size))
 
     def _uuid(self) -> str:
         return str(uuid.UUID(int=self._random.getrandbits(128), version=4))
@@ -106,9 +168,11 @@ class _Writer:
         return self._characters(_ALPHANUMERIC + "+/", least, most) + self._pick(["", "=", "=="])
 
     def _service_key(self) -> str:
-        prefix = self._pick(KEY_PREFIXES)
-        if prefix.isupper():
-            return prefix + self._characters(string.ascii_uppercase + "234567", 16, 16)
+        """Keys in capitals are drawn as often as all others, since only their prefix tells them from order numbers."""
+        in_capitals = self._pick([True, False])
+        prefix = self._pick([prefix for prefix in KEY_PREFIXES if prefix.isupper() == in_capitals])
+        if in_capitals:
+            return prefix + self._characters(string.ascii_uppercase + self._pick(["234567", string.digits]), 16, 16)
         return prefix + self._characters(_ALPHANUMERIC, 24, 80)
 
     def _random_key(self) -> str:
@@ -116,7 +180,8 @@ class _Writer:
 
     def _password(self) -> str:
         remembered = self._word().capitalize() + self._characters(string.digits, 2, 4) + self._pick("!#%*")
-        return self._pick([remembered, self._characters(_ALPHANUMERIC + "!#%*", 8, 24)])
+        alphabet = self._pick([_ALPHANUMERIC + "!#%*", _ALPHANUMERIC, _HEXADECIMAL])
+        return self._pick([remembered, *[self._characters(alphabet, 8, most) for most in (14, 24)]])
 
     def _identifier(self) -> str:
         words = self._words(3, 6)
@@ -127,6 +192,16 @@ class _Writer:
         syllables = [word[: self._random.randint(2, 3)] for word in self._words(8, 12)]
         return self._any_case("".join(self._pick([syllables, self._words(3, 5)])))
 
+    def _foreign_word(self) -> str:
+        return self._long_word()[: self._random.randint(8, 16)]
+
+    def _public_id(self) -> str:
+        return self._characters(self._pick([_ALPHANUMERIC, string.ascii_uppercase + string.digits]), 8, 48)
+
+    def _formatted(self) -> str:
+        """One of the `_FORMATS`, with a digit for each # and a word for each pair of braces."""
+        return re.sub("#", lambda _: self._pick(string.digits), self._pick(_FORMATS)).format(*self._words(3, 3))
+
     def _number(self) -> str:
         return self._characters(self._pick([string.digits, string.digits + "-"]), 8, 30)
 

@@ -6,7 +6,7 @@ import math
 import re
 import string
 from collections import Counter
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -14,30 +14,35 @@ import ahocorasick
 
 CONTEXT_CHARACTERS = 48
 
+# A character of base 64, and what parts two lines of it, also when they are indented or inside a string literal.
+_BASE64, _BREAK = "[A-Za-z0-9+/=]", r"(?:\s|\\[rn])+"
+
 # Generous patterns, in order of precedence. The first group that matches is the candidate.
 RULES = {
-    "private_key": r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----\s+([A-Za-z0-9+/=]{16,}(?:\r?\n[A-Za-z0-9+/=]+)*)",
+    "armored_block": rf"-----BEGIN [A-Z ]{{1,40}}-----{_BREAK}(?:[\w-]{{1,20}}: [^\r\n]{{0,80}}\r?\n\s*){{0,3}}"
+    rf"({_BASE64}{{16,}}(?:{_BREAK}{_BASE64}{{16,}})*(?:{_BREAK}{_BASE64}+)?)",
     "url_password": r"://[^\s/:@]{0,64}:([^\s/@]{4,256})@",
-    "assignment": r"""[=:][ \t]{0,8}(?:"([^\s"]{6,})"|'([^\s']{6,})'|([A-Za-z0-9_$<{][^\s"',;&]{7,}))""",
+    "assignment": r"""(?:=>|[=:])[ \t]{0,8}(?:"([^\s"]{6,})"|'([^\s']{6,})'|([\w$<{!#%*@][^\s"',;&]{7,}))""",
+    "announced": r"""(?i:pass(?:word|wd|phrase)|secret|token|basic|bearer)(?: is |\(["']|[ >])([^\s"'<>,;=]{8,}=*)""",
     "long_string": r"([A-Za-z0-9_+/-]{20,}(?:\.[A-Za-z0-9_-]{16,})*={0,2})",
 }
-DELIMITED_RULES = ("private_key", "url_password")
+DELIMITED_RULES = ("armored_block", "url_password")
 
 # Words that announce a credential, a harmless identifier, or a stand-in.
 SECRET_WORDS = frozenset(
-    "access api apikey auth authorization bearer credential credentials key pass passphrase passwd password "
-    "private pwd secret session token".split()
+    "access admin api apikey auth authorization bearer credential credentials hooks key pass passphrase passwd "
+    "password private pwd root secret session sessionid token".split()
 )
 IDENTIFIER_WORDS = frozenset(
-    "base build checksum class color commit digest etag file hash id image integrity md name path public request "
-    "revision sha trace url uuid version".split()
+    "base build certificate checksum class color commit digest etag file hash id image integrity md name number "
+    "path public request revision sha signature ssh trace url uuid version".split()
 )
 STAND_IN_WORDS = ("changeme", "dummy", "example", "insert", "placeholder", "redacted", "sample", "xxxx", "your")
 # Parts of paths where credentials are kept, and of paths full of look-alikes.
 SETTINGS_PATH_WORDS = frozenset("conf config credentials deploy env ini properties secrets settings yaml yml".split())
 HARMLESS_PATH_WORDS = frozenset("changelog doc docs example examples fixtures lock readme sum test tests".split())
 # How the keys of some widely used services begin.
-KEY_PREFIXES = tuple("AIza AKIA ASIA eyJ gho_ ghp_ github_pat_ glpat- sk- sk_live_ xoxb- xoxp-".split())
+KEY_PREFIXES = tuple("AIza AKIA ASIA eyJ gho_ ghp_ github_pat_ glpat- hf_ npm_ sk- sk_live_ xoxb- xoxp-".split())
 
 FEATURES = (
     "length",
@@ -60,11 +65,16 @@ FEATURES = (
     "secret_word_after",
     "is_assigned",
     "is_in_url",
+    "is_in_link",
+    "is_announced",
 )
 
 _PATTERNS = {name: re.compile(pattern, re.ASCII) for name, pattern in RULES.items()}
 _WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _ASSIGNS = re.compile(r"""[=:]\s*["']?$""")
+_LINK = re.compile(r"://\S*$")
+_ANNOUNCES = re.compile(r"""(?:pass(?:word|wd|phrase)?|pwd|secret|token|key)(?: is)?\W*$""", re.IGNORECASE)
+_WRAPPER = re.compile(r"[a-z][a-z0-9+.-]{1,20}://|data:|[A-Za-z_]{1,40}(?==\w[^\s\"',;&]{7})")
 _REFERENCE = re.compile(r"^(?:\$[{A-Z_]+\}?$|[<{\[])|^[\w.]+[(\[]")
 _CLASSES = str.maketrans(string.ascii_letters + string.digits, "a" * 26 + "A" * 26 + "0" * 10)
 
@@ -76,18 +86,18 @@ class Candidate(NamedTuple):
 
 
 def find_candidates(text: str) -> list[Candidate]:
-    """The candidates in a whole text, in order. Of two that overlap, the first grows unless it is delimited."""
-    found = [
-        Candidate(*match.span(match.lastindex), rule)
-        for rule, pattern in _PATTERNS.items()
-        for match in pattern.finditer(text)
-    ]
+    """The candidates in a whole text, in order. Of a web address or a `name=value`, only parts are candidates.
+
+    Of two that overlap, a delimited one stays as it is. Others are joined.
+    """
+    found = [Candidate(*span, rule) for rule in RULES for span in _spans(rule, text)]
     candidates: list[Candidate] = []
     for candidate in sorted(found, key=lambda candidate: candidate.start):
         if not candidates or candidate.start >= candidates[-1].end:
             candidates.append(candidate)
         elif candidates[-1].rule not in DELIMITED_RULES:
-            candidates[-1] = candidates[-1]._replace(end=max(candidate.end, candidates[-1].end))
+            joined = candidates[-1]._replace(end=max(candidate.end, candidates[-1].end))
+            candidates[-1] = candidate if candidate.rule in DELIMITED_RULES else joined
     return candidates
 
 
@@ -133,6 +143,8 @@ class Describer:
             _nearness(_words(after), SECRET_WORDS),
             bool(_ASSIGNS.search(before)),
             "://" in before and after.startswith("@"),
+            bool(_LINK.search(before)),
+            bool(_ANNOUNCES.search(before)),
         ]
 
     def _covered(self, value: str) -> int:
@@ -140,6 +152,15 @@ class Describer:
         return sum(length for _, length in self._words.iter_long(value))
 
 
+def _spans(rule: str, text: str) -> Iterator[tuple[int, int]]:
+    pattern = _PATTERNS[rule]
+    for match in pattern.finditer(text):
+        start, end = match.span(match.lastindex)
+        wrapper = rule not in DELIMITED_RULES and _WRAPPER.match(text, start)
+        for part in pattern.finditer(text, wrapper.end(), end) if wrapper else [match]:
+            yield part.span(part.lastindex)
+
+
 def _words(text: str) -> list[str]:
     return [word.lower() for word in _WORDS.findall(text)]
 
