@@ -10,6 +10,9 @@ A window holds a fixed share of all vectors, so the test alone would be quadrati
 therefore first cut into cells by random hyperplanes, as often as the recall demands, and a cell
 that is still too large for one task is compared tile by tile. Tasks return counts and one link per
 vector, never pairs.
+
+No hyperplane parts a hot group of copies. Equal vectors are therefore reduced to one, and nearly
+equal ones form `cliques`, whose members are tested against all other vectors but not against each other.
 """
 
 from __future__ import annotations
@@ -22,11 +25,12 @@ from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shardwright.errors import InvalidRequest
 from shardwright.llm.arrays import smallest_reachable
+from shardwright.llm.cliques import NO_CLIQUE, clique_numbers, find_centres
 from shardwright.llm.tasks import Columns, map_groups, map_partitions, sized_blocks
 from shardwright.llm.tiles import TILE, into_tiles
 from shardwright.operators.components import connected_components
@@ -38,6 +42,8 @@ WINDOW_RADIUS = 1.5
 MAX_CELL_BITS = 40
 QUERIES_AT_ONCE = 128
 COMPONENTS_AT_ONCE = 1 << 20
+# Fewer sampled vectors than this may be close by chance.
+LEAST_CLIQUE_SAMPLES = 3
 
 _FAMILY = ["label", "dimension"]
 _CELL = [*_FAMILY, "repetition", "cell"]
@@ -45,13 +51,18 @@ _CELL = [*_FAMILY, "repetition", "cell"]
 
 @dataclass(frozen=True)
 class CollisionCounting:
-    """A pair at exactly `threshold` is found with probability `recall` or more; closer pairs more surely."""
+    """A pair at exactly `threshold` is found with probability `recall` or more; closer pairs more surely.
+
+    A task holds two blocks of `block_vectors`. The centres of groups that would fill a block are looked
+    for in a sample of about `centre_sample` vectors. A group that is missed there loses no link.
+    """
 
     threshold: float = 0.93
     recall: float = 0.9999
     projections: int = 64
     block_vectors: int = 2048
     seed: int = 1
+    centre_sample: int = 2048
 
     def __post_init__(self):
         if not (0 < self.threshold < 1 and 0 < self.recall < 1):
@@ -124,11 +135,10 @@ def near_duplicate_vectors(vectors: DataFrame, method: CollisionCounting = Colli
             .agg(F.min("vec_id").alias("vec_id"), F.count("*").alias("copies"), F.first("embedding").alias("embedding"))
             .withColumn("dimension", F.size("embedding"))
         )
-        celled = save(_into_cells(_with_sizes(originals, _FAMILY), method))
-        blocks = F.ceil(F.col("size") / method.block_vectors)
-        tiles = into_tiles(_with_sizes(celled, _CELL), F.pmod(F.xxhash64("digest"), blocks), blocks)
+        celled = save(_into_cells(originals, method))
         schema = "digest string, vec_id bigint, root bigint, n_links bigint"
-        found = save(map_groups(tiles, [*_CELL, *TILE], partial(_link_tile, method), schema))
+        in_tiles = map_groups(_into_tiles(celled, method), [*_CELL, *TILE], partial(_link_tile, method), schema)
+        found = save(in_tiles.unionByName(_links_within_cliques(celled)))
 
         own_copies = originals.selectExpr("digest", "vec_id", "copies - 1 AS n_links")
         totals = own_copies.union(found.drop("root")).groupBy("digest")
@@ -177,27 +187,64 @@ def _unit_vectors(embeddings: pa.ListArray) -> np.ndarray:
     return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
 
 
-def _with_sizes(rows: DataFrame, keys: list[str]) -> DataFrame:
-    return salted_join(rows, rows.groupBy(*keys).agg(F.count("*").alias("size")), keys, "digest")
+def _centres(originals: DataFrame, method: CollisionCounting) -> dict[int, np.ndarray]:
+    """For each dimension in the sample, the centres of its hot groups. At most twice `centre_sample` rows are read."""
+    step = max(math.ceil(originals.count() / method.centre_sample), 1)
+    drawn = originals.where(F.pmod(F.xxhash64("digest"), F.lit(step)) == 0).select("dimension", "embedding")
+    sample = drawn.limit(2 * method.centre_sample).toArrow()
+    dimensions, embeddings = sample["dimension"].to_numpy(), sample["embedding"].combine_chunks()
+    least = max(method.block_vectors // step, LEAST_CLIQUE_SAMPLES)
+    return {
+        dimension: find_centres(_unit_vectors(embeddings.filter(dimensions == dimension)), method.threshold, least)
+        for dimension in set(dimensions.tolist())
+    }
 
 
-def _into_cells(rows: DataFrame, method: CollisionCounting) -> DataFrame:
-    """One copy of each row per repetition, with its cell there."""
-    carried = rows.drop("size").schema
+def _into_cells(originals: DataFrame, method: CollisionCounting) -> DataFrame:
+    """One copy of each row per repetition, with its clique and its cell there."""
+    carried, centres = originals.schema, _centres(originals, method)
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for block in sized_blocks(batches, "dimension", COMPONENTS_AT_ONCE):
-            sizes, which = np.unique(block["size"].to_numpy(), return_inverse=True)
+            sizes, which = np.unique(block["count"].to_numpy(), return_inverse=True)
             shapes = np.column_stack([block["dimension"], np.array([*map(method.cell_bits, sizes.tolist())])[which]])
             for dimension, bits in np.unique(shapes, axis=0).tolist():
                 alike = block.filter((shapes == (dimension, bits)).all(axis=1)).select(carried.names)
                 units, count = _unit_vectors(alike["embedding"]), len(alike)
+                cliques = clique_numbers(units, centres.get(dimension, ()), method.threshold)
                 for repetition in range(method.repetitions(bits)):
                     cells = method.cells(units, bits, repetition)
-                    yield *alike.columns, np.full(count, bits), np.full(count, repetition), cells
+                    yield *alike.columns, cliques, np.full(count, bits), np.full(count, repetition), cells
 
+    sized = salted_join(originals, originals.groupBy(*_FAMILY).count(), _FAMILY, "digest")
     columns = ", ".join(f"{field.name} {field.dataType.simpleString()}" for field in carried)
-    return map_partitions(rows, place, f"{columns}, bits int, repetition int, cell bigint")
+    return map_partitions(sized, place, f"{columns}, clique int, bits int, repetition int, cell bigint")
+
+
+def _into_tiles(celled: DataFrame, method: CollisionCounting) -> DataFrame:
+    """In its cell, each clique has a run of blocks to itself, and these do not meet each other."""
+    run = F.struct("clique", F.ceil(F.col("count") / method.block_vectors).alias("blocks"))
+    plans = celled.groupBy(*_CELL, "clique").count().groupBy(*_CELL).agg(F.collect_list(run).alias("runs"))
+
+    def blocks(where: str) -> Column:
+        return F.expr(f"aggregate(runs, 0L, (total, run) -> total + if({where}, run.blocks, 0))")
+
+    first, own = blocks("run.clique < clique"), blocks("run.clique = clique")
+    return into_tiles(
+        salted_join(celled, plans, _CELL, "digest"),
+        block=first + F.pmod(F.xxhash64("digest"), own),
+        partners=blocks("true"),
+        skipped=(first, F.when(F.col("clique") == NO_CLIQUE, 0).otherwise(own)),
+    ).drop("runs", "clique")
+
+
+def _links_within_cliques(celled: DataFrame) -> DataFrame:
+    """For each member of a clique: the smallest id there with its label, and the rows of the other members."""
+    keys = [*_FAMILY, "clique"]
+    members = celled.where(f"repetition = 0 AND clique != {NO_CLIQUE}").select(*keys, "digest", "vec_id", "copies")
+    totals = members.groupBy(*keys).agg(F.min("vec_id").alias("root"), F.sum("copies").alias("size"))
+    joined = salted_join(members, totals, keys, "digest")
+    return joined.selectExpr("digest", "vec_id", "root", "size - copies AS n_links")
 
 
 def _link_tile(method: CollisionCounting, tile: pa.Table) -> Columns:

@@ -8,14 +8,20 @@ from pyspark.sql import functions as F
 TILE = ["low_block", "high_block"]
 
 
-def into_tiles(rows: DataFrame, block: Column, partners: Column) -> DataFrame:
+def into_tiles(
+    rows: DataFrame, block: Column, partners: Column, skipped: tuple[Column, Column] | None = None
+) -> DataFrame:
     """Copy each row into the tiles where its `block` meets the blocks 0 to `partners` - 1.
 
+    `skipped` gives the first and the number of a run of blocks that it need not meet.
     A tile holds the rows of two blocks, so its size is bounded whatever the group's is.
     """
+    zero, turn = F.lit(0).cast("bigint"), F.col("turn")
+    first_skipped, n_skipped = skipped or (zero, zero)
+    partner = F.when(turn < first_skipped, turn).otherwise(turn + n_skipped)
     return (
         rows.withColumn("block", block)
-        .withColumn("partner", F.explode(F.sequence(F.lit(0).cast("bigint"), partners - 1)))
-        .withColumns({"low_block": F.least("block", "partner"), "high_block": F.greatest("block", "partner")})
-        .drop("partner")
+        .withColumn("turn", F.explode(F.when(partners > n_skipped, F.sequence(zero, partners - n_skipped - 1))))
+        .withColumns({"low_block": F.least("block", partner), "high_block": F.greatest("block", partner)})
+        .drop("turn")
     )

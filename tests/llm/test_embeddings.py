@@ -5,7 +5,10 @@ import math
 import numpy as np
 import pytest
 
+from shardwright.llm import embeddings
+from shardwright.llm.cliques import NO_CLIQUE, clique_numbers, find_centres
 from shardwright.llm.embeddings import CollisionCounting, collision_counts, near_duplicate_vectors
+from shardwright.llm.tiles import into_tiles
 from tests.comparison import rows
 from tests.llm.corpus import components, with_clashing_columns
 
@@ -46,8 +49,9 @@ def test_the_copies_of_a_vector_grow_far_slower_than_its_label():
     assert 10**10 / 2**huge <= method.block_vectors
 
 
+@pytest.mark.parametrize("centre_sample", [2048, 1], ids=["cliques", "no_cliques"])
 @pytest.mark.parametrize("block_vectors", [2048, 100, 12], ids=["one_tile", "tiles", "cells"])
-def test_links_and_components_equal_those_of_all_pairs(table, block_vectors):
+def test_links_and_components_equal_those_of_all_pairs(table, block_vectors, centre_sample):
     random = np.random.default_rng(2)
     centres = random.standard_normal((25, 32))[np.minimum(random.integers(0, 38, 500), 24)]
     points = at_cosine(centres, random.uniform(0.93, 1, (500, 1)), random)[1] * random.uniform(0.1, 9, (500, 1))
@@ -59,12 +63,38 @@ def test_links_and_components_equal_those_of_all_pairs(table, block_vectors):
     roots = components(ids.tolist(), ids[np.argwhere(linked)].tolist())
     expected = sorted((own, row.sum(), roots[own], roots[own] == own) for own, row in zip(ids.tolist(), linked))
 
-    method = CollisionCounting(block_vectors=block_vectors)
+    method = CollisionCounting(block_vectors=block_vectors, centre_sample=centre_sample)
     assert (method.cell_bits(400) > 0) == (block_vectors == 12)
     vectors = with_clashing_columns(table(zip(ids.tolist(), points.tolist(), labels.tolist()), VECTORS))
     assert rows(near_duplicate_vectors(vectors, method)) == expected
 
 
+def test_the_members_of_a_clique_are_all_linked_even_from_opposite_sides():
+    angles = np.radians(np.concatenate([np.linspace(-25, 25, 201), np.linspace(88, 92, 30), [180, 181]]))
+    units = np.column_stack([np.cos(angles), np.sin(angles)])
+    numbers = clique_numbers(units, find_centres(units, 0.93, least=30), 0.93)
+    together = (numbers[:, None] == numbers) & (numbers != NO_CLIQUE)
+    assert 0.93 <= (units @ units.T)[together].min() < 0.935
+    assert together[201:231, 201:231].all() and not together[231:].any()
+
+
+def test_a_hot_group_of_near_copies_is_not_compared_with_itself(table, monkeypatch):
+    tiled = []
+
+    def counting_tiles(*arguments, **options):
+        tiles = into_tiles(*arguments, **options)
+        tiled.append(tiles.groupBy("vec_id", "repetition").count().agg({"count": "avg"}).first()[0])
+        return tiles
+
+    monkeypatch.setattr(embeddings, "into_tiles", counting_tiles)
+    random = np.random.default_rng(3)
+    points = np.vstack([at_cosine(np.ones((3000, 32)), 0.999, random)[1], random.standard_normal((300, 32))])
+    vectors = table([(number, point, 1) for number, point in enumerate(points.tolist())], VECTORS)
+    found = rows(near_duplicate_vectors(vectors, CollisionCounting(block_vectors=32)))
+    assert found == [(own, 2999, 0, own == 0) if own < 3000 else (own, 0, own, True) for own in range(3300)]
+    assert tiled[0] < 2
+
+
 def test_unusable_rows_link_with_nothing(table):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0]]
     given = [(number, vector, 1) for number, vector in enumerate(unusable * 2, 10)]
