@@ -5,11 +5,12 @@ shingle sets and returns one link per document, never its pairs. If there are se
 facts spare nearly all comparisons between them, and neither loses a link:
 
 - Every block also gets the most central document, the anchor. What it reaches is connected already,
-  so a missing link has a stray at one end. A family of near copies has few strays.
+  so a missing link has a stray at one end. A stray with many shingles of its own can only link with a
+  short text. So the link has a loose end: a short text, or a stray that could link with a longer one.
 - Shingles that no other document has can only lower a similarity, so a link has a core document, one
   with few such private shingles, at one end. Documents that merely share a template are not core.
 
-Only the strays or the core documents, whichever are fewer, are then compared with all the others.
+Only the loose ends or the core documents, whichever are fewer, are then compared with all the others.
 """
 
 from __future__ import annotations
@@ -34,6 +35,8 @@ from shardwright.operators.skew import salted_join
 MATRIX_CELLS = 1 << 22
 ROWS_AT_ONCE = 128
 
+_ROW = ["neighbourhood", "row_key"]
+
 Save = Callable[[DataFrame], DataFrame]
 
 
@@ -67,6 +70,11 @@ class Similarity:
         least = Fraction(str(self.threshold))
         return intersection * least.denominator >= union * least.numerator
 
+    def largest_partner(self, size: str, shared: str) -> Column:
+        """The size of the largest set that one of `size` shingles can link with, if they have `shared` in common."""
+        least = Fraction(str(self.threshold))
+        return F.expr(f"({shared}) * {least.numerator + least.denominator} DIV {least.numerator} - ({size})")
+
 
 def confirmed_links(members: DataFrame, texts: DataFrame, similarity: Similarity, save: Save) -> DataFrame:
     """Links (`doc_id`, `root`) that connect exactly what the similar pairs of each neighbourhood connect.
@@ -85,7 +93,9 @@ def confirmed_links(members: DataFrame, texts: DataFrame, similarity: Similarity
         .dropDuplicates(["doc_id", "neighbourhood", "row_key"])
     )
     within_blocks = save(_connect_groups(_into_blocks(placed), ["block"], similarity))
-    unsettled = save(_unsettled(placed.where("blocks > 1"), within_blocks.where("is_stray"), similarity))
+    divided = placed.where("blocks > 1")
+    flags = _with_loose_ends(save(_prospects(divided, within_blocks, similarity)))
+    unsettled = save(divided.join(flags, _ROW))
     across_blocks = save(_connect_groups(_into_tiles(unsettled, similarity), TILE, similarity))
     return within_blocks.union(across_blocks).select("doc_id", "root")
 
@@ -103,45 +113,62 @@ def _into_blocks(placed: DataFrame) -> DataFrame:
 
 def _connect_groups(rows: DataFrame, keys: list[str], similarity: Similarity) -> DataFrame:
     rows = rows.select("neighbourhood", *keys, "anchor", "row_key", "doc_id", "text")
-    schema = "neighbourhood bigint, row_key bigint, doc_id bigint, root bigint, is_stray boolean"
+    schema = "neighbourhood bigint, row_key bigint, doc_id bigint, root bigint, size bigint, is_stray boolean"
     return map_groups(rows, ["neighbourhood", *keys], partial(_connect, similarity), schema)
 
 
-def _unsettled(divided: DataFrame, strays: DataFrame, similarity: Similarity) -> DataFrame:
-    """The documents that may have a link into another block, with the flags `is_stray` and `is_core`."""
+def _prospects(divided: DataFrame, within_blocks: DataFrame, similarity: Similarity) -> DataFrame:
+    """The rows that may have a link into another block, with `size`, `largest_partner`, `is_stray` and `is_core`."""
     beyond_anchor = map_groups(
         _into_blocks(divided),
         ["neighbourhood", "block"],
         partial(_shingles_beyond_anchor, similarity),
-        "neighbourhood bigint, part bigint, shingles array<struct<hash: bigint, row_key: bigint, size: bigint>>",
+        "neighbourhood bigint, part bigint, shingles array<struct<hash: bigint, row_key: bigint, sole: boolean>>",
     )
-    schema = "neighbourhood bigint, row_key bigint, size bigint, private bigint"
+    schema = "neighbourhood bigint, row_key bigint, private bigint"
     counts = map_groups(beyond_anchor, ["neighbourhood", "part"], _count_private, schema)
-    keys = ["neighbourhood", "row_key"]
     facts = (
-        counts.unionByName(strays.select(*keys, "is_stray"), allowMissingColumns=True)
-        .groupBy(keys)
+        counts.union(divided.where("doc_id != anchor").select(*_ROW, F.lit(0)))
+        .unionByName(within_blocks.select(*_ROW, "size", "is_stray"), allowMissingColumns=True)
+        .groupBy(_ROW)
         .agg(F.max("size").alias("size"), F.sum("private").alias("private"), F.max("is_stray").alias("is_stray"))
+        .where("private IS NOT NULL")
     )
 
     # At best, all the other shingles are shared. If the partner has as many private ones, they add to the union.
     size, private = F.col("size"), F.col("private")
     return (
-        divided.where("doc_id != anchor")
-        .join(facts, keys, "left")
-        .fillna({"size": 1, "private": 0, "is_stray": False})
-        .where(similarity.is_reached(size - private, size))
+        facts.where(similarity.is_reached(size - private, size))
+        .withColumn("largest_partner", similarity.largest_partner("size", "size - private"))
         .withColumn("is_core", similarity.is_reached(size - private, size + private))
     )
 
 
+def _with_loose_ends(prospects: DataFrame) -> DataFrame:
+    """Add `is_loose`. Any `border` between short and longer texts is right, so take the one with the fewest ends.
+
+    The window holds one row per distinct size, however many documents a neighbourhood has.
+    """
+    steps = "stack(3, 0L, 0, size + 1, 1, largest_partner + 1, -int(is_stray)) AS (border, step)"
+    borders = (
+        prospects.selectExpr("neighbourhood", steps)
+        .groupBy("neighbourhood", "border")
+        .agg(F.sum("step").alias("step"))
+        .withColumn("ends", F.expr("sum(step) OVER (PARTITION BY neighbourhood ORDER BY border)"))
+        .groupBy("neighbourhood")
+        .agg(F.min_by("border", F.struct("ends", "border")).alias("border"))
+    )
+    is_loose = "size < border OR (is_stray AND largest_partner >= border) AS is_loose"
+    return salted_join(prospects, borders, ["neighbourhood"], "row_key").selectExpr(*_ROW, "is_core", is_loose)
+
+
 def _into_tiles(unsettled: DataFrame, similarity: Similarity) -> DataFrame:
-    """The fewer of strays and core documents get the first sides, which meet each other and all the rest."""
-    strays, cores = (_blocks_needed(similarity, similarity.tile_documents, flag) for flag in ("is_stray", "is_core"))
+    """The fewer of loose ends and core documents get the first sides, which meet each other and all the rest."""
+    loose, cores = (_blocks_needed(similarity, similarity.tile_documents, flag) for flag in ("is_loose", "is_core"))
     plans = unsettled.groupBy("neighbourhood").agg(
-        F.least(strays, cores).alias("first_sides"), (strays <= cores).alias("by_strays")
+        F.least(loose, cores).alias("first_sides"), (loose <= cores).alias("by_loose")
     )
-    is_first, first_sides = F.expr("if(by_strays, is_stray, is_core)"), F.col("first_sides")
+    is_first, first_sides = F.expr("if(by_loose, is_loose, is_core)"), F.col("first_sides")
     return into_tiles(
         salted_join(unsettled, plans.where("first_sides > 0"), ["neighbourhood"], "row_key"),
         block=F.when(is_first, F.pmod("row_key", first_sides)).otherwise(first_sides + F.pmod("row_key", "sides")),
@@ -165,7 +192,7 @@ def _connect(similarity: Similarity, rows: pa.Table) -> Columns:
         union = sizes[first : first + ROWS_AT_ONCE, None] + sizes - shared
         left, right = np.nonzero(similarity.is_reached(shared, union))
         roots = smallest_reachable(roots, first + left, right)
-    return rows["neighbourhood"], rows["row_key"], rows["doc_id"], roots, ~np.isin(roots, roots[is_anchor])
+    return rows["neighbourhood"], rows["row_key"], rows["doc_id"], roots, sizes, ~np.isin(roots, roots[is_anchor])
 
 
 def _intersection_sizes(sets: Ragged) -> np.ndarray:
@@ -186,7 +213,7 @@ def _intersection_sizes(sets: Ragged) -> np.ndarray:
 def _shingles_beyond_anchor(similarity: Similarity, rows: pa.Table) -> Columns:
     """A block's shingles that the anchor lacks, each once, dealt by hash into parts of bounded size.
 
-    Each comes with the key and the set size of its document. The size is 0 if several documents have it.
+    Each comes with the key of a document that has it, and whether that is the only one in the block.
     """
     sets, is_anchor = _sets_of(rows, similarity)
     holders = owners(sets.sizes)
@@ -195,15 +222,14 @@ def _shingles_beyond_anchor(similarity: Similarity, rows: pa.Table) -> Columns:
     beyond = np.flatnonzero(~np.isin(hashes, sets.values.view(np.int64)[is_anchor[holders]]))
     beyond = beyond[np.argsort(parts[beyond])]
     holder, starts = holders[firsts[beyond]], np.flatnonzero(starts_run(parts[beyond]))
-    fields = hashes[beyond], rows["row_key"].to_numpy()[holder], sets.sizes[holder] * (counts[beyond] == 1)
-    by_part = Ragged(pa.StructArray.from_arrays(fields, ["hash", "row_key", "size"]), np.append(starts, len(beyond)))
+    fields = hashes[beyond], rows["row_key"].to_numpy()[holder], counts[beyond] == 1
+    by_part = Ragged(pa.StructArray.from_arrays(fields, ["hash", "row_key", "sole"]), np.append(starts, len(beyond)))
     return pa.repeat(rows["neighbourhood"][0], len(starts)), parts[beyond][starts], by_part.to_arrow()
 
 
 def _count_private(part: pa.Table) -> Columns:
     """For each document, how many of one part's shingles occur in it alone."""
-    hashes, keys, sizes = (field.to_numpy() for field in part["shingles"].combine_chunks().flatten().flatten())
+    hashes, keys, is_sole = map(np.asarray, part["shingles"].combine_chunks().flatten().flatten())
     _, firsts, counts = np.unique(hashes, return_index=True, return_counts=True)
-    private = firsts[(counts == 1) & (sizes[firsts] > 0)]
-    keys, firsts, counts = np.unique(keys[private], return_index=True, return_counts=True)
-    return pa.repeat(part["neighbourhood"][0], len(keys)), keys, sizes[private][firsts], counts
+    keys, counts = np.unique(keys[firsts[(counts == 1) & is_sole[firsts]]], return_counts=True)
+    return pa.repeat(part["neighbourhood"][0], len(keys)), keys, counts

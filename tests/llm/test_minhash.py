@@ -63,21 +63,40 @@ def test_groups_equal_those_of_all_pairs(documents, corpus, method):
     assert rows(near_duplicate_groups(documents(corpus), method)) == by_hand(corpus, method.shingle_words)
 
 
-@pytest.mark.parametrize("own_words, groups", [(2, 1), (18, 2000)], ids=["near_copies", "one_template"])
-def test_a_huge_neighbourhood_needs_no_comparison_between_its_blocks(documents, monkeypatch, own_words, groups):
-    compared = []
+@pytest.fixture
+def compared(monkeypatch):
+    """Gets the number of rows that each run copies into tiles."""
+    counts = []
 
     def counting_tiles(*arguments, **options):
         tiles = into_tiles(*arguments, **options)
-        compared.append(tiles.count())
+        counts.append(tiles.count())
         return tiles
 
     monkeypatch.setattr(jaccard, "into_tiles", counting_tiles)
+    return counts
+
+
+@pytest.mark.parametrize("own_words, groups", [(2, 1), (18, 2000)], ids=["near_copies", "one_template"])
+def test_a_huge_neighbourhood_needs_no_comparison_between_its_blocks(documents, compared, own_words, groups):
     corpus = documents([(number, templated(number, own_words)) for number in range(2000)])
     assert near_duplicate_groups(corpus, MinMaxHash()).where("kept").count() == groups
     assert compared == [0]
 
 
+@pytest.mark.parametrize("bridges, groups", [(0, 1001), (1, 1)], ids=["apart", "bridged_by_a_short_text"])
+def test_copies_on_both_sides_of_the_threshold_meet_only_the_short_texts(documents, compared, bridges, groups):
+    words = [f"w{number}" for number in range(101)]
+
+    def ending_otherwise(number, count):
+        return " ".join([*words[:-count], *[f"own{number}-{at}" for at in range(count)]])
+
+    texts = [ending_otherwise(number, 15 if number % 2 else 2) for number in range(2000)]
+    corpus = documents(enumerate(texts + [" ".join(words[:86])] * bridges))
+    assert near_duplicate_groups(corpus, MinMaxHash(2, tile_documents=64)).where("kept").count() == groups
+    assert compared[0] < 2 * len(texts) * bridges + 1
+
+
 def test_the_threshold_itself_links_and_long_texts_count_to_their_end(documents):
     words = [f"w{number}" for number in range(500_001)]
     lengths = {1: 6, 2: 5, 3: 100, 4: 80, 5: 500_001, 6: 400_001, 7: 319_000}
