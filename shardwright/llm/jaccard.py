@@ -1,16 +1,20 @@
 """Exact Jaccard links within neighbourhoods of candidate documents, of any size.
 
 A neighbourhood is cut into blocks of bounded size. A block compares its documents on their full
-shingle sets and returns one link per document, never its pairs. If there are several blocks, two
-facts spare nearly all comparisons between them, and neither loses a link:
+shingle sets and returns one link per document, never its pairs. Every block also gets the most central
+document, the anchor. What it reaches is connected already, and the other documents are strays.
 
-- Every block also gets the most central document, the anchor. What it reaches is connected already,
-  so a missing link has a stray at one end. A stray with many shingles of its own can only link with a
-  short text. So the link has a loose end: a short text, or a stray that could link with a longer one.
-- Shingles that no other document has can only lower a similarity, so a link has a core document, one
-  with few such private shingles, at one end. Documents that merely share a template are not core.
+Any link that is still missing between two blocks has, at one of its ends:
 
-Only the loose ends or the core documents, whichever are fewer, are then compared with all the others.
+- A loose end. One end is a stray, and a stray with many private shingles, which no other document has,
+  can only link with a short text. Loose are the short texts, and the strays that could link with longer ones.
+- A core document, one with few private shingles, as these can only lower a similarity. Documents that
+  merely share a template are not core.
+- A document of the rim, unless both ends are strays. The rim holds the strays that are much like the anchor,
+  and the reached documents that share much beyond it. A second family of copies lies outside the rim.
+
+Only the cheapest of these three kinds is then compared with all the others, which loses no link. If that
+is the rim, the strays outside it get another pass, with one of them as its anchor.
 """
 
 from __future__ import annotations
@@ -18,7 +22,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass
 from fractions import Fraction
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -34,8 +38,13 @@ from shardwright.operators.skew import salted_join
 
 MATRIX_CELLS = 1 << 22
 ROWS_AT_ONCE = 128
+# A pass copies a text about as often as comparing it with this many sides of tiles does.
+SIDES_PER_PASS = 2
 
 _ROW = ["neighbourhood", "row_key"]
+_FACTS = ["n_words", "blocks", "degree", "is_stray"]
+_CONNECTED = """neighbourhood bigint, row_key bigint, doc_id bigint, root bigint,
+                size bigint, in_anchor bigint, degree bigint, is_stray boolean"""
 
 Save = Callable[[DataFrame], DataFrame]
 
@@ -70,10 +79,13 @@ class Similarity:
         least = Fraction(str(self.threshold))
         return intersection * least.denominator >= union * least.numerator
 
-    def largest_partner(self, size: str, shared: str) -> Column:
-        """The size of the largest set that one of `size` shingles can link with, if they have `shared` in common."""
+    def surplus(self, shared: Column, size: Column) -> Column:
+        """By how much `shared` shingles exceed what a set of `size` must bring to a link, in whole numbers.
+
+        However the common shingles of two linked sets are divided between them, their surpluses add up to 0 or more.
+        """
         least = Fraction(str(self.threshold))
-        return F.expr(f"({shared}) * {least.numerator + least.denominator} DIV {least.numerator} - ({size})")
+        return shared * (least.numerator + least.denominator) - size * least.numerator
 
 
 def confirmed_links(members: DataFrame, texts: DataFrame, similarity: Similarity, save: Save) -> DataFrame:
@@ -81,23 +93,37 @@ def confirmed_links(members: DataFrame, texts: DataFrame, similarity: Similarity
 
     `members` has the columns `neighbourhood`, `doc_id`, `n_words` and `centrality`.
     """
+    members, links = members.withColumn("degree", F.lit(0)), []
+    while True:
+        placed = save(_with_texts(members, texts, similarity))
+        within_blocks = save(_connect_groups(_into_blocks(placed), ["block"], similarity))
+        links.append(within_blocks)
+        divided = placed.where("blocks > 1")
+        if divided.isEmpty():
+            break
+        prospects = save(_prospects(divided, within_blocks, similarity))
+        unsettled = save(divided.join(_roles(save(_with_ends(prospects)), similarity), _ROW))
+        links.append(save(_connect_groups(_into_tiles(unsettled), TILE, similarity)))
+        deferred = unsettled.where("is_deferred")
+        if deferred.isEmpty():
+            break
+        members, texts = deferred.select(members.columns).distinct(), deferred.select("doc_id", "text")
+    return reduce(DataFrame.union, links).select("doc_id", "root")
+
+
+def _with_texts(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """Each member with its text, and with the anchor and the numbers of blocks and sides of its neighbourhood."""
     plans = members.groupBy("neighbourhood").agg(
         _blocks_needed(similarity, similarity.block_documents).alias("blocks"),
         _blocks_needed(similarity, similarity.tile_documents).alias("sides"),
-        F.max_by("doc_id", F.struct("centrality", "doc_id")).alias("anchor"),
+        F.max_by("doc_id", F.struct("degree", "centrality", "doc_id")).alias("anchor"),
     )
-    placed = save(
-        salted_join(members, plans, ["neighbourhood"], "doc_id")
+    return (
+        salted_join(members.drop("degree"), plans, ["neighbourhood"], "doc_id")
         .join(texts, "doc_id")
         .withColumn("row_key", F.xxhash64("doc_id", "text"))
         .dropDuplicates(["doc_id", "neighbourhood", "row_key"])
     )
-    within_blocks = save(_connect_groups(_into_blocks(placed), ["block"], similarity))
-    divided = placed.where("blocks > 1")
-    flags = _with_loose_ends(save(_prospects(divided, within_blocks, similarity)))
-    unsettled = save(divided.join(flags, _ROW))
-    across_blocks = save(_connect_groups(_into_tiles(unsettled, similarity), TILE, similarity))
-    return within_blocks.union(across_blocks).select("doc_id", "root")
 
 
 def _blocks_needed(similarity: Similarity, documents: int, where: str = "true") -> Column:
@@ -113,12 +139,15 @@ def _into_blocks(placed: DataFrame) -> DataFrame:
 
 def _connect_groups(rows: DataFrame, keys: list[str], similarity: Similarity) -> DataFrame:
     rows = rows.select("neighbourhood", *keys, "anchor", "row_key", "doc_id", "text")
-    schema = "neighbourhood bigint, row_key bigint, doc_id bigint, root bigint, size bigint, is_stray boolean"
-    return map_groups(rows, ["neighbourhood", *keys], partial(_connect, similarity), schema)
+    return map_groups(rows, ["neighbourhood", *keys], partial(_connect, similarity), _CONNECTED)
 
 
 def _prospects(divided: DataFrame, within_blocks: DataFrame, similarity: Similarity) -> DataFrame:
-    """The rows that may have a link into another block, with `size`, `largest_partner`, `is_stray` and `is_core`."""
+    """The rows that may have a link into another block, with their `_FACTS`, `is_core`, `loose` and `rim`.
+
+    The last two are bounds: a stray can link with a document only if its `offer` covers that one's `need`.
+    For `loose`, all common shingles count for the stray. For `rim`, only those of the anchor do.
+    """
     beyond_anchor = map_groups(
         _into_blocks(divided),
         ["neighbourhood", "block"],
@@ -128,49 +157,90 @@ def _prospects(divided: DataFrame, within_blocks: DataFrame, similarity: Similar
     schema = "neighbourhood bigint, row_key bigint, private bigint"
     counts = map_groups(beyond_anchor, ["neighbourhood", "part"], _count_private, schema)
     facts = (
-        counts.union(divided.where("doc_id != anchor").select(*_ROW, F.lit(0)))
-        .unionByName(within_blocks.select(*_ROW, "size", "is_stray"), allowMissingColumns=True)
+        divided.where("doc_id != anchor")
+        .select(*_ROW, "n_words", "blocks", F.lit(0).alias("private"))
+        .unionByName(counts, allowMissingColumns=True)
+        .unionByName(within_blocks, allowMissingColumns=True)
         .groupBy(_ROW)
-        .agg(F.max("size").alias("size"), F.sum("private").alias("private"), F.max("is_stray").alias("is_stray"))
+        .agg(F.sum("private").alias("private"), *[F.max(name).alias(name) for name in ("size", "in_anchor", *_FACTS)])
         .where("private IS NOT NULL")
     )
+    size, private, in_anchor, is_stray = map(F.col, ("size", "private", "in_anchor", "is_stray"))
+
+    def bound(offered: Column, brought: Column) -> Column:
+        offer, need = similarity.surplus(offered, size), -similarity.surplus(brought, size)
+        return F.struct(F.when(is_stray, offer).alias("offer"), need.alias("need"))
 
     # At best, all the other shingles are shared. If the partner has as many private ones, they add to the union.
-    size, private = F.col("size"), F.col("private")
-    return (
-        facts.where(similarity.is_reached(size - private, size))
-        .withColumn("largest_partner", similarity.largest_partner("size", "size - private"))
-        .withColumn("is_core", similarity.is_reached(size - private, size + private))
+    return facts.where(similarity.is_reached(size - private, size)).select(
+        *_ROW,
+        *_FACTS,
+        similarity.is_reached(size - private, size + private).alias("is_core"),
+        bound(size - private, F.lit(0)).alias("loose"),
+        bound(in_anchor, F.when(~is_stray, size - private - in_anchor)).alias("rim"),
     )
 
 
-def _with_loose_ends(prospects: DataFrame) -> DataFrame:
-    """Add `is_loose`. Any `border` between short and longer texts is right, so take the one with the fewest ends.
+def _with_ends(prospects: DataFrame) -> DataFrame:
+    """Turn the bounds into `is_loose` and `is_rim`: whether a need lies below the border, or an offer does not."""
+    borders = _best_border(prospects, "loose").join(_best_border(prospects, "rim"), "neighbourhood")
+    ends = [
+        f"({bound}.need < {bound}_border OR {bound}.offer >= {bound}_border) IS TRUE AS is_{bound}"
+        for bound in ("loose", "rim")
+    ]
+    bordered = salted_join(prospects, borders, ["neighbourhood"], "row_key")
+    return bordered.selectExpr(*_ROW, *_FACTS, "is_core", *ends)
 
-    The window holds one row per distinct size, however many documents a neighbourhood has.
+
+def _best_border(prospects: DataFrame, bound: str) -> DataFrame:
+    """Any border is right, so take for each neighbourhood the one that gives the fewest ends.
+
+    The window holds one row per distinct surplus. The longest text bounds these, not the number of documents.
     """
-    steps = "stack(3, 0L, 0, size + 1, 1, largest_partner + 1, -int(is_stray)) AS (border, step)"
-    borders = (
+    steps = f"stack(3, {-(2**62)}L, 0, {bound}.need + 1, 1, {bound}.offer + 1, -1) AS (border, step)"
+    return (
         prospects.selectExpr("neighbourhood", steps)
+        .where("border IS NOT NULL")
         .groupBy("neighbourhood", "border")
         .agg(F.sum("step").alias("step"))
         .withColumn("ends", F.expr("sum(step) OVER (PARTITION BY neighbourhood ORDER BY border)"))
         .groupBy("neighbourhood")
-        .agg(F.min_by("border", F.struct("ends", "border")).alias("border"))
+        .agg(F.min_by("border", F.struct("ends", "border")).alias(f"{bound}_border"))
     )
-    is_loose = "size < border OR (is_stray AND largest_partner >= border) AS is_loose"
-    return salted_join(prospects, borders, ["neighbourhood"], "row_key").selectExpr(*_ROW, "is_core", is_loose)
 
 
-def _into_tiles(unsettled: DataFrame, similarity: Similarity) -> DataFrame:
-    """The fewer of loose ends and core documents get the first sides, which meet each other and all the rest."""
-    loose, cores = (_blocks_needed(similarity, similarity.tile_documents, flag) for flag in ("is_loose", "is_core"))
-    plans = unsettled.groupBy("neighbourhood").agg(
-        F.least(loose, cores).alias("first_sides"), (loose <= cores).alias("by_loose")
+def _roles(ends: DataFrame, similarity: Similarity) -> DataFrame:
+    """The rows with work left. The cheapest kind of end `is_first` and fills `first_sides`; a stray may be deferred.
+
+    A document's links in its block, times the blocks, tell how many it would reach as an anchor, and so
+    how many passes the strays would take. Passes cannot run side by side and are charged by their square.
+    """
+    is_far = F.expr("is_stray AND NOT is_rim")
+    reach = F.coalesce(F.avg(F.when(is_far, F.col("degree"))), F.lit(0)) * F.max("blocks")
+    passes = F.greatest(F.count_if(is_far) / (1 + reach), F.lit(1))
+    further = {"loose": 0, "core": 0, "rim": SIDES_PER_PASS * passes**2}
+
+    def option(kind: str) -> Column:
+        sides = _blocks_needed(similarity, similarity.tile_documents, f"is_{kind}")
+        cost = (sides + further[kind]).cast("double")
+        return F.struct(cost.alias("cost"), F.lit(kind).alias("kind"), sides.alias("first_sides"))
+
+    plans = ends.groupBy("neighbourhood").agg(F.least(*map(option, further)).alias("plan"))
+    roles = salted_join(ends, plans, ["neighbourhood"], "row_key").select(
+        *_ROW,
+        "degree",
+        "plan.first_sides",
+        F.expr("CASE plan.kind WHEN 'loose' THEN is_loose WHEN 'core' THEN is_core ELSE is_rim END AS is_first"),
+        (is_far & (F.col("plan.kind") == "rim")).alias("is_deferred"),
     )
-    is_first, first_sides = F.expr("if(by_loose, is_loose, is_core)"), F.col("first_sides")
+    return roles.where("first_sides > 0 OR is_deferred")
+
+
+def _into_tiles(unsettled: DataFrame) -> DataFrame:
+    """The first sides meet each other and all the rest."""
+    is_first, first_sides = F.col("is_first"), F.col("first_sides")
     return into_tiles(
-        salted_join(unsettled, plans.where("first_sides > 0"), ["neighbourhood"], "row_key"),
+        unsettled.where(first_sides > 0),
         block=F.when(is_first, F.pmod("row_key", first_sides)).otherwise(first_sides + F.pmod("row_key", "sides")),
         partners=F.when(is_first, first_sides + F.col("sides")).otherwise(first_sides),
     )
@@ -184,15 +254,20 @@ def _sets_of(rows: pa.Table, similarity: Similarity) -> tuple[Ragged, np.ndarray
 
 
 def _connect(similarity: Similarity, rows: pa.Table) -> Columns:
-    """Give each document of a block the smallest id that it is connected to within the block."""
+    """Give each document of a block the smallest id that it is connected to there, and its `degree` of links."""
     sets, is_anchor = _sets_of(rows, similarity)
     common, sizes, roots = _intersection_sizes(sets), sets.sizes, rows["doc_id"].to_numpy()
+    degrees = np.zeros_like(sizes)
     for first in range(0, len(sizes), ROWS_AT_ONCE):
-        shared = common[first : first + ROWS_AT_ONCE].astype(np.int64)
-        union = sizes[first : first + ROWS_AT_ONCE, None] + sizes - shared
-        left, right = np.nonzero(similarity.is_reached(shared, union))
-        roots = smallest_reachable(roots, first + left, right)
-    return rows["neighbourhood"], rows["row_key"], rows["doc_id"], roots, sizes, ~np.isin(roots, roots[is_anchor])
+        some = slice(first, first + ROWS_AT_ONCE)
+        shared = common[some].astype(np.int64)
+        linked = similarity.is_reached(shared, sizes[some, None] + sizes - shared)
+        left, right = np.nonzero(linked)
+        roots, degrees[some] = smallest_reachable(roots, first + left, right), linked.sum(axis=1)
+    # If the anchor's id has several texts, every block measures against the same one.
+    in_anchor = common[np.lexsort((rows["row_key"].to_numpy(), ~is_anchor))[0]]
+    is_stray = ~np.isin(roots, roots[is_anchor])
+    return rows["neighbourhood"], rows["row_key"], rows["doc_id"], roots, sizes, in_anchor, degrees, is_stray
 
 
 def _intersection_sizes(sets: Ragged) -> np.ndarray:
@@ -207,6 +282,7 @@ def _intersection_sizes(sets: Ragged) -> np.ndarray:
         incidence = np.zeros((count, columns[part][-1] - first + 1), np.float32)
         incidence[rows[part], columns[part] - first] = 1
         common += (incidence @ incidence.T).astype(np.int32)
+    np.fill_diagonal(common, 0)
     return common
 
 

@@ -97,6 +97,36 @@ def test_copies_on_both_sides_of_the_threshold_meet_only_the_short_texts(documen
     assert compared[0] < 2 * len(texts) * bridges + 1
 
 
+def edition(family, number):
+    """A made-up copy of one of several editions, any two of which share 85 of their 101 words."""
+    words = [*[f"w{at}" for at in range(85)], *[f"edition{family}-{at}" for at in range(16)]]
+    return " ".join([*words, f"own{number}"])
+
+
+@pytest.mark.parametrize("families, bridges, groups", [(2, 0, 2), (3, 0, 3), (2, 1, 1)])
+def test_similar_families_of_copies_are_not_compared_pair_by_pair(documents, compared, families, bridges, groups):
+    texts = [edition(number % families, number) for number in range(3000)]
+    corpus = documents(enumerate(texts + [" ".join(texts[0].split()[:85])] * bridges))
+    assert near_duplicate_groups(corpus, MinMaxHash(2, tile_documents=64)).where("kept").count() == groups
+    assert sum(compared) <= 3 * len(texts) * bridges
+
+
+@pytest.mark.parametrize("seed", [1, 2])
+def test_further_passes_lose_no_link_between_families_that_touch(documents, compared, seed):
+    chance = random.Random(seed)
+
+    def mixed(number):
+        """Mostly a lightly edited copy, and now and then one that ends like the next edition."""
+        own, other = (edition((number + turn) % 3, number).split() for turn in (0, 1))
+        cut = chance.randrange(88, 102) if chance.random() < 0.03 else 102
+        return edited(" ".join(own[:cut] + other[cut:]), chance.randrange(4), chance)
+
+    corpus = [(number, mixed(number)) for number in range(600)]
+    method = MinMaxHash(2, block_documents=8, tile_documents=16)
+    assert rows(near_duplicate_groups(documents(corpus), method)) == by_hand(corpus, 2)
+    assert len(compared) > 1
+
+
 def test_the_threshold_itself_links_and_long_texts_count_to_their_end(documents):
     words = [f"w{number}" for number in range(500_001)]
     lengths = {1: 6, 2: 5, 3: 100, 4: 80, 5: 500_001, 6: 400_001, 7: 319_000}
