@@ -28,6 +28,7 @@ _MARKUP = re.compile(
     re.DOTALL | re.IGNORECASE | re.VERBOSE | re.ASCII,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/"']++)(?:\s*+=\s*+(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
+_DECIMAL_REFERENCE = re.compile("&#0*([0-9]{1,8})[0-9]*")
 
 
 @dataclass
@@ -68,8 +69,13 @@ def read_page(html: str) -> Page:
 
 
 def _tidy(text: str) -> str:
-    return " ".join(unescape(text).split())
+    return " ".join(_resolve(text).split())
+
+
+def _resolve(text: str) -> str:
+    """Replace character references. Eight digits lie beyond Unicode already, and Python refuses to read thousands."""
+    return unescape(_DECIMAL_REFERENCE.sub(r"&#\1", text) if "&#" in text else text)
 
 
 def _attributes(text: str) -> dict[str, str]:
-    return {name.lower(): unescape("".join(value)) for name, *value in _ATTRIBUTE.findall(text)}
+    return {name.lower(): _resolve("".join(value)) for name, *value in _ATTRIBUTE.findall(text)}

@@ -9,9 +9,10 @@ import io
 import re
 import uuid
 import zlib
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import suppress
 from dataclasses import dataclass
+from functools import partial
 from typing import BinaryIO
 
 import zstandard
@@ -21,6 +22,8 @@ VERSION = "WARC/1.1"
 MAX_INFLATED_BYTES = 128 * 1024 * 1024
 # So few compressed bytes give 32 MB at most, so that the limit is never far exceeded.
 _INFLATED_AT_ONCE = 1024
+# How a gzip member and a Zstandard frame begin. A body may hold several in a row.
+_MEMBER_STARTS = (b"\x1f\x8b\x08", b"\x28\xb5\x2f\xfd")
 
 _BLANK_LINE = re.compile(rb"\r?\n\r?\n")
 _CHARSET = re.compile(rb"""charset\s*=\s*["']?([\w-]+)""", re.IGNORECASE)
@@ -139,8 +142,12 @@ def _character_set(response: Message, body: bytes) -> str:
     for mark, name in _BYTE_ORDER_MARKS.items():
         if body.startswith(mark):
             return name
-    declared = _CHARSET.search(response.get("Content-Type", "").encode()) or _CHARSET.search(body, 0, 1024)
+    in_header = _CHARSET.search(response.get("Content-Type", "").encode())
+    declared = in_header or _CHARSET.search(body, 0, 1024)
     name = codecs.lookup(declared[1].decode()).name if declared else "utf-8"
+    # A page whose own declaration can be read as ASCII is not in a wide encoding.
+    if not in_header and name.startswith(("utf-16", "utf-32")):
+        return "utf-8"
     return _READ_AS.get(name, name)
 
 
@@ -164,25 +171,28 @@ def _join_chunks(body: bytes, truncated: bool) -> bytes:
 
 
 def _inflate(body: bytes, coding: str, truncated: bool) -> bytes:
-    for inflater in _inflaters(coding):
+    for new_inflater in _inflaters(coding):
         with suppress(zlib.error, zstandard.ZstdError):
-            stream, inflated = io.BytesIO(body), bytearray()
+            stream, inflated, inflater = io.BytesIO(body), bytearray(), new_inflater()
             while not inflater.eof and (some := stream.read(_INFLATED_AT_ONCE)):
                 inflated += inflater.decompress(some)
                 if len(inflated) > MAX_INFLATED_BYTES:
                     raise MalformedRecord("the compressed body is too large")
+                if inflater.eof and body.startswith(_MEMBER_STARTS, end := stream.tell() - len(inflater.unused_data)):
+                    stream.seek(end)
+                    inflater = new_inflater()
             if not (inflater.eof or truncated):
                 raise MalformedRecord("the compressed body is cut off")
             return bytes(inflated)
     raise MalformedRecord("the compressed body is broken")
 
 
-def _inflaters(coding: str) -> list:
+def _inflaters(coding: str) -> list[Callable]:
     """The ways to undo a content coding. Servers send `deflate` both with and without its header."""
     if coding in ("gzip", "x-gzip"):
-        return [zlib.decompressobj(zlib.MAX_WBITS | 32)]
+        return [partial(zlib.decompressobj, zlib.MAX_WBITS | 32)]
     if coding == "deflate":
-        return [zlib.decompressobj(zlib.MAX_WBITS | 32), zlib.decompressobj(-zlib.MAX_WBITS)]
+        return [partial(zlib.decompressobj, bits) for bits in (zlib.MAX_WBITS | 32, -zlib.MAX_WBITS)]
     if coding == "zstd":
-        return [zstandard.ZstdDecompressor().decompressobj()]
+        return [zstandard.ZstdDecompressor().decompressobj]
     raise MalformedRecord(f"unknown content coding {coding}")

@@ -15,7 +15,7 @@ from shardwright import CommitConflict
 from shardwright.llm import warc, warc_format
 from shardwright.llm.markup import read_page
 from tests.comparison import plan, rows
-from tests.llm.corpus import with_clashing_columns
+from tests.llm.corpus import prose, with_clashing_columns
 
 CAPTURES = "page bigint, url string, fetched_at timestamp, http_head string, body binary"
 NOON = datetime(2024, 3, 10, 12, 0, 0, 500, tzinfo=UTC)
@@ -135,6 +135,24 @@ def test_a_body_that_inflates_too_far_or_ends_early_is_refused(monkeypatch, codi
             warc_format.decoded_body(warc_format.Message("HTTP/1.1 200 OK", [("Content-Encoding", coding)], body))
 
 
+@pytest.mark.parametrize("coding, compress", [("gzip", gzip.compress), ("zstd", zstandard.compress)])
+def test_all_members_of_a_compressed_body_are_read_and_what_follows_them_is_not(coding, compress):
+    parts = [prose(seed, words) for seed, words in enumerate([3, 0, 5000, 1])]
+    body = b"".join(compress(part.encode()) for part in parts) + b"\r\n"
+    response = warc_format.Message("HTTP/1.1 200 OK", [("Content-Encoding", coding)], body)
+    assert warc_format.decoded_body(response) == "".join(parts)
+
+
+def test_a_readable_page_that_calls_itself_wide_is_read_as_utf8():
+    page = '<meta charset="UTF-16">é'
+    assert warc_format.decoded_body(warc_format.Message("HTTP/1.1 200 OK", [], page.encode())) == page
+
+
+def test_character_references_may_have_any_number_of_digits():
+    page = read_page(f"&#{'9' * 5000}; &#{'0' * 5000}65;&#233;<a href='&#{'1' * 5000}'>")
+    assert (page.text, page.links[0]["url"]) == ("\ufffd Aé", "\ufffd")
+
+
 def test_every_sound_response_gets_its_metadata(table):
     chunked = b"HTTP/1.1 200 OK\r\nTransfer-Encoding: chunked\r\n\r\n"
     given = [
