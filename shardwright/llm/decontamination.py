@@ -25,10 +25,12 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shardwright.functions.text import never_null
 from shardwright.llm.arrays import Ragged, bounded_slices, offsets_of, owners, ranges
 from shardwright.llm.suffix_array import NO_WORD, SuffixArray
 from shardwright.llm.tasks import Columns, id_and_text, in_blocks, map_partitions, whole_text
 from shardwright.llm.texts import Texts, byte_set
+from shardwright.operators.lookup import Lookup
 
 WINDOW_WORDS = 13
 MIN_HIT_SHARE = 0.05
@@ -79,12 +81,14 @@ def find_contamination(
 
 
 def remove_contaminated(documents: DataFrame, test_set: DataFrame, **options) -> DataFrame:
-    """The rows, with all their columns, that `find_contamination` does not call contaminated."""
-    affected = find_contamination(documents, test_set, **options).where("contaminated").alias("affected")
-    same_id = F.col("kept.doc_id").eqNullSafe(F.col("affected.doc_id"))
-    return documents.alias("kept").join(
-        affected, same_id & (F.xxhash64(whole_text()) == F.col("affected.text_hash")), "left_anti"
-    )
+    """The rows, with all their columns, that `find_contamination` does not call contaminated.
+
+    The keys of the affected rows are found and measured first. While they can be broadcast, no text is shuffled.
+    """
+    report = find_contamination(documents, test_set, **options).where("contaminated")
+    key = never_null(F.col("doc_id").cast("bigint").cast("string")).alias("key")
+    rows = documents.select(key, F.xxhash64(whole_text()).alias("text_hash"), F.struct("*").alias("row"))
+    return Lookup(report.select(key, "text_hash")).join(rows, ["key", "text_hash"], how="left_anti").select("row.*")
 
 
 def longest_matches(

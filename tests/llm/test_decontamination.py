@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 from shardwright.llm import decontamination
 from shardwright.llm.suffix_array import NO_WORD, SuffixArray
 from tests.comparison import ordered, plan, rows
-from tests.llm.corpus import AWKWARD_TEXTS, prose
+from tests.llm.corpus import AWKWARD_TEXTS, DOCUMENTS, prose
 
 ITEMS = "item_id bigint, text string"
 
@@ -113,7 +113,7 @@ def test_a_match_at_the_end_of_a_text_larger_than_a_shard_is_found(table, docume
     assert rows(report, "n_words", "n_hit") == [(720_020, 20)]
 
 
-def test_removal_keeps_clean_rows_with_their_columns(table, documents):
+def test_removal_keeps_clean_rows_with_their_columns(table, documents, either_join):
     leak = prose(9, 30)
     clean = [(1, "clean"), (2, None), (3, "twice"), (3, "twice"), (None, "no id")]
     corpus = documents([*clean, (1, leak), (None, leak), (4, leak), (4, leak)])
@@ -121,6 +121,13 @@ def test_removal_keeps_clean_rows_with_their_columns(table, documents):
     assert kept.columns == corpus.columns and rows(kept, "doc_id", "text") == ordered(clean)
 
 
+def test_removing_few_documents_shuffles_no_text(spark, table, parquet_file, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    corpus = spark.read.parquet(parquet_file([(1, "clean"), (2, "a leak")], DOCUMENTS))
+    kept = decontamination.remove_contaminated(corpus, table([(1, "a leak")], ITEMS))
+    assert rows(kept) == [(1, "clean")] and "Exchange hashpartitioning" not in plan(kept)
+
+
 def test_either_table_may_be_empty(table, documents):
     assert rows(decontamination.find_contamination(documents([]), table([(1, "a")], ITEMS))) == []
     report = decontamination.find_contamination(documents([(1, "a b"), (2, None)]), table([], ITEMS))
