@@ -18,7 +18,7 @@ equal ones form `cliques`, whose members are tested against all other vectors bu
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import lru_cache, partial
 from itertools import accumulate
@@ -135,7 +135,7 @@ def near_duplicate_vectors(vectors: DataFrame, method: CollisionCounting = Colli
             .agg(F.min("vec_id").alias("vec_id"), F.count("*").alias("copies"), F.first("embedding").alias("embedding"))
             .withColumn("dimension", F.size("embedding"))
         )
-        celled = save(_into_cells(originals, method))
+        celled = save(_into_cells(originals, method, _centres(originals, method, save)))
         schema = "digest string, vec_id bigint, root bigint, n_links bigint"
         in_tiles = map_groups(_into_tiles(celled, method), [*_CELL, *TILE], partial(_link_tile, method), schema)
         found = save(in_tiles.unionByName(_links_within_cliques(celled)))
@@ -187,22 +187,31 @@ def _unit_vectors(embeddings: pa.ListArray) -> np.ndarray:
     return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
 
 
-def _centres(originals: DataFrame, method: CollisionCounting) -> dict[int, np.ndarray]:
-    """For each dimension in the sample, the centres of its hot groups. At most twice `centre_sample` rows are read."""
-    step = max(math.ceil(originals.count() / method.centre_sample), 1)
-    drawn = originals.where(F.pmod(F.xxhash64("digest"), F.lit(step)) == 0).select("dimension", "embedding")
-    sample = drawn.limit(2 * method.centre_sample).toArrow()
+def _centres(originals: DataFrame, method: CollisionCounting, save: Callable) -> dict[int, np.ndarray]:
+    """For each dimension, the centres of the hot groups in a sample of at most twice `centre_sample` vectors.
+
+    A vector's chance grows with the size of its first cell, that is, with the pairs that it would cost.
+    So a group is missed only if it causes little of the work, however small its share of the rows is.
+    """
+    placed = save(_into_cells(originals, method, {}, most_repetitions=1).select("digest", *_CELL))
+    sizes = placed.groupBy(*_CELL).count()
+    rate = method.centre_sample / (sizes.agg(F.sum(F.col("count") ** 2)).first()[0] or 1)
+    is_drawn = F.xxhash64("digest") / 2.0**64 + 0.5 < F.col("count") * rate
+    drawn = salted_join(placed, sizes, _CELL, "digest").where(is_drawn).select("digest").limit(2 * method.centre_sample)
+    sample = originals.join(F.broadcast(drawn), "digest").select("dimension", "embedding").toArrow()
     dimensions, embeddings = sample["dimension"].to_numpy(), sample["embedding"].combine_chunks()
-    least = max(method.block_vectors // step, LEAST_CLIQUE_SAMPLES)
+    least = max(int(method.block_vectors * min(method.block_vectors * rate, 1)), LEAST_CLIQUE_SAMPLES)
     return {
         dimension: find_centres(_unit_vectors(embeddings.filter(dimensions == dimension)), method.threshold, least)
         for dimension in set(dimensions.tolist())
     }
 
 
-def _into_cells(originals: DataFrame, method: CollisionCounting) -> DataFrame:
+def _into_cells(
+    originals: DataFrame, method: CollisionCounting, centres: dict[int, np.ndarray], most_repetitions: int | None = None
+) -> DataFrame:
     """One copy of each row per repetition, with its clique and its cell there."""
-    carried, centres = originals.schema, _centres(originals, method)
+    carried = originals.schema
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for block in sized_blocks(batches, "dimension", COMPONENTS_AT_ONCE):
@@ -212,7 +221,7 @@ def _into_cells(originals: DataFrame, method: CollisionCounting) -> DataFrame:
                 alike = block.filter((shapes == (dimension, bits)).all(axis=1)).select(carried.names)
                 units, count = _unit_vectors(alike["embedding"]), len(alike)
                 cliques = clique_numbers(units, centres.get(dimension, ()), method.threshold)
-                for repetition in range(method.repetitions(bits)):
+                for repetition in range(method.repetitions(bits))[:most_repetitions]:
                     cells = method.cells(units, bits, repetition)
                     yield *alike.columns, cliques, np.full(count, bits), np.full(count, repetition), cells
 

@@ -95,6 +95,22 @@ def test_a_hot_group_of_near_copies_is_not_compared_with_itself(table, monkeypat
     assert tiled[0] < 2
 
 
+def test_a_costly_group_gets_a_centre_although_it_is_a_small_share_of_the_rows(table, monkeypatch):
+    found_centres = []
+
+    def noting_centres(*arguments):
+        found_centres.append(find_centres(*arguments))
+        return found_centres[-1]
+
+    monkeypatch.setattr(embeddings, "find_centres", noting_centres)
+    random = np.random.default_rng(4)
+    points = np.vstack([at_cosine(np.ones((100, 32)), 0.999, random)[1], random.standard_normal((9900, 32))])
+    given = [(number, point, max(number, 99)) for number, point in enumerate(points.tolist())]
+    linked = near_duplicate_vectors(table(given, VECTORS), CollisionCounting(block_vectors=32, centre_sample=32))
+    assert rows(linked.where("n_links > 0")) == [(own, 99, 0, own == 0) for own in range(100)]
+    assert [len(centres) for centres in found_centres] == [1]
+
+
 def test_unusable_rows_link_with_nothing(table):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0]]
     given = [(number, vector, 1) for number, vector in enumerate(unusable * 2, 10)]
