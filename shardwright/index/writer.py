@@ -7,7 +7,7 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -19,7 +19,7 @@ from shardwright.index.screening import write_by_outcome
 from shardwright.index.snapshot import Snapshot
 from shardwright.names import BODY, ERRORS, ID, INDEX, SHARD, TERM_BUCKET, VERSION, in_shards, placement
 from shardwright.operators import inversion
-from shardwright.operators.sharding import cluster_by_shard, upsert_by_shard
+from shardwright.operators.sharding import cluster_by_shard, fit_for_sorting, upsert_by_shard
 from shardwright.operators.validation import reject_invalid
 from shardwright.plans.request import IndexSpec
 from shardwright.runtime import in_parallel, scratch_path
@@ -94,17 +94,22 @@ def index_contents(documents: DataFrame, mapping: Mapping, shards: int, merge: b
     """The tables of documents that are clustered by shard, usable until the block ends.
 
     The documents are written to a scratch table, so all tables agree even if executors are lost,
-    and each is derived without a shuffle from only the columns that it needs. With `merge` they are
-    `Contents.merged`.
+    and each is derived from only the columns that it needs. Postings and values far outgrow their
+    documents, so those are made `fit_for_sorting` first. With `merge` the tables are `Contents.merged`,
+    which sorts them in tasks of its own.
     """
     with scratch_path(documents.sparkSession) as scratch:
         staged = write_by_outcome(documents, f"{scratch}/documents")
         accepted = staged.where("_outcome = 'accepted'").drop("_outcome", ERRORS)
+
+        def fitted(sort_bytes: Column) -> DataFrame:
+            return accepted if merge else fit_for_sorting(accepted, sort_bytes)
+
         tables = {}
         if inversion.analyzed_fields(accepted, mapping):
-            tables["postings"] = inversion.text_postings(accepted, mapping)
+            tables["postings"] = inversion.text_postings(fitted(inversion.postings_bytes(accepted, mapping)), mapping)
         if inversion.exact_fields(accepted, mapping) or BODY in staged.columns:
-            tables["values"] = inversion.exact_value_index(accepted, mapping)
+            tables["values"] = inversion.exact_value_index(fitted(inversion.values_bytes(accepted, mapping)), mapping)
         tables["docs"] = inversion.stored_fields(accepted, mapping)
         if ERRORS in staged.columns:
             _, rejects = reject_invalid(staged.where("_outcome = 'rejected'"))

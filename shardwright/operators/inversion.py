@@ -16,6 +16,7 @@ from shardwright.names import (
     BODY,
     CATCH_ALL,
     GENERATED_ID,
+    ID,
     LENGTHS,
     SOURCE,
     VALUE_COUNT,
@@ -38,6 +39,10 @@ _VALUE_ENTRY = "struct<field: string, " + ", ".join(f"{name}: {kind}" for name,
 # How many positions lie empty after each element of a list, so that no phrase spans two.
 POSITION_GAP = 100
 
+# What a posting or a value takes in a sort besides its id, and how much prose makes one posting.
+SORTED_ROW_BYTES = 160
+TEXT_BYTES_PER_POSTING = 8
+
 
 def catch_all_field(documents: DataFrame) -> Column:
     """A document's non-null values, in field order, joined by spaces. The id is not among them."""
@@ -105,6 +110,12 @@ def text_postings(documents: DataFrame, mapping: Mapping, keep: Sequence[str] =
     )
 
 
+def postings_bytes(documents: DataFrame, mapping: Mapping) -> Column:
+    """An estimate of the memory that sorting a document's `text_postings` takes. No text is analyzed for it."""
+    sizes = [_text_bytes(leaf.text) for leaf, _ in analyzed_fields(documents, mapping)]
+    return sum((F.ceil(size / TEXT_BYTES_PER_POSTING) for size in sizes), F.lit(0)) * _row_bytes()
+
+
 def term_dictionary(postings: DataFrame) -> DataFrame:
     """Each shard's terms, with the documents that hold them and their total occurrences."""
     return postings.groupBy(*placement(postings), "field", "term").agg(
@@ -134,6 +145,14 @@ def exact_value_index(documents: DataFrame, mapping: Mapping) -> DataFrame:
     return values.dropna(how="all", subset=list(VALUE_COLUMNS))
 
 
+def values_bytes(documents: DataFrame, mapping: Mapping) -> Column:
+    """An estimate of the memory that sorting a document's rows of `exact_value_index` takes."""
+    texts = [leaf.text for leaf in exact_fields(documents, mapping) if isinstance(leaf.kind, T.StringType)]
+    if BODY in documents.columns:
+        texts.append(catch_all_field(documents))
+    return sum(map(_text_bytes, texts), _value_count(documents, mapping) * _row_bytes())
+
+
 def keep_source(documents: DataFrame, mapping: Mapping) -> DataFrame:
     """Save the body in `_source` if the mapping asks for it. Call this before `apply_mapping`."""
     return documents.withColumn(SOURCE, whole_body(documents)) if mapping.keeps_source else documents
@@ -186,6 +205,14 @@ def _array(structs: list[Column], entry: str) -> Column:
     return F.array(*[struct.cast(entry) for struct in structs]).cast(f"array<{entry}>")
 
 
+def _text_bytes(text: Column) -> Column:
+    return F.coalesce(F.octet_length(text), F.lit(0)).cast("bigint")
+
+
+def _row_bytes() -> Column:
+    return SORTED_ROW_BYTES + _text_bytes(F.col(ID))
+
+
 def _value_count(documents: DataFrame, mapping: Mapping) -> Column:
     fields = exact_fields(documents, mapping)
     counts = [F.size(leaf.value) if leaf.is_list else leaf.value.isNotNull().cast("int") for leaf in fields]

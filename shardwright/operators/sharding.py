@@ -10,13 +10,13 @@ import math
 from collections import Counter
 from itertools import accumulate
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shardwright.functions.hashing import shard_of
 from shardwright.functions.text import never_null
-from shardwright.names import ID, ORIGIN, ROWS, SHARD, column, document_key, placement
+from shardwright.names import ID, ORIGIN, ROWS, SHARD, VERSION, column, document_key, placement, present
 from shardwright.operators.documents import text_of, upsert_by_id
 from shardwright.operators.lookup import Lookup
 from shardwright.runtime import shuffle_partitions
@@ -25,6 +25,9 @@ from shardwright.sources.literals import local_table
 # With fewer documents than this, a task costs more to start than it saves.
 LEAST_TASK_ROWS = 2000
 
+SORT_BYTES_SETTING = "spark.shardwright.sortBytes"
+SORT_BYTES = 256 * 1024 * 1024
+
 
 def shard_by_key(rows: DataFrame, key: str, shard_count: int) -> DataFrame:
     """Put rows with equal `key` in the same shard. Null keys go to shard 0.
@@ -80,7 +83,7 @@ def upsert_by_shard(documents: DataFrame, shard_count: int) -> DataFrame:
     of equal size, so a hot shard gets many tasks and a task few shards. The versions of an id that
     would overfill a task are reduced beforehand, where they are read.
     """
-    spark, keys = documents.sparkSession, placement(documents)
+    keys = placement(documents)
     identity = F.xxhash64(*document_key(documents))
     sizes, hot_ids = _measure(documents.select(*keys, identity.alias("identity")), shard_count)
     if ROWS not in documents.columns:
@@ -89,15 +92,48 @@ def upsert_by_shard(documents: DataFrame, shard_count: int) -> DataFrame:
         is_hot = identity.isin(hot_ids)
         documents = documents.where(~is_hot).unionByName(upsert_by_id(documents.where(is_hot)))
 
-    task_rows = _task_rows(documents, sizes.total())
+    spread = _cut_into_tasks(documents, sizes, _task_rows(documents, sizes.total()), identity)
+    return upsert_by_id(spread, within=["_task"])
+
+
+def fit_for_sorting(documents: DataFrame, sort_bytes: Column) -> DataFrame:
+    """Documents that are clustered by shard, in tasks that will each sort about `spark.shardwright.sortBytes` at most.
+
+    `sort_bytes` is the size of the rows that a document will turn into. Spark sizes tasks by the
+    compressed bytes that they read, which can be a hundredth of that. If a task is too large, the
+    documents are dealt out anew while they are still one row each. Otherwise nothing is shuffled.
+    """
+    keys = placement(documents)
+    limit = int(documents.sparkSession.conf.get(SORT_BYTES_SETTING, str(SORT_BYTES)))
+    shards = (
+        documents.select(*keys, F.spark_partition_id().alias("task"), sort_bytes.alias("size"))
+        .groupBy(*keys, "task")
+        .agg(F.expr("sum(greatest(size, 1)) AS size"))
+        .withColumn("load", F.expr("sum(size) OVER (PARTITION BY task)"))
+        .groupBy(*keys)
+        .agg(F.sum("size"), F.max("load"))
+        .collect()
+    )
+    if all(load <= limit for *_, load in shards):
+        return documents
+    sizes = Counter({tuple(shard): size for *shard, size, _ in shards})
+    task_size = min(limit, math.ceil(sizes.total() / documents.sparkSession.sparkContext.defaultParallelism))
+    return _cut_into_tasks(documents, sizes, task_size, F.xxhash64(*present(documents, ID, VERSION))).drop("_task")
+
+
+def _cut_into_tasks(documents: DataFrame, sizes: Counter, task_size: int, identity: Column) -> DataFrame:
+    """Lay the shards end to end, and shuffle each piece of `task_size` to a `_task` of its own.
+
+    The hash `identity` is a document's place within its shard.
+    """
+    spark, keys = documents.sparkSession, placement(documents)
     firsts = accumulate(sizes.values(), initial=0)
     layout = [(*shard, first, size) for (shard, size), first in zip(sizes.items(), firsts)]
     schema = StructType(list(documents.select(keys).schema)).add("_first", "long").add("_size", "long")
-    task = F.floor((F.col("_first") + F.pmod(identity, "_size")) / task_rows).cast("int")
+    task = F.floor((F.col("_first") + F.pmod(identity, "_size")) / task_size).cast("int")
     # The layout has one row per shard.
     placed = documents.join(F.broadcast(local_table(spark, layout, schema)), keys, "left").withColumn("_task", task)
-    spread = placed.drop("_first", "_size").repartitionById(max(math.ceil(sizes.total() / task_rows), 1), "_task")
-    return upsert_by_id(spread, within=["_task"])
+    return placed.drop("_first", "_size").repartitionById(max(math.ceil(sizes.total() / task_size), 1), "_task")
 
 
 def _measure(identities: DataFrame, shard_count: int) -> tuple[Counter, list[int]]:

@@ -8,6 +8,7 @@ from pathlib import Path
 
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shardwright import IncompleteSnapshot, IndexSpec, NotPublished, Repository, build_index, save_documents
@@ -110,6 +111,26 @@ def test_the_files_of_a_shard_do_not_grow_with_the_input_tasks(spark, repository
         assert len(list(notes.folder(snapshot, table).rglob("*.parquet"))) == shard_count
 
 
+def test_no_task_sorts_more_than_its_share_however_well_the_documents_compress(spark, repository, configure):
+    words = "transform(sequence(1, 40), n -> concat('word', 100 + n))"
+    documents = spark.range(3000).selectExpr(
+        "id", "if(id % 10 = 0, 1, 0) AS part", f"array_join({words}, ' ') AS note", f"{words} AS tags"
+    )
+    index = IndexSpec("words", "word", "first", 3, mapping({"note": text()}))
+    options = {"id_field": "id", "shard_column": "part", "sequence_column": "id"}
+    whole = save_documents(documents, repository, index, **options)
+    configure("spark.shardwright.sortBytes", "1000000")
+    split = save_documents(documents, repository, index, **options)
+
+    for table in ("postings", "values"):
+        files = rows(split.table(table).select(F.input_file_name().alias("file")).groupBy("file").count(), "count")
+        assert max(files) < (9000,) and len(files) < 30 + spark.sparkContext.defaultParallelism
+    for file in notes.folder(split, "postings").rglob("*.parquet"):
+        assert notes.term_order(file) == sorted(notes.term_order(file))
+    for table in ("docs", "postings", "terms", "values", "shards"):
+        assert rows(split.table(table)) == rows(whole.table(table))
+
+
 def test_without_a_version_field_later_paths_and_rows_win(parquet_file, repository):
     first = parquet_file([(9, "x", "a", "1", ""), (8, "y", "a", "2", ""), (7, "y", "a", "3", "")], notes.SCHEMA)
     second = parquet_file([(1, "x", "a", "4", "")], notes.SCHEMA)
