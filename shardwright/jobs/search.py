@@ -72,9 +72,9 @@ def search_routed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten newest hits of each search that names a site, from that site's shard alone."""
     stored = {"site": unindexed("string"), "published_on": unindexed("date"), "title": unindexed("string")}
     index = _index(spark, data_dir, mapping({"body": text()} | stored), shard_count=8)
-    hits = matching.match_routed(index, "body", _searches(spark, data_dir), "site", ["published_on"])
-    hits = hits.select("search_id", ID, SHARD, numeric_id("article_id"), "published_on")
-    newest = top_k(hits, ["search_id"], [F.desc_nulls_last("published_on"), "article_id"], PAGE_SIZE, "hit_rank")
+    order = [F.desc_nulls_last("published_on"), F.col(ID).cast("bigint")]
+    hits = matching.match_routed(index, "body", _searches(spark, data_dir), "site", ["published_on"], order, PAGE_SIZE)
+    newest = hits.select("search_id", "hit_rank", ID, SHARD, numeric_id("article_id"), "published_on")
     titled = matching.fetch_fields(newest, index, ["title"])
     return titled.select("search_id", "hit_rank", shard(), "article_id", "published_on", "title")
 

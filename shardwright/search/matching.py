@@ -5,13 +5,14 @@ from __future__ import annotations
 import logging
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shardwright.functions.hashing import term_bucket
 from shardwright.index.snapshot import Snapshot
 from shardwright.names import ID, SHARD, TERM_BUCKET, column, in_shards, is_among, present
 from shardwright.operators.lookup import Lookup
+from shardwright.operators.ordering import top_k
 from shardwright.operators.sharding import shard_by_key
 from shardwright.sources.literals import local_table
 
@@ -105,19 +106,35 @@ def match_phrase(snapshot: Snapshot, field: str, searches: DataFrame) -> DataFra
 
 
 def match_routed(
-    snapshot: Snapshot, field: str, searches: DataFrame, key: str, fetch: Sequence[str] = ()
+    snapshot: Snapshot,
+    field: str,
+    searches: DataFrame,
+    key: str,
+    fetch: Sequence[str] = (),
+    order: Sequence[Column | str] = (ID,),
+    first: int | None = None,
 ) -> DataFrame:
     """`match_any` among the documents whose stored field `key` equals the search's column `key`.
 
     The index must be sharded by that field. Each search then consults its own shard alone, and
     shards that no search needs are not read. The stored fields in `fetch` come with all hits, so name
     only those that rank them, and get the others for the best hits with `fetch_fields`.
+
+    With `first`, each search gets its first so many hits by `order`, numbered from 1 in `hit_rank`. The
+    order may use the id and the fields in `fetch`. Such a hit is also among the first for one of the
+    search's terms, so each term is ranked once, and no search is paired with all of its hits.
     """
     routed = shard_by_key(searches.where(column(key).isNotNull()), key, snapshot.index.shard_count)
     terms = Lookup(query_terms(snapshot, field, routed, key, SHARD))
-    hits = _by_document(look_up(snapshot, "postings", field, terms), key)
     documents = snapshot.documents().where(in_shards(terms.distinct_values(SHARD))).select(ID, SHARD, key, *fetch)
-    return hits.select("search_id", ID, SHARD, key).distinct().join(documents, [ID, SHARD, key])
+    if first is None:
+        found = look_up(snapshot, "postings", field, terms)
+    else:
+        on = [SHARD, key, "term"]
+        holders = terms.join(_holders(snapshot, field, terms, documents), on, salt_by=ID, how="left_semi")
+        found = terms.join(top_k(holders, on, order, first, "hit_rank").select(ID, *on), on)
+    hits = _by_document(found, key).select("search_id", ID, SHARD, key).distinct().join(documents, [ID, SHARD, key])
+    return hits if first is None else top_k(hits, ["search_id"], order, first, "hit_rank")
 
 
 def fetch_fields(hits: DataFrame, snapshot: Snapshot, fields: Sequence[str]) -> DataFrame:
@@ -133,6 +150,12 @@ def with_term(snapshot: Snapshot, field: str, term: str) -> DataFrame:
     return postings.where((F.col("field") == field) & (F.col("term") == term)).select(ID, SHARD)
 
 
+def _holders(snapshot: Snapshot, field: str, terms: Lookup, documents: DataFrame) -> DataFrame:
+    """Each of `documents` once for each `term` that it holds, however many searches ask its shard for that."""
+    postings = look_up(snapshot, "postings", field, Lookup(terms.table.select(SHARD, "term").distinct()))
+    return _by_document(postings).select(ID, SHARD, "term").distinct().join(documents, [ID, SHARD])
+
+
 def _by_document(postings: DataFrame, *more: str) -> DataFrame:
     """One shuffle that serves every later grouping and join within a document."""
     return postings.repartition(ID, SHARD, *more)

@@ -78,6 +78,15 @@ def test_routed_searches_read_only_their_shard_and_the_buckets_of_their_terms(sp
     assert hits.count() == count
 
 
+def test_routed_searches_are_paired_only_with_the_first_documents_of_their_terms(spark, index):
+    searches = spark.range(50).selectExpr("id AS search_id", "'new words' AS query_text", "'a' AS owner")
+    hits = match_routed(index, "note", searches, "owner", first=1)
+    ranking = [line for line in plan(hits).splitlines() if "WindowGroupLimit" in line][-1]
+    assert "term#" in ranking and "search_id" not in ranking and "Partial" in ranking
+    assert all("= 1)" in scan.split("PartitionFilters")[1] for scan in scans(hits, "postings") + scans(hits, "docs"))
+    assert rows(hits, "search_id", "_id", "hit_rank") == [(number, "n1", 1) for number in range(50)]
+
+
 def test_a_phrase_search_makes_no_row_of_a_position(table, index):
     searches = table([(1, "new words")], "search_id int, query_text string")
     assert "Generate" not in plan(match_phrase(index, "note", searches))

@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shardwright import Repository, build_index
+from shardwright.operators.ordering import top_k
 from shardwright.search import matching, relevance, suggestions, values
 from shardwright.search.ranking import bm25_scores
 from tests import by_hand, notes
@@ -87,6 +88,14 @@ def test_a_routed_search_finds_only_its_own_key_in_a_shared_shard(index, searche
     assert rows(matching.match_routed(index, "note", searches, "owner"), "search_id", "_id") == sorted(expected)
 
 
+@pytest.mark.parametrize("first", [1, 4])
+def test_the_first_routed_hits_are_the_first_of_all_hits(index, searches, either_join, first):
+    order = [F.col("_id").cast("int") % 3, F.desc("_id")]
+    expected = top_k(matching.match_routed(index, "note", searches, "owner"), ["search_id"], order, first, "hit_rank")
+    found = rows(matching.match_routed(index, "note", searches, "owner", order=order, first=first))
+    assert found and found == rows(expected)
+
+
 def test_scores_use_the_statistics_of_all_shards(index, searches, corpus, pairs):
     filled = [words for *_, text in corpus if (words := by_hand.tokens(text))]
     holders = Counter(term for words in filled for term in set(words))
