@@ -5,6 +5,7 @@ from __future__ import annotations
 from abc import ABC, abstractmethod
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -73,7 +74,12 @@ class StreamingJob(ABC):
         inherited = {key: value for key, value in conf.getAll.items() if session.conf.get(key, None) != value}
         partitions = {"spark.sql.shuffle.partitions": self.state_partitions or shuffle_partitions(self.spark)}
         for key, value in (inherited | STATE_SETTINGS | partitions).items():
-            session.conf.set(key, value)
+            try:
+                session.conf.set(key, value)
+            except AnalysisException as error:
+                # A second `getOrCreate` leaves settings in a session that only a new context could take.
+                if error.getCondition() != "CANNOT_MODIFY_CONFIG":
+                    raise
         writer = (
             self.transform(arrivals(session))
             .writeStream.outputMode(self.output_mode)

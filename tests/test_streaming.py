@@ -4,6 +4,7 @@ from datetime import UTC, date, datetime
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -133,6 +134,18 @@ def test_builds_are_published_as_they_are_staged(spark, repository, parquet_file
     assert repository.publish() is None
 
 
+def test_a_job_starts_from_a_session_that_was_asked_for_twice(spark, parquet_file, tmp_path):
+    (tmp_path / "landing").mkdir()
+    parquet_file(notes.NOTES, notes.SCHEMA, tmp_path / "landing" / "0.parquet")
+    job, shared = DocumentUpserts(spark, str(tmp_path / "job"), notes.request()), spark.conf.get("spark.checkpoint.dir")
+    SparkSession.builder.config("spark.checkpoint.dir", f"{shared}/again").getOrCreate()
+    try:
+        job.catch_up(arriving_files(str(tmp_path / "landing"), StructType.fromDDL(notes.SCHEMA)))
+    finally:
+        SparkSession.builder.config("spark.checkpoint.dir", shared).getOrCreate()
+    assert job.documents.read().count() == 5
+
+
 def test_a_rolling_table_keeps_few_segments_and_its_past(spark, table, tmp_path):
     totals = RollingTable(spark, str(tmp_path), lambda amounts: amounts.groupBy("key").agg(F.sum("n").alias("n")))
     with pytest.raises(NotPublished):
