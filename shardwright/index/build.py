@@ -16,7 +16,7 @@ from shardwright.index.manifest import Manifest, Part
 from shardwright.index.repository import Repository
 from shardwright.index.snapshot import Snapshot
 from shardwright.index.writer import Contents, index_contents, stage_contents, write_shards, write_snapshot
-from shardwright.names import BODY, ORIGIN, SHARD, VERSION, column, column_names
+from shardwright.names import BODY, ERRORS, ORIGIN, SHARD, VERSION, column, column_names
 from shardwright.operators.documents import auto_id, extract_id, field_mapping, fill_missing_id, lift_fields
 from shardwright.operators.inversion import keep_source
 from shardwright.operators.sharding import cluster_by_shard, shard_by_key, shard_evenly, upsert_by_shard
@@ -47,17 +47,23 @@ def build_index(request: BuildRequest, repository: Repository) -> Snapshot:
 
 
 def requested_contents(placed: DataFrame, request: BuildRequest, indices: int = 1) -> AbstractContextManager[Contents]:
-    """The `index_contents` of `placed_fields`, for one index or several alike, by one shuffle.
+    """The `index_contents` of `placed_fields`, for one index or several alike.
 
-    Versions must be checked before they can replace each other. Without any, the shuffle comes first,
-    and so moves neither ids, sources nor errors.
+    Versions must be checked before they can replace each other, in a shuffle that also clusters them.
+    Without any, the documents stay where they are read until each table deals out what it needs.
+    They are clustered first only if rejects must be sorted out, which takes tasks of a bounded size,
+    or if each step of the build should read just its own shards. That shuffle precedes the check, and
+    so moves neither ids, sources nor errors.
     """
     shards = indices * request.index.shard_count
+    documents, clustered = _checked(placed, request), True
     if request.has_versions:
-        documents = upsert_by_shard(_checked(placed, request), shards)
-    else:
+        documents = upsert_by_shard(documents, shards)
+    elif ERRORS in documents.columns or request.shards_per_step is not None:
         documents = _checked(cluster_by_shard(placed, shards, split_by=ORIGIN), request)
-    return index_contents(documents, request.index.mapping, shards, request.merge_files)
+    else:
+        clustered = False
+    return index_contents(documents, request.index.mapping, shards, request.merge_files, clustered)
 
 
 def to_documents(rows: DataFrame, request: BuildRequest) -> DataFrame:

@@ -19,12 +19,12 @@ WRITTEN_COUNTS = ("n_postings", "n_tokens", "n_terms", "n_values")
 SHARDS_NAMED_IN_ERRORS = 5
 
 
-def intake(documents: DataFrame) -> DataFrame:
-    """What each document adds to its shard's input rows, rejected rows and kept documents."""
+def intake(documents: DataFrame, **more: Column) -> DataFrame:
+    """What each document adds to its shard's input rows, rejected rows, kept documents, and any `more` amounts."""
     rows = F.col(ROWS) if ROWS in documents.columns else F.lit(1)
     accepted = is_accepted(documents)
     rejected = F.when(~accepted, rows)
-    return _tally(documents, n_rows=rows, n_docs=F.when(accepted, 1), n_rejected=rejected)
+    return _tally(documents, n_rows=rows, n_docs=F.when(accepted, 1), n_rejected=rejected, **more)
 
 
 def earlier_losses(shards: DataFrame) -> DataFrame:

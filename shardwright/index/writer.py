@@ -19,8 +19,9 @@ from shardwright.index.screening import write_by_outcome
 from shardwright.index.snapshot import Snapshot
 from shardwright.names import BODY, ERRORS, ID, INDEX, SHARD, TERM_BUCKET, VERSION, in_shards, placement
 from shardwright.operators import inversion
-from shardwright.operators.sharding import cluster_by_shard, fit_for_sorting, upsert_by_shard
-from shardwright.operators.validation import reject_invalid
+from shardwright.operators.sharding import cluster_by_shard, fit_for_sorting, shard_totals, upsert_by_shard
+from shardwright.operators.validation import is_accepted, reject_invalid
+from shardwright.plans.mapping import Mapping
 from shardwright.plans.request import IndexSpec
 from shardwright.runtime import in_parallel, scratch_path
 from shardwright.sources.parquet import write_table
@@ -90,31 +91,43 @@ def write_snapshot(
 
 
 @contextmanager
-def index_contents(documents: DataFrame, mapping: Mapping, shards: int, merge: bool = False) -> Iterator[Contents]:
-    """The tables of documents that are clustered by shard, usable until the block ends.
+def index_contents(
+    documents: DataFrame, mapping: Mapping, shards: int, merge: bool = False, clustered: bool = True
+) -> Iterator[Contents]:
+    """The tables of the documents, clustered by shard and usable until the block ends.
 
     The documents are written to a scratch table, so all tables agree even if executors are lost,
-    and each is derived from only the columns that it needs. Postings and values far outgrow their
-    documents, so those are made `fit_for_sorting` first. With `merge` the tables are `Contents.merged`,
+    and each is derived from only the columns that it needs. If the documents are not `clustered`
+    yet, only those columns are shuffled for it. Postings and values far outgrow their documents, so
+    those are made `fit_for_sorting` first. Their sizes are noted in the scratch table, and added up
+    with the intake in one pass that reads no field. With `merge` the tables are `Contents.merged`,
     which sorts them in tasks of its own.
     """
+    estimates = _sort_bytes(documents, mapping)
+    measured = bool(estimates) and not merge
+    if measured:
+        documents = documents.withColumn("_size", F.struct(*[size.alias(name) for name, size in estimates.items()]))
     with scratch_path(documents.sparkSession) as scratch:
         staged = write_by_outcome(documents, f"{scratch}/documents")
-        accepted = staged.where("_outcome = 'accepted'").drop("_outcome", ERRORS)
-
-        def fitted(sort_bytes: Column) -> DataFrame:
-            return accepted if merge else fit_for_sorting(accepted, sort_bytes)
+        accepted = staged.where("_outcome = 'accepted'").drop("_outcome", "_size", ERRORS)
+        if measured:
+            sizes = {name: F.col("_size")[name] for name in estimates}
+            intake, loads = shard_totals(ledger.intake(staged, **sizes), clustered)
+            fitted = {name: fit_for_sorting(accepted, loads[name]) for name in estimates}
+        else:
+            intake, fitted = ledger.intake(staged), dict.fromkeys(estimates, accepted)
 
         tables = {}
-        if inversion.analyzed_fields(accepted, mapping):
-            tables["postings"] = inversion.text_postings(fitted(inversion.postings_bytes(accepted, mapping)), mapping)
-        if inversion.exact_fields(accepted, mapping) or BODY in staged.columns:
-            tables["values"] = inversion.exact_value_index(fitted(inversion.values_bytes(accepted, mapping)), mapping)
-        tables["docs"] = inversion.stored_fields(accepted, mapping)
+        if "postings" in fitted:
+            tables["postings"] = inversion.text_postings(fitted["postings"], mapping)
+        if "values" in fitted:
+            tables["values"] = inversion.exact_value_index(fitted["values"], mapping)
+        docs = inversion.stored_fields(accepted, mapping)
+        tables["docs"] = docs if clustered or merge else cluster_by_shard(docs, shards)
         if ERRORS in staged.columns:
             _, rejects = reject_invalid(staged.where("_outcome = 'rejected'"))
             tables["rejects"] = cluster_by_shard(rejects, shards, split_by=VERSION)
-        contents = Contents(tables, ledger.intake(staged))
+        contents = Contents(tables, intake)
         yield contents.merged() if merge else contents
 
 
@@ -151,6 +164,16 @@ def total_shards(indices: Sequence[IndexSpec]) -> int:
     return sum(index.shard_count for index in indices)
 
 
+def _sort_bytes(documents: DataFrame, mapping: Mapping) -> dict[str, Column]:
+    """What an accepted document adds to the sorts of whichever of 'postings' and 'values' can have rows."""
+    sizes = {}
+    if inversion.analyzed_fields(documents, mapping):
+        sizes["postings"] = inversion.postings_bytes(documents, mapping)
+    if inversion.exact_fields(documents, mapping) or BODY in documents.columns:
+        sizes["values"] = inversion.values_bytes(documents, mapping)
+    return {name: F.when(is_accepted(documents), F.greatest(size, F.lit(1))) for name, size in sizes.items()}
+
+
 def _write_tables(tables: dict[str, DataFrame], path: str, shards: int) -> dict[str, DataFrame]:
     """Write index tables side by side, add the term dictionary, and return all as read back."""
     written = {}

@@ -8,9 +8,10 @@ from __future__ import annotations
 
 import math
 from collections import Counter
+from dataclasses import dataclass
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -29,6 +30,21 @@ SORT_BYTES_SETTING = "spark.shardwright.sortBytes"
 SORT_BYTES = 256 * 1024 * 1024
 
 
+@dataclass(frozen=True)
+class Load:
+    """How an amount is spread over a table.
+
+    Attributes:
+        shards: Its total in each shard that has any.
+        tasks: How many tasks read the table.
+        largest_task: The most that one of them reads, or None if the table is not clustered by shard.
+    """
+
+    shards: Counter
+    tasks: int
+    largest_task: int | None
+
+
 def shard_by_key(rows: DataFrame, key: str, shard_count: int) -> DataFrame:
     """Put rows with equal `key` in the same shard. Null keys go to shard 0.
 
@@ -96,28 +112,50 @@ def upsert_by_shard(documents: DataFrame, shard_count: int) -> DataFrame:
     return upsert_by_id(spread, within=["_task"])
 
 
-def fit_for_sorting(documents: DataFrame, sort_bytes: Column) -> DataFrame:
-    """Documents that are clustered by shard, in tasks that will each sort about `spark.shardwright.sortBytes` at most.
+def shard_totals(amounts: DataFrame, clustered: bool) -> tuple[DataFrame, dict[str, Load]]:
+    """Add up all columns beside the shard in one pass: a table with one row per shard, and each column's `Load`.
 
-    `sort_bytes` is the size of the rows that a document will turn into. Spark sizes tasks by the
-    compressed bytes that they read, which can be a hundredth of that. If a task is too large, the
-    documents are dealt out anew while they are still one row each. Otherwise nothing is shuffled.
+    Only rows that are `clustered` by shard may stay in their tasks, so only their tasks are measured.
     """
-    keys = placement(documents)
-    limit = int(documents.sparkSession.conf.get(SORT_BYTES_SETTING, str(SORT_BYTES)))
-    shards = (
-        documents.select(*keys, F.spark_partition_id().alias("task"), sort_bytes.alias("size"))
-        .groupBy(*keys, "task")
-        .agg(F.expr("sum(greatest(size, 1)) AS size"))
-        .withColumn("load", F.expr("sum(size) OVER (PARTITION BY task)"))
-        .groupBy(*keys)
-        .agg(F.sum("size"), F.max("load"))
-        .collect()
-    )
-    if all(load <= limit for *_, load in shards):
+    keys = placement(amounts)
+    names = [name for name in amounts.columns if name not in keys]
+    sums, task_sums = [F.sum(name).alias(name) for name in names], {}
+    amounts = amounts.withColumn("_task", F.spark_partition_id())
+    if clustered:
+        task_sums = {f"task_{name}": F.sum(name).over(Window.partitionBy("_task")) for name in names}
+        amounts = amounts.groupBy(*keys, "_task").agg(*sums).withColumns(task_sums)
+    totals = amounts.groupBy(*keys).agg(*sums, *[F.max(name).alias(name) for name in ("_task", *task_sums)])
+    rows = totals.collect()
+
+    def most(name: str) -> int:
+        return max((row[name] or 0 for row in rows), default=0)
+
+    def load(name: str) -> Load:
+        sizes = Counter({row[: len(keys)]: row[name] for row in rows if row[name]})
+        return Load(sizes, most("_task") + 1, most(f"task_{name}") if clustered else None)
+
+    table = local_table(amounts.sparkSession, rows, totals.schema).select(*keys, *names)
+    return table, {name: load(name) for name in names}
+
+
+def fit_for_sorting(documents: DataFrame, sort_bytes: Load) -> DataFrame:
+    """The documents, clustered by shard, in tasks that will each sort about `spark.shardwright.sortBytes` at most.
+
+    `sort_bytes` is the size of the rows that the documents will turn into. Spark sizes tasks by the
+    compressed bytes that they read, which can be a hundredth of that. If a task is too large, or the
+    documents are not clustered yet, they are dealt out while they are still one row each. Otherwise
+    nothing is shuffled.
+    """
+    spark, sizes, clustered = documents.sparkSession, sort_bytes.shards, sort_bytes.largest_task is not None
+    limit, tasks = int(spark.conf.get(SORT_BYTES_SETTING, str(SORT_BYTES))), spark.sparkContext.defaultParallelism
+    if not sizes or (clustered and sort_bytes.largest_task <= limit):
         return documents
-    sizes = Counter({tuple(shard): size for *shard, size, _ in shards})
-    task_size = min(limit, math.ceil(sizes.total() / documents.sparkSession.sparkContext.defaultParallelism))
+    if not clustered:
+        if sizes.total() <= limit:
+            return cluster_by_shard(documents, len(sizes))
+        # A session that reads in small splits gets smaller sorts, too.
+        tasks = max(tasks, 2 * sort_bytes.tasks)
+    task_size = min(limit, math.ceil(sizes.total() / tasks))
     return _cut_into_tasks(documents, sizes, task_size, F.xxhash64(*present(documents, ID, VERSION))).drop("_task")
 
 

@@ -2,11 +2,13 @@
 
 import itertools
 import os
+from collections import defaultdict
 from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -85,6 +87,28 @@ def configure(spark):
             spark.conf.set(key, value)
 
 
+@pytest.fixture
+def executed(spark, configure, monkeypatch):
+    """The physical plans of the tables that are collected, checkpointed or written from now on, by destination."""
+    configure("spark.sql.maxMetadataStringLength", "1000")
+    plans, frame = defaultdict(list), type(spark.range(0))
+
+    def record(owner, action, describe):
+        run = getattr(owner, action)
+
+        def recorded(self, *given, **options):
+            name, table = describe(self, *given)
+            plans[name].append(table._jdf.queryExecution().executedPlan().toString())
+            return run(self, *given, **options)
+
+        monkeypatch.setattr(owner, action, recorded)
+
+    record(frame, "collect", lambda table: ("collect", table))
+    record(frame, "checkpoint", lambda table: ("checkpoint", table))
+    record(DataFrameWriter, "parquet", lambda writer, path: (Path(path).name, writer._df))
+    return plans
+
+
 @pytest.fixture(params=["broadcast", "shuffled"])
 def either_join(request, configure):
     """Runs a test twice: as with small tables, and as if no table were small enough to broadcast."""

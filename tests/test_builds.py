@@ -131,6 +131,19 @@ def test_no_task_sorts_more_than_its_share_however_well_the_documents_compress(s
         assert rows(split.table(table)) == rows(whole.table(table))
 
 
+@pytest.mark.parametrize("source", [[], [*notes.NOTES, *notes.NOTES, (None,) * 5]], ids=["empty", "twice"])
+def test_documents_give_the_same_index_whether_they_are_clustered_first_or_per_table(
+    parquet_file, repository, configure, source
+):
+    configure("spark.shardwright.sortBytes", "2000")
+    request = notes.request(parquet_file(source, notes.SCHEMA), unique_ids=True)
+    never_unfit = mapping(notes.FIELDS | {"size": exact("string", store=True)})
+    request = replace(request, index=replace(request.index, mapping=never_unfit))
+    per_table, first = build_index(request, repository), build_index(replace(request, shards_per_step=3), repository)
+    assert notes.contents(per_table) == notes.contents(first)
+    assert notes.totals(per_table) == (len(source), len(source), 0, 0, 0)
+
+
 def test_without_a_version_field_later_paths_and_rows_win(parquet_file, repository):
     first = parquet_file([(9, "x", "a", "1", ""), (8, "y", "a", "2", ""), (7, "y", "a", "3", "")], notes.SCHEMA)
     second = parquet_file([(1, "x", "a", "4", "")], notes.SCHEMA)

@@ -1,5 +1,7 @@
 """What the physical plans must look like for the jobs to hold up on large inputs."""
 
+from dataclasses import replace
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -29,6 +31,11 @@ def scans(result, table):
     return [line for line in plan(result).splitlines() if "FileScan" in line and f"/{table}]" in line]
 
 
+def executed_scans(executed, path):
+    lines = [line for plans in executed.values() for physical in plans for line in physical.splitlines()]
+    return [line for line in lines if "FileScan" in line and f"{path}]" in line]
+
+
 @pytest.fixture(autouse=True)
 def whole_plans(configure):
     configure("spark.sql.maxMetadataStringLength", "1000")
@@ -48,6 +55,22 @@ def test_any_number_of_shards_takes_one_shuffle_with_or_without_versions(spark,
     assert plan(sharding.upsert_by_shard(documents, shard_count)).count(" Exchange") == 1
 
 
+@pytest.mark.parametrize("sort_bytes", ["500", "1000000"])
+def test_a_build_without_versions_shuffles_its_texts_once(request_, repository, configure, executed, sort_bytes):
+    configure(sharding.SORT_BYTES_SETTING, sort_bytes)
+    build_index(replace(request_, field_map={"note": "note"}, id_field=None), repository)
+    (scratch,), (postings,), (docs,) = (executed[name] for name in ("documents", "postings", "docs"))
+    assert "Exchange" not in scratch and postings.count(" Exchange") == 1
+    assert "Generate" not in postings.split(" Exchange")[1] and "note#" not in docs.split(" Exchange")[0]
+
+
+def test_one_look_at_no_field_gives_the_sizes_and_the_intake_of_a_build(request_, repository, executed):
+    build_index(request_, repository)
+    others = {name: plans for name, plans in executed.items() if name not in ("docs", "postings", "values", "rejects")}
+    (look,) = executed_scans(others, "/documents")
+    assert "note" not in look.split("ReadSchema")[1] and "owner" not in look.split("ReadSchema")[1]
+
+
 def test_a_hot_shard_is_spread_and_a_hot_id_reduced_before_the_shuffle(spark):
     documents = spark.range(90_000).selectExpr(
         "if(id % 3 = 0, 'hot', string(id DIV 2)) AS _id", "int(if(id % 3 < 2, 0, id % 64)) AS _shard", "id AS _version"
