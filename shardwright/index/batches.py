@@ -20,7 +20,7 @@ from shardwright.index.snapshot import Snapshot
 from shardwright.index.writer import stage_contents
 from shardwright.names import ID, INDEX, column
 from shardwright.operators.documents import text_of
-from shardwright.plans.request import BuildRequest
+from shardwright.plans.request import BuildRequest, IndexSpec
 from shardwright.runtime import in_parallel, new_work_path
 from shardwright.sources.files import Folder
 from shardwright.sources.literals import local_table
@@ -33,6 +33,7 @@ OUTCOMES = (
     "job_id bigint, status string, reason string, "
     "rows_read bigint, rows_rejected bigint, distinct_ids bigint"
 )
+MONTHS = "index_name string, rows_read bigint, malformed_rows bigint"
 
 
 def run_requests(requests: DataFrame, sources: dict[str, Sequence[str]], repository: Repository) -> DataFrame:
@@ -83,10 +84,13 @@ def build_monthly(request: BuildRequest, month_field: str, repository: Repositor
     Rows without a timestamp go to '<index name>-undated'. All months are built in one pass, so
     the source is not read again for each. With `strict_times`, a month that has a malformed time
     fails alone: a first look at only the time columns finds it, and nothing is written for it.
+    A build with versions and no times needs no such look, as it measures its shards anyway.
     """
     rows = parquet_scan(repository.spark, request.paths, request.schema)
     month = F.coalesce(utc_month(column(request.source_columns[month_field])), F.lit("undated"))
     rows = rows.withColumn(INDEX, F.concat(F.lit(f"{request.index.name}-"), month))
+    if request.has_versions and not request.date_fields:
+        return _build_every_month(rows, request, repository)
     malformed = F.lit(False)
     for field, source in request.field_map.items():
         if field in request.date_fields:
@@ -101,11 +105,23 @@ def build_monthly(request: BuildRequest, month_field: str, repository: Repositor
         if request.strict_times and malformed_rows:
             logger.warning("%s fails: %d rows have a malformed time", name, malformed_rows)
         else:
-            snapshot_name = request.index.snapshot_name + name.removeprefix(request.index.name)
-            indices.append(replace(request.index, name=name, snapshot_name=snapshot_name))
+            indices.append(_monthly_index(request.index, name))
     snapshots = []
     if indices:
         sound = rows.where(F.col(INDEX).isin([index.name for index in indices]))
         with requested_contents(placed_fields(sound, request), request, len(indices)) as contents:
             snapshots = stage_contents(contents, repository, indices, request.schema)
     return MonthlyBuild(local_table(repository.spark, months, screened.schema), snapshots)
+
+
+def _build_every_month(rows: DataFrame, request: BuildRequest, repository: Repository) -> MonthlyBuild:
+    """Build months of which none can fail, and learn from the build's intake which there are."""
+    with requested_contents(placed_fields(rows, request), request, indices=None) as contents:
+        months = sorted((name, read, 0) for name, read in contents.intake.groupBy(INDEX).sum("n_rows").collect())
+        indices = [_monthly_index(request.index, name) for name, *_ in months]
+        snapshots = stage_contents(contents, repository, indices, request.schema) if indices else []
+    return MonthlyBuild(local_table(repository.spark, months, MONTHS), snapshots)
+
+
+def _monthly_index(index: IndexSpec, name: str) -> IndexSpec:
+    return replace(index, name=name, snapshot_name=index.snapshot_name + name.removeprefix(index.name))

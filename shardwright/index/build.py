@@ -46,8 +46,10 @@ def build_index(request: BuildRequest, repository: Repository) -> Snapshot:
         return stage_contents(contents, repository, [request.index], request.schema)[0]
 
 
-def requested_contents(placed: DataFrame, request: BuildRequest, indices: int = 1) -> AbstractContextManager[Contents]:
-    """The `index_contents` of `placed_fields`, for one index or several alike.
+def requested_contents(
+    placed: DataFrame, request: BuildRequest, indices: int | None = 1
+) -> AbstractContextManager[Contents]:
+    """The `index_contents` of `placed_fields`, for one index or several alike. Their number may be unknown.
 
     Versions must be checked before they can replace each other, in a shuffle that also clusters them.
     Without any, the documents stay where they are read until each table deals out what it needs.
@@ -55,10 +57,10 @@ def requested_contents(placed: DataFrame, request: BuildRequest, indices: int =
     or if each step of the build should read just its own shards. That shuffle precedes the check, and
     so moves neither ids, sources nor errors.
     """
-    shards = indices * request.index.shard_count
+    shards = (indices or 1) * request.index.shard_count
     documents, clustered = _checked(placed, request), True
     if request.has_versions:
-        documents = upsert_by_shard(documents, shards)
+        documents = upsert_by_shard(documents, shards if indices else None)
     elif ERRORS in documents.columns or request.shards_per_step is not None:
         documents = _checked(cluster_by_shard(placed, shards, split_by=ORIGIN), request)
     else:

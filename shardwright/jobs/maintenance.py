@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from shardwright.functions.times import utc_month
 from shardwright.index.batches import build_monthly
 from shardwright.index.build import build_index
+from shardwright.index.ledger import together
 from shardwright.index.snapshot import Snapshot, read_together
 from shardwright.index.writer import write_snapshot
 from shardwright.jobs import indices, tables
@@ -96,15 +97,19 @@ def merge_monthly_indices(spark: SparkSession, data_dir: str) -> DataFrame:
 
     monthly = [snapshot for group in quarters.values() for snapshot in group]
     quarter_of = literal_map({snapshot.index.name: name for name, group in quarters.items() for snapshot in group})
-    months = read_together(monthly, "shards").groupBy(quarter_of[F.col(INDEX)].alias(INDEX)).agg(
-        F.count_distinct(INDEX).cast("int").alias("months"), F.sum("n_docs").alias("documents_in")
+    # Every index has a shard 0, so those count the months.
+    months = read_together(monthly, "shards").select(
+        quarter_of[F.col(INDEX)].alias(INDEX), F.expr(f"{SHARD} = 0 AS is_month"), F.expr("n_docs AS n_docs_in")
     )
-    sizes = read_together(merged, "shards").groupBy(INDEX).agg(
-        F.sum("n_docs").alias("documents"), F.sum("n_postings").alias("postings")
+    sizes = read_together(merged, "shards").select(INDEX, "n_docs", "n_postings")
+    vocabulary = read_together(merged, "terms").select(INDEX, "term").distinct()
+    return together(months, sizes, vocabulary).groupBy(F.col(INDEX).alias("index_name")).agg(
+        F.count_if("is_month").cast("int").alias("months"),
+        F.sum("n_docs_in").alias("documents_in"),
+        F.sum("n_docs").alias("documents"),
+        F.sum("n_postings").alias("postings"),
+        F.count("term").alias("terms"),
     )
-    vocabulary = read_together(merged, "terms").groupBy(INDEX).agg(F.count_distinct("term").alias("terms"))
-    totals = months.join(sizes, INDEX).join(vocabulary, INDEX, "left")
-    return totals.fillna({"terms": 0}).withColumnRenamed(INDEX, "index_name")
 
 
 def delete_by_query(spark: SparkSession, data_dir: str) -> DataFrame:

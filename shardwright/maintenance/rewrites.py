@@ -8,6 +8,7 @@ counts of the shard table forward, so a snapshot accounts for all rows that ever
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Sequence
 from dataclasses import replace
 
@@ -24,12 +25,13 @@ from shardwright.index.snapshot import Snapshot, read_together
 from shardwright.index.writer import Contents, index_contents, stage_contents, total_shards, write_shards
 from shardwright.names import ID, INDEX, ORIGIN, ROWS, SHARD, VERSION, document_key, placement
 from shardwright.operators.documents import text_of
+from shardwright.operators.inversion import SORTED_ROW_BYTES
 from shardwright.operators.lookup import Lookup
-from shardwright.operators.sharding import cluster_by_shard
+from shardwright.operators.sharding import cluster_by_shard, join_by_shard
 from shardwright.plans.mapping import Mapping
 from shardwright.plans.request import BuildRequest, IndexSpec
 from shardwright.runtime import materialize
-from shardwright.sources.literals import literal_map
+from shardwright.sources.literals import literal_map, local_table
 from shardwright.sources.parquet import files_fingerprint, parquet_scan
 
 # The tables whose rows belong to one document. Terms are counted anew from the postings.
@@ -127,8 +129,28 @@ def consolidate(groups: dict[str, Sequence[Snapshot]], repository: Repository) -
     indices = [replace(first.index, name=name, snapshot_name=name) for name in groups]
     target = literal_map(targets)[F.col(INDEX)]
     moves = _plan_moves(tables["docs"], INDEX, target)
-    contents = _carry_out(moves, tables, read_together(sources, "shards"), INDEX, target)
-    return stage_contents(contents.clustered(total_shards(indices)), repository, indices, first.manifest.input_schema)
+    recorded = read_together(sources, "shards")
+    shards = local_table(first.spark, recorded.collect(), recorded.schema)
+    postings = tables.pop("postings", None)
+    contents = _carry_out(moves, tables, shards, INDEX, target).clustered(total_shards(indices))
+    if postings is not None:
+        contents.tables["postings"] = _merged_postings(moves, postings, shards, target)
+    return stage_contents(contents, repository, indices, first.manifest.input_schema)
+
+
+def _merged_postings(moves: DataFrame, postings: DataFrame, shards: DataFrame, target: Column) -> DataFrame:
+    """The survivors' postings in their `target` index, clustered by shard.
+
+    The shard table tells their size beforehand, so one shuffle can serve both the join and the layout.
+    """
+
+    def arrive(rows: DataFrame) -> DataFrame:
+        return rows.withColumn("_from", F.col(INDEX)).withColumn(INDEX, target)
+
+    sizes = Counter()
+    for index, shard, rows in shards.where("n_docs > 0").select(target, SHARD, F.expr("n_postings + n_docs")).collect():
+        sizes[index, shard] += rows * SORTED_ROW_BYTES
+    return join_by_shard(arrive(postings), arrive(moves.select(document_key(moves))), sizes).drop("_from")
 
 
 def _tables(snapshot: Snapshot, names: Sequence[str] = CARRIED_TABLES) -> dict[str, DataFrame]:

@@ -20,6 +20,7 @@ from shardwright.functions.text import never_null
 from shardwright.names import ID, ORIGIN, ROWS, SHARD, VERSION, column, document_key, placement, present
 from shardwright.operators.documents import text_of, upsert_by_id
 from shardwright.operators.lookup import Lookup
+from shardwright.operators.ordering import top_k
 from shardwright.runtime import shuffle_partitions
 from shardwright.sources.literals import local_table
 
@@ -28,6 +29,8 @@ LEAST_TASK_ROWS = 2000
 
 SORT_BYTES_SETTING = "spark.shardwright.sortBytes"
 SORT_BYTES = 256 * 1024 * 1024
+# Cutting a table into smaller sorts than this would only make tiny files.
+LEAST_SORT_BYTES = 4 * 1024 * 1024
 
 
 @dataclass(frozen=True)
@@ -92,12 +95,13 @@ def cluster_by_shard(table: DataFrame, shard_count: int, split_by: str = ID) ->
     )
 
 
-def upsert_by_shard(documents: DataFrame, shard_count: int) -> DataFrame:
+def upsert_by_shard(documents: DataFrame, shard_count: int | None) -> DataFrame:
     """`upsert_by_id`, in a shuffle that also leaves the documents clustered by shard.
 
     A first look at the keys alone measures the shards. They are laid end to end and cut into tasks
     of equal size, so a hot shard gets many tasks and a task few shards. The versions of an id that
-    would overfill a task are reduced beforehand, where they are read.
+    would overfill a task are reduced beforehand, where they are read. `shard_count` is None if only
+    the documents can tell.
     """
     keys = placement(documents)
     identity = F.xxhash64(*document_key(documents))
@@ -159,6 +163,20 @@ def fit_for_sorting(documents: DataFrame, sort_bytes: Load) -> DataFrame:
     return _cut_into_tasks(documents, sizes, task_size, F.xxhash64(*present(documents, ID, VERSION))).drop("_task")
 
 
+def join_by_shard(rows: DataFrame, documents: DataFrame, sort_bytes: Counter) -> DataFrame:
+    """Join `rows` to their `documents` on all columns of these, in a shuffle that also clusters them by shard.
+
+    `sort_bytes` is the size of both in each shard. A task holds only its own documents in memory, and
+    gets no more than a shuffle partition's share, nor than `spark.shardwright.sortBytes`.
+    """
+    spark = rows.sparkSession
+    share = max(math.ceil(sort_bytes.total() / shuffle_partitions(spark)), LEAST_SORT_BYTES)
+    # There are two tasks at least, as Spark may shuffle a single partition again for a join.
+    task_size = min(share, int(spark.conf.get(SORT_BYTES_SETTING, str(SORT_BYTES))), sort_bytes.total() // 2 + 1)
+    rows, documents = (_cut_into_tasks(side, sort_bytes, task_size, F.xxhash64(ID)) for side in (rows, documents))
+    return rows.join(documents.hint("shuffle_hash"), documents.columns).drop("_task")
+
+
 def _cut_into_tasks(documents: DataFrame, sizes: Counter, task_size: int, identity: Column) -> DataFrame:
     """Lay the shards end to end, and shuffle each piece of `task_size` to a `_task` of its own.
 
@@ -174,11 +192,17 @@ def _cut_into_tasks(documents: DataFrame, sizes: Counter, task_size: int, identi
     return placed.drop("_first", "_size").repartitionById(max(math.ceil(sizes.total() / task_size), 1), "_task")
 
 
-def _measure(identities: DataFrame, shard_count: int) -> tuple[Counter, list[int]]:
+def _measure(identities: DataFrame, shard_count: int | None) -> tuple[Counter, list[int]]:
     """The rows that each shard will send, and the ids with more than a task's share. Those are fewer than the tasks."""
-    keys, most = placement(identities), shard_count + shuffle_partitions(identities.sparkSession)
+    keys, tasks = placement(identities), shuffle_partitions(identities.sparkSession)
     counts = identities.groupingSets([keys, identities.columns], *identities.columns).count()
-    largest = counts.orderBy(F.isnotnull("identity"), F.desc("count"), *keys).limit(most).collect()
+    if shard_count is None:
+        # Each shard's total is ranked alone, and all ids together.
+        own_shard = F.when(F.isnull("identity"), F.struct(*keys))
+        candidates = counts.where(f"identity IS NULL OR count > {LEAST_TASK_ROWS}").withColumn("rivals", own_shard)
+        largest = top_k(candidates, ["rivals"], [F.desc("count")], tasks, "place").select(counts.columns).collect()
+    else:
+        largest = counts.orderBy(F.isnotnull("identity"), F.desc("count"), *keys).limit(shard_count + tasks).collect()
     sizes = Counter({tuple(shard): count for *shard, identity, count in largest if identity is None})
     share, hot_ids = _task_rows(identities, sizes.total()), []
     for *shard, identity, count in largest:

@@ -8,8 +8,10 @@ from itertools import batched, pairwise
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql.types import StructType
 
 from shardwright import IndexSpec, InvalidRequest, Repository, build_index, save_documents
+from shardwright.index.batches import build_monthly
 from shardwright.jobs.indices import exact, mapping, text
 from shardwright.maintenance import compaction, inspection, rewrites
 from shardwright.search.matching import with_term
@@ -98,6 +100,26 @@ def test_consolidating_keeps_the_newest_version_of_each_id(base, build, reposito
         rewrites.consolidate({"all": [odd, base]}, repository)
 
 
+def test_consolidated_months_equal_one_build_despite_nulls_and_repeated_rows(parquet_file, repository, configure):
+    configure("spark.shardwright.sortBytes", "500")
+    schema = f"{notes.SCHEMA}, received timestamp"
+    dated = [(*note, datetime(2024, 1 + note[0] % 2, 1, tzinfo=UTC)) for note in notes.NOTES]
+    source = [*dated, *dated, (8, None, None, None, None, None)]
+    request = notes.request(parquet_file(source, schema), schema=StructType.fromDDL(schema))
+    monthly = build_monthly(request, "received", repository)
+    assert rows(monthly.months) == [("notes-2024-01", 6, 0), ("notes-2024-02", 8, 0), ("notes-undated", 1, 0)]
+    (merged,) = rewrites.consolidate({"all": monthly.snapshots}, repository)
+    assert notes.contents(merged) == notes.contents(build_index(request, repository))
+
+    nothing = build_monthly(replace(request, paths=[parquet_file([], schema)]), "received", repository)
+    assert (rows(nothing.months), nothing.snapshots) == ([], [])
+
+
+def test_consolidating_empty_snapshots_gives_an_empty_one(build, repository):
+    (merged,) = rewrites.consolidate({"all": [build([])]}, repository)
+    assert not any(notes.searchable(merged).values())
+
+
 def test_consolidating_keeps_a_table_that_only_a_later_snapshot_has(build, repository):
     words_only = build(notes.NOTES[:1], name="words", field_map={"id": "id", "note": "note"})
     whole = build(notes.NOTES[-1:], name="whole")

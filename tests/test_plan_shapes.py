@@ -1,12 +1,13 @@
 """What the physical plans must look like for the jobs to hold up on large inputs."""
 
+import re
 from dataclasses import replace
 
 import pytest
 from pyspark.sql import functions as F
 
 from shardwright import Repository, build_index
-from shardwright.jobs import search
+from shardwright.jobs import maintenance, search
 from shardwright.jobs.indices import every_version
 from shardwright.operators import inversion, sharding
 from shardwright.operators.documents import upsert_by_id
@@ -83,6 +84,16 @@ def test_a_hot_shard_is_spread_and_a_hot_id_reduced_before_the_shuffle(spark):
     assert len(sizes) == 8 and max(sizes) < 1.2 * min(sizes) and sum(shards) < 64 + 8
 
 
+def test_hot_shards_and_ids_are_found_without_knowing_the_shard_count(spark):
+    documents = spark.range(90_000).selectExpr(
+        "if(id % 3 = 0, 'hot', string(id DIV 2)) AS _id", "int(if(id % 3 < 2, 0, id % 64)) AS _shard", "id AS _version"
+    )
+    latest = sharding.upsert_by_shard(documents, None)
+    assert rows(latest) == rows(upsert_by_id(documents))
+    _, sizes = zip(*rows(latest.groupBy(F.spark_partition_id()).count()))
+    assert len(sizes) == 8 and max(sizes) < 1.2 * min(sizes)
+
+
 def test_versions_and_ranks_are_reduced_before_the_shuffle(spark, request_):
     documents = every_version(spark, request_)
     _, below = plan(upsert_by_id(documents)).split("Exchange")
@@ -122,3 +133,11 @@ def test_several_exact_fields_take_one_scan(index):
 def test_titles_are_fetched_for_the_best_hits_only(spark, data_dir):
     result = search.search_routed(spark, data_dir)
     assert "Window" not in plan(result) and "title" in scans(result, "docs")[0]
+
+
+def test_merging_months_takes_no_look_for_their_names_and_shuffles_the_postings_once(spark, data_dir, executed):
+    sizes = maintenance.merge_monthly_indices(spark, data_dir)
+    assert len(executed_scans(executed, "/file_records.parquet")) == 2
+    after_join, before_join = executed["postings"][-1].split("ShuffledHashJoin")
+    assert set(re.findall(r" Exchange (\w+)", before_join)) == {"shufflepartitionidpassthrough"}
+    assert "Exchange" not in after_join and "Join" not in plan(sizes)
