@@ -7,7 +7,7 @@ from shardwright.errors import (
     NotPublished,
     ShardwrightError,
 )
-from shardwright.index.build import build_index, save_documents
+from shardwright.index.build import build_index, save_documents, stage_variant
 from shardwright.index.repository import Repository
 from shardwright.index.snapshot import Snapshot
 from shardwright.plans.mapping import Mapping
@@ -26,4 +26,5 @@ __all__ = [
     "Snapshot",
     "build_index",
     "save_documents",
+    "stage_variant",
 ]

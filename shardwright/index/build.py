search_default_field: build the shared tables once

Symptom: Two indices that differ only in name and default search field were each built from the source.
Evidence: On 80,000 articles every build stage ran twice, and both builds wrote the same 6,702,029 postings.
Fix: The new stage_variant gives the second index its own manifest, settings and warnings over the tables of the first. It refuses changes that would need other tables. Indices that share tables each keep their rows when read together.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1275 -> 958 s, shuffle 2.25 -> 0.75 GB, spill 0.00 -> 0.00 GB, read 3.64 -> 1.71 GB, longest task 14 -> 16 s, peak JVM execution memory of a task 235 -> 235 MB; at 6 GB of input CPU 6222 -> 3113 s, shuffle 13.02 -> 4.29 GB, spill 0.00 -> 0.00 GB, read 21.79 -> 10.27 GB, longest task 16 -> 13 s, peak JVM execution memory of a task 873 -> 873 MB; with hot keys, at 1 GB of input CPU 1457 -> 901 s, shuffle 2.25 -> 0.75 GB, spill 0.00 -> 0.00 GB, read 3.64 -> 1.71 GB, longest task 18 -> 16 s, peak JVM execution memory of a task 235 -> 235 MB.

@@ -10,13 +10,13 @@ from contextlib import AbstractContextManager
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shardwright.errors import IncompleteSnapshot
+from shardwright.errors import IncompleteSnapshot, InvalidRequest
 from shardwright.index.ledger import recount
 from shardwright.index.manifest import Manifest, Part
 from shardwright.index.repository import Repository
 from shardwright.index.snapshot import Snapshot
 from shardwright.index.writer import Contents, index_contents, stage_contents, write_shards, write_snapshot
-from shardwright.names import BODY, ERRORS, ORIGIN, SHARD, VERSION, column, column_names
+from shardwright.names import BODY, ERRORS, INDEX, ORIGIN, SHARD, VERSION, column, column_names
 from shardwright.operators.documents import auto_id, extract_id, field_mapping, fill_missing_id, lift_fields
 from shardwright.operators.inversion import keep_source
 from shardwright.operators.sharding import cluster_by_shard, shard_by_key, shard_evenly, upsert_by_shard
@@ -46,6 +46,25 @@ def build_index(request: BuildRequest, repository: Repository) -> Snapshot:
         return stage_contents(contents, repository, [request.index], request.schema)[0]
 
 
+def stage_variant(snapshot: Snapshot, index: IndexSpec, repository: Repository) -> Snapshot:
+    """Stage the documents of `snapshot` as a further index, which differs only in names and search settings.
+
+    Those have no effect on the tables, so the new index gets a manifest of its own that names the same folders.
+    """
+
+    def indexing(spec: IndexSpec) -> tuple:
+        return spec.shard_count, spec.mapping.fields, spec.mapping.catch_all, spec.mapping.keeps_source
+
+    built = snapshot.manifest
+    if indexing(index) != indexing(snapshot.index):
+        raise InvalidRequest("a variant must keep the shard count, the mapping and the analyzers")
+    if repository.root != snapshot.root or any(INDEX in part.tables["docs"].names for part in built.parts):
+        raise InvalidRequest("only an index that was built on its own in this repository can share its tables")
+    for warning in index.mapping.warnings():
+        logger.warning("%s: %s", index.name, warning)
+    return repository.stage(Manifest.new(index, built.parts, built.input_schema, built.deliveries))
+
+
 def requested_contents(
     placed: DataFrame, request: BuildRequest, indices: int | None = 1
 ) -> AbstractContextManager[Contents]:

@@ -94,8 +94,10 @@ def read_together(
     owners = defaultdict(list)
     for snapshot in snapshots:
         for part in snapshot.manifest.parts:
-            owners[snapshot.root, part].append(snapshot)
-    scans = (_read_part(part, siblings, table) for (_, part), siblings in owners.items())
+            # Tables that name no index belong whole to each index that shares them.
+            sole_name = None if INDEX in part.tables["docs"].names else snapshot.index.name
+            owners[snapshot.root, part, sole_name].append(snapshot)
+    scans = (_read_part(part, siblings, table) for (_, part, _), siblings in owners.items())
     if columns is not None:
         scans = (rows.select(INDEX, SHARD, *columns) for rows in scans)
     return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), scans)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from shardwright.functions.text import Analyzer
 from shardwright.functions.times import day_of_millis, month_of
-from shardwright.index.build import build_index
+from shardwright.index.build import build_index, stage_variant
 from shardwright.index.snapshot import Snapshot
 from shardwright.jobs import indices, tables
 from shardwright.jobs.indices import exact, mapping, numeric_id, shard, text, unindexed
@@ -18,6 +18,7 @@ from shardwright.names import CATCH_ALL, ID, SHARD
 from shardwright.operators.lookup import Lookup
 from shardwright.operators.ordering import top_k
 from shardwright.plans.mapping import Mapping
+from shardwright.plans.request import BuildRequest
 from shardwright.runtime import in_parallel, new_work_path
 from shardwright.search import matching, relevance, suggestions, values
 from shardwright.search.ranking import bm25_scores
@@ -40,17 +41,21 @@ def search_default_field(spark: SparkSession, data_dir: str) -> DataFrame:
     fields |= {"title": text(), "body": unindexed("string", store=False)}
     repository, searches = indices.new_repository(spark), _searches(spark, data_dir)
 
-    def answer(name: str, settings: dict) -> DataFrame:
+    def requested(name: str, settings: dict) -> BuildRequest:
         request = indices.articles(data_dir, mapping(fields, catch_all=True, settings=settings))
-        index = build_index(replace(request, index=replace(request.index, name=name)), repository)
+        return replace(request, index=replace(request.index, name=name))
+
+    def answer(index: Snapshot) -> DataFrame:
+        name = index.index.name
         hits = matching.match_default(index, searches).groupBy("search_id")
         totals = hits.agg(F.count("*").alias("hits"), F.sum("occurrences").alias("occurrences"))
         default_field = F.lit(index.index.mapping.default_field).alias("default_field")
         answered = searches.select("search_id").join(totals, "search_id", "left").fillna(0)
         return answered.select(F.lit(name).alias("index_name"), "search_id", default_field, "hits", "occurrences")
 
-    settings = {"headlines": {"index.query.default_field": "title"}, "everything": {}}
-    headlines, everything = in_parallel(spark, [partial(answer, *index) for index in settings.items()])
+    built = build_index(requested("headlines", {"index.query.default_field": "title"}), repository)
+    variant = stage_variant(built, requested("everything", {}).index, repository)
+    headlines, everything = in_parallel(spark, [partial(answer, index) for index in (built, variant)])
     return headlines.union(everything)
 
 

@@ -12,9 +12,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shardwright import IncompleteSnapshot, IndexSpec, NotPublished, Repository, build_index, save_documents
+from shardwright.errors import InvalidRequest
 from shardwright.index.batches import build_monthly, run_requests
+from shardwright.index.build import stage_variant
 from shardwright.index.manifest import Manifest
 from shardwright.index.screening import screen_documents
+from shardwright.index.snapshot import read_together
 from shardwright.jobs.indices import SETTINGS, every_version, exact, mapping, text
 from shardwright.operators import inversion
 from shardwright.operators.documents import body_from_entries
@@ -181,6 +184,31 @@ def test_an_empty_input_can_be_published_and_restored(parquet_file, repository):
     assert not any(notes.searchable(repository.restore("notes")).values())
 
 
+@pytest.mark.parametrize("source", [[], [*notes.NOTES, *notes.NOTES, (None,) * 5]], ids=["empty", "twice"])
+def test_a_variant_is_an_index_of_its_own_that_equals_a_second_build(parquet_file, repository, caplog, source):
+    request = notes.request(parquet_file(source, notes.SCHEMA))
+    settings = {"index.query.default_field": "absent", "refresh_interval": "1s"}
+    index = replace(request.index, name="other", mapping=mapping(notes.FIELDS, settings=settings))
+    stage_variant(build_index(request, repository), index, repository)
+    assert "other: setting 'refresh_interval' is ignored" in caplog.text and "matches nothing" in caplog.text
+
+    repository.publish()
+    first, variant = repository.restore_all(["notes", "other"])
+    assert (first.index, variant.index) == (request.index, index)
+    assert notes.contents(variant) == notes.contents(build_index(replace(request, index=index), repository))
+    assert rows(read_together([first, variant], "shards").groupBy("_index").count()) == [("notes", 3), ("other", 3)]
+
+
+def test_a_variant_that_needs_other_tables_is_refused(spark, request_, repository, tmp_path):
+    built = build_index(request_, repository)
+    keeps_case = mapping(notes.FIELDS, settings={"analysis": {"analyzer": {"words": {"tokenizer": "whitespace"}}}})
+    for index in (replace(built.index, shard_count=2), replace(built.index, mapping=keeps_case)):
+        with pytest.raises(InvalidRequest, match="must keep"):
+            stage_variant(built, index, repository)
+    with pytest.raises(InvalidRequest, match="in this repository"):
+        stage_variant(built, built.index, Repository(spark, str(tmp_path / "elsewhere")))
+
+
 def test_republishing_keeps_earlier_generations(request_, parquet_file, repository):
     assert repository.publish() is None
     old = build_index(request_, repository)

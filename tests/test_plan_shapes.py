@@ -141,3 +141,9 @@ def test_merging_months_takes_no_look_for_their_names_and_shuffles_the_postings_
     after_join, before_join = executed["postings"][-1].split("ShuffledHashJoin")
     assert set(re.findall(r" Exchange (\w+)", before_join)) == {"shufflepartitionidpassthrough"}
     assert "Exchange" not in after_join and "Join" not in plan(sizes)
+
+
+def test_indices_that_differ_only_in_their_default_field_are_built_once(spark, data_dir, executed):
+    answers = search.search_default_field(spark, data_dir)
+    assert len(executed_scans(executed, "/articles.parquet")) == len(executed["postings"]) == 1
+    assert set(rows(answers, "index_name", "default_field")) == {("headlines", "title"), ("everything", "_all")}
